@@ -77,6 +77,25 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(where)
 
 
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the inputs' paths, sizes and modification times.
+
+    Runs over unchanged inputs share it, so a rerun finds the outputs an earlier,
+    stopped run already committed; changed inputs get a fresh output folder.
+    """
+    import hashlib
+
+    h = hashlib.sha256()
+    for path in sorted(paths):
+        fs, p = _fs(spark, path)
+        h.update(path.encode())
+        if fs.exists(p):
+            s = fs.getContentSummary(p)
+            st = fs.getFileStatus(p)
+            h.update(f"{s.getLength()}:{s.getFileCount()}:{st.getModificationTime()}".encode())
+    return h.hexdigest()[:16]
+
+
 def new_run_folder(base: str, job: str, run_id: str | None = None) -> str:
     """The output folder of one run of a job; reruns pass the same ``run_id``."""
     return f"{base.rstrip('/')}/{job}/run={run_id or uuid.uuid4().hex}"
