@@ -66,11 +66,6 @@ def order_total_mismatches(spark: SparkSession, root: str) -> DataFrame:
     return R.order_total_mismatches(t["order_headers"], t["order_items"])
 
 
-def recompute_order_totals(spark: SparkSession, root: str) -> DataFrame:
-    t = load_tables(spark, root)
-    return R.recompute_order_totals(t["order_headers"], t["order_items"]).select("order_id", "total_amount")
-
-
 def order_product_quantities(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return R.order_product_quantities(t["order_items"])
@@ -146,11 +141,6 @@ FROM h LEFT JOIN t ON t.order_id = h.order_id
 WHERE h.total_amount <> COALESCE(t.s, 0)
 """
 
-RECOMPUTE_ORDER_TOTALS_SQL = _LINES_TOTAL + """
-SELECT DISTINCT h.order_id, CAST(COALESCE(t.s, 0) AS DECIMAL(12,2)) AS total_amount
-FROM h LEFT JOIN t ON t.order_id = h.order_id
-"""
-
 ORDER_PRODUCT_QUANTITIES_SQL = """
 SELECT order_id, product_id, CAST(SUM(quantity) AS BIGINT) AS units
 FROM (SELECT DISTINCT * FROM order_items) GROUP BY order_id, product_id

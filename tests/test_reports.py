@@ -13,7 +13,6 @@ CASES = [
     ("users_by_role", P.USERS_BY_ROLE_SQL, False),
     ("seller_report_gaps", P.SELLER_REPORT_GAPS_SQL, False),
     ("order_total_mismatches", P.ORDER_TOTAL_MISMATCHES_SQL, False),
-    ("recompute_order_totals", P.RECOMPUTE_ORDER_TOTALS_SQL, False),
     ("order_product_quantities", P.ORDER_PRODUCT_QUANTITIES_SQL, False),
     ("dedupe_order_items", P.DEDUPE_ORDER_ITEMS_SQL, False),
 ]
