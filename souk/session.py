@@ -39,6 +39,12 @@ def work_dir(spark: SparkSession) -> str:
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.startswith("local"):
+        # A single-machine session shares one disk, so a scratch folder serves.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="souk-work-"))
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder every executor can reach; "

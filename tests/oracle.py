@@ -58,3 +58,12 @@ def assert_same_rows(df, root, sql, ordered=False):
     assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
     for a, b in zip(g, w):
         assert a == b, f"{a} != {b}"
+
+
+def table_frame(spark, name, rows):
+    """A DataFrame with the full declared schema of ``name`` from dicts naming some columns."""
+    from souk.sources.schemas import TABLES
+
+    spec = TABLES[name]
+    full = [tuple(r.get(c) for c in spec.column_names) for r in rows]
+    return spark.createDataFrame(full, spec.schema)
