@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import categories as G
 from ..operators import incremental as N
@@ -53,8 +54,8 @@ def write_clustered(spark: SparkSession, root: str) -> DataFrame:
     write_once(Y.clustered(t["products"], "seller_id", "product_id"), f"{out}/products_by_seller")
     write_once(Y.clustered(t["products"], "category_id", "product_id"), f"{out}/products_by_category")
     write_once(Y.clustered(t["order_items"], "product_id", "order_item_id"), f"{out}/order_items_by_product")
-    headers = spark.read.schema(t["order_headers"].schema.add(Y.STATUS_FOLDER, "string")).parquet(
-        committed_attempt(spark, f"{out}/order_headers_by_status"))
+    schema = T.StructType(list(t["order_headers"].schema.fields) + [T.StructField(Y.STATUS_FOLDER, T.StringType())])
+    headers = spark.read.schema(schema).parquet(committed_attempt(spark, f"{out}/order_headers_by_status"))
     return headers.drop(Y.STATUS_FOLDER).distinct()
 
 

@@ -33,29 +33,37 @@ def checkout_folder(spark: SparkSession, root: str) -> str:
     return f"{work_dir(spark)}/checkout/run={digest}"
 
 
-def run_checkout(spark: SparkSession, root: str, out: str | None = None) -> str:
-    """Run the batch checkout over the tables at ``root``; returns the output folder."""
-    out = out or checkout_folder(spark, root)
-    if committed_attempt(spark, f"{out}/receipts") is not None:
-        return out
-    t = load_tables(spark, root)
-    decided = write_and_read(
-        C.decide(t["checkout_requests"], t["carts"], t["cart_items"], t["products"]), f"{out}/_decided"
-    )
-    max_order = max_key(t["order_headers"], "order_id")
-    max_line = max_key(t["order_items"], "order_item_id")
-    max_txn = max_key(t["inventory_transactions"], "inv_txn_id")
+def checkout_into(t, requests: DataFrame, cart_items: DataFrame, max_order: int, max_line: int, max_txn: int,
+                  out: str) -> None:
+    """Decide ``requests`` against ``cart_items`` and write every checkout output under ``out``.
+
+    New order, line and ledger ids continue from the given maxima.
+    """
+    spark = requests.sparkSession
+    decided = write_and_read(C.decide(requests, t["carts"], cart_items, t["products"]), f"{out}/_decided")
     accepted = write_and_read(C.number_orders(decided, max_order), f"{out}/_accepted")
-    lines = write_and_read(C.build_lines(accepted, t["cart_items"], t["products"], max_line), f"{out}/_lines")
+    lines = write_and_read(C.build_lines(accepted, cart_items, t["products"], max_line), f"{out}/_lines")
     headers = C.build_headers(accepted, lines)
     write_once(headers, f"{out}/order_headers")
     write_once(lines.drop("requested_at"), f"{out}/order_items")
-    write_once(C.lower_stock(t["products"], lines), f"{out}/products")
     write_once(C.ledger_rows(lines, max_line, max_txn), f"{out}/inventory_transactions")
-    write_once(C.clear_carts(t["cart_items"], accepted), f"{out}/cart_items")
+    write_once(accepted.select("request_id", "cart_id", "created_order_id"), f"{out}/accepted")
     write_once(decided.filter(F.col("reason").isNotNull()).select("request_id", "reason"), f"{out}/rejects")
     write_once(C.build_receipts(accepted, read_output(spark, f"{out}/order_headers"), t["coupons"]),
                f"{out}/receipts")
+
+
+def run_checkout(spark: SparkSession, root: str, out: str | None = None) -> str:
+    """Run the batch checkout over the tables at ``root``; returns the output folder."""
+    out = out or checkout_folder(spark, root)
+    if committed_attempt(spark, f"{out}/cart_items") is not None:
+        return out
+    t = load_tables(spark, root)
+    checkout_into(t, t["checkout_requests"], t["cart_items"], max_key(t["order_headers"], "order_id"),
+                  max_key(t["order_items"], "order_item_id"), max_key(t["inventory_transactions"], "inv_txn_id"), out)
+    # Touched products are stamped with the time of their latest sale.
+    write_once(C.lower_stock(t["products"], read_output(spark, f"{out}/_lines")), f"{out}/products")
+    write_once(C.clear_carts(t["cart_items"], read_output(spark, f"{out}/accepted")), f"{out}/cart_items")
     return out
 
 
