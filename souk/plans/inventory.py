@@ -78,10 +78,10 @@ def restore_stock(spark: SparkSession, root: str) -> DataFrame:
     return read_output(spark, f"{out}/products").select("product_id", "stock_qty")
 
 
-def run_restock_orders(spark: SparkSession, root: str) -> str:
+def run_restock_orders(spark: SparkSession, root: str, out: str | None = None) -> str:
     """Apply status changes; return stock per product for each cancellation or return."""
     inputs = ("order_headers", "order_items", "order_changes", "products", "inventory_transactions")
-    out = job_folder(spark, "restock_orders", root, inputs)
+    out = out or job_folder(spark, "restock_orders", root, inputs)
     if committed_attempt(spark, f"{out}/order_headers") is not None:
         return out
     t = load_tables(spark, root)
