@@ -25,21 +25,27 @@ def max_key(df: DataFrame, column: str) -> int:
 
 
 def assign_ids(df: DataFrame, order_by: list[str], id_col: str, start: int = 0,
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, materialise=None) -> DataFrame:
     """Add ``id_col`` = ``start`` + rank of the row by ``order_by`` (1 for the first row).
 
     ``order_by`` must identify a row uniquely, so the rank does not depend on ties.
+    ``materialise(df)`` stores the placed rows and returns them read back (a
+    job that writes its rows anyway passes its own writer); by default they
+    are checkpointed.  The result is a cheap broadcast join over those rows.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = (
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    if materialise is None:
+        ensure_checkpoint_dir(spark)
+        placed = placed.checkpoint(eager=True)
+    else:
+        placed = materialise(placed)
     counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     rows = sorted(counts.collect(), key=lambda r: r["_part"])
     offsets, running = [], 0

@@ -27,9 +27,21 @@ from ..sources.schemas import PAYMENT_METHODS
 from . import pricing
 
 
-def decide(requests: DataFrame, carts: DataFrame, cart_items: DataFrame, products: DataFrame) -> DataFrame:
-    """Every request with its cart, subtotal and ``reason`` (NULL when accepted)."""
-    priced = pricing.price_lines(cart_items, products)
+def requested_lines(requests: DataFrame, carts: DataFrame, cart_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Priced cart lines of the carts the requests name, and only those.
+
+    A micro-batch of a few requests then prices a few carts, not every cart.
+    """
+    wanted = pricing.resolve_carts(requests.select("customer_id"), carts).select("cart_id").filter(
+        F.col("cart_id").isNotNull()).distinct()
+    return pricing.price_lines(cart_items.join(wanted, "cart_id", "left_semi"), products)
+
+
+def decide(requests: DataFrame, carts: DataFrame, priced: DataFrame) -> DataFrame:
+    """Every request with its cart, subtotal and ``reason`` (NULL when accepted).
+
+    ``priced`` holds the priced lines of (at least) the requested carts.
+    """
     totals = pricing.cart_totals(priced)
     q = pricing.resolve_carts(requests, carts).join(totals, "cart_id", "left")
     subtotal = F.coalesce(F.col("subtotal"), F.when(~F.coalesce("subtotal_overflow", F.lit(False)), F.lit(0)))
@@ -78,19 +90,18 @@ class CheckoutResult:
     accepted: DataFrame
 
 
-def number_orders(decided: DataFrame, max_order_id: int) -> DataFrame:
+def number_orders(decided: DataFrame, max_order_id: int, materialise=None) -> DataFrame:
     """Accepted requests with ``created_order_id`` = max existing id + rank by request id."""
     accepted = decided.filter(F.col("reason").isNull())
-    return assign_ids(accepted, ["request_id"], "created_order_id", max_order_id)
+    return assign_ids(accepted, ["request_id"], "created_order_id", max_order_id, materialise=materialise)
 
 
-def build_lines(accepted: DataFrame, cart_items: DataFrame, products: DataFrame, max_line_id: int) -> DataFrame:
-    """One order line per cart line of a known product in each accepted cart."""
-    priced = pricing.price_lines(cart_items, products)
+def build_lines(accepted: DataFrame, priced: DataFrame, max_line_id: int, materialise=None) -> DataFrame:
+    """One order line per priced cart line (a known product) in each accepted cart."""
     lines = priced.join(
         accepted.select("cart_id", F.col("created_order_id").alias("order_id"), "requested_at"), "cart_id"
     )
-    numbered = assign_ids(lines, ["order_id", "cart_item_id"], "order_item_id", max_line_id)
+    numbered = assign_ids(lines, ["order_id", "cart_item_id"], "order_item_id", max_line_id, materialise=materialise)
     return numbered.select(
         "order_item_id", "order_id", "product_id", "seller_id", "unit_price", "quantity", "item_total",
         "requested_at",

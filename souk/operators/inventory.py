@@ -100,22 +100,25 @@ def applied_status_changes(order_headers: DataFrame, order_changes: DataFrame) -
     )
 
 
-def restock_transitions(order_headers: DataFrame, order_changes: DataFrame) -> DataFrame:
-    """Applied changes entering cancelled or returned from a different status."""
-    t = applied_status_changes(order_headers, order_changes)
+def restock_transitions(order_headers: DataFrame, order_changes: DataFrame, applied: DataFrame | None = None) -> DataFrame:
+    """Applied changes entering cancelled or returned from a different status.
+
+    ``applied`` may pass precomputed ``applied_status_changes`` to share them.
+    """
+    t = applied if applied is not None else applied_status_changes(order_headers, order_changes)
     return t.filter(F.col("new_status").isin(*RESTOCK_STATES) & (F.col("new_status") != F.col("old_status"))).select(
         "seq", "order_id", "old_status", "new_status"
     )
 
 
 def restock_movements(order_headers: DataFrame, order_items: DataFrame, order_changes: DataFrame,
-                      products: DataFrame) -> DataFrame:
+                      products: DataFrame, applied: DataFrame | None = None) -> DataFrame:
     """Per qualifying change, one movement per product among the order's remaining lines.
 
     A line deleted by a ``delete_line`` change of lower seq no longer counts;
     lines of unknown products are left out.  Cancelled then returned restocks twice.
     """
-    q = restock_transitions(order_headers, order_changes).select("seq", "order_id")
+    q = restock_transitions(order_headers, order_changes, applied).select("seq", "order_id")
     lines = known_products(distinct_lines(order_items), products).select(
         "order_item_id", "order_id", "product_id", "quantity"
     )
@@ -139,12 +142,13 @@ def double_restocks(order_headers: DataFrame, order_changes: DataFrame) -> DataF
     )
 
 
-def apply_status_updates(order_headers: DataFrame, order_changes: DataFrame) -> DataFrame:
+def apply_status_updates(order_headers: DataFrame, order_changes: DataFrame,
+                         applied: DataFrame | None = None) -> DataFrame:
     """Order headers with the feed's final status; stamped by the last change that altered it.
 
     Returns every header column (one row per distinct order), ready to be written.
     """
-    t = applied_status_changes(order_headers, order_changes)
+    t = applied if applied is not None else applied_status_changes(order_headers, order_changes)
     altered = F.col("new_status") != F.col("old_status")
     final = t.groupBy("order_id").agg(
         F.max_by("new_status", "seq").alias("_status"),

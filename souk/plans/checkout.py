@@ -34,15 +34,17 @@ def checkout_folder(spark: SparkSession, root: str) -> str:
 
 
 def checkout_into(t, requests: DataFrame, cart_items: DataFrame, max_order: int, max_line: int, max_txn: int,
-                  out: str) -> None:
+                  out: str) -> DataFrame:
     """Decide ``requests`` against ``cart_items`` and write every checkout output under ``out``.
 
-    New order, line and ledger ids continue from the given maxima.
+    New order, line and ledger ids continue from the given maxima.  Returns the
+    new lines with their request time (read from the stored, numbered rows).
     """
     spark = requests.sparkSession
-    decided = write_and_read(C.decide(requests, t["carts"], cart_items, t["products"]), f"{out}/_decided")
-    accepted = write_and_read(C.number_orders(decided, max_order), f"{out}/_accepted")
-    lines = write_and_read(C.build_lines(accepted, cart_items, t["products"], max_line), f"{out}/_lines")
+    priced = write_and_read(C.requested_lines(requests, t["carts"], cart_items, t["products"]), f"{out}/_priced")
+    decided = write_and_read(C.decide(requests, t["carts"], priced), f"{out}/_decided")
+    accepted = C.number_orders(decided, max_order, lambda df: write_and_read(df, f"{out}/_accepted"))
+    lines = C.build_lines(accepted, priced, max_line, lambda df: write_and_read(df, f"{out}/_lines"))
     headers = C.build_headers(accepted, lines)
     write_once(headers, f"{out}/order_headers")
     write_once(lines.drop("requested_at"), f"{out}/order_items")
@@ -51,6 +53,7 @@ def checkout_into(t, requests: DataFrame, cart_items: DataFrame, max_order: int,
     write_once(decided.filter(F.col("reason").isNotNull()).select("request_id", "reason"), f"{out}/rejects")
     write_once(C.build_receipts(accepted, read_output(spark, f"{out}/order_headers"), t["coupons"]),
                f"{out}/receipts")
+    return lines
 
 
 def run_checkout(spark: SparkSession, root: str, out: str | None = None) -> str:
@@ -59,10 +62,11 @@ def run_checkout(spark: SparkSession, root: str, out: str | None = None) -> str:
     if committed_attempt(spark, f"{out}/cart_items") is not None:
         return out
     t = load_tables(spark, root)
-    checkout_into(t, t["checkout_requests"], t["cart_items"], max_key(t["order_headers"], "order_id"),
-                  max_key(t["order_items"], "order_item_id"), max_key(t["inventory_transactions"], "inv_txn_id"), out)
+    lines = checkout_into(t, t["checkout_requests"], t["cart_items"], max_key(t["order_headers"], "order_id"),
+                          max_key(t["order_items"], "order_item_id"), max_key(t["inventory_transactions"], "inv_txn_id"),
+                          out)
     # Touched products are stamped with the time of their latest sale.
-    write_once(C.lower_stock(t["products"], read_output(spark, f"{out}/_lines")), f"{out}/products")
+    write_once(C.lower_stock(t["products"], lines), f"{out}/products")
     write_once(C.clear_carts(t["cart_items"], read_output(spark, f"{out}/accepted")), f"{out}/cart_items")
     return out
 

@@ -16,7 +16,7 @@ from ..functions.times import instant
 from ..operators import inventory as I
 from ..operators import reports as R
 from ..session import work_dir
-from ..sources.sinks import committed_attempt, input_fingerprint, read_output, write_once
+from ..sources.sinks import committed_attempt, input_fingerprint, read_output, write_and_read, write_once
 from ..sources.tables import load_tables, table_path
 
 STOCK_DELTAS_SINCE = "2024-12-01 00:00:00"
@@ -85,7 +85,8 @@ def run_restock_orders(spark: SparkSession, root: str, out: str | None = None) -
     if committed_attempt(spark, f"{out}/order_headers") is not None:
         return out
     t = load_tables(spark, root)
-    moves = I.restock_movements(t["order_headers"], t["order_items"], t["order_changes"], t["products"])
+    applied = write_and_read(I.applied_status_changes(t["order_headers"], t["order_changes"]), f"{out}/_applied")
+    moves = I.restock_movements(t["order_headers"], t["order_items"], t["order_changes"], t["products"], applied)
     write_once(moves, f"{out}/restocks")
     moves = read_output(spark, f"{out}/restocks")
     stamped = moves.join(
@@ -94,7 +95,7 @@ def run_restock_orders(spark: SparkSession, root: str, out: str | None = None) -
     write_once(_ledger_rows(stamped, ["seq", "product_id"], t["inventory_transactions"], "changed_at"),
                f"{out}/inventory_transactions")
     write_once(I.adjust_stock(t["products"], moves, F.current_timestamp()), f"{out}/products")
-    write_once(I.apply_status_updates(t["order_headers"], t["order_changes"]), f"{out}/order_headers")
+    write_once(I.apply_status_updates(t["order_headers"], t["order_changes"], applied), f"{out}/order_headers")
     return out
 
 
