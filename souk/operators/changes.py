@@ -14,61 +14,103 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.schemas import TABLES
+from ..sources.schemas import CASCADE_EDGES, LOAD_ORDER, RESTRICT_EDGES, TABLES
 
 
-def _ids(df: DataFrame, col: str, as_name: str) -> DataFrame:
-    return df.select(F.col(col).alias(as_name)).filter(F.col(as_name).isNotNull())
+def update_where(df: DataFrame, cond, assignments: dict) -> DataFrame:
+    """Set columns from expressions on the rows matching ``cond``; other rows are unchanged."""
+    return df.withColumns({c: F.when(cond, e).otherwise(F.col(c)) for c, e in assignments.items()})
 
 
-def blocked_user_deletes(t, keys: DataFrame) -> DataFrame:
-    """Users in ``keys`` (column ``user_id``) whose delete a restrict edge refuses.
-
-    A user is blocked when an order line names them as seller, or when one of
-    their listings is named by an order line, a cart line or a ledger row.
-    """
-    keys = keys.select("user_id").distinct()
-    as_seller = _ids(t["order_items"], "seller_id", "user_id").join(keys, "user_id", "left_semi")
-    referenced = (
-        _ids(t["order_items"], "product_id", "product_id")
-        .unionByName(_ids(t["cart_items"], "product_id", "product_id"))
-        .unionByName(_ids(t["inventory_transactions"], "product_id", "product_id"))
-    )
-    listings = t["products"].select("product_id", F.col("seller_id").alias("user_id")).join(keys, "user_id", "left_semi")
-    via_listing = listings.join(referenced, "product_id", "left_semi").select("user_id")
-    return keys.join(as_seller.unionByName(via_listing), "user_id", "left_semi")
+def delete_rows(df: DataFrame, keys: DataFrame, on) -> DataFrame:
+    """Rows of ``df`` whose ``on`` columns match no row of ``keys``."""
+    cols = [on] if isinstance(on, str) else list(on)
+    return df.join(keys.select(*cols).distinct(), cols, "left_anti")
 
 
-def delete_users(t, keys: DataFrame) -> dict[str, DataFrame]:
-    """Delete users and what cascades from them, skipping blocked keys.
+def touch_updated_at(old: DataFrame, new: DataFrame, key: str, now) -> DataFrame:
+    """``new`` with ``updated_at`` set to ``now`` on rows that are new or whose values changed.
 
-    Removed: the users, products they sell, orders they placed and those
-    orders' lines, reviews they wrote or of removed products, and their carts
-    with the carts' lines.  Returns the changed tables.
+    Values compare NULL-safely; ``updated_at`` itself is not compared.
+    """
+    compared = [c for c in new.columns if c not in (key, "updated_at")]
+    o = old.select(key, *[F.col(c).alias(f"_old_{c}") for c in compared], F.lit(True).alias("_had"))
+    j = new.join(o, key, "left")
+    same = F.lit(True)
+    for c in compared:
+        same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+    changed = F.col("_had").isNull() | ~same
+    return j.select(*[F.when(changed, now).otherwise(F.col(c)).alias(c) if c == "updated_at" else F.col(c)
+                      for c in new.columns])
+
+
+def doomed_rows(t, name: str, keys: DataFrame) -> dict[str, DataFrame]:
+    """Per table, ``(_key, _root)``: rows a delete of ``keys`` in ``name`` reaches along cascade edges.
+
+    ``keys`` holds the key column of ``name``.  Every reached row carries the
+    root key that reaches it, so a restriction met anywhere below blocks that
+    root.  Tables are visited parents first, so a table reached along several
+    edges (reviews, through users and products) gets all of them.
+    """
+    key = TABLES[name].key
+    reached = {name: keys.select(F.col(key).alias("_key"), F.col(key).alias("_root")).distinct()}
+    for child in LOAD_ORDER:
+        for c, col, parent in CASCADE_EDGES:
+            if c != child or parent not in reached or child == name:
+                continue
+            rows = t[child].select(F.col(TABLES[child].key).alias("_key"), F.col(col).alias("_ref"))
+            hits = rows.join(reached[parent].select(F.col("_key").alias("_ref"), "_root"), "_ref").select(
+                "_key", "_root")
+            reached[child] = reached[child].unionByName(hits) if child in reached else hits
+    return {n: df.distinct() for n, df in reached.items()}
+
+
+def blocked_deletes(t, name: str, keys: DataFrame) -> DataFrame:
+    """Keys of ``name`` whose delete a restrict edge refuses, judged on the state before any delete.
+
+    A key is blocked when a restricting child row refers to it or to any row
+    its delete would cascade to.  Returns the key column of ``name``.
+    """
+    reached = doomed_rows(t, name, keys)
+    hits = []
+    for child, col, parent in RESTRICT_EDGES:
+        if parent not in reached:
+            continue
+        refs = t[child].select(F.col(col).alias("_key")).filter(F.col("_key").isNotNull())
+        hits.append(reached[parent].join(refs, "_key", "left_semi").select("_root"))
+    key = TABLES[name].key
+    if not hits:
+        return keys.select(key).limit(0)
+    out = hits[0]
+    for h in hits[1:]:
+        out = out.unionByName(h)
+    return out.select(F.col("_root").alias(key)).distinct()
+
+
+def delete_cascade(t, name: str, keys: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete ``keys`` from ``name`` with everything cascading from them, except blocked keys.
+
+    Returns the changed tables and the blocked keys.  Cascades restore no stock.
     """
-    gone = keys.select("user_id").distinct().join(blocked_user_deletes(t, keys), "user_id", "left_anti")
-    users = t["users"].join(gone, "user_id", "left_anti")
-    gone_products = t["products"].select("product_id", F.col("seller_id").alias("user_id")).join(
-        gone, "user_id", "left_semi").select("product_id")
-    products = t["products"].join(gone_products, "product_id", "left_anti")
-    gone_orders = t["order_headers"].select("order_id", F.col("customer_id").alias("user_id")).join(
-        gone, "user_id", "left_semi").select("order_id").distinct()
-    orders = t["order_headers"].join(gone_orders, "order_id", "left_anti")
-    lines = t["order_items"].join(gone_orders, "order_id", "left_anti")
-    reviews = (
-        t["reviews"]
-        .join(gone.select(F.col("user_id").alias("customer_id")), "customer_id", "left_anti")
-        .join(gone_products, "product_id", "left_anti")
-    )
-    gone_carts = t["carts"].select("cart_id", F.col("customer_id").alias("user_id")).join(
-        gone, "user_id", "left_semi").select("cart_id")
-    carts = t["carts"].join(gone_carts, "cart_id", "left_anti")
-    cart_items = t["cart_items"].join(gone_carts, "cart_id", "left_anti")
-    out = {
-        "users": users, "products": products, "order_headers": orders, "order_items": lines,
-        "reviews": reviews, "carts": carts, "cart_items": cart_items,
+    key = TABLES[name].key
+    blocked = blocked_deletes(t, name, keys)
+    allowed = keys.select(key).distinct().join(blocked, key, "left_anti")
+    reached = doomed_rows(t, name, allowed)
+    changed = {
+        n: t[n].join(rows.select(F.col("_key").alias(TABLES[n].key)), TABLES[n].key, "left_anti").select(*t[n].columns)
+        for n, rows in reached.items()
     }
-    return {n: df.select(*t[n].columns) for n, df in out.items()}
+    return changed, blocked
+
+
+def blocked_user_deletes(t, keys: DataFrame) -> DataFrame:
+    """Users in ``keys`` (column ``user_id``) whose delete a restrict edge refuses."""
+    return blocked_deletes(t, "users", keys)
+
+
+def delete_users(t, keys: DataFrame) -> dict[str, DataFrame]:
+    """Delete users and what cascades from them, skipping blocked keys; the changed tables."""
+    return delete_cascade(t, "users", keys)[0]
 
 
 def table_fingerprints(tables: dict[str, DataFrame]) -> DataFrame:

@@ -16,9 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import blind
 from ..sources.schemas import FOREIGN_KEYS, LOAD_ORDER, TABLES
 from ..sources.tables import Tables
 from . import quality as Q
+from .catalog import apply_defaults
 
 
 @dataclass
@@ -104,3 +106,58 @@ def load(raw: Tables, materialise) -> LoadResult:
         F.col("kept").alias("rows_kept"),
     )
     return LoadResult(kept, quarantine, summary)
+
+
+def append_rows(t: Tables, name: str, rows: DataFrame, now) -> tuple[Tables, DataFrame]:
+    """Add a batch that names only some columns of ``name``; returns (new tables, rejects).
+
+    Omitted columns take their defaults.  A batch row is rejected (with its
+    rules) when a row-level check reports it, its key is NULL, repeated in the
+    batch or already used, a unique value repeats an existing row's or a
+    lower-keyed batch row's under the blind comparison, or a reference names
+    no parent.  The rest are appended; the input tables are not changed.
+    """
+    spec = TABLES[name]
+    key = spec.key
+    batch = apply_defaults(rows, name, now)
+    existing = t[name]
+    own = Tables(t.spark, None, {name: batch})
+    checks = [Q.check_not_null(own, (name,))] if spec.required else []
+    if spec.enums:
+        checks.append(Q.check_enums(own, (name,)))
+    if spec.max_chars or spec.max_bytes:
+        checks.append(Q.check_types(own, (name,)))
+    if name == "reviews":
+        checks.append(Q.check_ranges(own))
+    rules = [c.select("row_key", F.concat_ws(":", "rule", "column_name").alias("rule")) for c in checks]
+    keyed = batch.select(F.col(key).alias("row_key"))
+    counts = keyed.groupBy("row_key").agg(F.count(F.lit(1)).alias("_n"))
+    rules.append(counts.filter(F.col("_n") > 1).select("row_key", F.lit("duplicate_key").alias("rule")))
+    rules.append(keyed.join(existing.select(F.col(key).alias("row_key")), "row_key", "left_semi")
+                 .select("row_key", F.lit("duplicate_key").alias("rule")))
+    types = dict(spec.columns)
+    for c in spec.unique:
+        text = types[c].simpleString() == "string"
+        value = blind(c) if text else F.col(c)
+        mine = batch.filter(F.col(c).isNotNull()).select(F.col(key).alias("row_key"), value.alias("_v"))
+        taken = existing.filter(F.col(c).isNotNull()).select(value.alias("_v")).distinct()
+        first = mine.groupBy("_v").agg(F.min("row_key").alias("_first"))
+        hit = mine.join(taken.withColumn("_taken", F.lit(True)), "_v", "left").join(first, "_v").filter(
+            F.col("_taken").isNotNull() | (F.col("row_key") != F.col("_first")))
+        rules.append(hit.select("row_key", F.lit(f"unique:{c}").alias("rule")))
+    for child, col, parent in FOREIGN_KEYS:
+        if child != name:
+            continue
+        parents = t[parent].select(F.col(TABLES[parent].key).alias("_p"))
+        if parent == name:
+            parents = parents.unionByName(batch.select(F.col(key).alias("_p")))
+        orphans = batch.filter(F.col(col).isNotNull()).join(
+            parents.distinct(), F.col(col) == F.col("_p"), "left_anti")
+        rules.append(orphans.select(F.col(key).alias("row_key"), F.lit(f"foreign_key:{col}").alias("rule")))
+    found = Q._union(rules).groupBy("row_key").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+    null_keys = batch.filter(F.col(key).isNull()).select(F.lit(None).cast("bigint").alias("row_key"),
+                                                        F.array(F.lit("null_key")).alias("rules"))
+    rejects = found.unionByName(null_keys)
+    accepted = batch.filter(F.col(key).isNotNull()).join(
+        found.select(F.col("row_key").alias(key)), key, "left_anti")
+    return t.replace(**{name: existing.unionByName(accepted.select(*existing.columns))}), rejects

@@ -23,6 +23,12 @@ def product_sales(spark: SparkSession, root: str) -> DataFrame:
     return df
 
 
+def register_views(spark: SparkSession, root: str) -> None:
+    """Publish ``product_sales`` and ``seller_sales`` as views for further SQL, replacing earlier ones."""
+    product_sales(spark, root)
+    seller_sales(spark, root)
+
+
 def top_products(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return R.top_products(t["products"], t["order_items"], TOP_K)

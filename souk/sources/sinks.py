@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -77,6 +78,20 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(where)
 
 
+def append_query(df: DataFrame, root: str, name: str) -> None:
+    """Append a query's rows to the stored table ``name`` under ``root``, cast to its declared types.
+
+    The table must be stored as a folder; new rows arrive as new files, existing
+    files are not touched.
+    """
+    from .schemas import TABLES
+    from .tables import table_path
+
+    spec = TABLES[name]
+    cols = [F.col(c).cast(t).alias(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in spec.columns]
+    df.select(*cols).write.mode("append").parquet(table_path(root, name))
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short digest of the inputs' paths, sizes and modification times.
 
