@@ -22,6 +22,19 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for a large cluster: start from many shuffle partitions and let AQE
+# coalesce them to the advisory size; keep streaming state in RocksDB so state
+# per order or per line stays off the JVM heap; read files in larger splits.
+SCALE_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "souk",
                   extra: dict | None = None) -> SparkSession:
     """A session with the recommended settings (for scripts and tests)."""

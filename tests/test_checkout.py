@@ -25,3 +25,20 @@ def test_checkout_matches_sql(spark, request, which, name, sql):
     root = request.getfixturevalue(which)
     df = getattr(P, name)(spark, root)
     assert_same_rows(df, root, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_root"])
+def test_ledger_entries_mirror_new_lines(spark, request, which):
+    root = request.getfixturevalue(which)
+    from souk.sources.tables import Tables
+
+    ledger = [tuple(r) for r in P.checkout_ledger_entries(spark, root).collect()]
+    lines = {r.order_item_id: r for r in P.checkout_order_lines(spark, root).collect()}
+    headers = {r.order_id: r for r in P.checkout_order_headers(spark, root).collect()}
+    assert len(ledger) == len(lines)
+    ids = [r[0] for r in ledger]
+    top = Tables(spark, root)["inventory_transactions"].agg({"inv_txn_id": "max"}).first()[0]
+    assert len(set(ids)) == len(ids) and min(ids) > top
+    want = sorted((l.product_id, -l.quantity, f"order #{l.order_id}", headers[l.order_id].placed_at)
+                  for l in lines.values())
+    assert sorted(r[1:] for r in ledger) == want
