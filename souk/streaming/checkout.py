@@ -22,7 +22,7 @@ from ..functions.ids import max_key
 from ..operators import checkout as C
 from ..plans.checkout import checkout_into
 from ..plans.inventory import job_folder
-from ..sources.sinks import committed_attempt, path_exists
+from ..sources.sinks import committed_attempt, path_exists, write_once
 from ..sources.tables import load_tables
 from .sources import run_until_caught_up, table_stream
 
@@ -71,13 +71,16 @@ def run_checkout_stream(spark: SparkSession, root: str, source: str | None = Non
         earlier = [f for f in _batches(spark, out) if f.rsplit("/", 1)[1] < f"batch={batch_id:012d}"]
         emptied = _read_all(spark, earlier, "accepted", "request_id bigint, cart_id bigint, created_order_id bigint")
         cart_items = C.clear_carts(t["cart_items"], emptied)
-        checkout_into(
+        lines = checkout_into(
             t, requests, cart_items,
             _max_or(spark, earlier, "accepted", "created_order_id", base_order),
             _max_or(spark, earlier, "order_items", "order_item_id", base_line),
             _max_or(spark, earlier, "inventory_transactions", "inv_txn_id", base_txn),
             target,
         )
+        # The batch's stock change per product; current stock is the stored stock less all of them.
+        write_once(lines.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("sold")),
+                   f"{target}/stock_sold")
 
     requests = table_stream(spark, source or root, "checkout_requests", max_files_per_trigger)
     run_until_caught_up(requests.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")
@@ -98,10 +101,14 @@ def stream_checkout_rejects(spark: SparkSession, root: str) -> DataFrame:
     return _outputs(spark, root, "rejects", "request_id bigint, reason string")
 
 
-def current_stock(spark: SparkSession, root: str) -> DataFrame:
-    """Stored stock less every line the streamed checkout created."""
-    t = load_tables(spark, root)
-    lines = _outputs(spark, root, "order_items", "product_id bigint, quantity int")
-    sold = lines.groupBy("product_id").agg(F.sum("quantity").alias("_sold"))
-    return t["products"].select("product_id", "stock_qty").join(sold, "product_id", "left").select(
+def stock_after(spark: SparkSession, out: str, products: DataFrame) -> DataFrame:
+    """Stored stock less every line the streamed checkout under ``out`` created."""
+    sold = _read_all(spark, _batches(spark, out), "stock_sold", "product_id bigint, sold bigint").groupBy(
+        "product_id").agg(F.sum("sold").alias("_sold"))
+    return products.select("product_id", "stock_qty").join(sold, "product_id", "left").select(
         "product_id", (F.col("stock_qty") - F.coalesce("_sold", F.lit(0))).cast("int").alias("stock_qty"))
+
+
+def current_stock(spark: SparkSession, root: str) -> DataFrame:
+    out = run_checkout_stream(spark, root)
+    return stock_after(spark, out, load_tables(spark, root)["products"])

@@ -119,3 +119,5 @@ def test_checkout_over_many_batches(spark, request, folders, which):
     _same(receipts, CP.checkout_receipts(spark, root))
     rejects = SC._read_all(spark, batches, "rejects", "request_id bigint, reason string")
     _same(rejects, CP.checkout_rejects(spark, root))
+    from souk.sources.tables import load_tables
+    _same(SC.stock_after(spark, out, load_tables(spark, root)["products"]), CP.checkout_stock_levels(spark, root))
