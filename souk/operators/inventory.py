@@ -10,10 +10,11 @@ product before they meet the products table, and applied with one join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ledger import LINE_DELETE_PREFIX, RESTOCK_PREFIX, SALE_PREFIX, reason
+from ..functions.sequence import previous_in_key
 from ..functions.text import canonical, canonical_or_stored
 from ..sources.schemas import ORDER_STATES, RESTOCK_STATES
 from .reports import distinct_lines, distinct_orders
@@ -94,10 +95,11 @@ def applied_status_changes(order_headers: DataFrame, order_changes: DataFrame) -
         .filter(F.col("new_status").isNotNull())
         .join(headers, "order_id")
     )
-    w = Window.partitionBy("order_id").orderBy("seq")
-    return changes.withColumn(
-        "old_status", F.coalesce(F.lag("new_status").over(w), F.col("stored_status"))
-    )
+    # The previous applied change of the same order, found without moving a
+    # whole order into one task.
+    return previous_in_key(changes, "order_id", "seq", "new_status", "_previous").withColumn(
+        "old_status", F.coalesce(F.col("_previous"), F.col("stored_status"))
+    ).drop("_previous")
 
 
 def restock_transitions(order_headers: DataFrame, order_changes: DataFrame, applied: DataFrame | None = None) -> DataFrame:

@@ -37,3 +37,21 @@ def test_checkout_is_the_same_with_other_shuffle_sizes(spark, sf001, scratch):
         assert outs[0] == outs[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("parts", [1, 4, 9])
+def test_previous_value_with_a_hot_key(spark, parts):
+    from souk.functions.sequence import previous_in_key
+
+    rnd = random.Random(parts)
+    # Key 1 holds most rows, so it spans several range partitions.
+    rows = [(1, s, f"v{s}") for s in range(0, 3000, 2)] + [(k, s, f"w{k}.{s}") for k in range(2, 40)
+                                                           for s in rnd.sample(range(100), 5)]
+    df = spark.createDataFrame(rows, "k bigint, s bigint, v string").repartition(3)
+    got = {(r.k, r.s): r.prev for r in previous_in_key(df, "k", "s", "v", "prev", partitions=parts).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        seq = sorted((s, v) for kk, s, v in rows if kk == k)
+        for i, (s, v) in enumerate(seq):
+            want[(k, s)] = seq[i - 1][1] if i else None
+    assert got == want
