@@ -1,62 +1,48 @@
 """Quarantining bad order lines as they stream in.
 
-Each arriving line is checked against the schema: required columns, foreign
-keys to the stored order headers, products and users (stream-static joins on
-distinct parent keys), and repeats: a line whose ``order_item_id`` already
-arrived is a ``duplicate_key``.  Repeats are found with per-key state
-(``applyInPandasWithState``) that marks only the first arrival of each key.
-Clean lines go to a clean sink once per key; failing lines go to a quarantine
-sink with their rules.
+Two streaming queries read the same line files.  The first keeps each
+``order_item_id``'s first arrival (streaming de-duplication, a keyed lookup in
+the JVM state store) and checks it: required columns, and foreign keys to the
+stored order headers, products and users through stream-static joins on their
+distinct keys.  Lines without failures go to the clean sink, once per key;
+failing ones to the quarantine with their rules.  The second query counts
+arrivals per ``order_item_id`` (partially aggregated on the map side, so a
+line redelivered many times is no hot task) and quarantines every key that
+arrived more than once as ``duplicate_key``.  Copies of a line are identical,
+so the quarantined image is the line itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..plans.inventory import job_folder
 from ..sources.schemas import TABLES
 from ..sources.tables import load_tables
-from .sources import batch_sink, read_batches, run_until_caught_up, table_stream
+from .sources import batch_sink, newest_per_key, read_batches, run_until_caught_up, table_stream
 
 REQUIRED = ("order_id", "product_id", "seller_id", "unit_price", "quantity", "item_total")
 PARENTS = (("order_id", "order_headers"), ("product_id", "products"), ("seller_id", "users"))
+LINE_COLUMNS = [c for c, _ in TABLES["order_items"].columns]
 
 
-def _mark_repeats(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    repeat = [True] * len(rows)
-    if not state.exists:
-        repeat[0] = False
-        state.update((True,))
-    rows["is_repeat"] = repeat
-    yield rows
-
-
-def mark_repeats(lines: DataFrame) -> DataFrame:
-    """Lines with ``is_repeat``: true for every arrival of a key after its first."""
-    schema = T.StructType(list(lines.schema.fields) + [T.StructField("is_repeat", T.BooleanType())])
-    return lines.groupBy("order_item_id").applyInPandasWithState(
-        _mark_repeats, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-
-
-def line_failures(marked: DataFrame, tables) -> DataFrame:
-    """Lines of one micro-batch with the array of ``column:rule`` failures they carry."""
-    df = marked
+def line_failures(lines: DataFrame, tables) -> DataFrame:
+    """Lines with the array of ``column:rule`` failures they carry (required columns, references)."""
+    df = lines
     flags = [F.when(F.col(c).isNull(), F.lit(f"{c}:not_null")) for c in REQUIRED]
     for col, parent in PARENTS:
         has = f"_has_{col}"
         keys = tables[parent].select(F.col(TABLES[parent].key).alias(col)).distinct().withColumn(has, F.lit(True))
         df = df.join(keys, col, "left")
         flags.append(F.when(F.col(col).isNotNull() & F.col(has).isNull(), F.lit(f"{col}:foreign_key")))
-    flags.append(F.when(F.col("is_repeat"), F.lit("order_item_id:duplicate_key")))
-    cols = [c for c in marked.columns if c != "is_repeat"]
-    return df.select(*cols, F.array_compact(F.array(*flags)).alias("failures"))
+    return df.select(*LINE_COLUMNS, F.array_compact(F.array(*flags)).alias("failures"))
+
+
+def arrivals(lines: DataFrame) -> DataFrame:
+    """Running arrival count per key, with the line's image."""
+    return lines.groupBy("order_item_id").agg(
+        F.count(F.lit(1)).alias("arrivals"), *[F.first(c).alias(c) for c in LINE_COLUMNS if c != "order_item_id"])
 
 
 def run_validation_stream(spark: SparkSession, root: str, source: str | None = None, out: str | None = None,
@@ -64,25 +50,40 @@ def run_validation_stream(spark: SparkSession, root: str, source: str | None = N
     out = out or job_folder(spark, "stream_validate_order_items", root,
                             ("order_items", "order_headers", "products", "users"))
     t = load_tables(spark, root)
-    marked = mark_repeats(table_stream(spark, source or root, "order_items", max_files_per_trigger))
+    lines = table_stream(spark, source or root, "order_items", max_files_per_trigger)
 
-    def per_batch(df: DataFrame, batch_id: int) -> None:
+    def first_arrivals(df: DataFrame, batch_id: int) -> None:
         checked = line_failures(df, t).persist()
         batch_sink(f"{out}/clean", lambda d, _: d.filter(F.size("failures") == 0).drop("failures"))(checked, batch_id)
         batch_sink(f"{out}/quarantine", lambda d, _: d.filter(F.size("failures") > 0))(checked, batch_id)
         checked.unpersist()
 
-    run_until_caught_up(marked.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")
+    run_until_caught_up(lines.dropDuplicates(["order_item_id"]).writeStream.foreachBatch(first_arrivals),
+                        f"{out}/_checkpoint_first")
+    repeats = batch_sink(f"{out}/repeats", lambda d, _: d.filter(F.col("arrivals") > 1).select(
+        *LINE_COLUMNS, "arrivals"))
+    run_until_caught_up(arrivals(lines).writeStream.outputMode("update").foreachBatch(repeats),
+                        f"{out}/_checkpoint_repeats")
     return out
 
 
-def stream_validate_order_items(spark: SparkSession, root: str) -> DataFrame:
-    out = run_validation_stream(spark, root)
-    schema = ", ".join(f"{c} {d.simpleString()}" for c, d in TABLES["order_items"].columns)
-    q = read_batches(spark, f"{out}/quarantine", schema + ", failures array<string>")
-    return q.select("order_item_id", F.explode("failures").alias("_f")).select(
+_LINE_SCHEMA = ", ".join(f"{c} {d.simpleString()}" for c, d in TABLES["order_items"].columns)
+
+
+def failures(spark: SparkSession, out: str) -> DataFrame:
+    """``(order_item_id, column_name, rule)`` found so far by the validation stream under ``out``."""
+    q = read_batches(spark, f"{out}/quarantine", _LINE_SCHEMA + ", failures array<string>")
+    found = q.select("order_item_id", F.explode("failures").alias("_f")).select(
         "order_item_id", F.split("_f", ":").getItem(0).alias("column_name"),
-        F.split("_f", ":").getItem(1).alias("rule")).distinct()
+        F.split("_f", ":").getItem(1).alias("rule"))
+    repeats = newest_per_key(read_batches(spark, f"{out}/repeats", _LINE_SCHEMA + ", arrivals bigint"),
+                             ["order_item_id"], "batch_id").select(
+        "order_item_id", F.lit("order_item_id").alias("column_name"), F.lit("duplicate_key").alias("rule"))
+    return found.unionByName(repeats).distinct()
+
+
+def stream_validate_order_items(spark: SparkSession, root: str) -> DataFrame:
+    return failures(spark, run_validation_stream(spark, root))
 
 
 STREAM_VALIDATE_ORDER_ITEMS_SQL = "\nUNION\n".join(

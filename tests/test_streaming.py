@@ -94,14 +94,15 @@ def test_stock_levels_over_many_batches(spark, request, folders, which):
 def test_validation_over_many_batches(spark, odd_root, folders):
     src, out = folders
     _split(odd_root, "order_items", None, 4, src)
+    t = pq.read_table(os.path.join(odd_root, "order_items.parquet"))
+    pq.write_table(t.slice(0, 50), os.path.join(src, "order_items-900.parquet"))  # copies arriving later
     SV.run_validation_stream(spark, odd_root, src, out, max_files_per_trigger=1)
-    q = read_batches(spark, out + "/quarantine",
-                     "order_item_id bigint, order_id bigint, product_id bigint, seller_id bigint, "
-                     "unit_price decimal(10,2), quantity int, item_total decimal(12,2), failures array<string>")
-    from pyspark.sql import functions as F
-    found = q.select("order_item_id", F.explode("failures").alias("f")).select(
-        "order_item_id", F.split("f", ":")[0], F.split("f", ":")[1]).distinct()
-    assert normalise(spark_rows(found)) == normalise(sql_rows(odd_root, SV.STREAM_VALIDATE_ORDER_ITEMS_SQL))
+    found = SV.failures(spark, out)
+    sql = SV.STREAM_VALIDATE_ORDER_ITEMS_SQL.replace(
+        "GROUP BY order_item_id HAVING COUNT(*) > 1",
+        "GROUP BY order_item_id HAVING COUNT(*) > 1 UNION SELECT order_item_id, 'order_item_id', 'duplicate_key' "
+        "FROM (SELECT * FROM order_items LIMIT 50)")
+    assert normalise(spark_rows(found)) == normalise(sql_rows(odd_root, sql))
     clean = read_batches(spark, out + "/clean", "order_item_id bigint")
     assert clean.count() == clean.select("order_item_id").distinct().count()
 
