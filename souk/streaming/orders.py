@@ -30,12 +30,13 @@ from ..operators.inventory import DELETE_LINE_OP, STATUS_OP
 from ..operators.reports import distinct_lines, distinct_orders
 from ..sources.schemas import ORDER_STATES, RESTOCK_STATES
 from ..sources.tables import load_tables
-from .sources import batch_sink, newest_per_key, read_batches, run_until_caught_up, table_stream
+from .sources import batch_sink, maybe_compact, read_batches, read_updates, run_until_caught_up, table_stream
 
 OUTPUT_SCHEMA = (
     "kind string, order_id long, seq long, status string, status_at timestamp, deleted array<long>, dropped long"
 )
 STATE_SCHEMA = "last_seq long, status string, status_at timestamp, deleted array<long>"
+STATUS_LOG = "order_id bigint, last_seq bigint, status string, status_at timestamp"
 
 
 def _apply_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -147,13 +148,13 @@ def run_status_stream(spark: SparkSession, root: str, source: str | None = None,
     sink = batch_sink(f"{out}/status", lambda d, _: d.filter(F.col("kind") == "status").select(
         "order_id", F.col("seq").alias("last_seq"), "status", "status_at"))
     run_until_caught_up(states.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
+    maybe_compact(spark, f"{out}/status", STATUS_LOG, ["order_id"])
     return out
 
 
 def current_headers(spark: SparkSession, out: str, order_headers: DataFrame) -> DataFrame:
     """Stored headers with the newest streamed status and stamp of each order."""
-    log = read_batches(spark, f"{out}/status", "order_id bigint, last_seq bigint, status string, status_at timestamp")
-    newest = newest_per_key(log, ["order_id"], "batch_id")
+    newest = read_updates(spark, f"{out}/status", STATUS_LOG, ["order_id"])
     headers = distinct_orders(order_headers)
     return headers.join(newest, "order_id", "left").select(
         *[

@@ -18,7 +18,10 @@ from ..functions.money import REPORT_SUM
 from ..functions.times import utc_month
 from ..plans.inventory import job_folder
 from ..sources.tables import load_tables
-from .sources import batch_sink, newest_per_key, read_batches, run_until_caught_up, table_stream
+from .sources import batch_sink, maybe_compact, read_updates, run_until_caught_up, table_stream
+
+PRODUCT_TOTALS = "product_id bigint, name string, total_sold bigint, revenue decimal(22,2)"
+MONTH_TOTALS = "month string, revenue decimal(22,2)"
 
 
 def product_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -49,14 +52,14 @@ def run_product_sales_stream(spark: SparkSession, root: str, source: str | None
     totals = product_totals(table_stream(spark, source or root, "order_items", max_files_per_trigger), t["products"])
     run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(batch_sink(f"{out}/totals")),
                         f"{out}/_checkpoint")
+    maybe_compact(spark, f"{out}/totals", PRODUCT_TOTALS, ["product_id"])
     return out
 
 
 def stream_product_sales(spark: SparkSession, root: str) -> DataFrame:
     out = run_product_sales_stream(spark, root)
-    log = read_batches(spark, f"{out}/totals",
-                       "product_id bigint, name string, total_sold bigint, revenue decimal(22,2)")
-    return newest_per_key(log, ["product_id"], "batch_id").select("product_id", "name", "total_sold", "revenue")
+    return read_updates(spark, f"{out}/totals", PRODUCT_TOTALS, ["product_id"]).select(
+        "product_id", "name", "total_sold", "revenue")
 
 
 def run_monthly_revenue_stream(spark: SparkSession, root: str, source: str | None = None, out: str | None = None,
@@ -65,10 +68,10 @@ def run_monthly_revenue_stream(spark: SparkSession, root: str, source: str | Non
     totals = month_totals(table_stream(spark, source or root, "order_headers", max_files_per_trigger))
     run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(batch_sink(f"{out}/totals")),
                         f"{out}/_checkpoint")
+    maybe_compact(spark, f"{out}/totals", MONTH_TOTALS, ["month"])
     return out
 
 
 def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     out = run_monthly_revenue_stream(spark, root)
-    log = read_batches(spark, f"{out}/totals", "month string, revenue decimal(22,2)")
-    return newest_per_key(log, ["month"], "batch_id").select("month", "revenue")
+    return read_updates(spark, f"{out}/totals", MONTH_TOTALS, ["month"]).select("month", "revenue")

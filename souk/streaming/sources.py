@@ -74,6 +74,64 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(full).parquet(*paths)
 
 
+def _snapshots(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """Committed compaction snapshots under ``folder`` as ``(last batch id, path)``, oldest first."""
+    if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("snapshot="):
+            done = committed_attempt(spark, st.getPath().toString())
+            if done is not None:
+                found.append((int(name.split("=", 1)[1]), done))
+    return sorted(found)
+
+
+def read_updates(spark: SparkSession, folder: str, schema: str, keys: list[str]) -> DataFrame:
+    """The newest value per key of an update log, starting from its latest compaction snapshot."""
+    full = schema + ", batch_id bigint"
+    snaps = _snapshots(spark, folder)
+    since = snaps[-1][0] if snaps else -1
+    paths = [p for p in committed_batches(spark, folder)
+             if int(p.rsplit("batch=", 1)[1].split("/", 1)[0]) > since]
+    if snaps:
+        paths.append(snaps[-1][1])
+    if not paths:
+        return spark.createDataFrame([], full)
+    return newest_per_key(spark.read.schema(full).parquet(*paths), keys, "batch_id")
+
+
+def compact_updates(spark: SparkSession, folder: str, schema: str, keys: list[str]) -> int | None:
+    """Fold an update log into one snapshot of the newest value per key; returns its last batch id.
+
+    Readers then scan the snapshot plus the batches after it instead of every
+    batch ever written.  Batch folders are left in place.
+    """
+    batches = committed_batches(spark, folder)
+    if not batches:
+        return None
+    last = max(int(p.rsplit("batch=", 1)[1].split("/", 1)[0]) for p in batches)
+    write_once(read_updates(spark, folder, schema, keys), f"{folder}/snapshot={last:012d}")
+    return last
+
+
+# Fold an update log into a snapshot once this many batches follow the last one.
+COMPACT_EVERY = 50
+
+
+def maybe_compact(spark: SparkSession, folder: str, schema: str, keys: list[str], every: int = COMPACT_EVERY) -> None:
+    """Compact an update log when enough batches have piled up since its last snapshot."""
+    snaps = _snapshots(spark, folder)
+    since = snaps[-1][0] if snaps else -1
+    pending = [p for p in committed_batches(spark, folder) if int(p.rsplit("batch=", 1)[1].split("/", 1)[0]) > since]
+    if len(pending) >= every:
+        compact_updates(spark, folder, schema, keys)
+
+
 def newest_per_key(updates: DataFrame, keys: list[str], order: str) -> DataFrame:
     """The newest row per key of a merge-on-read update log (largest ``order``).
 

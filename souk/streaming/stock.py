@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from ..operators.inventory import DELETE_LINE_OP
 from ..plans.inventory import job_folder
 from ..sources.tables import load_tables
-from .sources import batch_sink, newest_per_key, read_batches, run_until_caught_up, table_stream
+from .sources import batch_sink, maybe_compact, read_updates, run_until_caught_up, table_stream
+
+STOCK_DELTAS = "product_id bigint, delta bigint"
 
 LOW_STOCK_THRESHOLD = 10
 
@@ -47,12 +49,12 @@ def run_stock_stream(spark: SparkSession, root: str, source: str | None = None,
     deltas = stock_deltas(stock_movements(lines, changes), t["products"])
     run_until_caught_up(deltas.writeStream.outputMode("update").foreachBatch(batch_sink(f"{out}/deltas")),
                         f"{out}/_checkpoint")
+    maybe_compact(spark, f"{out}/deltas", STOCK_DELTAS, ["product_id"])
     return out
 
 
 def current_stock(spark: SparkSession, out: str, products: DataFrame) -> DataFrame:
-    log = read_batches(spark, f"{out}/deltas", "product_id bigint, delta bigint")
-    newest = newest_per_key(log, ["product_id"], "batch_id")
+    newest = read_updates(spark, f"{out}/deltas", STOCK_DELTAS, ["product_id"])
     return products.select("product_id", "stock_qty").join(newest, "product_id", "left").select(
         "product_id", (F.col("stock_qty") + F.coalesce(F.col("delta"), F.lit(0))).cast("int").alias("stock_qty"))
 

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from ..plans.inventory import job_folder
 from ..sources.schemas import TABLES
 from ..sources.tables import load_tables
-from .sources import batch_sink, newest_per_key, read_batches, run_until_caught_up, table_stream
+from .sources import batch_sink, maybe_compact, read_batches, read_updates, run_until_caught_up, table_stream
 
 REQUIRED = ("order_id", "product_id", "seller_id", "unit_price", "quantity", "item_total")
 PARENTS = (("order_id", "order_headers"), ("product_id", "products"), ("seller_id", "users"))
 LINE_COLUMNS = [c for c, _ in TABLES["order_items"].columns]
+_LINE_SCHEMA = ", ".join(f"{c} {d.simpleString()}" for c, d in TABLES["order_items"].columns)
 
 
 def line_failures(lines: DataFrame, tables) -> DataFrame:
@@ -64,11 +65,10 @@ def run_validation_stream(spark: SparkSession, root: str, source: str | None = N
         *LINE_COLUMNS, "arrivals"))
     run_until_caught_up(arrivals(lines).writeStream.outputMode("update").foreachBatch(repeats),
                         f"{out}/_checkpoint_repeats")
+    maybe_compact(spark, f"{out}/repeats", _LINE_SCHEMA + ", arrivals bigint", ["order_item_id"])
     return out
 
 
-_LINE_SCHEMA = ", ".join(f"{c} {d.simpleString()}" for c, d in TABLES["order_items"].columns)
-
 
 def failures(spark: SparkSession, out: str) -> DataFrame:
     """``(order_item_id, column_name, rule)`` found so far by the validation stream under ``out``."""
@@ -76,8 +76,7 @@ def failures(spark: SparkSession, out: str) -> DataFrame:
     found = q.select("order_item_id", F.explode("failures").alias("_f")).select(
         "order_item_id", F.split("_f", ":").getItem(0).alias("column_name"),
         F.split("_f", ":").getItem(1).alias("rule"))
-    repeats = newest_per_key(read_batches(spark, f"{out}/repeats", _LINE_SCHEMA + ", arrivals bigint"),
-                             ["order_item_id"], "batch_id").select(
+    repeats = read_updates(spark, f"{out}/repeats", _LINE_SCHEMA + ", arrivals bigint", ["order_item_id"]).select(
         "order_item_id", F.lit("order_item_id").alias("column_name"), F.lit("duplicate_key").alias("rule"))
     return found.unionByName(repeats).distinct()
 

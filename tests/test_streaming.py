@@ -62,11 +62,13 @@ def test_product_sales_resume_after_stop(spark, sf001, folders):
     for f in files[:2]:
         os.link(os.path.join(full, f), os.path.join(src, f))
     SS.run_product_sales_stream(spark, sf001, src, out, max_files_per_trigger=1)
+    from souk.streaming.sources import compact_updates, read_updates
+    assert compact_updates(spark, out + "/totals", SS.PRODUCT_TOTALS, ["product_id"]) == 1
     for f in files[2:]:
         os.link(os.path.join(full, f), os.path.join(src, f))
     SS.run_product_sales_stream(spark, sf001, src, out, max_files_per_trigger=2)
-    log = read_batches(spark, out + "/totals", "product_id bigint, name string, total_sold bigint, revenue decimal(22,2)")
-    _same(newest_per_key(log, ["product_id"], "batch_id"), RP.product_sales(spark, sf001))
+    _same(read_updates(spark, out + "/totals", SS.PRODUCT_TOTALS, ["product_id"]).drop("batch_id"),
+          RP.product_sales(spark, sf001))
 
 
 def test_copies_across_batches_count_once(spark, sf001, folders):
