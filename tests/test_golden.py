@@ -221,3 +221,26 @@ def test_percent_net_price_is_exact(spark):
     r = df.select(net_price("price", "d").alias("n"), exact_line(net_price("price", "d"), "q").alias("l")).first()
     assert (r.n, r.l) == (D("9.0450"), D("27.1350"))
     assert df.select(F.round(exact_line(net_price("price", "d"), "q"), 2)).first()[0] == D("27.14")
+
+
+def test_one_request_at_a_time_equals_the_batch(spark, shop):
+    from souk.streaming import checkout as SC
+
+    import pyarrow.parquet as pq
+
+    src = tempfile.mkdtemp(prefix="souk-one-by-one-")
+    for r in REQUESTS:
+        pq.write_table(table_frame(spark, "checkout_requests", [r]).toArrow(),
+                       os.path.join(src, f"checkout_requests-{r['request_id']:03d}.parquet"))
+    # One file per request, written in request order; the stream takes one per micro-batch.
+    out = tempfile.mkdtemp(prefix="souk-one-by-one-out-")
+    SC.run_checkout_stream(spark, shop, src, out, max_files_per_trigger=1)
+    batches = SC._batches(spark, out)
+    assert len(batches) == len(REQUESTS)
+    receipts = SC._read_all(spark, batches, "receipts", "request_id bigint, created_order_id bigint, "
+                            "subtotal decimal(12,2), discounted_total decimal(12,2), total_amount decimal(12,2)")
+    assert _rows(receipts, "*") == _rows(CP.checkout_receipts(spark, shop), "*")
+    rejects = SC._read_all(spark, batches, "rejects", "request_id bigint, reason string")
+    assert _rows(rejects, "*") == _rows(CP.checkout_rejects(spark, shop), "*")
+    stock = SC.stock_after(spark, out, Tables(spark, shop)["products"])
+    assert _rows(stock, "*") == _rows(CP.checkout_stock_levels(spark, shop), "*")
