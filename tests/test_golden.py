@@ -244,3 +244,25 @@ def test_one_request_at_a_time_equals_the_batch(spark, shop):
     assert _rows(rejects, "*") == _rows(CP.checkout_rejects(spark, shop), "*")
     stock = SC.stock_after(spark, out, Tables(spark, shop)["products"])
     assert _rows(stock, "*") == _rows(CP.checkout_stock_levels(spark, shop), "*")
+
+
+def test_stock_matches_ledger_after_checkout_and_restocks(spark, after_checkout):
+    from souk.operators.inventory import reconcile_stock
+
+    root = _with_changes(spark, after_checkout, [_status(1, 1, "cancelled"), _status(2, 1, "returned"),
+                                                 _status(3, 2, "returned")])
+    out = IP.run_restock_orders(spark, root)
+    ledger = Tables(spark, root)["inventory_transactions"].unionByName(
+        read_output(spark, f"{out}/inventory_transactions"))
+    recon = reconcile_stock(read_output(spark, f"{out}/products"), ledger).collect()
+    assert {r.product_id: r.difference for r in recon} == {101: 0, 102: 0, 103: 0, 104: None, 105: 0}
+
+
+def test_deletes_leave_no_orphans(spark, after_checkout):
+    from souk.operators import quality as Q
+
+    t = Tables(spark, after_checkout)
+    for name, keys in [("users", [(11,), (4,), (2,)]), ("order_headers", [(1,)]), ("carts", [(10,)])]:
+        key = t[name].columns[0]
+        changed, _ = CH.delete_cascade(t, name, spark.createDataFrame(keys, f"{key} bigint"))
+        assert Q.check_foreign_keys(t.replace(**changed)).count() == 0, name
