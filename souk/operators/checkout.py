@@ -27,13 +27,17 @@ from ..sources.schemas import PAYMENT_METHODS
 from . import pricing
 
 
-def requested_lines(requests: DataFrame, carts: DataFrame, cart_items: DataFrame, products: DataFrame) -> DataFrame:
+def requested_lines(requests: DataFrame, carts: DataFrame, cart_items: DataFrame, products: DataFrame,
+                    emptied: DataFrame | None = None) -> DataFrame:
     """Priced cart lines of the carts the requests name, and only those.
 
     A micro-batch of a few requests then prices a few carts, not every cart.
+    Carts in ``emptied`` (``cart_id``, emptied by earlier checkouts) have no lines.
     """
-    wanted = pricing.resolve_carts(requests.select("customer_id"), carts).select("cart_id").filter(
+    wanted = pricing.resolve_carts(requests.select("customer_id").distinct(), carts).select("cart_id").filter(
         F.col("cart_id").isNotNull()).distinct()
+    if emptied is not None:
+        wanted = wanted.join(emptied.select("cart_id"), "cart_id", "left_anti")
     return pricing.price_lines(cart_items.join(wanted, "cart_id", "left_semi"), products)
 
 

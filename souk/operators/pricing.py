@@ -83,8 +83,14 @@ def customer_carts(carts: DataFrame) -> DataFrame:
 
 
 def resolve_carts(requests: DataFrame, carts: DataFrame) -> DataFrame:
-    """Requests with their customer's cart id, NULL when the customer has none."""
-    return requests.join(customer_carts(carts), "customer_id", "left")
+    """Requests with their customer's cart id, NULL when the customer has none.
+
+    Carts are first narrowed to the requesting customers, so a small batch of
+    requests aggregates a few carts, not the whole table.
+    """
+    asking = requests.select("customer_id").distinct()
+    mine = carts.join(asking, "customer_id", "left_semi")
+    return requests.join(customer_carts(mine), "customer_id", "left")
 
 
 def coupon_codes(coupons: DataFrame) -> DataFrame:

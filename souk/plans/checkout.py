@@ -33,15 +33,17 @@ def checkout_folder(spark: SparkSession, root: str) -> str:
     return f"{work_dir(spark)}/checkout/run={digest}"
 
 
-def checkout_into(t, requests: DataFrame, cart_items: DataFrame, max_order: int, max_line: int, max_txn: int,
-                  out: str) -> DataFrame:
-    """Decide ``requests`` against ``cart_items`` and write every checkout output under ``out``.
+def checkout_into(t, requests: DataFrame, max_order: int, max_line: int, max_txn: int, out: str,
+                  emptied: DataFrame | None = None) -> DataFrame:
+    """Decide ``requests`` against the stored carts and write every checkout output under ``out``.
 
-    New order, line and ledger ids continue from the given maxima.  Returns the
-    new lines with their request time (read from the stored, numbered rows).
+    Carts in ``emptied`` were emptied by earlier checkouts.  New order, line and
+    ledger ids continue from the given maxima.  Returns the new lines with their
+    request time (read from the stored, numbered rows).
     """
     spark = requests.sparkSession
-    priced = write_and_read(C.requested_lines(requests, t["carts"], cart_items, t["products"]), f"{out}/_priced")
+    priced = write_and_read(C.requested_lines(requests, t["carts"], t["cart_items"], t["products"], emptied),
+                            f"{out}/_priced")
     decided = write_and_read(C.decide(requests, t["carts"], priced), f"{out}/_decided")
     accepted = C.number_orders(decided, max_order, lambda df: write_and_read(df, f"{out}/_accepted"))
     lines = C.build_lines(accepted, priced, max_line, lambda df: write_and_read(df, f"{out}/_lines"))
@@ -62,7 +64,7 @@ def run_checkout(spark: SparkSession, root: str, out: str | None = None) -> str:
     if committed_attempt(spark, f"{out}/cart_items") is not None:
         return out
     t = load_tables(spark, root)
-    lines = checkout_into(t, t["checkout_requests"], t["cart_items"], max_key(t["order_headers"], "order_id"),
+    lines = checkout_into(t, t["checkout_requests"], max_key(t["order_headers"], "order_id"),
                           max_key(t["order_items"], "order_item_id"), max_key(t["inventory_transactions"], "inv_txn_id"),
                           out)
     # Touched products are stamped with the time of their latest sale.

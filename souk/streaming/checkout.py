@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ids import max_key
-from ..operators import checkout as C
 from ..plans.checkout import checkout_into
 from ..plans.inventory import job_folder
 from ..sources.sinks import committed_attempt, path_exists, write_once
@@ -70,13 +69,12 @@ def run_checkout_stream(spark: SparkSession, root: str, source: str | None = Non
             return
         earlier = [f for f in _batches(spark, out) if f.rsplit("/", 1)[1] < f"batch={batch_id:012d}"]
         emptied = _read_all(spark, earlier, "accepted", "request_id bigint, cart_id bigint, created_order_id bigint")
-        cart_items = C.clear_carts(t["cart_items"], emptied)
         lines = checkout_into(
-            t, requests, cart_items,
+            t, requests,
             _max_or(spark, earlier, "accepted", "created_order_id", base_order),
             _max_or(spark, earlier, "order_items", "order_item_id", base_line),
             _max_or(spark, earlier, "inventory_transactions", "inv_txn_id", base_txn),
-            target,
+            target, emptied,
         )
         # The batch's stock change per product; current stock is the stored stock less all of them.
         write_once(lines.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("sold")),
