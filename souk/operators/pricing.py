@@ -98,18 +98,21 @@ def coupon_codes(coupons: DataFrame) -> DataFrame:
     return coupons.groupBy(blind("code").alias("_code")).agg(F.min("coupon_id").alias("coupon_id"))
 
 
-def resolve_coupons(requests: DataFrame, coupons: DataFrame) -> DataFrame:
-    """``request_id, coupon_id`` for requests naming a code; NULL id for an unknown code.
+def code_matches(codes: DataFrame, coupons: DataFrame) -> DataFrame:
+    """``coupon_code, coupon_id`` for each distinct non-blank code; NULL id for an unknown code.
 
-    Only the distinct codes are compared under the collation; the result joins
-    back to the requests on the raw text, an ordinary hash join.
+    Only the distinct codes are compared under the collation, so callers join
+    the result back to their rows on the raw text, an ordinary hash join.
     """
+    distinct = codes.select("coupon_code").filter(~is_blank("coupon_code")).distinct()
+    return distinct.join(coupon_codes(coupons), blind("coupon_code") == F.col("_code"), "left").select(
+        "coupon_code", "coupon_id")
+
+
+def resolve_coupons(requests: DataFrame, coupons: DataFrame) -> DataFrame:
+    """``request_id, coupon_id`` for requests naming a code; NULL id for an unknown code."""
     named = requests.filter(~is_blank("coupon_code"))
-    codes = named.select("coupon_code").distinct()
-    matched = codes.join(coupon_codes(coupons), blind("coupon_code") == F.col("_code"), "left").select(
-        "coupon_code", "coupon_id"
-    )
-    return named.join(matched, "coupon_code", "left").select("request_id", "coupon_id")
+    return named.join(code_matches(named, coupons), "coupon_code", "left").select("request_id", "coupon_id")
 
 
 def in_window(as_of: Column) -> Column:
@@ -123,19 +126,21 @@ def coupons_in_window(coupons: DataFrame, as_of: dt.date) -> DataFrame:
     return coupons.filter(in_window(F.lit(as_of))).select("coupon_id", "code")
 
 
-def discounted(quotes: DataFrame, coupons: DataFrame) -> DataFrame:
+def discounted(quotes: DataFrame, coupons: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """Add ``coupon_id`` (the applied coupon, else NULL) and ``discounted_total``.
 
     ``quotes`` holds ``request_id``, ``coupon_code``, ``requested_at`` and
     ``subtotal``.  A coupon applies on the UTC date of the request when it is in
     its window, the subtotal reaches its minimum (NULL as 0) and its type is known.
+    ``codes`` is a cheaper frame holding every ``coupon_code`` of the quotes (the
+    requests they came from); without it the codes are taken from ``quotes``.
     """
-    resolved = resolve_coupons(quotes.select("request_id", "coupon_code"), coupons)
+    matched = code_matches(codes if codes is not None else quotes, coupons)
     terms = coupons.select(
         F.col("coupon_id").alias("_cid"), "discount_type", "discount_value", "valid_from", "valid_to",
         "min_order_amount", "max_discount_amount",
     )
-    q = quotes.join(resolved, "request_id", "left").join(terms, F.col("coupon_id") == F.col("_cid"), "left")
+    q = quotes.join(matched, "coupon_code", "left").join(terms, F.col("coupon_id") == F.col("_cid"), "left")
     s = F.col("subtotal")
     is_pct = blind_equals("discount_type", "percent")
     is_flat = blind_equals("discount_type", "flat")
@@ -163,6 +168,7 @@ def apply_coupons(requests: DataFrame, carts: DataFrame, cart_items: DataFrame,
     """Quote each request whose customer has a cart, on the stored carts, and apply its coupon."""
     subtotals = cart_subtotals(carts, cart_items, products)
     quotes = resolve_carts(requests, carts).filter(F.col("cart_id").isNotNull()).join(subtotals, "cart_id", "left")
-    return discounted(quotes.select("request_id", "cart_id", "coupon_code", "requested_at", "subtotal"), coupons).select(
+    quotes = quotes.select("request_id", "cart_id", "coupon_code", "requested_at", "subtotal")
+    return discounted(quotes, coupons, codes=requests).select(
         "request_id", "cart_id", "subtotal", "coupon_id", "discounted_total"
     )
