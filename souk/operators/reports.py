@@ -192,3 +192,41 @@ def order_product_quantities(order_items: DataFrame) -> DataFrame:
         .groupBy("order_id", "product_id")
         .agg(F.sum("quantity").cast("bigint").alias("units"))
     )
+
+
+def seller_monthly_sales(users: DataFrame, order_items: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """Orders, units and line revenue per seller account and UTC month of placement.
+
+    Lines belong to the seller on the line; a line whose order is unknown or
+    undated falls in the NULL month, so the months of a seller add up to its
+    seller sales.  Sellers without lines are absent.
+    """
+    months = distinct_orders(order_headers).select("order_id", utc_month("placed_at").alias("month"),
+                                                   F.lit(True).alias("_known"))
+    lines = distinct_lines(order_items).select("seller_id", "order_id", "quantity", "item_total").join(
+        months, "order_id", "left")
+    sellers = users_by_role(users, "seller").select("seller_id")
+    per_month = lines.join(sellers, "seller_id", "left_semi").groupBy("seller_id", "month").agg(
+        F.count_distinct(F.when(F.col("_known"), F.col("order_id"))).alias("num_orders"),
+        F.sum("quantity").cast("bigint").alias("total_items_sold"),
+        F.sum("item_total").cast(REPORT_SUM).alias("total_revenue"),
+    )
+    return per_month.select("seller_id", "month", "num_orders", "total_items_sold", "total_revenue")
+
+
+def product_ratings(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per known product with reviews: how many valid ratings, their mean and spread by star.
+
+    Identical repeated reviews count once (copies share ``review_id``); ratings
+    outside 1 to 5 are left out, as the marketplace schema forbids them.
+    """
+    valid = reviews.dropDuplicates(["review_id"]).filter(F.col("rating").between(1, 5))
+    per_product = valid.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_distinct("customer_id").alias("reviewers"),
+        (F.sum(F.col("rating").cast("bigint")).cast("decimal(20,0)") / F.count(F.lit(1))).cast("decimal(5,3)")
+        .alias("avg_rating"),
+        *[F.count(F.when(F.col("rating") == k, 1)).alias(f"stars_{k}") for k in range(1, 6)],
+    )
+    return per_product.join(products.select("product_id", "name"), "product_id").select(
+        "product_id", "name", "reviews", "reviewers", "avg_rating", *[f"stars_{k}" for k in range(1, 6)])

@@ -82,6 +82,16 @@ def dedupe_order_items(spark: SparkSession, root: str) -> DataFrame:
     return R.dedupe_order_items(t["order_items"])
 
 
+def seller_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return R.seller_monthly_sales(t["users"], t["order_items"], t["order_headers"])
+
+
+def product_ratings(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return R.product_ratings(t["products"], t["reviews"])
+
+
 # Blind comparison in plain SQL: case, accents and trailing spaces ignored.
 _SELLERS = "SELECT user_id, username FROM users WHERE lower(strip_accents(rtrim(user_type))) = 'seller'"
 
@@ -153,3 +163,24 @@ FROM (SELECT DISTINCT * FROM order_items) GROUP BY order_id, product_id
 """
 
 DEDUPE_ORDER_ITEMS_SQL = "SELECT DISTINCT * FROM order_items"
+
+SELLER_MONTHLY_SALES_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM order_items),
+     h AS (SELECT DISTINCT order_id, strftime(timezone('UTC', placed_at), '%Y-%m') AS month FROM order_headers),
+     s AS ({_SELLERS})
+SELECT l.seller_id, h.month, CAST(COUNT(DISTINCT h.order_id) AS BIGINT) AS num_orders,
+       CAST(SUM(l.quantity) AS BIGINT) AS total_items_sold, CAST(SUM(l.item_total) AS DECIMAL(22,2)) AS total_revenue
+FROM l LEFT JOIN h ON h.order_id = l.order_id
+WHERE l.seller_id IN (SELECT user_id FROM s)
+GROUP BY l.seller_id, h.month
+"""
+
+PRODUCT_RATINGS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM reviews WHERE rating BETWEEN 1 AND 5)
+SELECT p.product_id, p.name, COUNT(*) AS reviews, COUNT(DISTINCT r.customer_id) AS reviewers,
+       CAST(CAST(SUM(r.rating) AS DECIMAL(20,0)) / COUNT(*) AS DECIMAL(5,3)) AS avg_rating,
+       COUNT(*) FILTER (WHERE r.rating = 1), COUNT(*) FILTER (WHERE r.rating = 2), COUNT(*) FILTER (WHERE r.rating = 3),
+       COUNT(*) FILTER (WHERE r.rating = 4), COUNT(*) FILTER (WHERE r.rating = 5)
+FROM r JOIN products p ON p.product_id = r.product_id
+GROUP BY p.product_id, p.name
+"""

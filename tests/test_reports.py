@@ -15,6 +15,8 @@ CASES = [
     ("order_total_mismatches", P.ORDER_TOTAL_MISMATCHES_SQL, False),
     ("order_product_quantities", P.ORDER_PRODUCT_QUANTITIES_SQL, False),
     ("dedupe_order_items", P.DEDUPE_ORDER_ITEMS_SQL, False),
+    ("seller_monthly_sales", P.SELLER_MONTHLY_SALES_SQL, False),
+    ("product_ratings", P.PRODUCT_RATINGS_SQL, False),
 ]
 
 
@@ -51,3 +53,14 @@ def test_top_products_ties_go_to_lower_id(spark):
         "unit_price decimal(10,2), quantity int, item_total decimal(12,2)")
     rows = [tuple(r) for r in top_products(products, lines, 3).collect()]
     assert rows == [(1, "a", 2, Decimal("2.00")), (2, "b", 2, Decimal("2.00")), (3, None, 2, Decimal("2.00"))]
+
+
+def test_seller_months_add_up_to_seller_sales(spark, sf001):
+    from pyspark.sql import functions as F
+
+    months = P.seller_monthly_sales(spark, sf001).groupBy("seller_id").agg(
+        F.sum("num_orders").alias("o"), F.sum("total_items_sold").alias("u"), F.sum("total_revenue").alias("r"))
+    got = {r.seller_id: (r.o, r.u, r.r) for r in months.collect()}
+    want = {r.seller_id: (r.num_orders, r.total_items_sold, r.total_revenue)
+            for r in P.seller_sales(spark, sf001).collect() if r.total_items_sold is not None}
+    assert got == want
