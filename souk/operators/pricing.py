@@ -10,6 +10,7 @@ accent- and trailing-space-blind comparison and applied by their own rules.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -156,10 +157,25 @@ def discounted(quotes: DataFrame, coupons: DataFrame, codes: DataFrame | None =
         .when(applies & is_flat, to_money(flat_off(s, "discount_value"), LINE_TOTAL))
         .otherwise(s)
     )
+    off = s * F.col("discount_value") * F.lit(Decimal("0.01"))
+    outcome = (
+        F.when(is_blank("coupon_code"), F.lit("no_code"))
+        .when(F.col("_cid").isNull(), F.lit("unknown_code"))
+        .when(~F.coalesce(in_window(utc_date("requested_at")), F.lit(False)), F.lit("out_of_window"))
+        .when(~F.coalesce(s >= F.coalesce(F.col("min_order_amount"), F.lit(0)), F.lit(False)), F.lit("under_minimum"))
+        .when(~(is_pct | is_flat), F.lit("unknown_type"))
+        .when(is_pct & F.col("max_discount_amount").isNotNull() & (off > F.col("max_discount_amount")),
+              F.lit("percent_at_cap"))
+        .when(is_pct, F.lit("percent"))
+        .when(s < F.col("discount_value"), F.lit("flat_floored"))
+        .otherwise(F.lit("flat"))
+    )
     return q.select(
         *quotes.columns,
         F.when(applies, F.col("_cid")).alias("coupon_id"),
         total.alias("discounted_total"),
+        F.col("_cid").alias("matched_coupon_id"),
+        outcome.alias("coupon_outcome"),
     )
 
 
@@ -172,3 +188,19 @@ def apply_coupons(requests: DataFrame, carts: DataFrame, cart_items: DataFrame,
     return discounted(quotes, coupons, codes=requests).select(
         "request_id", "cart_id", "subtotal", "coupon_id", "discounted_total"
     )
+
+
+def coupon_outcomes(requests: DataFrame, carts: DataFrame, cart_items: DataFrame, products: DataFrame,
+                    coupons: DataFrame) -> DataFrame:
+    """Why each quoted request's coupon did or did not apply.
+
+    Outcomes, first match wins: ``no_code``, ``unknown_code``, ``out_of_window``,
+    ``under_minimum``, ``unknown_type``, ``percent_at_cap`` (the percentage
+    exceeds the coupon's cap), ``percent``, ``flat_floored`` (the amount exceeds
+    the subtotal, so the total stops at zero) and ``flat``.
+    """
+    subtotals = cart_subtotals(carts, cart_items, products)
+    quotes = resolve_carts(requests, carts).filter(F.col("cart_id").isNotNull()).join(subtotals, "cart_id", "left")
+    quotes = quotes.select("request_id", "cart_id", "coupon_code", "requested_at", "subtotal")
+    return discounted(quotes, coupons, codes=requests).select(
+        "request_id", "coupon_code", "matched_coupon_id", "coupon_outcome", "subtotal", "discounted_total")

@@ -139,6 +139,11 @@ def apply_coupons(spark: SparkSession, root: str) -> DataFrame:
     return pricing.apply_coupons(t["checkout_requests"], t["carts"], t["cart_items"], t["products"], t["coupons"])
 
 
+def coupon_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return pricing.coupon_outcomes(t["checkout_requests"], t["carts"], t["cart_items"], t["products"], t["coupons"])
+
+
 def assign_ids(spark: SparkSession, root: str) -> DataFrame:
     """Order ids for every checkout request: largest existing order id + rank of request id."""
     from ..functions.ids import assign_ids as number
@@ -231,6 +236,7 @@ quoted AS (
     ON rtrim(x.coupon_code) <> '' AND cp.k = """ + _BLIND.format("x.coupon_code") + """),
 judged AS (
   SELECT quoted.*, c.discount_value, c.max_discount_amount, """ + _BLIND.format("c.discount_type") + """ AS kind,
+         c.valid_from AS vf, c.valid_to AS vt, c.min_order_amount AS mn,
          COALESCE(cid IS NOT NULL
            AND (c.valid_from IS NULL OR (d >= c.valid_from AND (c.valid_to IS NULL OR d <= c.valid_to)))
            AND subtotal >= COALESCE(c.min_order_amount, 0)
@@ -238,6 +244,16 @@ judged AS (
   FROM quoted LEFT JOIN coupons c ON c.coupon_id = quoted.cid),
 discounted AS (
   SELECT judged.*, CASE WHEN applies THEN cid END AS coupon_id,
+    CASE WHEN coupon_code IS NULL OR rtrim(coupon_code) = '' THEN 'no_code'
+         WHEN cid IS NULL THEN 'unknown_code'
+         WHEN NOT COALESCE(vf IS NULL OR (d >= vf AND (vt IS NULL OR d <= vt)), false) THEN 'out_of_window'
+         WHEN NOT COALESCE(subtotal >= COALESCE(mn, 0), false) THEN 'under_minimum'
+         WHEN kind NOT IN ('percent', 'flat') OR kind IS NULL THEN 'unknown_type'
+         WHEN kind = 'percent' AND max_discount_amount IS NOT NULL
+              AND subtotal * discount_value * 0.01 > max_discount_amount THEN 'percent_at_cap'
+         WHEN kind = 'percent' THEN 'percent'
+         WHEN subtotal < discount_value THEN 'flat_floored'
+         ELSE 'flat' END AS coupon_outcome,
     CASE WHEN applies AND kind = 'percent' THEN
            TRY_CAST(subtotal - LEAST(subtotal * discount_value * 0.01, COALESCE(max_discount_amount, subtotal))
                     AS DECIMAL(12,2))
@@ -281,3 +297,11 @@ SELECT request_id, cart_id, subtotal, coupon_id, discounted_total FROM discounte
 ASSIGN_IDS_SQL = """
 SELECT request_id, (SELECT COALESCE(MAX(order_id), 0) FROM order_headers) + ROW_NUMBER() OVER (ORDER BY request_id)
 FROM checkout_requests"""
+
+COUPON_OUTCOMES_SQL = "WITH " + _PRICED_SQL + """,
+quotes AS (
+  SELECT r.request_id, cc.cart_id, r.coupon_code, r.requested_at,
+         CASE WHEN ct.ex IS NULL THEN CAST(0 AS DECIMAL(12,2)) ELSE TRY_CAST(ct.ex AS DECIMAL(12,2)) END AS subtotal
+  FROM checkout_requests r JOIN cc ON cc.customer_id = r.customer_id LEFT JOIN ct ON ct.cart_id = cc.cart_id),
+""" + _COUPON_SQL + """
+SELECT request_id, coupon_code, cid AS matched_coupon_id, coupon_outcome, subtotal, discounted_total FROM discounted"""

@@ -42,3 +42,11 @@ def test_ledger_entries_mirror_new_lines(spark, request, which):
     want = sorted((l.product_id, -l.quantity, f"order #{l.order_id}", headers[l.order_id].placed_at)
                   for l in lines.values())
     assert sorted(r[1:] for r in ledger) == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_root"])
+def test_coupon_outcomes_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same_rows(P.coupon_outcomes(spark, root), root, P.COUPON_OUTCOMES_SQL)
+    kinds = {r.coupon_outcome for r in P.coupon_outcomes(spark, root).collect()}
+    assert {"no_code", "unknown_code", "out_of_window", "percent", "flat"} <= kinds
