@@ -76,10 +76,10 @@ def _blind(c: str) -> str:
     return f"lower(strip_accents(rtrim({c})))"
 
 
-def _violation(table: str, column: str, rule: str, where: str) -> str:
+def _violation(table: str, column: str, rule: str, where: str, rel: str | None = None) -> str:
     key = TABLES[table].key
     return (f"SELECT DISTINCT '{table}' AS table_name, CAST({key} AS BIGINT) AS row_key, "
-            f"'{column}' AS column_name, '{rule}' AS rule FROM {table} WHERE {where}")
+            f"'{column}' AS column_name, '{rule}' AS rule FROM {rel or table} WHERE {where}")
 
 
 CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
@@ -95,14 +95,15 @@ CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
 )
 
 
-def _unique_sql(n: str, c: str) -> str:
+def _unique_sql(n: str, c: str, rel: str | None = None) -> str:
     key = TABLES[n].key
     text = dict(TABLES[n].columns)[c].simpleString() == "string"
     v = _blind(c) if text else c
+    src = rel or n
     return (
         f"SELECT DISTINCT '{n}', CAST(r.{key} AS BIGINT), '{c}', 'unique' FROM "
-        f"(SELECT {key}, {v} AS v FROM {n} WHERE {c} IS NOT NULL) r JOIN "
-        f"(SELECT {v} AS v, MIN({key}) AS mn FROM {n} WHERE {c} IS NOT NULL GROUP BY 1 "
+        f"(SELECT {key}, {v} AS v FROM {src} WHERE {c} IS NOT NULL) r JOIN "
+        f"(SELECT {v} AS v, MIN({key}) AS mn FROM {src} WHERE {c} IS NOT NULL GROUP BY 1 "
         f"HAVING COUNT(DISTINCT {key}) > 1) g ON g.v = r.v WHERE r.{key} > g.mn"
     )
 
@@ -135,3 +136,56 @@ VALIDATE_DATASET_SQL = (
                             CHECK_RANGES_SQL, CHECK_TYPES_SQL, CHECK_FOREIGN_KEYS_SQL])
     + "\n) GROUP BY ALL"
 )
+
+
+def _row_rules_sql(rel) -> str:
+    """Row-level checks (not-null, unique, domains, ranges, lengths) over relations ``rel(table)``."""
+    parts = [_violation(n, c, "not_null", f"{c} IS NULL", rel(n)) for n in Q.NOT_NULL_TABLES for c in TABLES[n].required]
+    parts += [_unique_sql(n, c, rel(n)) for n in Q.UNIQUE_TABLES for c in TABLES[n].unique]
+    parts += [_violation(n, c, "enum", f"{c} IS NOT NULL AND {_blind(c)} NOT IN ({', '.join(repr(v) for v in dom)})",
+                         rel(n)) for n in Q.ENUM_TABLES for c, dom in TABLES[n].enums.items()]
+    parts += [_violation("reviews", "rating", "range", "rating IS NOT NULL AND rating NOT BETWEEN 1 AND 5",
+                         rel("reviews"))]
+    parts += [_violation(n, c, "length", f"length({c}) > {lim}", rel(n)) for n in Q.LENGTH_TABLES
+              for c, lim in TABLES[n].max_chars.items()]
+    parts += [_violation(n, c, "length", f"octet_length(encode({c})) > {TEXT_BYTES}", rel(n))
+              for n in Q.LENGTH_TABLES for c in TABLES[n].max_bytes]
+    parts += [f"SELECT '{n}', CAST({TABLES[n].key} AS BIGINT), '{TABLES[n].key}', 'duplicate_key' FROM {rel(n)} "
+              f"WHERE {TABLES[n].key} IS NOT NULL GROUP BY {TABLES[n].key} HAVING COUNT(*) > 1" for n in LOAD_ORDER]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _load_dataset_sql() -> str:
+    distinct = [f"d_{n} AS (SELECT DISTINCT * FROM {n})" for n in LOAD_ORDER]
+    rules = [f"bad AS (SELECT DISTINCT table_name, row_key FROM ({_row_rules_sql(lambda n: 'd_' + n)}) "
+             f"WHERE row_key IS NOT NULL)"]
+    pre = [f"p_{n} AS (SELECT * FROM d_{n} WHERE {TABLES[n].key} IS NOT NULL AND {TABLES[n].key} NOT IN "
+           f"(SELECT row_key FROM bad WHERE table_name = '{n}'))" for n in LOAD_ORDER]
+    # Categories: a category stays unless its walk up through candidate
+    # categories meets a parent that is set but not a candidate.
+    cats = [
+        "reach(start, node) AS (SELECT category_id, category_id FROM p_categories UNION "
+        "SELECT r.start, c.parent_id FROM reach r JOIN p_categories c ON c.category_id = r.node "
+        "WHERE c.parent_id IN (SELECT category_id FROM p_categories))",
+        "k_categories AS (SELECT * FROM p_categories WHERE category_id NOT IN ("
+        "SELECT r.start FROM reach r JOIN p_categories c ON c.category_id = r.node "
+        "WHERE c.parent_id IS NOT NULL AND c.parent_id NOT IN (SELECT category_id FROM p_categories)))",
+    ]
+    kept = []
+    for n in LOAD_ORDER:
+        if n == "categories":
+            continue
+        conds = [f"({col} IS NULL OR {col} IN (SELECT {TABLES[parent].key} FROM k_{parent}))"
+                 for child, col, parent in FOREIGN_KEYS if child == n]
+        kept.append(f"k_{n} AS (SELECT * FROM p_{n}{' WHERE ' + ' AND '.join(conds) if conds else ''})")
+    summary = "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS table_name, CAST((SELECT COUNT(*) FROM {n}) AS BIGINT) AS rows_read, "
+        f"CAST((SELECT COUNT(*) FROM {n}) - (SELECT COUNT(*) FROM d_{n}) AS BIGINT) AS copies_dropped, "
+        f"CAST((SELECT COUNT(*) FROM d_{n}) - (SELECT COUNT(*) FROM k_{n}) AS BIGINT) AS rows_rejected, "
+        f"CAST((SELECT COUNT(*) FROM k_{n}) AS BIGINT) AS rows_kept"
+        for n in LOAD_ORDER
+    )
+    return "WITH RECURSIVE " + ",\n".join(distinct + rules + pre + cats + kept) + "\n" + summary
+
+
+LOAD_DATASET_SQL = _load_dataset_sql()

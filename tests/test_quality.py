@@ -14,6 +14,7 @@ CASES = [
     ("check_types", P.CHECK_TYPES_SQL),
     ("check_foreign_keys", P.CHECK_FOREIGN_KEYS_SQL),
     ("validate_dataset", P.VALIDATE_DATASET_SQL),
+    ("load_dataset", P.LOAD_DATASET_SQL),
 ]
 
 
