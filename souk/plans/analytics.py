@@ -93,3 +93,45 @@ SELECT p.product_id, p.name, CAST(SUM(l.quantity) AS BIGINT) AS total_sold,
 FROM l JOIN products p ON p.product_id = l.product_id
 GROUP BY p.product_id, p.name
 """
+
+# The walk up the category tree, stopping before it would revisit a category.
+CATEGORY_PATHS_SQL = """
+WITH RECURSIVE c AS (SELECT DISTINCT category_id, parent_id FROM categories),
+walk(start, node, steps, path) AS (
+  SELECT category_id, category_id, 0, [category_id] FROM c
+  UNION ALL
+  SELECT w.start, p.category_id, w.steps + 1, list_append(w.path, p.category_id)
+  FROM walk w JOIN c cur ON cur.category_id = w.node JOIN c p ON p.category_id = cur.parent_id
+  WHERE NOT list_contains(w.path, p.category_id)
+),
+last AS (SELECT start, arg_max(node, steps) AS node, max(steps) AS steps FROM walk GROUP BY start),
+ends AS (
+  SELECT l.start, l.node, l.steps, e.parent_id,
+         (e.parent_id IS NOT NULL AND e.parent_id IN (SELECT category_id FROM c)) AS cyc
+  FROM last l JOIN c e ON e.category_id = l.node)
+SELECT start AS category_id,
+       CASE WHEN cyc THEN NULL ELSE node END AS root_id,
+       CASE WHEN cyc THEN NULL ELSE CAST(steps AS INTEGER) END AS depth,
+       CASE WHEN cyc THEN NULL ELSE parent_id IS NOT NULL END AS broken,
+       cyc AS in_cycle
+FROM ends
+"""
+
+CATEGORY_SALES_ROLLUP_SQL = """
+WITH RECURSIVE c AS (SELECT DISTINCT category_id, parent_id FROM categories),
+anc(category_id, ancestor_id) AS (
+  SELECT category_id, category_id FROM c
+  UNION
+  SELECT a.category_id, p.category_id
+  FROM anc a JOIN c cur ON cur.category_id = a.ancestor_id JOIN c p ON p.category_id = cur.parent_id
+),
+l AS (SELECT DISTINCT * FROM order_items),
+pc AS (SELECT p.category_id, SUM(l.quantity) AS u, SUM(l.item_total) AS r
+       FROM l JOIN products p ON p.product_id = l.product_id
+       WHERE p.category_id IS NOT NULL GROUP BY p.category_id),
+roll AS (SELECT a.ancestor_id AS category_id, SUM(pc.u) AS u, SUM(pc.r) AS r
+         FROM anc a JOIN pc ON pc.category_id = a.category_id GROUP BY 1)
+SELECT c.category_id, CAST(COALESCE(roll.u, 0) AS BIGINT) AS total_sold,
+       CAST(COALESCE(roll.r, 0) AS DECIMAL(22,2)) AS revenue
+FROM c LEFT JOIN roll ON roll.category_id = c.category_id
+"""

@@ -123,3 +123,11 @@ def test_incremental_sales_equal_product_sales(spark, request, which):
     assert_same_rows(P.incremental_product_sales(spark, root), root, R.PRODUCT_SALES_SQL)
     # A second run finds every batch applied and changes nothing.
     assert_same_rows(P.incremental_product_sales(spark, root), root, R.PRODUCT_SALES_SQL)
+
+
+@pytest.mark.parametrize("name,sql", [("category_paths", P.CATEGORY_PATHS_SQL),
+                                      ("category_sales_rollup", P.CATEGORY_SALES_ROLLUP_SQL)])
+@pytest.mark.parametrize("which", ["sf001", "odd_root"])
+def test_category_queries_match_sql(spark, request, which, name, sql):
+    root = request.getfixturevalue(which)
+    assert_same_rows(getattr(P, name)(spark, root), root, sql)
