@@ -24,6 +24,17 @@ def max_key(df: DataFrame, column: str) -> int:
     return int(v) if v is not None else 0
 
 
+def max_keys(*pairs: tuple[DataFrame, str]) -> list[int]:
+    """The largest value of several key columns (0 for an empty table), in one Spark job."""
+    parts = [df.agg(F.max(F.col(col).cast("bigint")).alias("_m")).select(F.lit(i).alias("_i"), "_m")
+             for i, (df, col) in enumerate(pairs)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    found = {r["_i"]: r["_m"] for r in out.collect()}
+    return [int(found[i]) if found.get(i) is not None else 0 for i in range(len(pairs))]
+
+
 def assign_ids(df: DataFrame, order_by: list[str], id_col: str, start: int = 0,
                partitions: int | None = None, materialise=None) -> DataFrame:
     """Add ``id_col`` = ``start`` + rank of the row by ``order_by`` (1 for the first row).

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ids import max_key
+from ..functions.ids import max_key, max_keys
 from ..operators import checkout as C
 from ..operators import pricing
 from ..session import work_dir
@@ -64,9 +64,9 @@ def run_checkout(spark: SparkSession, root: str, out: str | None = None) -> str:
     if committed_attempt(spark, f"{out}/cart_items") is not None:
         return out
     t = load_tables(spark, root)
-    lines = checkout_into(t, t["checkout_requests"], max_key(t["order_headers"], "order_id"),
-                          max_key(t["order_items"], "order_item_id"), max_key(t["inventory_transactions"], "inv_txn_id"),
-                          out)
+    maxima = max_keys((t["order_headers"], "order_id"), (t["order_items"], "order_item_id"),
+                      (t["inventory_transactions"], "inv_txn_id"))
+    lines = checkout_into(t, t["checkout_requests"], *maxima, out)
     # Touched products are stamped with the time of their latest sale.
     write_once(C.lower_stock(t["products"], lines), f"{out}/products")
     write_once(C.clear_carts(t["cart_items"], read_output(spark, f"{out}/accepted")), f"{out}/cart_items")

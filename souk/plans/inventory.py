@@ -87,14 +87,13 @@ def run_restock_orders(spark: SparkSession, root: str, out: str | None = None) -
     t = load_tables(spark, root)
     applied = write_and_read(I.applied_status_changes(t["order_headers"], t["order_changes"]), f"{out}/_applied")
     moves = I.restock_movements(t["order_headers"], t["order_items"], t["order_changes"], t["products"], applied)
-    write_once(moves, f"{out}/restocks")
-    moves = read_output(spark, f"{out}/restocks")
-    stamped = moves.join(
-        t["order_changes"].select("seq", "changed_at").dropDuplicates(["seq"]), "seq", "left"
-    )
-    write_once(_ledger_rows(stamped, ["seq", "product_id"], t["inventory_transactions"], "changed_at"),
-               f"{out}/inventory_transactions")
-    write_once(I.adjust_stock(t["products"], moves, F.current_timestamp()), f"{out}/products")
+    # Numbering the movements writes them once, as the restock output.
+    numbered = assign_ids(moves, ["seq", "product_id"], "inv_txn_id", max_key(t["inventory_transactions"], "inv_txn_id"),
+                          materialise=lambda df: write_and_read(df, f"{out}/restocks"))
+    stamped = numbered.join(t["order_changes"].select("seq", "changed_at").dropDuplicates(["seq"]), "seq", "left")
+    write_once(stamped.select("inv_txn_id", "product_id", F.col("change_qty").cast("int").alias("change_qty"), "reason",
+                              F.col("changed_at").alias("created_at")), f"{out}/inventory_transactions")
+    write_once(I.adjust_stock(t["products"], numbered, F.current_timestamp()), f"{out}/products")
     write_once(I.apply_status_updates(t["order_headers"], t["order_changes"], applied), f"{out}/order_headers")
     return out
 
