@@ -45,9 +45,11 @@ def assign_ids(df: DataFrame, order_by: list[str], id_col: str, start: int = 0,
     are checkpointed.  The result is a cheap broadcast join over those rows.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution may merge adjacent ranges
+    # into right-sized partitions; merged ranges keep the global order.
+    ranged = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
     placed = (
-        df.repartitionByRange(n, *order_by)
+        ranged
         .sortWithinPartitions(*order_by)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())

@@ -27,9 +27,9 @@ def previous_in_key(df: DataFrame, key: str, order: str, value: str, out: str,
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(partitions, key, order) if partitions else df.repartitionByRange(key, order)
     placed = (
-        df.repartitionByRange(n, key, order)
+        ranged
         .sortWithinPartitions(key, order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())

@@ -28,6 +28,9 @@ def by_status(order_headers: DataFrame) -> DataFrame:
 
 
 def clustered(df: DataFrame, column: str, key: str, partitions: int | None = None) -> DataFrame:
-    """Rows range-partitioned and sorted on ``(column, key)``."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, column, key).sortWithinPartitions(column, key)
+    """Rows range-partitioned and sorted on ``(column, key)``.
+
+    Without an explicit count, adaptive execution sizes the files.
+    """
+    ranged = df.repartitionByRange(partitions, column, key) if partitions else df.repartitionByRange(column, key)
+    return ranged.sortWithinPartitions(column, key)
