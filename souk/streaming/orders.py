@@ -39,9 +39,19 @@ STATE_SCHEMA = "last_seq long, status string, status_at timestamp, deleted array
 STATUS_LOG = "order_id bigint, last_seq bigint, status string, status_at timestamp"
 
 
+_OUTPUT_COLUMNS = ["kind", "order_id", "seq", "status", "status_at", "deleted", "dropped"]
+
+
 def _apply_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     order_id = int(key[0])
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    by_seq = rows["seq"].to_numpy().argsort(kind="stable")
+    seqs = rows["seq"].to_numpy()[by_seq].tolist()
+    ops = rows["op"].to_numpy()[by_seq].tolist()
+    statuses = rows["new_status"].to_numpy()[by_seq].tolist()
+    items = rows["order_item_id"].to_numpy()[by_seq].tolist()
+    times = rows["changed_at"].to_numpy()[by_seq]
     if state.exists:
         last_seq, status, status_at, deleted = state.get
         deleted = list(deleted) if deleted is not None else []
@@ -49,28 +59,30 @@ def _apply_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         last_seq, status, status_at, deleted = None, rows["stored_status"].iloc[0], None, []
     out = []
     dropped = 0
-    for r in rows.itertuples(index=False):
-        seq = int(r.seq)
+    for i, seq in enumerate(seqs):
         if last_seq is not None and seq <= last_seq:
             dropped += 1
             continue
-        if r.op == DELETE_LINE_OP:
-            if not pd.isna(r.order_item_id):
-                deleted.append(int(r.order_item_id))
+        op = ops[i]
+        if op == DELETE_LINE_OP:
+            item = items[i]
+            if item is not None and item == item:
+                deleted.append(int(item))
             last_seq = seq
-        elif r.op == STATUS_OP and isinstance(r.new_status, str):
-            if r.new_status != status:
-                if r.new_status in RESTOCK_STATES:
-                    out.append(("restock", order_id, seq, r.new_status, None, list(deleted), 0))
-                status_at = r.changed_at
-            status = r.new_status
+        elif op == STATUS_OP and isinstance(statuses[i], str):
+            new = statuses[i]
+            if new != status:
+                if new in RESTOCK_STATES:
+                    out.append(("restock", order_id, seq, new, None, list(deleted), 0))
+                status_at = pd.Timestamp(times[i])
+            status = new
             last_seq = seq
     state.update((last_seq, status, status_at, deleted))
     if last_seq is not None:
         out.append(("status", order_id, last_seq, status, status_at, None, 0))
     if dropped:
         out.append(("dropped", order_id, None, None, None, None, dropped))
-    yield pd.DataFrame(out, columns=["kind", "order_id", "seq", "status", "status_at", "deleted", "dropped"])
+    yield pd.DataFrame.from_records(out, columns=_OUTPUT_COLUMNS)
 
 
 def order_change_states(changes: DataFrame, order_headers: DataFrame) -> DataFrame:
