@@ -92,15 +92,32 @@ def append_query(df: DataFrame, root: str, name: str) -> None:
     df.select(*cols).write.mode("append").parquet(table_path(root, name))
 
 
+def _code_digest() -> str:
+    """A digest of this package's source, so outputs of other code are never reused."""
+    import hashlib
+    import pathlib
+
+    h = hashlib.sha256()
+    root = pathlib.Path(__file__).resolve().parent.parent
+    for f in sorted(root.rglob("*.py")):
+        h.update(f.relative_to(root).as_posix().encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()
+
+
+CODE_DIGEST = _code_digest()
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short digest of the inputs' paths, sizes and modification times.
+    """A short digest of the inputs' paths, sizes and modification times, and of the code.
 
-    Runs over unchanged inputs share it, so a rerun finds the outputs an earlier,
-    stopped run already committed; changed inputs get a fresh output folder.
+    Runs of the same code over unchanged inputs share it, so a rerun finds the
+    outputs an earlier, stopped run already committed; changed inputs or code
+    get a fresh output folder.
     """
     import hashlib
 
-    h = hashlib.sha256()
+    h = hashlib.sha256(CODE_DIGEST.encode())
     for path in sorted(paths):
         fs, p = _fs(spark, path)
         h.update(path.encode())
