@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ids import max_key
+from ..functions.ids import max_keys
 from ..plans.checkout import checkout_into
 from ..plans.inventory import job_folder
 from ..sources.sinks import committed_attempt, path_exists, write_once
@@ -38,7 +38,7 @@ def _batches(spark: SparkSession, out: str) -> list[str]:
     done = []
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if name.startswith("batch=") and committed_attempt(spark, f"{st.getPath().toString()}/receipts"):
+        if name.startswith("batch=") and committed_attempt(spark, f"{st.getPath().toString()}/marks"):
             done.append(st.getPath().toString())
     return sorted(done)
 
@@ -50,35 +50,74 @@ def _read_all(spark: SparkSession, folders: list[str], name: str, schema: str) -
     return spark.read.schema(schema).parquet(*paths)
 
 
-def _max_or(spark: SparkSession, folders: list[str], name: str, column: str, base: int) -> int:
-    df = _read_all(spark, folders, name, f"{column} bigint")
-    return max(base, max_key(df, column))
+MARKS = "order_id bigint, order_item_id bigint, inv_txn_id bigint"
+# Fold the emptied carts of earlier micro-batches into one snapshot this often.
+SNAPSHOT_EVERY = 50
+
+
+def _batch_number(folder: str) -> int:
+    return int(folder.rstrip("/").rsplit("batch=", 1)[1])
+
+
+def _high_water(spark: SparkSession, earlier: list[str], base: tuple[int, int, int]) -> tuple[int, int, int]:
+    """Largest order, line and ledger ids issued so far: the newest earlier batch's marks, or the base."""
+    if not earlier:
+        return base
+    row = spark.read.schema(MARKS).parquet(committed_attempt(spark, f"{earlier[-1]}/marks")).first()
+    return row["order_id"], row["order_item_id"], row["inv_txn_id"]
+
+
+def _emptied(spark: SparkSession, out: str, earlier: list[str]) -> DataFrame:
+    """Carts emptied by earlier micro-batches: the newest snapshot plus the batches after it."""
+    snaps = sorted((int(p.rsplit("=", 1)[1]), p) for p in _snapshot_folders(spark, out))
+    since = snaps[-1][0] if snaps else -1
+    parts = [committed_attempt(spark, f"{f}/accepted") for f in earlier if _batch_number(f) > since]
+    if snaps:
+        parts.append(committed_attempt(spark, snaps[-1][1]))
+    if not parts:
+        return spark.createDataFrame([], "cart_id bigint")
+    return spark.read.schema("cart_id bigint").parquet(*parts).select("cart_id")
+
+
+def _snapshot_folders(spark: SparkSession, out: str) -> list[str]:
+    folder = f"{out}/_emptied"
+    if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().toString() for st in fs.listStatus(root)
+            if st.getPath().getName().startswith("snapshot=")
+            and committed_attempt(spark, st.getPath().toString()) is not None]
 
 
 def run_checkout_stream(spark: SparkSession, root: str, source: str | None = None, out: str | None = None,
                         max_files_per_trigger: int | None = None) -> str:
     out = out or job_folder(spark, "stream_checkout", root, INPUTS)
     t = load_tables(spark, root)
-    base_order = max_key(t["order_headers"], "order_id")
-    base_line = max_key(t["order_items"], "order_item_id")
-    base_txn = max_key(t["inventory_transactions"], "inv_txn_id")
+    base = tuple(max_keys((t["order_headers"], "order_id"), (t["order_items"], "order_item_id"),
+                          (t["inventory_transactions"], "inv_txn_id")))
 
     def per_batch(requests: DataFrame, batch_id: int) -> None:
         target = f"{out}/batch={batch_id:012d}"
-        if committed_attempt(spark, f"{target}/receipts") is not None:
+        if committed_attempt(spark, f"{target}/marks") is not None:
             return
-        earlier = [f for f in _batches(spark, out) if f.rsplit("/", 1)[1] < f"batch={batch_id:012d}"]
-        emptied = _read_all(spark, earlier, "accepted", "request_id bigint, cart_id bigint, created_order_id bigint")
-        lines = checkout_into(
-            t, requests,
-            _max_or(spark, earlier, "accepted", "created_order_id", base_order),
-            _max_or(spark, earlier, "order_items", "order_item_id", base_line),
-            _max_or(spark, earlier, "inventory_transactions", "inv_txn_id", base_txn),
-            target, emptied,
-        )
+        earlier = [f for f in _batches(spark, out) if _batch_number(f) < batch_id]
+        max_order, max_line, max_txn = _high_water(spark, earlier, base)
+        lines = checkout_into(t, requests, max_order, max_line, max_txn, target, _emptied(spark, out, earlier))
         # The batch's stock change per product; current stock is the stored stock less all of them.
         write_once(lines.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("sold")),
                    f"{target}/stock_sold")
+        orders = spark.read.parquet(committed_attempt(spark, f"{target}/accepted")).agg(
+            F.max("created_order_id")).first()[0]
+        top_line = spark.read.parquet(committed_attempt(spark, f"{target}/order_items")).agg(
+            F.max("order_item_id")).first()[0]
+        # Ledger ids of a batch's lines are ``max_txn + (order_item_id - max_line)``.
+        txn = max_txn + ((top_line - max_line) if top_line is not None else 0)
+        marks = [(max(max_order, orders or 0), max(max_line, top_line or 0), txn)]
+        write_once(spark.createDataFrame(marks, MARKS), f"{target}/marks")
+        if len(earlier) + 1 >= SNAPSHOT_EVERY and (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            write_once(_emptied(spark, out, earlier + [target]).distinct(), f"{out}/_emptied/snapshot={batch_id:012d}")
 
     requests = table_stream(spark, source or root, "checkout_requests", max_files_per_trigger)
     run_until_caught_up(requests.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")

@@ -110,13 +110,15 @@ def test_validation_over_many_batches(spark, odd_root, folders):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_root"])
-def test_checkout_over_many_batches(spark, request, folders, which):
+def test_checkout_over_many_batches(spark, request, folders, which, monkeypatch):
     root = request.getfixturevalue(which)
     src, out = folders
+    monkeypatch.setattr(SC, "SNAPSHOT_EVERY", 2)  # fold emptied carts into snapshots along the way
     _split(root, "checkout_requests", "request_id", 4, src)
     SC.run_checkout_stream(spark, root, src, out, max_files_per_trigger=1)
     batches = SC._batches(spark, out)
     assert len(batches) == 4
+    assert len(SC._snapshot_folders(spark, out)) == 2
     receipts = SC._read_all(spark, batches, "receipts", "request_id bigint, created_order_id bigint, "
                             "subtotal decimal(12,2), discounted_total decimal(12,2), total_amount decimal(12,2)")
     _same(receipts, CP.checkout_receipts(spark, root))
