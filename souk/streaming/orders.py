@@ -72,9 +72,9 @@ def _apply_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         elif op == STATUS_OP and isinstance(statuses[i], str):
             new = statuses[i]
             if new != status:
-                if new in RESTOCK_STATES:
-                    out.append(("restock", order_id, seq, new, None, list(deleted), 0))
                 status_at = pd.Timestamp(times[i])
+                if new in RESTOCK_STATES:
+                    out.append(("restock", order_id, seq, new, status_at, list(deleted), 0))
             status = new
             last_seq = seq
     state.update((last_seq, status, status_at, deleted))
@@ -105,13 +105,15 @@ def restock_rows(states: DataFrame, order_items: DataFrame, products: DataFrame)
     """Movements of one micro-batch: per restock, the order's remaining lines summed per product."""
     lines = distinct_lines(order_items).join(products.select("product_id"), "product_id", "left_semi").select(
         "order_item_id", "order_id", "product_id", "quantity")
-    restocks = states.filter(F.col("kind") == "restock").select("seq", "order_id", "deleted")
+    restocks = states.filter(F.col("kind") == "restock").select(
+        "seq", "order_id", "deleted", F.col("status_at").alias("created_at"))
     return (
         restocks.join(lines, "order_id")
         .filter(~F.coalesce(F.array_contains("deleted", F.col("order_item_id")), F.lit(False)))
-        .groupBy("seq", "order_id", "product_id")
+        .groupBy("seq", "order_id", "product_id", "created_at")
         .agg(F.sum("quantity").cast("bigint").alias("change_qty"))
         .withColumn("reason", reason(RESTOCK_PREFIX, "order_id"))
+        .select("seq", "order_id", "product_id", "change_qty", "reason", "created_at")
     )
 
 
@@ -146,8 +148,8 @@ def run_restock_stream(spark: SparkSession, root: str, source: str | None = None
 def stream_restocks(spark: SparkSession, root: str) -> DataFrame:
     out = run_restock_stream(spark, root)
     return read_batches(spark, f"{out}/movements",
-                        "seq bigint, order_id bigint, product_id bigint, change_qty bigint, reason string").drop(
-        "batch_id")
+                        "seq bigint, order_id bigint, product_id bigint, change_qty bigint, reason string").select(
+        "seq", "order_id", "product_id", "change_qty", "reason")
 
 
 def run_status_stream(spark: SparkSession, root: str, source: str | None = None, out: str | None = None,
