@@ -230,9 +230,12 @@ def test_one_request_at_a_time_equals_the_batch(spark, shop):
 
     src = tempfile.mkdtemp(prefix="souk-one-by-one-")
     for r in REQUESTS:
-        pq.write_table(table_frame(spark, "checkout_requests", [r]).toArrow(),
-                       os.path.join(src, f"checkout_requests-{r['request_id']:03d}.parquet"))
-    # One file per request, written in request order; the stream takes one per micro-batch.
+        path = os.path.join(src, f"checkout_requests-{r['request_id']:03d}.parquet")
+        pq.write_table(table_frame(spark, "checkout_requests", [r]).toArrow(), path)
+        stamp = 1_700_000_000 + 10 * r["request_id"]
+        os.utime(path, (stamp, stamp))
+    # One file per request, arriving in request order (a file stream orders files by
+    # modification time); the stream takes one per micro-batch.
     out = tempfile.mkdtemp(prefix="souk-one-by-one-out-")
     SC.run_checkout_stream(spark, shop, src, out, max_files_per_trigger=1)
     batches = SC._batches(spark, out)

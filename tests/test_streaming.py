@@ -25,7 +25,15 @@ def _split(root, name, order, parts, folder):
         t = t.sort_by([(order, "ascending")])
     step = -(-t.num_rows // parts)
     for i in range(parts):
-        pq.write_table(t.slice(i * step, step), os.path.join(folder, f"{name}-{i:03d}.parquet"))
+        path = os.path.join(folder, f"{name}-{i:03d}.parquet")
+        pq.write_table(t.slice(i * step, step), path)
+        _arrived(path, i)
+
+
+def _arrived(path, i):
+    """Give files strictly increasing modification times: a file stream takes them in that order."""
+    stamp = 1_700_000_000 + 10 * i
+    os.utime(path, (stamp, stamp))
 
 
 def _same(a, b):
@@ -76,6 +84,8 @@ def test_copies_across_batches_count_once(spark, sf001, folders):
     t = pq.read_table(os.path.join(sf001, "order_headers.parquet"))
     pq.write_table(t, os.path.join(src, "order_headers-000.parquet"))
     pq.write_table(t.slice(0, 500), os.path.join(src, "order_headers-001.parquet"))  # redelivered copies
+    _arrived(os.path.join(src, "order_headers-000.parquet"), 0)
+    _arrived(os.path.join(src, "order_headers-001.parquet"), 1)
     SS.run_monthly_revenue_stream(spark, sf001, src, out, max_files_per_trigger=1)
     log = read_batches(spark, out + "/totals", "month string, revenue decimal(22,2)")
     _same(newest_per_key(log, ["month"], "batch_id"), RP.monthly_revenue(spark, sf001))
@@ -98,6 +108,7 @@ def test_validation_over_many_batches(spark, odd_root, folders):
     _split(odd_root, "order_items", None, 4, src)
     t = pq.read_table(os.path.join(odd_root, "order_items.parquet"))
     pq.write_table(t.slice(0, 50), os.path.join(src, "order_items-900.parquet"))  # copies arriving later
+    _arrived(os.path.join(src, "order_items-900.parquet"), 900)
     SV.run_validation_stream(spark, odd_root, src, out, max_files_per_trigger=1)
     found = SV.failures(spark, out)
     sql = SV.STREAM_VALIDATE_ORDER_ITEMS_SQL.replace(
