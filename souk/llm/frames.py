@@ -58,7 +58,10 @@ def slices(texts: list[bytes], limit: int = SLICE_BYTES) -> Iterator[tuple[int,
 
 
 def packed_rows(bucket: np.ndarray, *columns: np.ndarray | None) -> pa.RecordBatch:
-    """One row per bucket that occurs, with the bucket's part of each column as bytes; None leaves a column empty."""
+    """One row per bucket that occurs, with the bucket's part of each column as bytes; None leaves a column empty.
+
+    There are as many buckets as shuffle partitions, so a task makes few rows.
+    """
     order = np.argsort(bucket, kind="stable")
     keys, first = np.unique(bucket[order], return_index=True)
     cuts = [*first.tolist(), len(order)]
@@ -75,7 +78,7 @@ def packed_schema(columns: int) -> str:
 def exchanged(packed: DataFrame, reduce: Callable, schema: str) -> DataFrame:
     """Bring each bucket's packed rows together and apply ``reduce`` to the arrow batches of a partition."""
     n = partitions(packed.sparkSession)
-    return packed.repartitionById(n, F.pmod("bucket", F.lit(n)).cast("int")).mapInArrow(reduce, schema)
+    return packed.repartitionById(n, F.col("bucket")).mapInArrow(reduce, schema)
 
 
 def unpacked(batches: Iterator[pa.RecordBatch], *types: type) -> list[np.ndarray]:

@@ -16,14 +16,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .frames import encoded, exchanged, packed_rows, packed_schema, read_table, slices, stored, unpacked
+from .frames import encoded, exchanged, packed_rows, packed_schema, partitions, read_table, slices, stored, unpacked
 from .tokens import FOLDED_WORDS, mix, token_hashes
 
 DEPTH = 6
 # Most nodes of the trie, and most words whose counts every task gets; the counts of all others are looked up by an exchange.
 NODES, COMMON_WORDS = 1 << 21, 1 << 19
 FLUSH = 1 << 21
-BUCKETS = 1 << 20
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 START = b"\n" * (DEPTH - 1)
 WORD, NODE = 0, 1
@@ -71,29 +70,35 @@ def count_texts(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarra
         yield NODE, keys, counts
 
 
-def _count(batches):
-    held: dict[int, list] = {WORD: [], NODE: []}
-    size = 0
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(keys) % np.uint64(buckets)).astype(np.int64)
 
-    def flush():
+
+def _count(buckets: int):
+    def flush(held):
         for kind, parts in held.items():
             if parts:
                 keys, counts = summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))
                 columns = [None] * 4
                 columns[2 * kind : 2 * kind + 2] = keys, counts
-                yield packed_rows((mix(keys) % np.uint64(BUCKETS)).astype(np.int64), *columns)
+                yield packed_rows(_bucket(keys, buckets), *columns)
                 parts.clear()
 
-    for batch in batches:
-        texts = encoded(batch.column("text"))
-        for a, b in slices(texts):
-            for kind, keys, counts in count_texts(texts[a:b]):
-                held[kind].append((keys, counts))
-                size += len(keys)
-            if size > FLUSH:
-                yield from flush()
-                size = 0
-    yield from flush()
+    def run(batches):
+        held: dict[int, list] = {WORD: [], NODE: []}
+        size = 0
+        for batch in batches:
+            texts = encoded(batch.column("text"))
+            for a, b in slices(texts):
+                for kind, keys, counts in count_texts(texts[a:b]):
+                    held[kind].append((keys, counts))
+                    size += len(keys)
+                if size > FLUSH:
+                    yield from flush(held)
+                    size = 0
+        yield from flush(held)
+
+    return run
 
 
 def _total(batches):
@@ -231,22 +236,30 @@ def _score(trie, common, n_texts: int, least_known: int):
     return run
 
 
-def _ask(batches):
+def _ask(buckets: int):
     """Rare words by bucket, with the rows that hold them."""
-    for batch in batches:
-        held = [np.frombuffer(x, np.uint64) for x in batch.column("rare").to_pylist()]
-        words = np.concatenate(held) if held else np.zeros(0, np.uint64)
-        if len(words):
-            rows = np.repeat(batch.column("row").to_numpy(), [len(x) for x in held])
-            yield packed_rows((mix(words) % np.uint64(BUCKETS)).astype(np.int64), words, rows, None, None)
 
+    def run(batches):
+        for batch in batches:
+            held = [np.frombuffer(x, np.uint64) for x in batch.column("rare").to_pylist()]
+            words = np.concatenate(held) if held else np.zeros(0, np.uint64)
+            if len(words):
+                rows = np.repeat(batch.column("row").to_numpy(), [len(x) for x in held])
+                yield packed_rows(_bucket(words, buckets), words, rows, None, None)
+
+    return run
+
+
+def _tell(buckets: int):
+    """The word counts, in the form that questions have."""
 
-def _tell(batches):
-    """The word counts of one partition, in the form that questions have."""
-    for batch in batches:
-        for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-            keys = np.frombuffer(keys, np.uint64)
-            yield packed_rows((mix(keys) % np.uint64(BUCKETS)).astype(np.int64), None, None, keys, np.frombuffer(counts, np.int64))
+    def run(batches):
+        for batch in batches:
+            for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+                keys = np.frombuffer(keys, np.uint64)
+                yield packed_rows(_bucket(keys, buckets), None, None, keys, np.frombuffer(counts, np.int64))
+
+    return run
 
 
 def _answer(batches):
@@ -273,9 +286,10 @@ def language_scores(documents: DataFrame, held_out: Column) -> DataFrame:
     other columns are ignored.
     """
     spark = documents.sparkSession
+    buckets = partitions(spark)
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", held_out.alias("held_out"))
     train = rows.where("not held_out")
-    counts = stored(exchanged(train.select("text").mapInArrow(_count, packed_schema(4)), _total, "kind int, keys binary, counts binary"), "counts")
+    counts = stored(exchanged(train.select("text").mapInArrow(_count(buckets), packed_schema(4)), _total, "kind int, keys binary, counts binary"), "counts")
     words, nodes = (counts.where(F.col("kind") == kind).select("keys", "counts") for kind in (WORD, NODE))
 
     def sizes(batches):
@@ -294,7 +308,7 @@ def language_scores(documents: DataFrame, held_out: Column) -> DataFrame:
             _score(trie, common, n_texts, int(n_texts > 0)), "doc_id long, row long, n_tokens long, known long, base double, score double, rare binary"
         ), "scores",
     )
-    asked = scored.select("row", "rare").mapInArrow(_ask, packed_schema(4)).union(words.mapInArrow(_tell, packed_schema(4)))
+    asked = scored.select("row", "rare").mapInArrow(_ask(buckets), packed_schema(4)).union(words.mapInArrow(_tell(buckets), packed_schema(4)))
     rest = exchanged(asked, _answer, "row long, more_known long, more_base double").groupBy("row").agg(F.sum("more_known").alias("k"), F.sum("more_base").alias("b"))
     share = F.log10(F.lit(n + 0.5 * (v + 1)))
     return scored.join(rest, "row", "left").select(

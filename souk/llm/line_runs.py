@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from .frames import encoded, exchanged, packed_rows, packed_schema, read_table, slices, unpacked, widened
+from .frames import encoded, exchanged, packed_rows, packed_schema, partitions, read_table, slices, unpacked, widened
 from .tokens import LINES, WORDS, mix, token_hashes
 
 # A repeated run is deleted when it has this many words; shorter ones may be chance or idiom.
 MIN_WORDS = 50
 FLUSH_RUNS = 1 << 20
-BUCKETS = 1 << 20
 
 
 def filled_lines(texts: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -73,12 +72,12 @@ def _later(names, docs, firsts, lasts):
     return [x[new] for x in (names, docs, firsts, lasts)], [x[later] for x in (docs, firsts, lasts)]
 
 
-def _runs(least: int):
+def _runs(least: int, buckets: int):
     def flush(held):
         lead, later = _later(*(np.concatenate(x) for x in zip(*held, strict=True)))
-        yield packed_rows((lead[0] % np.uint64(BUCKETS)).astype(np.int64), *lead, None, None, None)
+        yield packed_rows((lead[0] % np.uint64(buckets)).astype(np.int64), *lead, None, None, None)
         if len(later[0]):
-            yield packed_rows(later[0] % BUCKETS, None, None, None, None, *later)
+            yield packed_rows(later[0] % buckets, None, None, None, None, *later)
 
     def run(batches):
         held, size = [], 0
@@ -136,7 +135,7 @@ def without_repeated_runs(documents: DataFrame, least_words: int = MIN_WORDS) ->
     """
     kept = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    packed = texts.mapInArrow(_runs(least_words), packed_schema(7))
+    packed = texts.mapInArrow(_runs(least_words, partitions(documents.sparkSession)), packed_schema(7))
     copies = exchanged(packed, _copies, "doc_id long, first long, last long")
     runs = copies.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set(F.struct("first", "last")).alias("_runs"))
     joined = documents.select(*kept).join(runs, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")

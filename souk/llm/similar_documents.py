@@ -219,7 +219,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     signed = stored(texts.mapInArrow(_sign(words, percent), "doc_id long, n_shingles long, set_id long, keys binary"), "sets")
     filled = signed.where("n_shingles > 0")
-    packed = filled.select("set_id", "keys").mapInArrow(_spread_keys(1 << 20), packed_schema(4))
+    packed = filled.select("set_id", "keys").mapInArrow(_spread_keys(partitions(spark)), packed_schema(4))
     clusters = connected_components(exchanged(packed, _candidate_edges, "a long, b long"))
 
     sets = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
