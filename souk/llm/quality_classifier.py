@@ -132,7 +132,8 @@ def learn(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Addi
     known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
     share = min(1.0, sample / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20))))
-    rows = documents.select("doc_id", "text").join(chosen, "doc_id").select("label", "text").mapInArrow(_featured, "label int, x array<double>").toPandas()
+    # Broadcast: the sample's size is bounded, and the texts need no exchange.
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text").mapInArrow(_featured, "label int, x array<double>").toPandas()
     x = np.array(rows["x"].tolist(), float).reshape(len(rows), len(FEATURES))
     order = np.lexsort((*x.T, rows["label"]))
     return fit(x[order], rows["label"].to_numpy(float)[order])
