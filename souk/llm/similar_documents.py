@@ -3,16 +3,17 @@
 A document is the set of its word shingles. Every shingle flips one bit of a
 sketch, so two sketches differ in at most as many bits as the sets have
 elements in one alone. Sets that are similar enough differ in at most D
-elements, where D follows from their sizes; of D + 1 words of the sketch, one
-is then equal in both. Documents that share such a word form candidate
-clusters, inside which sketches are compared and survivors are verified on the
-sets themselves. No linked pair is lost, and texts with equal sets are compared
+elements, where D follows from their sizes; of more than D words of a sketch,
+one is then equal in both. Documents that share such a word have their sketches
+compared, and survivors are verified on the sets themselves. At lower similarities, where a sketch word would hold hardly
+any shingle, the rarest shingles take the place of sketch words. No linked pair is lost, and texts with equal sets are compared
 once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,16 @@ from .frames import encoded, exchanged, packed_rows, packed_schema, partitions,
 from .tokens import FOLDED_WORDS, mix, token_hashes
 
 # Upper edges of the size bands grow by this factor.
-BAND = 1.5
-# Members of a cluster that one task compares with as many others, and shingles they may hold.
-BLOCK_ROWS, BLOCK_SHINGLES, MOST_BLOCKS_BY_ROWS = 128, 1 << 21, 16
+BAND = 1.25
+# Words of the sketch by which pairs are ruled out.
+SKETCH = 32
+# Members of a group that one task compares with as many others, and bytes of shingles they may hold.
+BLOCK_ROWS, MOST_ROWS, BLOCK_BYTES, MOST_BLOCKS_BY_ROWS = 128, 4096, 1 << 24, 16
 FLUSH_KEYS = 1 << 21
+# Below this similarity, words of a sketch hold too few shingles to tell documents apart.
+LEAST_SKETCHED = 90
+# Documents in the sample that rarity is judged by, and how many of them make a shingle common.
+SAMPLE, COMMON = 50_000, 3
 
 
 def shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
@@ -57,63 +64,106 @@ def most_apart(size: int, percent: int) -> int:
 def parity_words(shingles: np.ndarray, count: int) -> np.ndarray:
     """A sketch of ``count`` 64-bit words in which every shingle flips one bit."""
     out = np.zeros(count, np.uint64)
-    at = (shingles >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
-    np.bitwise_xor.at(out, at.astype(np.int64), np.uint64(1) << (shingles & np.uint64(63)))
+    np.bitwise_xor.at(out, _places(shingles, count), np.uint64(1) << (shingles & np.uint64(63)))
     return out
 
 
+def _places(shingles: np.ndarray, count: int) -> np.ndarray:
+    return ((shingles >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
+
+
+def _word_keys(shingles: np.ndarray, size: int, percent: int, band: int) -> np.ndarray:
+    """Keys of which two similar sets of at most ``size`` elements share one.
+
+    There are two sketch words more than elements may differ, so that two words
+    at least are untouched. Words without shingles say nothing alone: they
+    count in pairs.
+    """
+    count = most_apart(size, percent) + 2
+    place = np.arange(count, dtype=np.uint64) + np.uint64(band << 40)
+    keys = mix(parity_words(shingles, count) ^ mix(place + np.uint64(1)))
+    filled = np.bincount(_places(shingles, count), minlength=count) > 0
+    bare = keys[~filled]
+    a, b = np.triu_indices(len(bare), 1)
+    return np.concatenate([keys[filled], mix(bare[a] + mix(bare[b]))])
+
+
 def band_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The sketch words of a set in each size band in which a similar set may lie, hashed with band and place."""
+    """The keys of a set in each size band in which a similar set may lie."""
     n = len(shingles)
     largest = n * 100 // percent
     band, edge, keys = 0, 1, []
     while edge < n:
         band, edge = band + 1, max(edge + 1, int(edge * BAND))
     while True:
-        words = parity_words(shingles, most_apart(edge, percent) + 1)
-        place = np.arange(len(words), dtype=np.uint64) + np.uint64(band << 40)
-        keys.append(mix(words ^ mix(place + np.uint64(1))))
+        keys.append(_word_keys(shingles, edge, percent, band))
         if edge >= largest:
             return np.concatenate(keys)
         band, edge = band + 1, max(edge + 1, int(edge * BAND))
 
 
-def _sign(words: int, percent: int):
+def rare_keys(shingles: np.ndarray, percent: int, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The rarest shingles of a set, so many that two similar sets have one of them in common."""
+    known, counts = common
+    at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+    order = np.lexsort((shingles, np.where(known[at] == shingles, counts[at], 0)))
+    return shingles[order[: len(shingles) * (100 - percent) // 100 + 1]]
+
+
+def common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several documents of a bounded sample have, sorted, and how many.
+
+    They only decide which shingles count as rare: links do not depend on them.
+    """
+    buckets = partitions(texts.sparkSession)
+    every = 1 + texts.count() // SAMPLE
+
+    def spread(batches):
+        for batch in batches:
+            held = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(encoded(batch.column("text")), words)])
+            keys, counts = np.unique(held, return_counts=True)
+            yield packed_rows((keys % np.uint64(buckets)).astype(np.int64), keys, counts)
+
+    def total(batches):
+        keys, counts = unpacked(batches, np.uint64, np.int64)
+        order = np.argsort(keys)
+        new = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]])[: len(keys)])
+        sums = np.add.reduceat(counts[order], new) if len(new) else counts
+        kept = sums >= COMMON
+        yield pa.RecordBatch.from_arrays([pa.array([x[kept].tobytes()], pa.binary()) for x in (keys[order][new], sums)], ["keys", "counts"])
+
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+    rows = exchanged(sample.mapInArrow(spread, packed_schema(2)), total, "keys binary, counts binary").collect()
+    keys, counts = (np.frombuffer(b"".join(bytes(r[i]) for r in rows), t) for i, t in enumerate((np.uint64, np.int64)))
+    order = np.argsort(keys)
+    return np.append(keys[order], np.uint64((1 << 64) - 1)), np.append(counts[order], 0)
+
+
+def _sign(words: int, keys_of):
     def run(batches):
         for batch in batches:
             rows = []
             for shingles in shingle_sets(encoded(batch.column("text")), words):
                 name = int(mix(shingles).sum() & np.uint64(0x7FFFFFFFFFFFFFFF)) if len(shingles) else None
-                rows.append((len(shingles), name, band_keys(shingles, percent).tobytes() if len(shingles) else b""))
-            n, name, keys = zip(*rows, strict=True) if rows else ((), (), ())
+                rows.append((len(shingles), name, *((parity_words(shingles, SKETCH).tobytes(), keys_of(shingles).tobytes()) if len(shingles) else (b"", b""))))
+            n, name, sketch, keys = zip(*rows, strict=True) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(n, pa.int64()), pa.array(name, pa.int64()), pa.array(keys, pa.binary())],
-                ["doc_id", "n_shingles", "set_id", "keys"],
+                [batch.column("doc_id").cast(pa.int64()), pa.array(n, pa.int64()), pa.array(name, pa.int64()), pa.array(sketch, pa.binary()), pa.array(keys, pa.binary())],
+                ["doc_id", "n_shingles", "set_id", "sketch", "keys"],
             )
 
     return run
 
 
-def _neighbours(keys: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each key once with its smallest name, and edges from there to the key's other names."""
-    order = np.lexsort((names, keys))
-    keys, names = keys[order], names[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
-    least = names[new][np.cumsum(new) - 1]
-    other = names != least
-    edges = np.unique(np.stack([names[other], least[other]]), axis=1) if other.any() else np.zeros((2, 0), np.int64)
-    return keys[new], names[new], edges[0], edges[1]
-
-
 def _spread_keys(buckets: int):
-    """By bucket: each key of a task once with its smallest set, and the links that the key's other sets have to that one."""
+    """The keys of a task's sets by bucket, each once."""
 
     def flush(keys, names):
-        k, least, a, b = _neighbours(np.concatenate(keys), np.concatenate(names))
-        yield packed_rows((k % np.uint64(buckets)).astype(np.int64), k, least, None, None)
-        if len(a):
-            yield packed_rows(a % buckets, None, None, a, b)
+        keys, names = np.concatenate(keys), np.concatenate(names)
+        order = np.lexsort((names, keys))
+        keys, names = keys[order], names[order]
+        new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (names[1:] != names[:-1])])
+        yield packed_rows((keys[new] % np.uint64(buckets)).astype(np.int64), keys[new], names[new])
 
     def run(batches):
         keys, names, held = [], [], 0
@@ -131,11 +181,21 @@ def _spread_keys(buckets: int):
     return run
 
 
-def _candidate_edges(batches):
-    keys, names, a, b = unpacked(batches, np.uint64, np.int64, np.int64, np.int64)
-    _, _, c, d = _neighbours(keys, names)
-    pairs = np.unique(np.stack([np.concatenate([a, c]), np.concatenate([b, d])]), axis=1)
-    yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+def _sharing(batches):
+    """Groups of sets that share a key; keys with the same sets make one group."""
+    keys, names = unpacked(batches, np.uint64, np.int64)
+    order = np.lexsort((names, keys))
+    keys, names = keys[order], names[order]
+    new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (names[1:] != names[:-1])])[: len(keys)]
+    keys, names = keys[new], names[new]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    if len(first):
+        sizes = np.diff(np.append(first, len(keys)))
+        group = np.add.reduceat(mix(names.view(np.uint64)), first)
+        chosen = np.zeros(len(first), bool)
+        chosen[np.unique(group, return_index=True)[1]] = True
+        kept = np.repeat(chosen & (sizes > 1), sizes)
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(group, sizes)[kept].view(np.int64)), pa.array(names[kept])], ["component", "id"])
 
 
 def _add_sets(words: int):
@@ -148,58 +208,75 @@ def _add_sets(words: int):
     return run
 
 
-def linked_pairs(docs: list[int], blocks: list[int], sets: list[np.ndarray], across: bool, percent: int) -> Iterator[tuple[int, int]]:
-    """Links that join the same documents as all links among the given sets do.
+def linked_pairs(members: list[tuple], across: bool, percent: int) -> Iterator[tuple[int, int]]:
+    """Links that join the same members as all links among them do.
 
-    ``across``: only pairs from two different blocks are compared.
-    Sketches rule pairs out; those that remain, and are not joined yet, are compared in full.
+    A member is (id, block, size, sketch, shingles). ``across``: only pairs from
+    two different blocks are compared. Sketches rule pairs out; what remains, and
+    is not joined yet, is compared in full, or passes where shingles are None.
     """
-    order = sorted(range(len(docs)), key=lambda i: (len(sets[i]), docs[i]))
-    sizes = np.array([len(sets[i]) for i in order])
-    block = np.array([blocks[i] for i in order])
-    joined = np.arange(len(order))
-    width = min(most_apart(int(sizes[-1]), percent) + 1, 64)
-    sketches = np.stack([parity_words(sets[i], width) for i in order]) if len(order) > 2 else None
-    for i in range(len(order)):
+    members = sorted(members, key=lambda m: (m[2], m[0]))
+    ids, block, sizes = ([m[i] for m in members] for i in range(3))
+    sketches = np.frombuffer(b"".join(m[3] for m in members), np.uint64).reshape(len(members), SKETCH)
+    block, sizes, joined = np.array(block), np.array(sizes), np.arange(len(members))
+    for i in range(len(members) - 1):
         last = int(np.searchsorted(sizes, sizes[i] * 100 // percent, "right"))
         rest = np.arange(i + 1, last)
-        if across:
-            rest = rest[block[rest] != block[i]]
-        rest = rest[joined[rest] != joined[i]]
-        if sketches is not None and len(rest):
+        rest = rest[(joined[rest] != joined[i]) & (not across or block[rest] != block[i])]
+        if len(rest):
             apart = np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1, dtype=np.int64)
             rest = rest[apart * (100 + percent) <= (sizes[rest] + sizes[i]) * (100 - percent)]
         for j in rest.tolist():
-            if joined[i] == joined[j]:
-                continue
-            common = len(np.intersect1d(sets[order[i]], sets[order[j]], assume_unique=True))
-            if common * 100 >= percent * (int(sizes[i] + sizes[j]) - common):
+            if joined[i] != joined[j] and (members[i][4] is None or _similar(members[i][4], members[j][4], percent)):
                 joined[joined == joined[j]] = joined[i]
-                yield docs[order[i]], docs[order[j]]
+                yield ids[i], ids[j]
+
+
+def _similar(a: bytes, b: bytes, percent: int) -> bool:
+    a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common * 100 >= percent * (len(a) + len(b) - common)
 
 
-def _verify(percent: int):
-    def links(group, rows):
-        docs, blocks, sets = zip(*rows, strict=True)
-        return linked_pairs(docs, blocks, [np.frombuffer(s, np.uint64) for s in sets], group[1] != group[2], percent)
+def _compare(percent: int):
+    """Links within each run of rows of one (component, low, high)."""
 
     def run(batches):
         current, rows = None, []
         for batch in batches:
             found = []
-            for cluster, low, high, doc, block, held in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if (cluster, low, high) != current:
+            for component, low, high, *member in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (component, low, high) != current:
                     if len(rows) > 1:
-                        found += links(current, rows)
-                    current, rows = (cluster, low, high), []
-                rows.append((doc, block, held))
+                        found += linked_pairs(rows, current[1] != current[2], percent)
+                    current, rows = (component, low, high), []
+                rows.append(tuple(member))
             yield _pairs(found)
         if len(rows) > 1:
-            yield _pairs(list(links(current, rows)))
+            yield _pairs(list(linked_pairs(rows, current[1] != current[2], percent)))
 
     return run
 
 
+def compared(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) within each component of members (component, id, n, sketch, shingles).
+
+    Large components are dealt into blocks, and every two blocks meet in a task of their own.
+    """
+    rows = F.count(F.lit(1))
+    blocks = F.greatest(
+        F.least(F.ceil(rows / BLOCK_ROWS), F.lit(MOST_BLOCKS_BY_ROWS)), F.ceil(rows / MOST_ROWS), F.ceil(F.sum(F.length("shingles")) / BLOCK_BYTES)
+    )
+    large = members.groupBy("component").agg(blocks.cast("int").alias("blocks")).where("blocks > 1")
+    placed = members.join(large, "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    tasks = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "block", "n", "sketch", "shingles"
+    )
+    tasks = tasks.repartition(partitions(members.sparkSession), "component", "low", "high").sortWithinPartitions("component", "low", "high")
+    return tasks.mapInArrow(_compare(percent), "a long, b long")
+
+
 def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
     a, b = zip(*found, strict=True) if found else ((), ())
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -217,31 +294,26 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    signed = stored(texts.mapInArrow(_sign(words, percent), "doc_id long, n_shingles long, set_id long, keys binary"), "sets")
+    if percent >= LEAST_SKETCHED:
+        keys_of = partial(band_keys, percent=percent)
+    else:
+        common = spark.sparkContext.broadcast(common_shingles(texts, words))
+        keys_of = lambda shingles: rare_keys(shingles, percent, common.value)
+    signed = stored(texts.mapInArrow(_sign(words, keys_of), "doc_id long, n_shingles long, set_id long, sketch binary, keys binary"), "sets")
     filled = signed.where("n_shingles > 0")
-    packed = filled.select("set_id", "keys").mapInArrow(_spread_keys(partitions(spark)), packed_schema(4))
-    clusters = connected_components(exchanged(packed, _candidate_edges, "a long, b long"))
-
-    sets = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    members = sets.join(clusters.withColumnRenamed("id", "set_id"), "set_id")
-    blocks = members.groupBy("component").agg(
-        F.greatest(
-            F.least(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS), F.lit(MOST_BLOCKS_BY_ROWS)), F.ceil(F.sum("n") / BLOCK_SHINGLES)
-        ).cast("int").alias("blocks")
-    )
-    placed = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    held = placed.select("doc_id", "component", "block", "blocks").join(texts, "doc_id").mapInArrow(
-        _add_sets(words), "doc_id long, component long, block int, blocks int, shingles binary"
-    )
-    tasks = held.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "block", "shingles"
-    )
-    links = (
-        tasks.repartition(partitions(spark), "component", "low", "high")
-        .sortWithinPartitions("component", "low", "high")
-        .mapInArrow(_verify(percent), "a long, b long")
+    sets = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    sketches = filled.select("set_id", "doc_id", F.col("n_shingles").alias("n"), "sketch").join(sets, ["set_id", "doc_id"]).drop("doc_id").dropDuplicates(["set_id"])
+
+    packed = filled.select("set_id", "keys").mapInArrow(_spread_keys(partitions(spark)), packed_schema(2))
+    sharing = exchanged(packed, _sharing, "component long, id long").distinct()
+    screened = sharing.join(sketches.withColumnRenamed("set_id", "id"), "id").withColumn("shingles", F.lit(None).cast("binary"))
+    clusters = connected_components(compared(screened, percent))
+
+    chosen = clusters.join(sketches.withColumnRenamed("set_id", "id"), "id").join(sets.withColumnRenamed("set_id", "id"), "id")
+    exact = chosen.join(texts, "doc_id").select("component", F.col("doc_id").alias("id"), "n", "sketch", "text").mapInArrow(
+        _add_sets(words), "component long, id long, n long, sketch binary, shingles binary"
     )
-    reached = connected_components(links).withColumnRenamed("id", "first")
+    reached = connected_components(compared(stored(exact, "members"), percent)).withColumnRenamed("id", "first")
     named = sets.select("set_id", F.col("doc_id").alias("first")).join(reached, "first", "left").select(
         "set_id", F.coalesce("component", "first").alias("component_id")
     )
