@@ -57,7 +57,7 @@ def decide(requests: DataFrame, carts: DataFrame, priced: DataFrame) -> DataFram
         subtotal.cast(LINE_TOTAL).alias("subtotal"),
         method.alias("method"),
         F.when(F.col("cart_id").isNull(), "no_cart")
-        .when(subtotal <= 0, "empty_cart")
+        .when((subtotal <= 0) | F.col("below_zero"), "empty_cart")
         .when(bad_method, "bad_payment_method")
         .when(invalid, "invalid_line")
         .alias("cart_reason"),

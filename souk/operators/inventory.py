@@ -121,7 +121,8 @@ def restock_movements(order_headers: DataFrame, order_items: DataFrame, order_ch
     lines of unknown products are left out.  Cancelled then returned restocks twice.
     """
     q = restock_transitions(order_headers, order_changes, applied).select("seq", "order_id")
-    lines = known_products(distinct_lines(order_items), products).select(
+    restocked = distinct_lines(order_items.join(q.select("order_id").distinct(), "order_id", "left_semi"))
+    lines = known_products(restocked, products).select(
         "order_item_id", "order_id", "product_id", "quantity"
     )
     deleted = deleted_lines(order_changes).select("order_item_id", F.col("seq").alias("_del_seq"))
@@ -186,15 +187,14 @@ def reconcile_stock(products: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def apply_stock_deltas(products: DataFrame, ledger: DataFrame, since: Column, now: Column | None = None) -> DataFrame:
     """Products with their net ledger movement since ``since`` added; adds ``touched``."""
-    moves = distinct_ledger(ledger).filter(F.col("created_at") >= since)
+    moves = distinct_ledger(ledger.filter(F.col("created_at") >= since))
     return adjust_stock(products, moves, now, touched_col="touched")
 
 
 def stock_as_of(ledger: DataFrame, as_of: Column) -> DataFrame:
     """Ledger balance per product from rows created at or before ``as_of``."""
     return (
-        distinct_ledger(ledger)
-        .filter(F.col("created_at") <= as_of)
+        distinct_ledger(ledger.filter(F.col("created_at") <= as_of))
         .groupBy("product_id")
         .agg(F.sum("change_qty").cast("bigint").alias("balance"))
     )

@@ -58,13 +58,14 @@ def cart_totals(priced: DataFrame) -> DataFrame:
         "cart_id",
         to_money(F.col("_exact"), LINE_TOTAL).alias("_rounded"),
         F.col("_exact").isNotNull().alias("_has_priced"),
+        (F.col("_exact") < 0).alias("below_zero"),
         (F.col("_invalid") == 1).alias("has_invalid_line"),
     ).select(
         "cart_id",
         # No priced line gives 0.00; a subtotal beyond decimal(12,2) stays NULL.
         F.when(F.col("_has_priced"), F.col("_rounded")).otherwise(F.lit(0).cast(LINE_TOTAL)).alias("subtotal"),
         (F.col("_has_priced") & F.col("_rounded").isNull()).alias("subtotal_overflow"),
-        "has_invalid_line",
+        "has_invalid_line", "below_zero",
     )
 
 

@@ -143,7 +143,7 @@ def check_foreign_keys(t, edges=FOREIGN_KEYS) -> DataFrame:
     out = []
     for child, col, parent in edges:
         key = TABLES[child].key
-        parents = t[parent].select(F.col(TABLES[parent].key).alias(col)).distinct()
+        parents = t[parent].select(F.col(TABLES[parent].key).alias(col))
         orphans = t[child].filter(F.col(col).isNotNull()).join(parents, col, "left_anti")
         out.append(orphans.select(
             F.lit(child).alias("table_name"), F.col(key).cast("bigint").alias("row_key"),

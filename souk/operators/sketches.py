@@ -19,19 +19,18 @@ from pyspark.sql import functions as F
 from ..functions.money import REPORT_SUM
 from .reports import distinct_lines, distinct_orders, users_by_role
 
-# Relative standard deviation asked of the distinct-count sketch.  At 1% the
-# estimate stays well inside a 5% error bound.
-DISTINCT_RSD = 0.01
+# The distinct-count sketch has two to this power of registers.  It is exact for
+# small sellers, and its error for large ones stays well inside 5%.
+SKETCH_BITS = 14
 
 
-def approx_seller_sales(users: DataFrame, order_items: DataFrame, order_headers: DataFrame,
-                        rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_seller_sales(users: DataFrame, order_items: DataFrame, order_headers: DataFrame) -> DataFrame:
     """Seller sales with ``approx_num_orders``, an estimate of distinct existing orders."""
     known = distinct_orders(order_headers).select("order_id", F.lit(True).alias("_known"))
     lines = distinct_lines(order_items).select("seller_id", "order_id", "quantity", "item_total").join(
         known, "order_id", "left")
     per_seller = lines.groupBy("seller_id").agg(
-        F.approx_count_distinct(F.when(F.col("_known"), F.col("order_id")), rsd).alias("_orders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("_known"), F.col("order_id")), SKETCH_BITS)).alias("_orders"),
         F.sum("quantity").alias("total_items_sold"),
         F.sum("item_total").alias("total_revenue"),
     )

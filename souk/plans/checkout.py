@@ -179,13 +179,13 @@ _DECIDED_SQL = "WITH " + _PRICED_SQL + """,
 q AS (
   SELECT r.*, cc.cart_id,
      CASE WHEN ct.ex IS NULL THEN CAST(0 AS DECIMAL(12,2)) ELSE TRY_CAST(ct.ex AS DECIMAL(12,2)) END AS subtotal,
-     (ct.ex IS NOT NULL AND TRY_CAST(ct.ex AS DECIMAL(12,2)) IS NULL) AS ovf,
+     (ct.ex IS NOT NULL AND TRY_CAST(ct.ex AS DECIMAL(12,2)) IS NULL) AS ovf, ct.ex,
      COALESCE(ct.bad, false) AS bad,
      """ + _BLIND.format("r.payment_method") + """ AS pm
   FROM checkout_requests r LEFT JOIN cc ON cc.customer_id = r.customer_id LEFT JOIN ct ON ct.cart_id = cc.cart_id),
 q2 AS (
   SELECT *, CASE WHEN cart_id IS NULL THEN 'no_cart'
-      WHEN subtotal <= 0 THEN 'empty_cart'
+      WHEN subtotal <= 0 OR ex < 0 THEN 'empty_cart'
       WHEN payment_method IS NOT NULL AND pm NOT IN ('card','netbanking','upi','cod') THEN 'bad_payment_method'
       WHEN bad OR ovf THEN 'invalid_line' END AS r0 FROM q),
 fo AS (SELECT customer_id, MIN(request_id) AS first_ok FROM q2 WHERE r0 IS NULL GROUP BY customer_id),

@@ -27,6 +27,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def committed_attempt(spark: SparkSession, path: str) -> str | None:
     """The committed attempt folder of an output, or None when it was never finished."""
     fs, p = _fs(spark, path)
@@ -109,7 +114,7 @@ CODE_DIGEST = _code_digest()
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short digest of the inputs' paths, sizes and modification times, and of the code.
+    """A short digest of every input file's path, size and modification time, and of the code.
 
     Runs of the same code over unchanged inputs share it, so a rerun finds the
     outputs an earlier, stopped run already committed; changed inputs or code
@@ -122,12 +127,10 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         fs, p = _fs(spark, path)
         h.update(path.encode())
         if fs.exists(p):
-            s = fs.getContentSummary(p)
-            st = fs.getFileStatus(p)
-            h.update(f"{s.getLength()}:{s.getFileCount()}:{st.getModificationTime()}".encode())
+            files = fs.listFiles(p, True)
+            found = []
+            while files.hasNext():
+                f = files.next()
+                found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+            h.update("\n".join(sorted(found)).encode())
     return h.hexdigest()[:16]
-
-
-def new_run_folder(base: str, job: str, run_id: str | None = None) -> str:
-    """The output folder of one run of a job; reruns pass the same ``run_id``."""
-    return f"{base.rstrip('/')}/{job}/run={run_id or uuid.uuid4().hex}"

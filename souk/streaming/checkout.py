@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import max_keys
 from ..plans.checkout import checkout_into
-from ..plans.inventory import job_folder
 from ..sources.sinks import committed_attempt, path_exists, write_once
 from ..sources.tables import load_tables
-from .sources import run_until_caught_up, table_stream
+from .sources import run_until_caught_up, stream_folder, table_stream
 
 INPUTS = ("checkout_requests", "carts", "cart_items", "products", "coupons", "order_headers", "order_items",
           "inventory_transactions")
@@ -93,7 +92,7 @@ def _snapshot_folders(spark: SparkSession, out: str) -> list[str]:
 
 def run_checkout_stream(spark: SparkSession, root: str, source: str | None = None, out: str | None = None,
                         max_files_per_trigger: int | None = None) -> str:
-    out = out or job_folder(spark, "stream_checkout", root, INPUTS)
+    out = out or stream_folder(spark, "stream_checkout", root)
     t = load_tables(spark, root)
     base = tuple(max_keys((t["order_headers"], "order_id"), (t["order_items"], "order_item_id"),
                           (t["inventory_transactions"], "inv_txn_id")))

@@ -30,7 +30,7 @@ from ..operators.inventory import DELETE_LINE_OP, STATUS_OP
 from ..operators.reports import distinct_lines, distinct_orders
 from ..sources.schemas import ORDER_STATES, RESTOCK_STATES
 from ..sources.tables import load_tables
-from .sources import batch_sink, maybe_compact, read_batches, read_updates, run_until_caught_up, table_stream
+from .sources import batch_sink, maybe_compact, read_batches, read_updates, run_until_caught_up, stream_folder, table_stream
 
 OUTPUT_SCHEMA = (
     "kind string, order_id long, seq long, status string, status_at timestamp, deleted array<long>, dropped long"
@@ -58,7 +58,7 @@ def _apply_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     else:
         last_seq, status, status_at, deleted = None, rows["stored_status"].iloc[0], None, []
     out = []
-    dropped = 0
+    dropped, said = 0, False
     for i, seq in enumerate(seqs):
         if last_seq is not None and seq <= last_seq:
             dropped += 1
@@ -75,10 +75,10 @@ def _apply_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
                 status_at = pd.Timestamp(times[i])
                 if new in RESTOCK_STATES:
                     out.append(("restock", order_id, seq, new, status_at, list(deleted), 0))
-            status = new
+            status, said = new, True
             last_seq = seq
     state.update((last_seq, status, status_at, deleted))
-    if last_seq is not None:
+    if said:
         out.append(("status", order_id, last_seq, status, status_at, None, 0))
     if dropped:
         out.append(("dropped", order_id, None, None, None, None, dropped))
@@ -103,8 +103,9 @@ def order_change_states(changes: DataFrame, order_headers: DataFrame) -> DataFra
 
 def restock_rows(states: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Movements of one micro-batch: per restock, the order's remaining lines summed per product."""
-    lines = distinct_lines(order_items).join(products.select("product_id"), "product_id", "left_semi").select(
-        "order_item_id", "order_id", "product_id", "quantity")
+    wanted = states.filter(F.col("kind") == "restock").select("order_id").distinct()
+    lines = distinct_lines(order_items.join(wanted, "order_id", "left_semi")).join(
+        products.select("product_id"), "product_id", "left_semi").select("order_item_id", "order_id", "product_id", "quantity")
     restocks = states.filter(F.col("kind") == "restock").select(
         "seq", "order_id", "deleted", F.col("status_at").alias("created_at"))
     return (
@@ -117,19 +118,13 @@ def restock_rows(states: DataFrame, order_items: DataFrame, products: DataFrame)
     )
 
 
-def _folder(spark: SparkSession, job: str, root: str) -> str:
-    from ..plans.inventory import job_folder
-
-    return job_folder(spark, job, root, ("order_headers", "order_items", "order_changes", "products"))
-
-
 def run_restock_stream(spark: SparkSession, root: str, source: str | None = None, out: str | None = None,
                        max_files_per_trigger: int | None = None) -> str:
     """Stream ``order_changes`` files from ``source`` (default: the tables' folder) into restock movements.
 
     Writes ``movements/`` and ``dropped/`` per micro-batch under ``out``.
     """
-    out = out or _folder(spark, "stream_restocks", root)
+    out = out or stream_folder(spark, "stream_restocks", root)
     t = load_tables(spark, root)
     changes = table_stream(spark, source or root, "order_changes", max_files_per_trigger)
     states = order_change_states(changes, t["order_headers"])
@@ -155,7 +150,7 @@ def stream_restocks(spark: SparkSession, root: str) -> DataFrame:
 def run_status_stream(spark: SparkSession, root: str, source: str | None = None, out: str | None = None,
                       max_files_per_trigger: int | None = None) -> str:
     """Stream order changes into a merge-on-read log of current order statuses."""
-    out = out or _folder(spark, "stream_status_upsert", root)
+    out = out or stream_folder(spark, "stream_status_upsert", root)
     t = load_tables(spark, root)
     changes = table_stream(spark, source or root, "order_changes", max_files_per_trigger)
     states = order_change_states(changes, t["order_headers"])

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from ..functions.money import REPORT_SUM
 from ..functions.times import utc_month
-from ..plans.inventory import job_folder
 from ..sources.tables import load_tables
-from .sources import batch_sink, maybe_compact, read_updates, run_until_caught_up, table_stream
+from .sources import batch_sink, maybe_compact, read_updates, run_until_caught_up, stream_folder, table_stream
 
 PRODUCT_TOTALS = "product_id bigint, name string, total_sold bigint, revenue decimal(22,2)"
 MONTH_TOTALS = "month string, revenue decimal(22,2)"
@@ -47,7 +46,7 @@ def month_totals(headers: DataFrame) -> DataFrame:
 
 def run_product_sales_stream(spark: SparkSession, root: str, source: str | None = None, out: str | None = None,
                              max_files_per_trigger: int | None = None) -> str:
-    out = out or job_folder(spark, "stream_product_sales", root, ("products", "order_items"))
+    out = out or stream_folder(spark, "stream_product_sales", root)
     t = load_tables(spark, root)
     totals = product_totals(table_stream(spark, source or root, "order_items", max_files_per_trigger), t["products"])
     run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(batch_sink(f"{out}/totals")),
@@ -64,7 +63,7 @@ def stream_product_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def run_monthly_revenue_stream(spark: SparkSession, root: str, source: str | None = None, out: str | None = None,
                                max_files_per_trigger: int | None = None) -> str:
-    out = out or job_folder(spark, "stream_monthly_revenue", root, ("order_headers",))
+    out = out or stream_folder(spark, "stream_monthly_revenue", root)
     totals = month_totals(table_stream(spark, source or root, "order_headers", max_files_per_trigger))
     run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(batch_sink(f"{out}/totals")),
                         f"{out}/_checkpoint")

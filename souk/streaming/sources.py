@@ -11,22 +11,40 @@ value per key.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import work_dir
 from ..sources.schemas import TABLES
-from ..sources.sinks import committed_attempt, path_exists, write_once
+from ..sources.sinks import committed_attempt, is_folder, path_exists, write_once
+from ..sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
                  pattern: str | None = None) -> DataFrame:
-    """Stream the files of table ``name`` in ``folder`` with its declared schema."""
-    r = spark.readStream.schema(TABLES[name].schema).option("pathGlobFilter", pattern or f"{name}*.parquet")
+    """Stream table ``name`` in ``folder`` with its declared schema.
+
+    A table stored as the folder ``<name>.parquet`` is streamed whole, whatever
+    its files are called. Otherwise the files ``<name>.parquet`` and
+    ``<name>-<number>.parquet`` are taken, or those that match ``pattern``.
+    """
+    r = spark.readStream.schema(TABLES[name].schema)
+    if pattern is None and is_folder(spark, table_path(folder, name)):
+        folder = table_path(folder, name)
+    else:
+        r = r.option("pathGlobFilter", pattern or f"{name}{{,-[0-9]*}}.parquet")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.parquet(folder)
 
 
+def stream_folder(spark: SparkSession, job: str, root: str) -> str:
+    """The output and checkpoint folder of a job over the tables in ``root``: the same for every run, so that a rerun resumes."""
+    return f"{work_dir(spark)}/{job}/stream={hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def run_until_caught_up(writer, checkpoint: str) -> None:
     """Process everything available now, then stop; a rerun resumes from ``checkpoint``."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -39,12 +57,18 @@ def batch_sink(folder: str, transform=None):
     """A ``foreachBatch`` function writing each micro-batch once to ``folder/batch=<id>``.
 
     ``transform(df, batch_id)`` may derive the rows to write; they are stored
-    with their ``batch_id`` so readers can order updates.
+    with their ``batch_id`` so readers can order updates.  A batch replayed after
+    a stop may be written already; it is then computed without writing, because
+    the stream's state has to reach the same version again.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
+        target = f"{folder}/batch={batch_id:012d}"
+        if committed_attempt(df.sparkSession, target) is not None:
+            df.write.format("noop").mode("overwrite").save()
+            return
         rows = transform(df, batch_id) if transform else df
-        write_once(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{folder}/batch={batch_id:012d}")
+        write_once(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), target)
 
     return write
 

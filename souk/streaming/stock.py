@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.inventory import DELETE_LINE_OP
-from ..plans.inventory import job_folder
 from ..sources.tables import load_tables
-from .sources import batch_sink, maybe_compact, read_updates, run_until_caught_up, table_stream
+from .sources import batch_sink, maybe_compact, read_updates, run_until_caught_up, stream_folder, table_stream
 
 STOCK_DELTAS = "product_id bigint, delta bigint"
 
@@ -42,7 +41,7 @@ def stock_deltas(movements: DataFrame, products: DataFrame) -> DataFrame:
 
 def run_stock_stream(spark: SparkSession, root: str, source: str | None = None, out: str | None = None,
                      max_files_per_trigger: int | None = None) -> str:
-    out = out or job_folder(spark, "stream_stock_levels", root, ("products", "order_items", "order_changes"))
+    out = out or stream_folder(spark, "stream_stock_levels", root)
     t = load_tables(spark, root)
     lines = table_stream(spark, source or root, "order_items", max_files_per_trigger)
     changes = table_stream(spark, source or root, "order_changes", max_files_per_trigger)

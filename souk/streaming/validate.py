@@ -17,10 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.inventory import job_folder
 from ..sources.schemas import TABLES
 from ..sources.tables import load_tables
-from .sources import batch_sink, maybe_compact, read_batches, read_updates, run_until_caught_up, table_stream
+from .sources import batch_sink, maybe_compact, read_batches, read_updates, run_until_caught_up, stream_folder, table_stream
 
 REQUIRED = ("order_id", "product_id", "seller_id", "unit_price", "quantity", "item_total")
 PARENTS = (("order_id", "order_headers"), ("product_id", "products"), ("seller_id", "users"))
@@ -48,8 +47,7 @@ def arrivals(lines: DataFrame) -> DataFrame:
 
 def run_validation_stream(spark: SparkSession, root: str, source: str | None = None, out: str | None = None,
                           max_files_per_trigger: int | None = None) -> str:
-    out = out or job_folder(spark, "stream_validate_order_items", root,
-                            ("order_items", "order_headers", "products", "users"))
+    out = out or stream_folder(spark, "stream_validate_order_items", root)
     t = load_tables(spark, root)
     lines = table_stream(spark, source or root, "order_items", max_files_per_trigger)
 
