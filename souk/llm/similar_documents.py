@@ -29,7 +29,7 @@ BAND = 1.25
 # Words of the sketch by which pairs are ruled out.
 SKETCH = 32
 # Members of a group that one task compares with as many others, and bytes of shingles they may hold.
-BLOCK_ROWS, MOST_ROWS, BLOCK_BYTES, MOST_BLOCKS_BY_ROWS = 128, 4096, 1 << 24, 16
+BLOCK_ROWS, MOST_ROWS, BLOCK_BYTES, MOST_BLOCKS_BY_ROWS = 256, 4096, 1 << 24, 16
 FLUSH_KEYS = 1 << 21
 # Below this similarity, words of a sketch hold too few shingles to tell documents apart.
 LEAST_SKETCHED = 90
