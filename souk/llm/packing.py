@@ -29,7 +29,8 @@ HASHED = 1024
 TOKENIZER = "byte_bpe_50k.json"
 # A single space between other characters always starts a token, so what lies between can be encoded alone.
 BREAK = re.compile(r"(?<=\S) (?=\S)")
-CACHED, CACHED_LENGTH = 1 << 19, 40
+# Pieces whose ids a task remembers.
+CACHED = 1 << 18
 
 
 class Encoder:
@@ -44,15 +45,20 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        pieces = [BREAK.sub("\0 ", t).split("\0") if "\0" not in t else [t] for t in texts]
+        pieces = [BREAK.split(t) for t in texts]
+        first = self.tokenizer.encode_batch([p[0] for p in pieces], add_special_tokens=False)
+        new = list(set().union(*(p[1:] for p in pieces)) - self.known.keys())
+        if new:
+            # All new pieces in one line, each after the space that it is known without.
+            line = self.tokenizer.encode(" " + " ".join(new), add_special_tokens=False)
+            starts = np.cumsum([0, *(len(p) + 1 for p in new)])
+            cuts = np.searchsorted(np.array(line.offsets)[:, 0], starts).tolist()
+            ids = np.array(line.ids, "<u4")
+            self.known.update(zip(new, (ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)), strict=True))
+        out = [np.array(f.ids, "<u4").tobytes() + b"".join(map(self.known.__getitem__, p[1:])) for f, p in zip(first, pieces, strict=True)]
         if len(self.known) > CACHED:
             self.known = {}
-        known = self.known
-        new = list({p for text in pieces for p in text if p not in known})
-        found = dict(zip(new, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(new, add_special_tokens=False)), strict=True))
-        known.update({p: ids for p, ids in found.items() if len(p) <= CACHED_LENGTH})
-        look = lambda p: found.get(p) or known.get(p, b"")
-        return [b"".join(map(look, text)) for text in pieces]
+        return out
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
