@@ -65,7 +65,7 @@ def _automaton(windows: list[tuple[bytes, str]]) -> ahocorasick.Automaton:
 def find_windows(words: list[bytes], automaton: ahocorasick.Automaton) -> Iterator[tuple[int, int, str]]:
     """(first word, word after the last, item) of every occurrence."""
     line = f" {b' '.join(words).decode('latin-1')} "
-    found = list(automaton.iter(line)) if words else []
+    found = list(automaton.iter(line)) if words and len(automaton) else []
     if found:
         spaces = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
         for end, (count, items) in found:
