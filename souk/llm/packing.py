@@ -8,13 +8,15 @@ along the curve: neighbours share sequences, and none is padded.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
+from functools import cached_property
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,38 +29,41 @@ END = 1
 DIMENSIONS, BITS = 4, 8
 HASHED = 1024
 TOKENIZER = "byte_bpe_50k.json"
-# A single space between other characters always starts a token, so what lies between can be encoded alone.
-BREAK = re.compile(r"(?<=\S) (?=\S)")
-# Pieces whose ids a task remembers.
-CACHED = 1 << 18
+# Words with their leading space, numbers, other signs and white space; a run of white space leaves its last character to what follows.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+
+
+def byte_tokens(path: str) -> dict[bytes, int]:
+    """Bytes and id of each token in a byte-level tokenizer file, which writes bytes as printable characters."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = sorted(set(range(256)) - set(printable))
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    return {bytes(map(byte.__getitem__, token)): i for token, i in vocabulary.items()}
 
 
 class Encoder:
-    """Token ids of whole texts; short pieces of text are encoded once and remembered."""
+    """Token ids of whole texts, by a byte-level tokenizer file whose merges are in the order of their ids."""
 
     def __init__(self, path: str):
+        self.path = path
+        self.fast = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=byte_tokens(path), special_tokens={})
+
+    @cached_property
+    def patient(self):
+        """Takes several times as long, but texts of any form."""
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        pieces = [BREAK.split(t) for t in texts]
-        first = self.tokenizer.encode_batch([p[0] for p in pieces], add_special_tokens=False)
-        new = list(set().union(*(p[1:] for p in pieces)) - self.known.keys())
-        if new:
-            # All new pieces in one line, each after the space that it is known without.
-            line = self.tokenizer.encode(" " + " ".join(new), add_special_tokens=False)
-            starts = np.cumsum([0, *(len(p) + 1 for p in new)])
-            cuts = np.searchsorted(np.array(line.offsets)[:, 0], starts).tolist()
-            ids = np.array(line.ids, "<u4")
-            self.known.update(zip(new, (ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)), strict=True))
-        out = [np.array(f.ids, "<u4").tobytes() + b"".join(map(self.known.__getitem__, p[1:])) for f, p in zip(first, pieces, strict=True)]
-        if len(self.known) > CACHED:
-            self.known = {}
-        return out
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, disallowed_special=())
+        except ValueError:  # a run of white space too long for the pattern
+            return np.array(self.patient.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
@@ -107,10 +112,8 @@ def _tokenize(path: str, end: int):
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                tail = np.array([end], "<u4").tobytes()
-                ids = [i + tail for i in encoder.encode([t or "" for t in part.column("text").to_pylist()])]
-                arrays = [np.frombuffer(i, "<u4") for i in ids]
-                small = [a.astype("<u2").tobytes() if a.max() < 1 << 16 else i for a, i in zip(arrays, ids, strict=True)]
+                arrays = [np.append(encoder.encode(t or ""), np.uint32(end)) for t in part.column("text").to_pylist()]
+                small = [a.astype("<u2" if a.max() < 1 << 16 else "<u4").tobytes() for a in arrays]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(np.arange(row, row + len(part))), pa.array(curve_keys(arrays)), pa.array([len(a) for a in arrays], pa.int64()), pa.array(small, pa.binary())],
                     ["doc_id", "row", "place", "n", "ids"],

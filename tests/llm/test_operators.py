@@ -122,6 +122,17 @@ def test_pages_keep_the_article_alone():
     assert page_text.main_text("") == ""
 
 
+def test_token_ids_equal_the_tokenizer_file():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    encoder, tokenizer = packing.Encoder(path), Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    odd = ["", " ", "a  b\n\n c ", "it's they'LL", "<|endoftext|>", "漢字 e\u0301 😀\x00\x1c", " " * 1_000_000 + "x", "a" * 100_000, " \u3000\t9"]
+    for text in [*odd, *(t or "" for t in TEXTS)]:
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_is_an_exact_round_trip(documents):
     from tokenizers import Tokenizer
 
