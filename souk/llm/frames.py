@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,7 +58,19 @@ def slices(texts: list[bytes], limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         yield first, len(texts)
 
 
-def packed_rows(bucket: np.ndarray, *columns: np.ndarray | None) -> pa.RecordBatch:
+def compressed(values: np.ndarray) -> bytes:
+    """Zstandard bytes of an array. Bytes of equal weight lie together in numbers, whose upper ones vary little."""
+    held = values.tobytes() if values.dtype.kind == "V" else values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return zstandard.compress(held, 1)
+
+
+def expanded(held: bytes, kind: type | str) -> np.ndarray:
+    """The array that ``compressed`` was given."""
+    kind, data = np.dtype(kind), np.frombuffer(zstandard.decompress(held), np.uint8)
+    return (data if kind.kind == "V" else data.reshape(kind.itemsize, -1).T.ravel()).view(kind)
+
+
+def packed_rows(bucket: np.ndarray, *columns: np.ndarray | None, pack: Callable = np.ndarray.tobytes) -> pa.RecordBatch:
     """One row per bucket that occurs, with the bucket's part of each column as bytes; None leaves a column empty.
 
     There are as many buckets as shuffle partitions, so a task makes few rows.
@@ -66,7 +79,7 @@ def packed_rows(bucket: np.ndarray, *columns: np.ndarray | None) -> pa.RecordBat
     keys, first = np.unique(bucket[order], return_index=True)
     cuts = [*first.tolist(), len(order)]
     columns = [order[:0] if c is None else c[order] for c in columns]
-    parts = [[c[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)] for c in columns]
+    parts = [[pack(c[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)] for c in columns]
     names = ["bucket", *(f"c{i}" for i in range(len(columns)))]
     return pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int32)), *(pa.array(p, pa.binary()) for p in parts)], names)
 

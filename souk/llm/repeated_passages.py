@@ -11,12 +11,15 @@ documents. Neighbours in that order with WIDTH bytes in common are repeats.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .frames import encoded, exchanged, packed_rows, packed_schema, partitions, read_table, slices, unpacked
+from .frames import compressed, encoded, exchanged, expanded, packed_rows, packed_schema, partitions, read_table, slices
 from .tokens import BASE, INVERSE, mix
 
 WIDTH, ANCHOR = 50, 24
@@ -27,6 +30,19 @@ FLUSH = 1 << 19
 # Stands for what lies outside a text; UTF-8 has no such byte.
 NO_BYTE = b"\xff"
 VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+# Anchors keep 48 bits of their hash: two that differ but look equal only cost a comparison.
+CUT = np.uint64(16)
+
+sent = partial(packed_rows, pack=compressed)
+
+
+def received(batches, *types) -> list[np.ndarray]:
+    """The concatenated columns of sent rows."""
+    parts = [[np.zeros(0, t)] for t in types]
+    for batch in batches:
+        for i, (held, kind) in enumerate(zip(parts, types, strict=True)):
+            held += [expanded(v, kind) for v in batch.column(i + 1).to_pylist()]
+    return [np.concatenate(p) for p in parts]
 
 
 def _slide(x: np.ndarray, pick) -> np.ndarray:
@@ -48,7 +64,7 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         up, down = np.full(len(data), BASE, np.uint64), np.full(len(data), INVERSE, np.uint64)
         up[0] = down[0] = 1
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(VALUES[data] * np.multiply.accumulate(up))])
-        found = mix((total[ANCHOR:] - total[:-ANCHOR]) * np.multiply.accumulate(down)[: len(data) - ANCHOR + 1])
+        found = mix((total[ANCHOR:] - total[:-ANCHOR]) * np.multiply.accumulate(down)[: len(data) - ANCHOR + 1]) >> CUT
         least = _slide(found, np.minimum)
         edge = np.zeros(STARTS - 1, np.uint64)
         at = np.flatnonzero(_slide(np.concatenate([edge, least, edge]), np.maximum) == found)
@@ -58,6 +74,15 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return place, np.concatenate(hashes)[own]
 
 
+def anchor_keys(pieces: np.ndarray) -> np.ndarray:
+    """The hash of the anchor in the middle of each piece."""
+    total, power = np.zeros(len(pieces), np.uint64), 1
+    for column in range(STARTS - 1, STARTS - 1 + ANCHOR):
+        total += VALUES[pieces[:, column]] * np.uint64(power)
+        power = power * BASE % (1 << 64)
+    return mix(total) >> CUT
+
+
 def _documents(batches):
     """doc_id and bytes of each text, a few at a time."""
     for batch in batches:
@@ -79,9 +104,9 @@ def _meet(keys: np.ndarray, docs: np.ndarray):
 def _spread_anchors(buckets: int):
     def flush(held):
         keys, docs, known, owners = _meet(*(np.concatenate(x) for x in zip(*held, strict=True)))
-        yield packed_rows((keys % np.uint64(buckets)).astype(np.int64), keys, docs, None, None)
+        yield sent((keys % np.uint64(buckets)).astype(np.int64), keys, docs, None, None)
         if len(known):
-            yield packed_rows((known % np.uint64(buckets)).astype(np.int64), None, None, known, owners)
+            yield sent((known % np.uint64(buckets)).astype(np.int64), None, None, known, owners)
 
     def run(batches):
         held, size = [], 0
@@ -103,41 +128,52 @@ def _shared_anchors(buckets: int):
     """Anchors that several documents have, by the buckets of those documents."""
 
     def run(batches):
-        keys, docs, known, owners = unpacked(batches, np.uint64, np.int64, np.uint64, np.int64)
+        keys, docs, known, owners = received(batches, np.uint64, np.int64, np.uint64, np.int64)
         _, _, more, others = _meet(keys, docs)
         owners = np.concatenate([owners, others])
+        order = np.argsort(owners, kind="stable")
+        owners, known = owners[order], np.concatenate([known, more])[order]
         if len(owners):
-            yield packed_rows(owners % buckets, owners, np.concatenate([known, more]), None)
+            yield sent(owners % buckets, owners, known, None)
 
     return run
 
 
+def _compress_texts(batches):
+    press = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        texts = pa.array([press.compress(t) for t in encoded(batch.column("text"))], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts], ["doc_id", "text"])
+
+
 def beside_texts(texts: DataFrame, packed: DataFrame) -> DataFrame:
-    """Texts (doc_id, text) in one partition with the packed rows of their bucket, which come first."""
+    """Compressed texts (doc_id, text) in one partition with the packed rows of their bucket, which come first."""
     n = partitions(texts.sparkSession)
-    rows = texts.select(F.pmod("doc_id", F.lit(n)).cast("int").alias("bucket"), "doc_id", "text", *[F.lit(None).cast("binary").alias(f"c{i}") for i in range(3)])
-    facts = packed.select("bucket", F.lit(None).cast("bigint").alias("doc_id"), F.lit(None).cast("string").alias("text"), "c0", "c1", "c2")
+    rows = texts.mapInArrow(_compress_texts, "doc_id long, text binary")
+    rows = rows.select(F.pmod("doc_id", F.lit(n)).cast("int").alias("bucket"), "doc_id", "text", *[F.lit(None).cast("binary").alias(f"c{i}") for i in range(3)])
+    facts = packed.select("bucket", F.lit(None).cast("bigint").alias("doc_id"), F.lit(None).cast("binary").alias("text"), "c0", "c1", "c2")
     return rows.union(facts).repartitionById(n, F.col("bucket")).sortWithinPartitions(F.col("c0").isNull())
 
 
 def _with_facts(batches, *types):
     """(doc_id, text, the document's part of each packed column) for a few texts at a time."""
-    held, facts = [[] for _ in types], None
+    held, facts = [[np.zeros(0, t)] for t in types], None
+    expand = zstandard.ZstdDecompressor()
     for batch in batches:
         for at in range(0, len(batch), 64):
             part = batch.slice(at, 64)
             rows = []
             for doc, text, *packed in zip(*(part.column(i).to_pylist() for i in range(1, 3 + len(types))), strict=True):
                 if packed[0] is not None:
-                    for column, more in zip(held, packed, strict=True):
-                        column.append(more)
+                    for column, more, kind in zip(held, packed, types, strict=True):
+                        column.append(expanded(more, kind))
                     continue
                 if facts is None:
-                    facts = [np.frombuffer(b"".join(c), t) for c, t in zip(held, types, strict=True)]
+                    facts = [np.concatenate(c) for c in held]
                     order = np.argsort(facts[0], kind="stable")
                     facts, held = [f[order] for f in facts], []
                 a, b = np.searchsorted(facts[0], doc), np.searchsorted(facts[0], doc, "right")
-                rows.append((doc, (text or "").encode(), *(f[a:b] for f in facts[1:])))
+                rows.append((doc, expand.decompress(text), *(f[a:b] for f in facts[1:])))
             yield rows
 
 
@@ -154,14 +190,14 @@ def _cut_pieces(buckets: int):
         new = np.concatenate([[True], row[order][1:] != row[order][:-1]])
         lead = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
         later = docs[order] != docs[lead]
-        first = order[~later]
-        yield packed_rows((keys[first] % np.uint64(buckets)).astype(np.int64), keys[first], docs[first], places[first], row[first], None, None, None)
+        first = np.sort(order[~later])
+        yield sent((keys[first] % np.uint64(buckets)).astype(np.int64), docs[first], places[first], row[first], None, None, None)
         copy = order[later]
         start, end = np.maximum(places[copy] - STARTS + 1, 0), np.minimum(places[copy] + WIDTH, ends[copy])
         whole = end - start >= WIDTH
         if whole.any():
             docs = docs[copy][whole]
-            yield packed_rows(docs % buckets, None, None, None, None, docs, start[whole], end[whole])
+            yield sent(docs % buckets, None, None, None, docs, start[whole], end[whole])
 
     def run(batches):
         held, size = [], 0
@@ -213,9 +249,11 @@ def _merged(docs: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.n
 
 def _find_repeats(buckets: int):
     def run(batches):
-        keys, docs, places, rows, *later = unpacked(batches, np.uint64, np.int64, np.int64, f"V{PIECE}", np.int64, np.int64, np.int64)
+        docs, places, rows, *later = received(batches, np.int64, np.int64, f"V{PIECE}", np.int64, np.int64, np.int64)
         found = [later]
-        pieces, order = rows.view(np.uint8).reshape(-1, PIECE), np.argsort(keys, kind="stable")
+        pieces = rows.view(np.uint8).reshape(-1, PIECE)
+        keys = anchor_keys(pieces)
+        order = np.argsort(keys, kind="stable")
         keys, a = keys[order], 0
         while a < len(keys):
             b = int(np.searchsorted(keys, keys[min(a + FLUSH, len(keys) - 1)], "right"))
@@ -226,7 +264,7 @@ def _find_repeats(buckets: int):
             a = b
         docs, first, last = _merged(*(np.concatenate(x) for x in zip(*found, strict=True)))
         if len(docs):
-            yield packed_rows(docs % buckets, docs, first, last)
+            yield sent(docs % buckets, docs, first, last)
 
     return run
 
@@ -257,7 +295,7 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     n = partitions(documents.sparkSession)
     texts = documents.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1)).alias("doc_id"), "text")
     shared = exchanged(texts.mapInArrow(_spread_anchors(n), packed_schema(4)), _shared_anchors(n), packed_schema(3))
-    pieces = beside_texts(texts, shared).mapInArrow(_cut_pieces(n), packed_schema(7))
+    pieces = beside_texts(texts, shared).mapInArrow(_cut_pieces(n), packed_schema(6))
     repeats = exchanged(pieces, _find_repeats(n), packed_schema(3))
     kept = beside_texts(texts, repeats).mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return kept.withColumn("doc_id", F.nullif("doc_id", F.lit((1 << 63) - 1)))
