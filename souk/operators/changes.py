@@ -76,7 +76,7 @@ def blocked_deletes(t, name: str, keys: DataFrame) -> DataFrame:
     for child, col, parent in RESTRICT_EDGES:
         if parent not in reached:
             continue
-        refs = t[child].select(F.col(col).alias("_key")).filter(F.col("_key").isNotNull())
+        refs = t[child].select(F.col(col).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
         hits.append(reached[parent].join(refs, "_key", "left_semi").select("_root"))
     key = TABLES[name].key
     if not hits:

@@ -127,6 +127,14 @@ def build_headers(accepted: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def with_discounted_totals(headers: DataFrame, accepted: DataFrame, coupons: DataFrame) -> DataFrame:
+    """Headers that store what the customer pays after the coupon, not the sum of their lines."""
+    quotes = accepted.select("request_id", "coupon_code", "requested_at", "subtotal", "created_order_id")
+    totals = pricing.discounted(quotes, coupons).select(
+        F.col("created_order_id").alias("order_id"), F.col("discounted_total").cast(LINE_TOTAL).alias("total_amount"))
+    return headers.drop("total_amount").join(totals, "order_id").select(headers.columns)
+
+
 def build_receipts(accepted: DataFrame, headers: DataFrame, coupons: DataFrame) -> DataFrame:
     quotes = accepted.select("request_id", "coupon_code", "requested_at", "subtotal", "created_order_id")
     with_coupon = pricing.discounted(quotes, coupons)

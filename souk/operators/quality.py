@@ -83,7 +83,7 @@ def check_unique(t, tables=UNIQUE_TABLES) -> DataFrame:
 
     Text compares under the case-, accent- and trailing-space-blind collation;
     other types by plain equality.  NULLs never collide.  Each group is reduced to
-    its lowest key and distinct-key count (partially aggregated, so a value held
+    its lowest and highest key (partially aggregated, so a value held
     by very many rows is no hot partition) and joined back on the value.
     """
     out = []
@@ -95,8 +95,8 @@ def check_unique(t, tables=UNIQUE_TABLES) -> DataFrame:
             text = types[c].simpleString() == "string"
             value = blind(c) if text else F.col(c)
             rows = t[n].select(F.col(key).alias("_key"), value.alias("_v")).filter(F.col("_v").isNotNull())
-            groups = rows.groupBy("_v").agg(F.min("_key").alias("_min"), F.countDistinct("_key").alias("_keys"))
-            groups = groups.filter(F.col("_keys") > 1)
+            groups = rows.groupBy("_v").agg(F.min("_key").alias("_min"), F.max("_key").alias("_max"))
+            groups = groups.filter(F.col("_min") < F.col("_max")).drop("_max")
             hits = rows.join(groups, "_v").filter(F.col("_key") > F.col("_min"))
             out.append(hits.select(
                 F.lit(n).alias("table_name"), F.col("_key").cast("bigint").alias("row_key"),

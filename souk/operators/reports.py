@@ -76,15 +76,15 @@ def top_products(products: DataFrame, order_items: DataFrame, k: int = 5) -> Dat
 
 def _seller_line_totals(order_items: DataFrame, order_headers: DataFrame) -> DataFrame:
     lines = distinct_lines(order_items).select("seller_id", "order_id", "quantity", "item_total")
-    sums = lines.groupBy("seller_id").agg(
-        F.sum("quantity").alias("total_items_sold"), F.sum("item_total").alias("total_revenue")
+    # One row per seller and order; only orders that exist count as orders, but all lines count as sales.
+    per_order = lines.groupBy("seller_id", "order_id").agg(
+        F.sum("quantity").alias("_items"), F.sum("item_total").alias("_revenue")
+    )
+    known = order_headers.select("order_id").distinct().withColumn("_known", F.lit(1))
+    return per_order.join(known, "order_id", "left").groupBy("seller_id").agg(
+        F.count("_known").alias("num_orders"), F.sum("_items").alias("total_items_sold"),
+        F.sum("_revenue").alias("total_revenue"),
     )
-    # Distinct orders per seller, counting only orders that exist: reduce to
-    # distinct (seller, order) pairs first, then semi-join the order keys.
-    pairs = lines.select("seller_id", "order_id").distinct()
-    known = pairs.join(distinct_orders(order_headers).select("order_id"), "order_id", "left_semi")
-    counts = known.groupBy("seller_id").agg(F.count(F.lit(1)).alias("num_orders"))
-    return sums.join(counts, "seller_id", "left")
 
 
 def seller_sales(users: DataFrame, order_items: DataFrame, order_headers: DataFrame) -> DataFrame:

@@ -24,8 +24,6 @@ from ..sources.tables import load_tables, table_path
 
 INPUTS = ("checkout_requests", "carts", "cart_items", "products", "coupons", "order_headers", "order_items",
           "inventory_transactions")
-OUTPUTS = ("receipts", "rejects", "order_headers", "order_items", "products", "inventory_transactions",
-           "cart_items")
 
 
 def checkout_folder(spark: SparkSession, root: str) -> str:
@@ -34,7 +32,7 @@ def checkout_folder(spark: SparkSession, root: str) -> str:
 
 
 def checkout_into(t, requests: DataFrame, max_order: int, max_line: int, max_txn: int, out: str,
-                  emptied: DataFrame | None = None) -> DataFrame:
+                  emptied: DataFrame | None = None, keep_discount: bool = False) -> DataFrame:
     """Decide ``requests`` against the stored carts and write every checkout output under ``out``.
 
     Carts in ``emptied`` were emptied by earlier checkouts.  New order, line and
@@ -48,6 +46,8 @@ def checkout_into(t, requests: DataFrame, max_order: int, max_line: int, max_txn
     accepted = C.number_orders(decided, max_order, lambda df: write_and_read(df, f"{out}/_accepted"))
     lines = C.build_lines(accepted, priced, max_line, lambda df: write_and_read(df, f"{out}/_lines"))
     headers = C.build_headers(accepted, lines)
+    if keep_discount:
+        headers = C.with_discounted_totals(headers, accepted, t["coupons"])
     write_once(headers, f"{out}/order_headers")
     write_once(lines.drop("requested_at"), f"{out}/order_items")
     write_once(C.ledger_rows(lines, max_line, max_txn), f"{out}/inventory_transactions")
@@ -58,15 +58,19 @@ def checkout_into(t, requests: DataFrame, max_order: int, max_line: int, max_txn
     return lines
 
 
-def run_checkout(spark: SparkSession, root: str, out: str | None = None) -> str:
-    """Run the batch checkout over the tables at ``root``; returns the output folder."""
-    out = out or checkout_folder(spark, root)
+def run_checkout(spark: SparkSession, root: str, out: str | None = None, keep_discount: bool = False) -> str:
+    """Run the batch checkout over the tables at ``root``; returns the output folder.
+
+    Orders store the sum of their lines as their total, or with ``keep_discount``
+    the total after the coupon.
+    """
+    out = out or checkout_folder(spark, root) + ("-discounted" if keep_discount else "")
     if committed_attempt(spark, f"{out}/cart_items") is not None:
         return out
     t = load_tables(spark, root)
     maxima = max_keys((t["order_headers"], "order_id"), (t["order_items"], "order_item_id"),
                       (t["inventory_transactions"], "inv_txn_id"))
-    lines = checkout_into(t, t["checkout_requests"], *maxima, out)
+    lines = checkout_into(t, t["checkout_requests"], *maxima, out, keep_discount=keep_discount)
     # Touched products are stamped with the time of their latest sale.
     write_once(C.lower_stock(t["products"], lines), f"{out}/products")
     write_once(C.clear_carts(t["cart_items"], read_output(spark, f"{out}/accepted")), f"{out}/cart_items")

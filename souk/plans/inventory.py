@@ -48,7 +48,8 @@ def run_deduct_stock(spark: SparkSession, root: str) -> str:
     moves = I.sale_movements(t["order_items"], t["products"])
     write_once(_ledger_rows(moves, ["order_item_id"], t["inventory_transactions"], now),
                f"{out}/inventory_transactions")
-    write_once(I.adjust_stock(t["products"], moves, now), f"{out}/products")
+    logged = read_output(spark, f"{out}/inventory_transactions")
+    write_once(I.adjust_stock(t["products"], logged, now), f"{out}/products")
     return out
 
 

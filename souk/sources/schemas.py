@@ -60,8 +60,6 @@ class TableSpec:
         return [c for c, _ in self.columns]
 
 
-NOW = "now"  # marker for a column whose default is the load time
-
 TABLES: dict[str, TableSpec] = {
     "users": TableSpec(
         "users",
@@ -227,12 +225,6 @@ RESTRICT_EDGES: tuple[tuple[str, str, str], ...] = (
     ("order_items", "seller_id", "users"),
 )
 
-# Edges whose reference is cleared when the parent goes.
-SET_NULL_EDGES: tuple[tuple[str, str, str], ...] = (
-    ("categories", "parent_id", "categories"),
-    ("products", "category_id", "categories"),
-)
-
 # Parents before children: the order in which a full rebuild writes tables.
 LOAD_ORDER: tuple[str, ...] = (
     "users", "categories", "coupons", "products", "order_headers", "order_items", "reviews",

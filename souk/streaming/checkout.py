@@ -133,18 +133,9 @@ def stream_checkout(spark: SparkSession, root: str) -> DataFrame:
                     "discounted_total decimal(12,2), total_amount decimal(12,2)")
 
 
-def stream_checkout_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return _outputs(spark, root, "rejects", "request_id bigint, reason string")
-
-
 def stock_after(spark: SparkSession, out: str, products: DataFrame) -> DataFrame:
     """Stored stock less every line the streamed checkout under ``out`` created."""
     sold = _read_all(spark, _batches(spark, out), "stock_sold", "product_id bigint, sold bigint").groupBy(
         "product_id").agg(F.sum("sold").alias("_sold"))
     return products.select("product_id", "stock_qty").join(sold, "product_id", "left").select(
         "product_id", (F.col("stock_qty") - F.coalesce("_sold", F.lit(0))).cast("int").alias("stock_qty"))
-
-
-def current_stock(spark: SparkSession, root: str) -> DataFrame:
-    out = run_checkout_stream(spark, root)
-    return stock_after(spark, out, load_tables(spark, root)["products"])

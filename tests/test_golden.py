@@ -86,6 +86,21 @@ def test_checkout_decisions_and_rounding(spark, shop):
     assert left == [(14,), (15,), (15,)]
 
 
+@pytest.mark.parametrize(("keep_discount", "stored"), [(False, "436.19"), (True, "392.56")])
+def test_checkout_may_store_the_discounted_total(spark, shop, tmp_path, keep_discount, stored):
+    tables = {n: Tables(spark, shop)[n] for n in ("products", "carts", "cart_items", "order_headers", "order_items", "inventory_transactions")}
+    for n, df in tables.items():
+        df.write.parquet(f"{tmp_path}/{n}.parquet")
+    _write(spark, str(tmp_path), {
+        "checkout_requests": [dict(request_id=1, customer_id=10, payment_method="card", requested_at=NOW, coupon_code="TENTH")],
+        "coupons": [dict(coupon_id=1, code="tenth", discount_type="percent", discount_value=D("10"), min_order_amount=D("100"),
+                         valid_from=dt.date(2025, 1, 1), valid_to=dt.date(2025, 12, 31), created_at=T0)],
+    })
+    out = CP.run_checkout(spark, str(tmp_path), keep_discount=keep_discount)
+    assert _rows(read_output(spark, f"{out}/order_headers"), "order_id", "total_amount") == [(1, D(stored))]
+    assert _rows(read_output(spark, f"{out}/receipts"), "discounted_total", "total_amount") == [(D("392.56"), D(stored))]
+
+
 @pytest.fixture(scope="module")
 def after_checkout(spark, shop):
     """The shop with the checkout's orders, lines, stock and ledger rows in place."""
