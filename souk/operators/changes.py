@@ -10,11 +10,13 @@ state before any delete, and cascades move no stock.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.schemas import CASCADE_EDGES, LOAD_ORDER, RESTRICT_EDGES, TABLES
+from ..sources.tables import with_optional
 
 
 def update_where(df: DataFrame, cond, assignments: dict) -> DataFrame:
@@ -44,25 +46,45 @@ def touch_updated_at(old: DataFrame, new: DataFrame, key: str, now) -> DataFrame
                       for c in new.columns])
 
 
-def doomed_rows(t, name: str, keys: DataFrame) -> dict[str, DataFrame]:
+def _as_is(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
+def doomed_rows(t, name: str, keys: DataFrame, materialise=_as_is) -> dict[str, DataFrame]:
     """Per table, ``(_key, _root)``: rows a delete of ``keys`` in ``name`` reaches along cascade edges.
 
     ``keys`` holds the key column of ``name``.  Every reached row carries the
     root key that reaches it, so a restriction met anywhere below blocks that
     root.  Tables are visited parents first, so a table reached along several
     edges (reviews, through users and products) gets all of them.
+    ``materialise(df, name)`` may write a frame and return it read back, so that
+    the tables below start from computed keys.
     """
     key = TABLES[name].key
-    reached = {name: keys.select(F.col(key).alias("_key"), F.col(key).alias("_root")).distinct()}
-    for child in LOAD_ORDER:
+    roots = keys.select(F.col(key).alias("_key"), F.col(key).alias("_root")).distinct()
+    reached = {name: materialise(roots, f"_reached/{name}")}
+    for child in with_optional(t, LOAD_ORDER):
+        if child == name:
+            continue
+        hits = []
         for c, col, parent in CASCADE_EDGES:
-            if c != child or parent not in reached or child == name:
-                continue
-            rows = t[child].select(F.col(TABLES[child].key).alias("_key"), F.col(col).alias("_ref"))
-            hits = rows.join(reached[parent].select(F.col("_key").alias("_ref"), "_root"), "_ref").select(
-                "_key", "_root")
-            reached[child] = reached[child].unionByName(hits) if child in reached else hits
-    return {n: df.distinct() for n, df in reached.items()}
+            if c == child and parent in reached:
+                rows = t[child].select(F.col(TABLES[child].key).alias("_key"), F.col(col).alias("_ref"))
+                hits.append(rows.join(reached[parent].withColumnRenamed("_key", "_ref"), "_ref").select("_key", "_root"))
+        if hits:
+            reached[child] = materialise(reduce(DataFrame.unionByName, hits).distinct(), f"_reached/{child}")
+    return reached
+
+
+def _blocked_roots(t, reached: dict[str, DataFrame]) -> DataFrame:
+    """``_root`` of every reached row that a restricting child refers to."""
+    hits = [next(iter(reached.values())).select("_root").limit(0)]
+    for child, col, parent in RESTRICT_EDGES:
+        if parent in reached:
+            # Distinct before the join: one parent may be named by a tenth of all child rows.
+            refs = t[child].select(F.col(col).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
+            hits.append(reached[parent].join(refs, "_key", "left_semi").select("_root"))
+    return reduce(DataFrame.unionByName, hits).distinct()
 
 
 def blocked_deletes(t, name: str, keys: DataFrame) -> DataFrame:
@@ -71,36 +93,22 @@ def blocked_deletes(t, name: str, keys: DataFrame) -> DataFrame:
     A key is blocked when a restricting child row refers to it or to any row
     its delete would cascade to.  Returns the key column of ``name``.
     """
-    reached = doomed_rows(t, name, keys)
-    hits = []
-    for child, col, parent in RESTRICT_EDGES:
-        if parent not in reached:
-            continue
-        refs = t[child].select(F.col(col).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
-        hits.append(reached[parent].join(refs, "_key", "left_semi").select("_root"))
-    key = TABLES[name].key
-    if not hits:
-        return keys.select(key).limit(0)
-    out = hits[0]
-    for h in hits[1:]:
-        out = out.unionByName(h)
-    return out.select(F.col("_root").alias(key)).distinct()
+    return _blocked_roots(t, doomed_rows(t, name, keys)).withColumnRenamed("_root", TABLES[name].key)
 
 
-def delete_cascade(t, name: str, keys: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+def delete_cascade(t, name: str, keys: DataFrame, materialise=_as_is) -> tuple[dict[str, DataFrame], DataFrame]:
     """Delete ``keys`` from ``name`` with everything cascading from them, except blocked keys.
 
     Returns the changed tables and the blocked keys.  Cascades restore no stock.
+    With ``materialise`` (see ``doomed_rows``) reached and blocked keys are computed once.
     """
-    key = TABLES[name].key
-    blocked = blocked_deletes(t, name, keys)
-    allowed = keys.select(key).distinct().join(blocked, key, "left_anti")
-    reached = doomed_rows(t, name, allowed)
-    changed = {
-        n: t[n].join(rows.select(F.col("_key").alias(TABLES[n].key)), TABLES[n].key, "left_anti").select(*t[n].columns)
-        for n, rows in reached.items()
-    }
-    return changed, blocked
+    reached = doomed_rows(t, name, keys, materialise)
+    blocked = materialise(_blocked_roots(t, reached), "_blocked")
+    changed = {}
+    for n, rows in reached.items():
+        gone = rows.join(blocked, "_root", "left_anti").select(F.col("_key").alias(TABLES[n].key))
+        changed[n] = t[n].join(gone, TABLES[n].key, "left_anti").select(*t[n].columns)
+    return changed, blocked.withColumnRenamed("_root", TABLES[name].key)
 
 
 def blocked_user_deletes(t, keys: DataFrame) -> DataFrame:
@@ -108,9 +116,9 @@ def blocked_user_deletes(t, keys: DataFrame) -> DataFrame:
     return blocked_deletes(t, "users", keys)
 
 
-def delete_users(t, keys: DataFrame) -> dict[str, DataFrame]:
+def delete_users(t, keys: DataFrame, materialise=_as_is) -> dict[str, DataFrame]:
     """Delete users and what cascades from them, skipping blocked keys; the changed tables."""
-    return delete_cascade(t, "users", keys)[0]
+    return delete_cascade(t, "users", keys, materialise)[0]
 
 
 def table_fingerprints(tables: dict[str, DataFrame]) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import blind
 from ..sources.schemas import FOREIGN_KEYS, LOAD_ORDER, TABLES
-from ..sources.tables import Tables
+from ..sources.tables import Tables, with_optional
 from . import quality as Q
 from .catalog import apply_defaults
 
@@ -36,7 +36,7 @@ def row_rules(t: Tables) -> DataFrame:
         Q.check_not_null(t), Q.check_unique(t), Q.check_enums(t), Q.check_ranges(t), Q.check_types(t),
     ]).select("table_name", "row_key", F.concat_ws(":", "rule", "column_name").alias("rule"))
     dups = []
-    for n in LOAD_ORDER:
+    for n in with_optional(t, LOAD_ORDER):
         key = TABLES[n].key
         dups.append(
             t[n].groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col(key).isNotNull() & (F.col("_n") > 1))
@@ -46,58 +46,76 @@ def row_rules(t: Tables) -> DataFrame:
     return Q._union([checks] + dups)
 
 
+def _lost_parents(judged: DataFrame, name: str, edges: list[tuple[str, str]], kept: dict[str, DataFrame]) -> DataFrame:
+    """``(_col, _ref)``: distinct references of rows without a failure that no kept parent has."""
+    rows = judged.filter(F.col("rules").isNull())
+    out = []
+    for col, parent in edges:
+        parents = (rows if parent == name else kept[parent]).select(F.col(TABLES[parent].key).alias("_ref"))
+        refs = rows.select(F.lit(col).alias("_col"), F.col(col).alias("_ref")).filter(F.col("_ref").isNotNull())
+        out.append(refs.distinct().join(parents, "_ref", "left_anti").select("_col", "_ref"))
+    return Q._union(out)
+
+
+def _without_parents(judged: DataFrame, columns: list[str], lost: DataFrame) -> DataFrame:
+    """Rows that name a lost parent get the foreign-key rule, unless they failed before.
+
+    Lost references are few next to the rows, so Spark can send them to the rows
+    instead of exchanging the rows once for each parent.
+    """
+    orphan = F.lit(False)
+    for col in columns:
+        mark = f"_lost_{col}"
+        refs = lost.filter(F.col("_col") == col).select(F.col("_ref").alias(col), F.lit(True).alias(mark))
+        judged = judged.join(refs, col, "left")
+        orphan = orphan | F.col(mark).isNotNull()
+    rules = F.coalesce("rules", F.when(orphan, F.array(F.lit("foreign_key"))))
+    return judged.withColumn("rules", rules).drop(*[f"_lost_{c}" for c in columns])
+
+
 def load(raw: Tables, materialise) -> LoadResult:
     """Validate the raw tables.  ``materialise(df, name)`` writes a frame and returns it read back.
 
-    ``raw`` must hold every table of the load order.  Deduplicated tables, the
-    rule table and every kept table are materialised so that later steps read
-    computed rows instead of recomputing whole plans.
+    ``raw`` must hold every table of the load order; optional tables follow if it
+    has them.  Each row is judged once and stored with its failures, from which
+    both the clean table and the quarantine are read.
     """
     spark = raw.spark
-    deduped = {n: materialise(raw[n].distinct(), f"_distinct/{n}") for n in LOAD_ORDER}
+    tables = with_optional(raw, LOAD_ORDER)
+    deduped = {n: materialise(raw[n].distinct(), f"_distinct/{n}") for n in tables}
     dt = Tables(spark, None, deduped)
     rules = materialise(row_rules(dt), "_rules")
     per_key = rules.groupBy("table_name", "row_key").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
 
     kept: dict[str, DataFrame] = {}
     quarantine: dict[str, DataFrame] = {}
-    for n in LOAD_ORDER:
+    for n in tables:
         key = TABLES[n].key
-        rows = deduped[n]
         bad = per_key.filter(F.col("table_name") == n).select(F.col("row_key").alias(key), "rules")
-        null_key = rows.filter(F.col(key).isNull()).withColumn("rules", F.array(F.lit("null_key")))
-        by_rule = rows.join(bad, key)
-        candidates = rows.filter(F.col(key).isNotNull()).join(bad.select(key), key, "left_anti")
+        judged = deduped[n].join(bad, key, "left").withColumn(
+            "rules", F.when(F.col(key).isNull(), F.array(F.lit("null_key"))).otherwise(F.col("rules")))
         edges = [(c, p) for child, c, p in FOREIGN_KEYS if child == n]
         self_ref = any(p == n for _, p in edges)
-        current, rnd = candidates, 0
-        while True:
-            nxt = current
-            for col, parent in edges:
-                has = f"_has_{col}"
-                parents = (current if parent == n else kept[parent]).select(
-                    F.col(TABLES[parent].key).alias(col), F.lit(True).alias(has))
-                nxt = nxt.join(parents, col, "left").filter(F.col(col).isNull() | F.col(has)).drop(has)
-            if not self_ref:
-                current = nxt
+        rnd = 0
+        while edges:
+            lost = materialise(_lost_parents(judged, n, edges, kept), f"_lost/{n}/round={rnd}")
+            judged = _without_parents(judged, [c for c, _ in edges], lost)
+            if not self_ref or lost.isEmpty():
                 break
             # A category whose parent was dropped drops out in turn; repeat until stable.
-            nxt = materialise(nxt, f"_kept/{n}/round={rnd}")
-            done = nxt.count() == current.count()
-            current, rnd = nxt, rnd + 1
-            if done:
-                break
-        kept[n] = materialise(current.select(*rows.columns), f"clean/{n}")
-        orphans = candidates.join(kept[n].select(key), key, "left_anti").withColumn(
-            "rules", F.array(F.lit("foreign_key")))
-        quarantine[n] = null_key.unionByName(by_rule).unionByName(orphans)
+            judged = materialise(judged, f"_judged/{n}/round={rnd}")
+            rnd += 1
+        judged = materialise(judged.select(*deduped[n].columns, "rules"), f"_judged/{n}/last")
+        kept[n] = materialise(judged.filter(F.col("rules").isNull()).drop("rules"), f"clean/{n}")
+        quarantine[n] = judged.filter(F.col("rules").isNotNull())
 
     marks = []
-    for n in LOAD_ORDER:
+    for n in tables:
         for kind, frame in (("read", raw[n]), ("distinct", deduped[n]), ("kept", kept[n])):
-            marks.append(frame.select(F.lit(n).alias("table_name"), F.lit(kind).alias("kind")))
+            rows = frame.agg(F.count(F.lit(1)).alias("rows"))  # an empty table counts 0 and keeps its line
+            marks.append(rows.select(F.lit(n).alias("table_name"), F.lit(kind).alias("kind"), "rows"))
     tally = Q._union(marks).groupBy("table_name").agg(
-        *[F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in ("read", "distinct", "kept")]
+        *[F.sum(F.when(F.col("kind") == k, F.col("rows"))).alias(k) for k in ("read", "distinct", "kept")]
     )
     summary = tally.select(
         "table_name", F.col("read").alias("rows_read"),

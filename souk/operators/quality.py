@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import blind, in_domain
-from ..sources.schemas import FOREIGN_KEYS, TABLES, TEXT_BYTES
+from ..sources.schemas import FOREIGN_KEYS, OPTIONAL_TABLES, TABLES, TEXT_BYTES
+from ..sources.tables import with_optional
 
 VIOLATION_COLUMNS = ("table_name", "row_key", "column_name", "rule")
 
@@ -45,11 +46,11 @@ NOT_NULL_TABLES = ("users", "categories", "products", "order_headers", "order_it
                    "cart_items", "inventory_transactions", "coupons")
 
 
-def check_not_null(t, tables=NOT_NULL_TABLES) -> DataFrame:
+def check_not_null(t, tables=None) -> DataFrame:
     """NULLs in required columns; an explicit NULL counts even where a default exists."""
     return _union([
         _flagged(t[n], n, {c: F.col(c).isNull() for c in TABLES[n].required}, "not_null")
-        for n in tables if TABLES[n].required
+        for n in tables or with_optional(t, NOT_NULL_TABLES) if TABLES[n].required
     ])
 
 
@@ -57,10 +58,10 @@ KEY_TABLES = ("users", "categories", "coupons", "products", "order_headers", "or
               "cart_items", "inventory_transactions", "checkout_requests", "order_changes")
 
 
-def check_primary_keys(t, tables=KEY_TABLES) -> DataFrame:
+def check_primary_keys(t, tables=None) -> DataFrame:
     """Key values on more than one row (copies included), and tables with NULL keys."""
     out = []
-    for n in tables:
+    for n in tables or with_optional(t, KEY_TABLES):
         key = TABLES[n].key
         counts = t[n].groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
         dup = counts.filter(F.col(key).isNotNull() & (F.col("_n") > 1)).select(
@@ -108,12 +109,12 @@ def check_unique(t, tables=UNIQUE_TABLES) -> DataFrame:
 ENUM_TABLES = ("users", "order_headers", "coupons")
 
 
-def check_enums(t, tables=ENUM_TABLES) -> DataFrame:
+def check_enums(t, tables=None) -> DataFrame:
     """Values outside their domain under the blind comparison; NULL is not reported here."""
     return _union([
         _flagged(t[n], n, {c: F.col(c).isNotNull() & ~in_domain(c, dom) for c, dom in TABLES[n].enums.items()},
                  "enum")
-        for n in tables if TABLES[n].enums
+        for n in tables or with_optional(t, ENUM_TABLES) if TABLES[n].enums
     ])
 
 
@@ -126,10 +127,10 @@ def check_ranges(t) -> DataFrame:
 LENGTH_TABLES = ("users", "categories", "products", "order_headers", "reviews", "coupons", "inventory_transactions")
 
 
-def check_types(t, tables=LENGTH_TABLES) -> DataFrame:
+def check_types(t, tables=None) -> DataFrame:
     """Strings longer than their column allows: code points for sized text, UTF-8 bytes for long text."""
     out = []
-    for n in tables:
+    for n in tables or with_optional(t, LENGTH_TABLES):
         spec = TABLES[n]
         flags = {c: F.char_length(c) > F.lit(limit) for c, limit in spec.max_chars.items()}
         flags.update({c: F.octet_length(c) > F.lit(TEXT_BYTES) for c in spec.max_bytes})
@@ -142,6 +143,8 @@ def check_foreign_keys(t, edges=FOREIGN_KEYS) -> DataFrame:
     """Non-NULL references with no parent row, on every relationship."""
     out = []
     for child, col, parent in edges:
+        if child in OPTIONAL_TABLES and child not in t:
+            continue
         key = TABLES[child].key
         parents = t[parent].select(F.col(TABLES[parent].key).alias(col))
         orphans = t[child].filter(F.col(col).isNotNull()).join(parents, col, "left_anti")

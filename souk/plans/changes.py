@@ -34,7 +34,7 @@ def delete_users(spark: SparkSession, root: str, keys: DataFrame, run_id: str |
     t = load_tables(spark, root)
     keys = write_and_read(keys.select("user_id").distinct(), f"{out}/_keys")
     written = {}
-    for name, df in C.delete_users(t, keys).items():
+    for name, df in C.delete_users(t, keys, lambda df, n: write_and_read(df, f"{out}/{n}")).items():
         write_once(df, f"{out}/{name}")
         written[name] = read_output(spark, f"{out}/{name}")
     return C.table_fingerprints(written)

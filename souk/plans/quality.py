@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import loading as L
 from ..operators import quality as Q
 from ..session import work_dir
-from ..sources.schemas import FOREIGN_KEYS, LOAD_ORDER, TABLES, TEXT_BYTES
+from ..sources.schemas import FOREIGN_KEYS, LOAD_ORDER, OPTIONAL_TABLES, TABLES, TEXT_BYTES
 from ..sources.sinks import committed_attempt, input_fingerprint, read_output, write_and_read, write_once
 from ..sources.tables import load_tables, table_path
 
@@ -41,7 +41,7 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _folder(spark: SparkSession, job: str, root: str) -> str:
-    digest = input_fingerprint(spark, [table_path(root, n) for n in LOAD_ORDER])
+    digest = input_fingerprint(spark, [table_path(root, n) for n in LOAD_ORDER + OPTIONAL_TABLES])
     return f"{work_dir(spark)}/{job}/run={digest}"
 
 
@@ -71,7 +71,8 @@ def load_dataset(spark: SparkSession, root: str) -> DataFrame:
     return read_output(spark, f"{out}/summary")
 
 
-# Plain-SQL statements of the checks, generated from the same table specifications.
+# Plain-SQL statements of the checks, generated from the same table specifications,
+# for datasets without the optional tables.
 def _blind(c: str) -> str:
     return f"lower(strip_accents(rtrim({c})))"
 
@@ -127,7 +128,7 @@ CHECK_TYPES_SQL = "\nUNION ALL\n".join(
 CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
     _violation(child, col, "foreign_key",
                f"{col} IS NOT NULL AND {col} NOT IN (SELECT {TABLES[parent].key} FROM {parent})")
-    for child, col, parent in FOREIGN_KEYS
+    for child, col, parent in FOREIGN_KEYS if child in LOAD_ORDER
 )
 
 VALIDATE_DATASET_SQL = (

@@ -1,9 +1,9 @@
 """Session settings and the shared work folder.
 
 Jobs that write side outputs or cut lineage put them under the shared folder
-the cluster names in ``spark.checkpoint.dir``.  It is read from the session and
-never invented here: a machine-local temporary folder would be lost with the
-executor that wrote it.
+the cluster names in ``spark.checkpoint.dir``.  On a cluster it must be set: a
+machine-local temporary folder would be lost with the executor that wrote it.
+Only a session on a single machine gets a scratch folder when none is set.
 """
 
 from __future__ import annotations

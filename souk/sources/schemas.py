@@ -28,6 +28,7 @@ def money(precision: int) -> T.DecimalType:
 ROLES = ("customer", "seller", "admin")
 ORDER_STATES = ("placed", "confirmed", "packed", "shipped", "delivered", "cancelled", "returned")
 PAYMENT_METHODS = ("card", "netbanking", "upi", "cod")
+PAYMENT_STATES = ("pending", "success", "failed", "refunded")
 DISCOUNT_KINDS = ("percent", "flat")
 RESTOCK_STATES = ("cancelled", "returned")
 
@@ -186,6 +187,34 @@ TABLES: dict[str, TableSpec] = {
          ("new_status", TEXT), ("order_item_id", BIGINT), ("product_id", BIGINT),
          ("quantity", INT)),
     ),
+    "product_images": TableSpec(
+        "product_images",
+        (("image_id", BIGINT), ("product_id", BIGINT), ("url", TEXT), ("alt_text", TEXT),
+         ("is_primary", BOOL), ("added_at", TS)),
+        required=("product_id", "url"),
+        max_chars={"url": 500, "alt_text": 255},
+        defaults={"is_primary": False},
+        time_defaults=("added_at",),
+    ),
+    "payments": TableSpec(
+        "payments",
+        (("payment_id", BIGINT), ("order_id", BIGINT), ("amount", money(12)), ("payment_status", TEXT),
+         ("payment_date", TS), ("transaction_reference", TEXT), ("payment_method", TEXT)),
+        required=("order_id", "amount"),
+        enums={"payment_status": PAYMENT_STATES, "payment_method": PAYMENT_METHODS},
+        max_chars={"transaction_reference": 255},
+        defaults={"payment_status": "pending", "payment_method": "cod"},
+        time_defaults=("payment_date",),
+    ),
+    "addresses": TableSpec(
+        "addresses",
+        (("address_id", BIGINT), ("user_id", BIGINT), ("label", TEXT), ("address", TEXT), ("city", TEXT),
+         ("state", TEXT), ("country", TEXT), ("postal_code", TEXT), ("phone", TEXT), ("created_at", TS)),
+        required=("user_id",),
+        max_chars={"label": 50, "city": 100, "state": 100, "country": 100, "postal_code": 20, "phone": 20},
+        max_bytes=("address",),
+        time_defaults=("created_at",),
+    ),
 }
 
 # Relationships: (child table, child column, parent table).  The parent column is
@@ -204,6 +233,9 @@ FOREIGN_KEYS: tuple[tuple[str, str, str], ...] = (
     ("cart_items", "product_id", "products"),
     ("inventory_transactions", "product_id", "products"),
     ("cart_items", "cart_id", "carts"),
+    ("product_images", "product_id", "products"),
+    ("payments", "order_id", "order_headers"),
+    ("addresses", "user_id", "users"),
 )
 
 # Edges along which deleting a parent deletes the child rows.
@@ -215,6 +247,9 @@ CASCADE_EDGES: tuple[tuple[str, str, str], ...] = (
     ("reviews", "product_id", "products"),
     ("order_items", "order_id", "order_headers"),
     ("cart_items", "cart_id", "carts"),
+    ("product_images", "product_id", "products"),
+    ("payments", "order_id", "order_headers"),
+    ("addresses", "user_id", "users"),
 )
 
 # Edges that refuse the delete of a parent that is still referenced.
@@ -230,3 +265,6 @@ LOAD_ORDER: tuple[str, ...] = (
     "users", "categories", "coupons", "products", "order_headers", "order_items", "reviews",
     "carts", "cart_items", "inventory_transactions", "checkout_requests", "order_changes",
 )
+
+# Tables that a dataset may lack. No table refers to them, so they come last.
+OPTIONAL_TABLES: tuple[str, ...] = ("product_images", "payments", "addresses")

@@ -12,7 +12,8 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .schemas import TABLES
+from .schemas import OPTIONAL_TABLES, TABLES
+from .sinks import path_exists
 
 
 def table_path(root: str, name: str) -> str:
@@ -44,9 +45,16 @@ class Tables(Mapping):
             self._frames[name] = scan_table(self.spark, self.root, name)
         return self._frames[name]
 
+    def __contains__(self, name) -> bool:
+        """Whether the dataset has the table; only optional tables are looked up in the folder."""
+        if name in self._frames:
+            return True
+        if self.root is None or name not in TABLES:
+            return False
+        return name not in OPTIONAL_TABLES or path_exists(self.spark, table_path(self.root, name))
+
     def __iter__(self):
-        names = list(TABLES) if self.root is not None else []
-        return iter(dict.fromkeys(names + list(self._frames)))
+        return iter(dict.fromkeys([n for n in TABLES if n in self] + list(self._frames)))
 
     def __len__(self) -> int:
         return len(list(iter(self)))
@@ -57,6 +65,11 @@ class Tables(Mapping):
         return Tables(self.spark, self.root, merged)
 
 
+def with_optional(t: Mapping[str, DataFrame], names: Iterable[str]) -> list[str]:
+    """``names`` and the optional tables that ``t`` has."""
+    return [*names, *(n for n in OPTIONAL_TABLES if n in t)]
+
+
 def load_tables(spark: SparkSession, root: str, names: Iterable[str] | None = None) -> Tables:
     """All marketplace tables under ``root``; only the ones a job touches are scanned."""
     t = Tables(spark, root)
