@@ -2,8 +2,9 @@
 
 The model is a trie of byte contexts. A byte's probability comes from the
 longest context that has been followed by it; every longer context costs an
-escape, and the bytes it knows are excluded further down. All training text is
-counted; the trie keeps the most frequent nodes, as many as fit its stated size.
+escape, and the bytes it knows are excluded further down. All that was counted
+takes part in every score: frequent byte strings have their probabilities at
+hand in every task, and an exchange brings all others to their part of the trie.
 """
 
 from __future__ import annotations
@@ -20,17 +21,19 @@ from .frames import encoded, exchanged, packed_rows, packed_schema, partitions,
 from .tokens import FOLDED_WORDS, mix, token_hashes
 
 DEPTH = 6
-# Most nodes of the trie, and most words whose counts every task gets; the counts of all others are looked up by an exchange.
-NODES, COMMON_WORDS = 1 << 21, 1 << 19
+# Every task gets all counts of strings this short. Longer contexts that end in the same SHORT bytes lie in one bucket.
+SHORT = 3
+# Most byte strings, and most words, that every task has at hand; all others are looked up by an exchange.
+COMMON_STRINGS, COMMON_WORDS = 1 << 21, 1 << 19
 FLUSH = 1 << 21
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 START = b"\n" * (DEPTH - 1)
-WORD, NODE = 0, 1
+WORD, START_OF_TRIE, STRING = 0, 1, 2
 
 
-def _gram(codes: np.ndarray, length: int) -> np.ndarray:
-    """The last ``length`` bytes of each code, marked with that length."""
-    return codes & np.uint64((1 << 8 * length) - 1) | np.uint64(length << 56)
+def _tail(codes: np.ndarray, length: int) -> np.ndarray:
+    """The last ``length`` bytes of each code."""
+    return codes & np.uint64((1 << 8 * length) - 1)
 
 
 def byte_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -61,17 +64,16 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def count_texts(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(kind, keys, counts) of the words and of the byte strings of every length up to DEPTH."""
+    """(kind, keys, counts) of the words and of the byte strings of SHORT and DEPTH bytes."""
     yield WORD, *np.unique(token_hashes(texts, FOLDED_WORDS)[0], return_counts=True)
     codes, bounds = byte_codes(texts)
     keys, counts = np.unique(codes[_inside(bounds, len(codes))], return_counts=True)
-    for length in range(DEPTH, 0, -1):
-        keys, counts = summed(_gram(keys, length), counts)
-        yield NODE, keys, counts
+    yield START_OF_TRIE, *summed(_tail(keys, SHORT), counts)
+    yield STRING, keys, counts
 
 
-def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return (mix(keys) % np.uint64(buckets)).astype(np.int64)
+def _bucket(kind: int, keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(_tail(keys >> np.uint64(8), SHORT) if kind == STRING else keys) % np.uint64(buckets)).astype(np.int64)
 
 
 def _count(buckets: int):
@@ -79,13 +81,13 @@ def _count(buckets: int):
         for kind, parts in held.items():
             if parts:
                 keys, counts = summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))
-                columns = [None] * 4
+                columns = [None] * 6
                 columns[2 * kind : 2 * kind + 2] = keys, counts
-                yield packed_rows(_bucket(keys, buckets), *columns)
+                yield packed_rows(_bucket(kind, keys, buckets), *columns)
                 parts.clear()
 
     def run(batches):
-        held: dict[int, list] = {WORD: [], NODE: []}
+        held: dict[int, list] = {WORD: [], START_OF_TRIE: [], STRING: []}
         size = 0
         for batch in batches:
             texts = encoded(batch.column("text"))
@@ -102,15 +104,17 @@ def _count(buckets: int):
 
 
 def _total(batches):
-    words, n, nodes, m = unpacked(batches, np.uint64, np.int64, np.uint64, np.int64)
-    yield from (
-        pa.RecordBatch.from_arrays([pa.array([kind], pa.int32()), *(pa.array([x.tobytes()]) for x in summed(keys, counts))], ["kind", "keys", "counts"])
-        for kind, keys, counts in ((WORD, words, n), (NODE, nodes, m)) if len(keys)
-    )
+    """Total counts, with log10(count + 0.5) of words and the log10 probabilities of the last bytes of whole strings."""
+    columns = unpacked(batches, *[np.uint64, np.int64] * 3)
+    for kind in (WORD, START_OF_TRIE, STRING):
+        keys, counts = summed(*columns[2 * kind : 2 * kind + 2])
+        if len(keys):
+            logs = np.log10(counts / _followed(keys, counts)[0]) if kind == STRING else np.log10(counts + 0.5)
+            yield pa.RecordBatch.from_arrays([pa.array([kind], pa.int32()), *(pa.array([x.tobytes()]) for x in (keys, counts, logs))], ["kind", "keys", "counts", "logs"])
 
 
 def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys with the highest counts, at most ``most`` of them, sorted; keys of one count stay or go together."""
+    """The keys with the highest counts, at most ``most`` of them, and their logs; keys of one count stay or go together."""
 
     def spread(batches):
         for batch in batches:
@@ -125,12 +129,12 @@ def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
 
     def keep(batches):
         for batch in batches:
-            for keys, held in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-                n = np.frombuffer(held, np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([np.frombuffer(keys, np.uint64)[n >= least].tobytes()]), pa.array([n[n >= least].tobytes()])], ["keys", "counts"])
+            for keys, held, logs in zip(*(batch.column(c).to_pylist() for c in ("keys", "counts", "logs")), strict=True):
+                kept = np.frombuffer(held, np.int64) >= least
+                yield pa.RecordBatch.from_arrays([pa.array([np.frombuffer(x, t)[kept].tobytes()]) for x, t in ((keys, np.uint64), (logs, np.float64))], ["keys", "logs"])
 
-    rows = counts.mapInArrow(keep, "keys binary, counts binary").collect()
-    return summed(*(np.frombuffer(b"".join(bytes(r[i]) for r in rows), t) for i, t in enumerate((np.uint64, np.int64))))
+    rows = counts.mapInArrow(keep, "keys binary, logs binary").collect()
+    return tuple(np.frombuffer(b"".join(bytes(r[i]) for r in rows), t) for i, t in enumerate((np.uint64, np.float64)))
 
 
 class Lookup:
@@ -163,116 +167,138 @@ class Lookup:
         return out
 
 
+def _followed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each of the sorted strings, what its context's counts and an escape for each known byte add up to; where contexts begin, and how many bytes each knows."""
+    contexts = keys >> np.uint64(8)
+    first = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]])[: len(keys)])
+    known = np.diff(np.append(first, len(keys)))
+    return np.repeat(np.add.reduceat(counts, first) + known if len(first) else known, known), first, known
+
+
+def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each key among the sorted known ones, and whether it is there."""
+    at = np.searchsorted(known, keys)
+    return at, (np.append(known, np.uint64(0))[at] == keys) & (at < len(known))
+
+
 class ContextTrie:
-    """log10 probabilities of bytes after contexts, and of the escape from each context."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        bare = [_gram(np.arange(256, dtype=np.uint64), 1)]  # every byte, and start marks: contexts that nothing led to
-        bare += [_gram(np.full(1, 0x0A0A0A0A0A0A, np.uint64), n) for n in range(2, DEPTH)]
-        bare = np.concatenate(bare)
-        keys, counts = summed(np.concatenate([keys, bare]), np.concatenate([counts, np.zeros(len(bare), np.int64)]))
-        self.lookup = Lookup(keys)
-        length = (keys >> np.uint64(56)).astype(np.int64)
-        chance, escape = np.zeros(len(keys)), np.ones(len(keys))
-        first = length == 1
-        chance[first] = (counts[first] + 0.5) / (counts[first].sum() + 128)
+    """log10 probabilities of bytes after contexts, and of the escape from each context.
+
+    It takes the counts of all strings of SHORT bytes, and those of the strings of
+    DEPTH bytes from one or more whole buckets, whose bytes it can then score.
+    """
+
+    def __init__(self, short: tuple[np.ndarray, np.ndarray], whole: tuple[np.ndarray, np.ndarray]):
+        seen = np.bincount(_tail(short[0], 1).astype(np.int64), short[1], 256)
+        keys, chance = np.arange(256, dtype=np.uint64), (seen + 0.5) / (seen.sum() + 128)
+        self.levels = [(keys, np.log10(chance), keys[:0], chance[:0])]
         for n in range(2, DEPTH + 1):
-            own = np.flatnonzero(length == n)
-            if not len(own):
-                break
-            context = self.lookup.find(_gram(keys[own] >> np.uint64(8), n - 1))
-            own, context = own[context >= 0], context[context >= 0]
-            shorter = chance[self.lookup.find(_gram(keys[own], n - 1))]
-            real = counts[own] > 0
-            add = lambda x, at=context[real], real=real: np.bincount(at, x[real], len(keys))
-            known, seen, covered = add(np.ones(len(own))), add(counts[own]), add(shorter)
-            whole = np.maximum(counts, seen) + known
-            chance[own] = counts[own] / np.maximum(whole[context], 1)
-            parents = np.unique(context[real])
-            left = (whole - seen)[parents] / whole[parents]
-            escape[parents] = left / np.maximum(1 - covered[parents], 1e-9)
-            chance[own[~real]] = escape[context[~real]] * shorter[~real]
-        self.chance = np.log10(np.maximum(chance, 1e-30)).astype(np.float32)
-        self.escape = np.log10(escape).astype(np.float32)
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """The log10 probability of each text."""
-        codes, bounds = byte_codes(texts)
-        total = np.zeros(len(codes))
-        left = _inside(bounds, len(codes))
+            source, shorter = short if n <= SHORT else whole, (keys, chance)
+            keys, counts = summed(_tail(source[0], n), source[1])
+            total, first, known = _followed(keys, counts)
+            chance, escape = counts / total, np.zeros(0)
+            if len(first):
+                covered = np.add.reduceat(shorter[1][np.searchsorted(shorter[0], _tail(keys, n - 1))], first)
+                escape = np.log10(known / total[first] / np.maximum(1 - covered, 1e-9))
+            self.levels.append((keys, np.log10(chance), keys[first] >> np.uint64(8), escape))
+
+    def score(self, codes: np.ndarray) -> np.ndarray:
+        """The log10 probability of each code's last byte after the others."""
+        logs, left = np.zeros(len(codes)), np.arange(len(codes))
         for n in range(DEPTH, 0, -1):
-            at = self.lookup.find(_gram(codes[left], n))
-            total[left[at >= 0]] += self.chance[at[at >= 0]]
-            left = left[at < 0]
-            if n > 1 and len(left):
-                context = self.lookup.find(_gram(codes[left] >> np.uint64(8), n - 1))
-                total[left] += np.where(context >= 0, self.escape[context], 0)
-        return np.add.reduceat(total, bounds[:-1])
+            keys, chance, contexts, escape = self.levels[n - 1]
+            at, there = _find(keys, _tail(codes[left], n))
+            logs[left[there]] += chance[at[there]]
+            left = left[~there]
+            at, there = _find(contexts, _tail(codes[left], n) >> np.uint64(8))
+            logs[left[there]] += escape[at[there]]
+        return logs
+
+
+def _looked_up(common: tuple[Lookup, np.ndarray], keys: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """For each of n texts: how many of its keys are at hand, the sum of their logs, and its other keys."""
+    lookup, logs = common
+    place = lookup.find(keys)
+    near = place >= 0
+    rest, cuts = keys[~near], np.searchsorted(text[~near], np.arange(n + 1)).tolist()
+    return np.bincount(text[near], minlength=n), np.bincount(text[near], logs[place[near]], n), [rest[i:j].tobytes() for i, j in zip(cuts, cuts[1:], strict=False)]
 
 
-def _score(trie, common, n_texts: int, least_known: int):
-    """Scores, and the hashes of words whose counts are not at hand."""
+def _score(common_strings, common_words, n_texts: int, least_known: int):
+    """Scores, and the byte strings and hashes of words that are not at hand."""
 
     def run(batches):
-        lookup, logs = common.value
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
-            texts, at = encoded(batch.column("text")), 0
+            texts = encoded(batch.column("text"))
             for a, b in slices(texts):
                 words, _, _, first, _ = token_hashes(texts[a:b], FOLDED_WORDS)
-                text = np.repeat(np.arange(b - a), np.diff(first))
-                place = lookup.find(words)
-                near = place >= 0
-                base = np.bincount(text[near], logs[place[near]], b - a) + np.log10(n_texts + 0.5)
-                known = np.bincount(text[near], minlength=b - a) + least_known
-                rare, cuts = words[~near], np.searchsorted(text[~near], np.arange(b - a + 1)).tolist()
+                known, base, rare_words = _looked_up(common_words.value, words, np.repeat(np.arange(b - a), np.diff(first)), b - a)
+                codes, bounds = byte_codes(texts[a:b])
+                codes = codes[_inside(bounds, len(codes))]
+                _, score, rare_strings = _looked_up(common_strings.value, codes, np.repeat(np.arange(b - a), np.diff(bounds) - DEPTH + 1), b - a)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(a, b - a), pa.array(np.arange(row, row + b - a)), pa.array(np.diff(first) + 1), pa.array(known), pa.array(base),
-                     pa.array(trie.value.score(texts[a:b])), pa.array([rare[i:j].tobytes() for i, j in zip(cuts, cuts[1:], strict=False)], pa.binary())],
-                    ["doc_id", "row", "n_tokens", "known", "base", "score", "rare"],
+                    [batch.column("doc_id").slice(a, b - a), pa.array(np.arange(row, row + b - a)), pa.array(np.diff(first) + 1), pa.array(known + least_known),
+                     pa.array(base + np.log10(n_texts + 0.5)), pa.array(score), pa.array(rare_words, pa.binary()), pa.array(rare_strings, pa.binary())],
+                    ["doc_id", "row", "n_tokens", "known", "base", "score", "rare_words", "rare_strings"],
                 )
                 row += b - a
 
     return run
 
 
-def _ask(buckets: int):
-    """Rare words by bucket, with the rows that hold them."""
+def _ask(kind: int, buckets: int):
+    """Rare keys by bucket, with the rows that hold them."""
 
     def run(batches):
         for batch in batches:
             held = [np.frombuffer(x, np.uint64) for x in batch.column("rare").to_pylist()]
-            words = np.concatenate(held) if held else np.zeros(0, np.uint64)
-            if len(words):
+            keys = np.concatenate(held) if held else np.zeros(0, np.uint64)
+            if len(keys):
                 rows = np.repeat(batch.column("row").to_numpy(), [len(x) for x in held])
-                yield packed_rows(_bucket(words, buckets), words, rows, None, None)
+                yield packed_rows(_bucket(kind, keys, buckets), keys, rows, None, None)
 
     return run
 
 
-def _tell(buckets: int):
-    """The word counts, in the form that questions have."""
+def _tell(kind: int, buckets: int):
+    """The counts, in the form that questions have."""
 
     def run(batches):
         for batch in batches:
             for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist(), strict=True):
                 keys = np.frombuffer(keys, np.uint64)
-                yield packed_rows(_bucket(keys, buckets), None, None, keys, np.frombuffer(counts, np.int64))
+                yield packed_rows(_bucket(kind, keys, buckets), None, None, keys, np.frombuffer(counts, np.int64))
 
     return run
 
 
-def _answer(batches):
-    words, rows, keys, counts = unpacked(batches, np.uint64, np.int64, np.uint64, np.int64)
-    order = np.argsort(keys)
-    keys, counts = np.append(keys[order], np.uint64(0)), np.append(counts[order], 0)
-    at = np.searchsorted(keys[:-1], words)
-    found = np.where(keys[at] == words, counts[at], 0)
-    own, place = np.unique(rows, return_inverse=True)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(own), pa.array(np.bincount(place, found > 0, len(own)).astype(np.int64)), pa.array(np.bincount(place, np.log10(found + 0.5), len(own)))],
-        ["row", "more_known", "more_base"],
-    )
+def _answer(weigh):
+    """For each row that asked: how many of its rare keys were counted, and the sum of their logs."""
+
+    def run(batches):
+        asked, rows, keys, counts = unpacked(batches, np.uint64, np.int64, np.uint64, np.int64)
+        if len(asked):
+            asked, key = np.unique(asked, return_inverse=True)
+            known, logs = weigh(asked, *summed(keys, counts))
+            own, place = np.unique(rows, return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own), pa.array(np.bincount(place, known[key], len(own)).astype(np.int64)), pa.array(np.bincount(place, logs[key], len(own)))], ["row", "known", "logs"]
+            )
+
+    return run
+
+
+def _weigh_words(asked: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    at, there = _find(keys, asked)
+    return there, np.log10(np.where(there, np.append(counts, 0)[at], 0) + 0.5)
+
+
+def _weigh_strings(short):
+    def weigh(asked, keys, counts):
+        return _find(keys, asked)[1], ContextTrie(short.value, (keys, counts)).score(asked)
+
+    return weigh
 
 
 def language_scores(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -289,8 +315,8 @@ def language_scores(documents: DataFrame, held_out: Column) -> DataFrame:
     buckets = partitions(spark)
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", held_out.alias("held_out"))
     train = rows.where("not held_out")
-    counts = stored(exchanged(train.select("text").mapInArrow(_count(buckets), packed_schema(4)), _total, "kind int, keys binary, counts binary"), "counts")
-    words, nodes = (counts.where(F.col("kind") == kind).select("keys", "counts") for kind in (WORD, NODE))
+    counts = stored(exchanged(train.select("text").mapInArrow(_count(buckets), packed_schema(6)), _total, "kind int, keys binary, counts binary, logs binary"), "counts")
+    words, short, strings = (counts.where(F.col("kind") == kind).drop("kind") for kind in (WORD, START_OF_TRIE, STRING))
 
     def sizes(batches):
         for batch in batches:
@@ -300,20 +326,32 @@ def language_scores(documents: DataFrame, held_out: Column) -> DataFrame:
     n_texts = train.count()
     n, v = (x or 0 for x in words.mapInArrow(sizes, "n long, v long").agg(F.sum("n"), F.sum("v")).first())
     n, v = n + n_texts, v + (n_texts > 0)
-    trie = spark.sparkContext.broadcast(ContextTrie(*most_frequent(nodes, NODES)))
-    keys, found = most_frequent(words, COMMON_WORDS)
-    common = spark.sparkContext.broadcast((Lookup(keys), np.log10(found + 0.5)))
+    common_words, common_strings = (
+        spark.sparkContext.broadcast((Lookup(keys), logs)) for keys, logs in (most_frequent(words, COMMON_WORDS), most_frequent(strings, COMMON_STRINGS))
+    )
+    held = short.select("keys", "counts").collect()
+    start = spark.sparkContext.broadcast(tuple(np.frombuffer(b"".join(bytes(r[i]) for r in held), t) for i, t in enumerate((np.uint64, np.int64))))
     scored = stored(
         rows.select("doc_id", "text").mapInArrow(
-            _score(trie, common, n_texts, int(n_texts > 0)), "doc_id long, row long, n_tokens long, known long, base double, score double, rare binary"
+            _score(common_strings, common_words, n_texts, int(n_texts > 0)),
+            "doc_id long, row long, n_tokens long, known long, base double, score double, rare_words binary, rare_strings binary",
         ), "scores",
     )
-    asked = scored.select("row", "rare").mapInArrow(_ask(buckets), packed_schema(4)).union(words.mapInArrow(_tell(buckets), packed_schema(4)))
-    rest = exchanged(asked, _answer, "row long, more_known long, more_base double").groupBy("row").agg(F.sum("more_known").alias("k"), F.sum("more_base").alias("b"))
+
+    def answers(kind, rare, table, weigh):
+        asked = scored.select("row", F.col(rare).alias("rare")).mapInArrow(_ask(kind, buckets), packed_schema(4))
+        told = table.select("keys", "counts").mapInArrow(_tell(kind, buckets), packed_schema(4))
+        return exchanged(asked.union(told), _answer(weigh), "row long, known long, logs double").withColumn("kind", F.lit(kind))
+
+    word, string = F.col("kind") == WORD, F.col("kind") == STRING
+    rest = answers(WORD, "rare_words", words, _weigh_words).union(answers(STRING, "rare_strings", strings, _weigh_strings(start))).groupBy("row").agg(
+        F.sum(F.when(word, F.col("known"))).alias("k"), F.sum(F.when(word, F.col("logs"))).alias("b"), F.sum(F.when(string, F.col("logs"))).alias("s")
+    )
     share = F.log10(F.lit(n + 0.5 * (v + 1)))
     return scored.join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("k", F.lit(0))).alias("n_known"), F.lit(n).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.coalesce("b", F.lit(0.0)) - F.col("n_tokens") * share).alias("base_score"), "score",
+        (F.col("base") + F.coalesce("b", F.lit(0.0)) - F.col("n_tokens") * share).alias("base_score"),
+        (F.col("score") + F.coalesce("s", F.lit(0.0))).alias("score"),
     )
 
 

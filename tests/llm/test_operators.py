@@ -94,6 +94,39 @@ def test_scores_add_up_and_learn_only_from_training_rows(documents):
     assert {r["train_tokens"] for r in rows} == {train}
 
 
+def test_rare_byte_strings_and_words_count_in_scores(documents, monkeypatch):
+    def scores():
+        return {r["doc_id"]: (r["n_known"], pytest.approx(r["base_score"]), pytest.approx(r["score"])) for r in language_model.language_scores(documents, F.col("doc_id") % 5 == 1).collect()}
+
+    def chance(text, at):
+        """The log10 probability of one byte, straight from the definition."""
+        result = 0.0
+        for n in range(5, -1, -1):
+            after = followers.get(text[at - n : at], {}) if n else {bytes([b]): followers[b""].get(bytes([b]), 0) + 0.5 for b in range(256)}
+            byte, total = text[at : at + 1], sum(after.values()) + (len(after) if n else 0)
+            if byte in after:
+                return result + np.log10(after[byte] / total)
+            if after:
+                shorter = followers[text[at - n + 1 : at]] if n > 1 else None
+                whole = sum(shorter.values()) + len(shorter) if shorter else sum(followers[b""].values()) + 128
+                known = sum((shorter[b] if shorter else followers[b""][b] + 0.5) / whole for b in after)
+                result += np.log10(len(after) / total / (1 - known))
+
+    plain = [b"\n" * 5 + b" ".join(_folded(t).encode().split()) + b"\n" for t in TEXTS]
+    followers = {}
+    for text in (t for i, t in enumerate(plain) if i % 5 != 1):
+        for at in range(5, len(text)):
+            for n in range(6):
+                after = followers.setdefault(text[at - n : at], {})
+                after[text[at : at + 1]] = after.get(text[at : at + 1], 0) + 1
+    every = scores()
+    assert {i: s[2] for i, s in every.items()} == {i: sum(chance(t, at) for at in range(5, len(t))) for i, t in enumerate(plain)}
+    monkeypatch.setattr(language_model, "COMMON_STRINGS", 40)
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 5)
+    few = scores()
+    assert {i: (s[0], s[1].expected, s[2].expected) for i, s in few.items()} == every
+
+
 def test_rules_keep_prose_and_reject_junk(spark):
     prose = ". ".join(" ".join(rng.choice(WORDS, 9)) for _ in range(20))
     texts = [prose, "too short", None, "%%% ".join(prose.split()), "same words again and again " * 20]
