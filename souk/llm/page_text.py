@@ -3,7 +3,8 @@
 Every block of text gets a score from where it stands and what it is like. The
 score becomes a capacity towards one of two terminals, and blocks that follow
 each other or share a parent are tied together. The cheapest cut keeps short
-paragraphs with the article around them and cuts menus off.
+paragraphs with the article around them and cuts menus off. What an element is
+called counts against its text, unless the element holds most of the page's prose.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>[^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>|<[!?/][^>]*>|[^<]+|<", re.S
 )
 # Elements whose content is never shown as text of the page.
-UNSEEN = {"script", "style", "head", "template", "noscript", "svg", "iframe", "object", "select", "textarea", "button", "math", "canvas", "video", "audio"}
+UNSEEN = {"script", "style", "head", "template", "noscript", "svg", "iframe", "object", "select", "textarea", "button", "annotation", "annotation-xml", "canvas", "video", "audio"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html "
@@ -30,16 +31,27 @@ BLOCKS = set(
 )
 # An opening tag ends an open element of these kinds that has no closing tag.
 ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
-BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog"}
+BOILERPLATE = {"nav", "footer", "aside", "menu", "dialog"}
 CONTENT = {"article", "main"}
+# Names of text that is never the page's own, however much there is of it.
+FOREIGN = re.compile(r"(?<![a-z])(cookies?|consent|gdpr|comments?|comment-?list|disqus|repl(y|ies)|respond|copyright)(?![a-z])")
 NAMED_BOILERPLATE = re.compile(
-    r"(?<![a-z])(nav|navbar|navigation|menu|header|masthead|footer|side-?bar|aside|cookies?|consent|gdpr|notices?|alert|banner|ads?|advert\w*|promo\w*|sponsor\w*|"
-    r"comments?|comment-?list|disqus|repl(y|ies)|respond|share|sharing|social|related|recommend\w*|newsletter|subscri\w*|sign-?up|log-?in|popup|modal|overlay|"
-    r"bread-?crumbs?|widgets?|copyright|legal|pagination|pager|tags|toolbar|skip)(?![a-z])"
+    r"(?<![a-z])(nav|navbar|navigation|menu|masthead|footer|side-?bar|aside|notices?|alert|banner|ads?|advert\w*|promo\w*|sponsor\w*|"
+    r"share|sharing|social|related|recommend\w*|newsletter|subscri\w*|sign-?up|log-?in|popup|modal|overlay|"
+    r"bread-?crumbs?|widgets?|legal|pagination|pager|tags|toolbar|skip)(?![a-z])"
 )
+# The header of an article holds its title.
+NAMED_HEADER = re.compile(r"(?<![a-z])(?<!entry-)(?<!post-)(?<!article-)(?<!story-)(?<!content-)header(?![a-z])")
+# Names that tell what an element has beside or around it, not what it is.
+STATE = re.compile(r"(?<!\S)(?:(?:has|with|without|no|fixed|sticky)-\S+|\S+-(?:open|closed|enabled|disabled|accepted|fixed))(?!\S)")
 NAMED_CONTENT = re.compile(r"(?<![a-z])(article|content|post|entry|story|main|text|body|prose)(?![a-z])")
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
-HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+MAY_HIDE = re.compile(r"hidden|display", re.I)
+UNDISPLAYED = re.compile(r"display\s*:\s*none", re.I)
+# Weights that names give; long unlinked text outweighs NAMED, and an article inside makes up for some of either.
+NAMED, NAMED_FOREIGN, MADE_UP = -2.5, -6, 1
+# Words that make a block prose, and a text long.
+PROSE, LONG = 10, 40
 # Ties between blocks that follow each other, and between neighbours under one parent.
 FOLLOWING, SIBLING = 0.5, 1.5
 
@@ -48,35 +60,77 @@ FOLLOWING, SIBLING = 0.5, 1.5
 class Element:
     tag: str
     number: int
-    weight: float
+    names: str = ""
+    above: Element | None = None
+    foreign: bool = False
+    weight: float = 0
+    prose: int = 0
 
 
 @dataclass
 class Block:
     tag: str
     parent: int
-    weight: float
+    inside: Element
     text: list[str] = field(default_factory=list)
     linked: int = 0
 
+    @property
+    def weight(self) -> float:
+        return self.inside.weight
 
-def _weight(tag: str, attributes: str, above: float) -> float:
-    """How strongly a block inside an element counts as content, given the elements around it."""
+
+def _attributes(text: str) -> dict[str, str]:
+    """The values of an opening tag's attributes by lower-case name."""
+    return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(text)}
+
+
+def _hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or attributes.get("aria-hidden", "").strip().lower() == "true" or bool(UNDISPLAYED.search(attributes.get("style", "")))
+
+
+def _weight(element: Element, prose: int) -> float:
+    """How strongly a block inside an element counts as content, given the elements around it and the words of prose on the page."""
+    tag, above = element.tag, element.above.weight
     if tag in BOILERPLATE or tag == "header" and above <= 0:
         return -8
-    names = " ".join(NAMES.findall(attributes)).lower().replace("_", "-") if attributes else ""
-    if names and tag not in ("body", "html", "article", "main") and NAMED_BOILERPLATE.search(names):
-        return -8
-    if above < -4:
+    if above <= -8:
         return above
-    if tag in CONTENT:
+    if tag == "main":
         return 4
-    return max(above, 2) if names and NAMED_CONTENT.search(names) else above
+    if tag == "article":
+        return 4 if above >= 0 else above + MADE_UP
+    names = element.names
+    if tag not in ("body", "html") and (names or tag == "form"):
+        wraps = element.prose >= LONG and 2 * element.prose > prose
+        named = tag == "form" or NAMED_BOILERPLATE.search(names) or above <= 0 and NAMED_HEADER.search(names)
+        if element.foreign or named and not wraps:
+            return min(above, NAMED_FOREIGN if element.foreign else NAMED)
+    return max(above, 2) if above >= 0 and NAMED_CONTENT.search(names) else above
+
+
+def weigh(elements: list[Element], blocks: list[Block]) -> None:
+    """Give every element its weight; those around an element come before it."""
+    total = 0
+    for block in blocks:
+        text = "".join(block.text)
+        words = len(text.split())
+        if words >= PROSE and 2 * block.linked <= len(text):
+            around, element = [], block.inside
+            while element.above and not element.foreign:
+                around.append(element)
+                element = element.above
+            if not element.above:
+                total += words
+                for element in around:
+                    element.prose += words
+    for element in elements:
+        element.weight = _weight(element, total)
 
 
 def page_blocks(html: str) -> list[Block]:
     """The blocks of visible text in page order."""
-    stack, number = [Element("", 0, 0)], 0
+    stack, elements = [Element("", 0)], []
     blocks, current, links, at = [], None, 0, 0
     while at < len(html):
         token = TOKEN.match(html, at)
@@ -87,7 +141,7 @@ def page_blocks(html: str) -> list[Block]:
             if text[0] != "<" or text == "<":
                 if current is None:
                     inner = stack[-1]
-                    current = Block(inner.tag, stack[-2].number if len(stack) > 1 else 0, inner.weight)
+                    current = Block(inner.tag, stack[-2].number if len(stack) > 1 else 0, inner)
                     blocks.append(current)
                 current.text.append(text)
                 current.linked += len(text) if links else 0
@@ -104,17 +158,21 @@ def page_blocks(html: str) -> list[Block]:
                 if depth:
                     del stack[depth:]
             continue
-        attributes = token["attributes"]
-        if tag in UNSEEN or tag not in EMPTY and attributes and HIDDEN.search(attributes):
-            if not attributes.endswith("/"):
+        attributes = _attributes(token["attributes"]) if token["attributes"] and (tag in BLOCKS or MAY_HIDE.search(token["attributes"])) else {}
+        if tag in UNSEEN or tag not in EMPTY and attributes and _hidden(attributes):
+            if not token["attributes"].endswith("/"):
                 at = _after(html, at, tag)
         elif tag in BLOCKS:
             current, links = None, 0
             while len(stack) > 1 and stack[-1].tag in ENDS.get(tag, {"p"}):
                 stack.pop()
             if tag not in EMPTY:
-                number += 1
-                stack.append(Element(tag, number, _weight(tag, attributes, stack[-1].weight)))
+                names = " ".join(attributes[a] for a in ("class", "id", "role") if a in attributes).lower().replace("_", "-")
+                names = STATE.sub("", names)
+                foreign = tag in BOILERPLATE or tag not in ("body", "html", "article", "main") and bool(FOREIGN.search(names))
+                stack.append(Element(tag, len(elements) + 1, names, stack[-1], foreign))
+                elements.append(stack[-1])
+    weigh(elements, blocks)
     return blocks
 
 
@@ -130,7 +188,7 @@ def _after(html: str, at: int, tag: str) -> int:
 
 def block_score(block: Block, text: str) -> float:
     """Log odds that a block is content."""
-    if block.weight < -4:
+    if block.weight <= -8:
         return block.weight
     words = text.count(" ") + 1
     linked = min(1.0, block.linked / max(1, len(text)))

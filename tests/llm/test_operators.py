@@ -155,6 +155,30 @@ def test_pages_keep_the_article_alone():
     assert page_text.main_text("") == ""
 
 
+@pytest.mark.parametrize("names", ["has-sidebar", "content with-sidebar", "fixed-header", "sidebar-layout", "page menu_left", "comments-open"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_pages_keep_an_article_whose_wrapper_names_boilerplate(names, tag):
+    long = " ".join(["A paragraph with words enough to be one."] * 6)
+    page = f"""<body><nav><a href=/>Home</a></nav><div class="{names}"><{tag}><div class="entry-header"><h1>Heading</h1></div><p>{long}</p><p>Short.</p><p>{long}</p></{tag}>
+    <div class="sidebar"><p>Read what else we have written about this.</p></div><div class="comments"><p>{long}</p><p>{long}</p></div>
+    <div class="related"><article><h3><a href=/2>Another heading</a></h3><p>What it is about.</p></article></div></div></body>"""
+    assert page_text.main_text(page).split("\n") == ["Heading", long, "Short.", long]
+
+
+def test_pages_keep_long_text_in_many_small_elements_that_name_boilerplate():
+    long = " ".join(["A paragraph with words enough to be one."] * 6)
+    widget = '<div class="widget"><div class="widget-container"><p>{}</p></div></div>'
+    page = "".join(widget.format(text) for text in [long] * 4 + ["Follow us."])
+    assert page_text.main_text(page) == "\n".join([long] * 4)
+
+
+def test_pages_keep_formulas_and_what_only_mentions_hidden():
+    page = """<article><p title="a hidden gem, display: none">The area of a square with sides of this length is
+    <math><semantics><mrow><mi>a</mi><mo>=</mo><msup><mi>s</mi><mn>2</mn></msup></mrow><annotation encoding="application/x-tex">a=s^2</annotation></semantics></math>.</p>
+    <p hidden>Not shown to anyone who reads the page.</p><p style="display: none">Nor is this one shown to any reader.</p></article>"""
+    assert page_text.main_text(page) == "The area of a square with sides of this length is a=s2."
+
+
 def test_token_ids_equal_the_tokenizer_file():
     from tokenizers import Tokenizer
 
