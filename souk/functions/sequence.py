@@ -55,3 +55,44 @@ def previous_in_key(df: DataFrame, key: str, order: str, value: str, out: str,
         F.when(F.col("_first") & (F.col("_carry_key") == F.col(key)), F.col("_carry_value")).otherwise(F.col(out)),
     )
     return fixed.drop("_part", "_pos", "_first", "_carry_key", "_carry_value")
+
+
+def place_in_order(df: DataFrame, key: str, order: str, partitions: int | None = None) -> DataFrame:
+    """The rows range-partitioned and sorted by ``(key, order)``, checkpointed with their partition and position.
+
+    A hot key spreads over several partitions.  ``key`` must not be NULL.  The
+    result is what ``running_total`` takes.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(partitions, key, order) if partitions else df.repartitionByRange(key, order)
+    return (
+        ranged
+        .sortWithinPartitions(key, order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+
+
+def running_total(placed: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of the integer column ``value`` over the rows of ``key`` up to and including this one.
+
+    Each partition sums its own rows; the total that earlier partitions hold of
+    its first key comes from a table with one row per partition.
+    """
+    w = Window.partitionBy("_part", key).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    sums = placed.groupBy("_part", key).agg(F.sum(value).cast("bigint").alias("_sum"), F.min("_pos").alias("_at"))
+    held = F.struct(F.col(key).alias("key"), F.col("_sum").alias("sum"))
+    ends = sums.groupBy("_part").agg(F.min_by(held, "_at").alias("first"), F.max_by(held, "_at").alias("last"))
+    carry, last, total = [], None, 0
+    for part, first, end in sorted(ends.collect(), key=lambda r: r["_part"]):
+        before = total if first["key"] == last else 0
+        if before:
+            carry.append((part, last, before))
+        last, total = end["key"], end["sum"] + (before if end["key"] == first["key"] else 0)
+    schema = T.StructType([T.StructField("_part", T.IntegerType()), T.StructField("_carry_key", placed.schema[key].dataType),
+                           T.StructField("_carry", T.LongType())])
+    carried = placed.sparkSession.createDataFrame(carry, schema)
+    joined = placed.withColumn(out, F.sum(value).over(w)).join(F.broadcast(carried), "_part", "left")
+    brought = F.when(F.col("_carry_key") == F.col(key), F.col("_carry")).otherwise(0)
+    return joined.withColumn(out, (F.col(out) + brought).cast("bigint")).drop("_carry_key", "_carry")

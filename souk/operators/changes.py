@@ -96,13 +96,14 @@ def blocked_deletes(t, name: str, keys: DataFrame) -> DataFrame:
     return _blocked_roots(t, doomed_rows(t, name, keys)).withColumnRenamed("_root", TABLES[name].key)
 
 
-def delete_cascade(t, name: str, keys: DataFrame, materialise=_as_is) -> tuple[dict[str, DataFrame], DataFrame]:
+def delete_cascade(t, name: str, keys: DataFrame, materialise=_as_is, reached: dict[str, DataFrame] | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
     """Delete ``keys`` from ``name`` with everything cascading from them, except blocked keys.
 
     Returns the changed tables and the blocked keys.  Cascades restore no stock.
-    With ``materialise`` (see ``doomed_rows``) reached and blocked keys are computed once.
+    With ``materialise`` (see ``doomed_rows``) reached and blocked keys are computed once;
+    ``reached`` may pass what ``doomed_rows`` returned.
     """
-    reached = doomed_rows(t, name, keys, materialise)
+    reached = reached or doomed_rows(t, name, keys, materialise)
     blocked = materialise(_blocked_roots(t, reached), "_blocked")
     changed = {}
     for n, rows in reached.items():
@@ -151,3 +152,16 @@ def delete_categories(categories: DataFrame, products: DataFrame, ids: DataFrame
         "category_id", F.when(F.col("_gone"), F.lit(None).cast("bigint")).otherwise(F.col("category_id"))
     ).select(*products.columns)
     return kept, prods
+
+
+def removed_per_root(reached: dict[str, DataFrame], blocked: DataFrame, name: str) -> DataFrame:
+    """How many rows of each table the delete of every unblocked key removes; one column per table, 0 where none.
+
+    ``reached`` comes from ``doomed_rows``, ``blocked`` from ``delete_cascade``.  A
+    row that several keys reach counts for each of them, copies of it once.
+    """
+    key = TABLES[name].key
+    counts = [rows.groupBy("_root").agg(F.count(F.lit(1)).alias("_n")).withColumn("_table", F.lit(n)) for n, rows in reached.items()]
+    wide = reduce(DataFrame.unionByName, counts).groupBy("_root").pivot("_table", list(reached)).agg(F.sum("_n"))
+    return wide.withColumnRenamed("_root", key).join(blocked, key, "left_anti").select(
+        key, *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in reached if n != name])

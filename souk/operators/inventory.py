@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ledger import LINE_DELETE_PREFIX, RESTOCK_PREFIX, SALE_PREFIX, reason
-from ..functions.sequence import previous_in_key
+from ..functions.sequence import place_in_order, previous_in_key, running_total
 from ..functions.text import canonical, canonical_or_stored
 from ..sources.schemas import ORDER_STATES, RESTOCK_STATES
 from .reports import distinct_lines, distinct_orders
@@ -60,19 +60,28 @@ def sale_movements(order_items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def unnamed_line() -> Column:
+    """What tells deletions apart that name no order line; NULL for those that do."""
+    return F.when(F.col("order_item_id").isNull(), F.col("seq")).alias("unnamed_line")
+
+
 def deleted_lines(order_changes: DataFrame) -> DataFrame:
-    """Deleted lines with their before image, each ``order_item_id`` at its lowest seq."""
+    """Deleted lines with their before image, each ``order_item_id`` at its lowest seq.
+
+    A deletion without an ``order_item_id`` is a line of its own, told apart by its seq.
+    """
     deletes = order_changes.filter(F.col("op") == DELETE_LINE_OP)
-    first = deletes.groupBy("order_item_id").agg(
+    first = deletes.groupBy("order_item_id", unnamed_line()).agg(
         F.min_by(F.struct("seq", "changed_at", "order_id", "product_id", "quantity"), "seq").alias("d")
     )
     return first.select("order_item_id", "d.*")
 
 
 def line_delete_movements(order_changes: DataFrame, products: DataFrame) -> DataFrame:
-    """One movement per deleted line of a known product: plus its quantity."""
-    return known_products(deleted_lines(order_changes), products).select(
-        "order_item_id", "product_id", F.col("quantity").alias("change_qty"),
+    """One movement per deleted line of a known product: plus its quantity. Without a quantity nothing moves."""
+    moved = deleted_lines(order_changes).filter(F.col("quantity").isNotNull())
+    return known_products(moved, products).select(
+        "seq", "order_item_id", "order_id", "product_id", F.col("quantity").alias("change_qty"),
         reason(LINE_DELETE_PREFIX, "order_id").alias("reason"), "changed_at",
     )
 
@@ -125,7 +134,8 @@ def restock_movements(order_headers: DataFrame, order_items: DataFrame, order_ch
     lines = known_products(restocked, products).select(
         "order_item_id", "order_id", "product_id", "quantity"
     )
-    deleted = deleted_lines(order_changes).select("order_item_id", F.col("seq").alias("_del_seq"))
+    deleted = deleted_lines(order_changes).filter(F.col("order_item_id").isNotNull()).select(
+        "order_item_id", F.col("seq").alias("_del_seq"))
     lines = lines.join(deleted, "order_item_id", "left")
     return (
         q.join(lines, "order_id")
@@ -198,3 +208,24 @@ def stock_as_of(ledger: DataFrame, as_of: Column) -> DataFrame:
         .groupBy("product_id")
         .agg(F.sum("change_qty").cast("bigint").alias("balance"))
     )
+
+
+def stockout_periods(ledger: DataFrame) -> DataFrame:
+    """When each product's ledger balance was zero or less, and the lowest it reached.
+
+    Rows of one time take effect together; rows without a time or product are
+    left out.  ``ended_at`` is when the balance rose above zero again, NULL if it
+    never did.  A product with very many movements spreads over several tasks.
+    """
+    moves = distinct_ledger(ledger.filter("created_at is not null and product_id is not null")).groupBy(
+        "product_id", "created_at").agg(F.coalesce(F.sum("change_qty"), F.lit(0)).alias("_change"))
+    balances = running_total(place_in_order(moves, "product_id", "created_at"), "product_id", "_change", "_balance")
+    in_stock = F.col("_balance") > 0
+    # The times in stock are numbered. Times out of stock between two of them form one period, which the later one ends.
+    numbered = running_total(balances.withColumn("_in", in_stock.cast("int")), "product_id", "_in", "_seen")
+    periods = numbered.groupBy("product_id", (F.col("_seen") - F.col("_in")).alias("_period")).agg(
+        F.min(F.when(~in_stock, F.col("created_at"))).alias("started_at"),
+        F.min(F.when(in_stock, F.col("created_at"))).alias("ended_at"),
+        F.min(F.when(~in_stock, F.col("_balance"))).alias("lowest_balance"),
+    )
+    return periods.filter("started_at is not null").select("product_id", "started_at", "ended_at", "lowest_balance")

@@ -15,7 +15,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.money import LINE_TOTAL, UNIT_PRICE, exact_line, flat_off, net_price, percent_off, to_money
+from ..functions.money import LINE_TOTAL, REPORT_SUM, UNIT_PRICE, exact_line, flat_off, net_price, percent_off, to_money
+from ..functions.sequence import place_in_order, running_total
 from ..functions.text import blind, blind_equals, is_blank
 from ..functions.times import utc_date
 
@@ -205,3 +206,32 @@ def coupon_outcomes(requests: DataFrame, carts: DataFrame, cart_items: DataFrame
     quotes = quotes.select("request_id", "cart_id", "coupon_code", "requested_at", "subtotal")
     return discounted(quotes, coupons, codes=requests).select(
         "request_id", "coupon_code", "matched_coupon_id", "coupon_outcome", "subtotal", "discounted_total")
+
+
+def coupon_uses(receipts: DataFrame, requests: DataFrame, coupons: DataFrame) -> DataFrame:
+    """``request_id, created_order_id, coupon_id, subtotal, discounted_total`` of every accepted request.
+
+    ``coupon_id`` is the coupon that applied, NULL if none did.
+    """
+    quotes = receipts.select("request_id", "created_order_id", "subtotal").join(
+        requests.select("request_id", "coupon_code", "requested_at"), "request_id")
+    return discounted(quotes, coupons).select(
+        "request_id", "created_order_id", "coupon_id", "subtotal", "discounted_total")
+
+
+def coupon_overuse(uses: DataFrame, coupons: DataFrame) -> DataFrame:
+    """Coupons used more often than their limit allows, and the discount given beyond it.
+
+    ``uses`` comes from ``coupon_uses``; uses count by ``request_id``, and a NULL
+    limit means none.  Only uses of overused coupons are numbered, and those of a
+    very popular one spread over several tasks.
+    """
+    counts = uses.filter("coupon_id is not null").groupBy("coupon_id").agg(F.count(F.lit(1)).alias("uses"))
+    over = coupons.select("coupon_id", "code", "usage_limit").join(counts, "coupon_id").filter("uses > usage_limit")
+    spent = uses.join(over.select("coupon_id", "usage_limit"), "coupon_id").select(
+        "coupon_id", "request_id", "usage_limit", (F.col("subtotal") - F.col("discounted_total")).alias("_off"),
+        F.lit(1).alias("_one"))
+    numbered = running_total(place_in_order(spent, "coupon_id", "request_id"), "coupon_id", "_one", "_use")
+    excess = numbered.filter("_use > usage_limit").groupBy("coupon_id").agg(F.sum("_off").alias("_excess"))
+    return over.join(excess, "coupon_id").select(
+        "coupon_id", "code", "usage_limit", "uses", F.col("_excess").cast(REPORT_SUM).alias("excess_discount"))

@@ -9,12 +9,12 @@ task, not one hot shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import LINE_TOTAL, REPORT_SUM
 from ..functions.text import blind_equals
-from ..functions.times import utc_month
+from ..functions.times import utc_date, utc_month
 
 
 def distinct_lines(order_items: DataFrame) -> DataFrame:
@@ -230,3 +230,21 @@ def product_ratings(products: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     return per_product.join(products.select("product_id", "name"), "product_id").select(
         "product_id", "name", "reviews", "reviewers", "avg_rating", *[f"stars_{k}" for k in range(1, 6)])
+
+
+def customer_retention(order_headers: DataFrame) -> DataFrame:
+    """Per month of first order and month of ordering: how many of those customers ordered, and their revenue.
+
+    Orders without a time of placement are left out.  Orders are summed per
+    customer and month first, so a customer with very many orders is a few rows.
+    """
+    month = F.trunc(utc_date("placed_at"), "month")
+    monthly = distinct_orders(order_headers.filter(F.col("placed_at").isNotNull())).groupBy(
+        "customer_id", month.alias("_month")).agg(F.sum("total_amount").alias("_revenue"))
+    cohorts = monthly.withColumn("_cohort", F.min("_month").over(Window.partitionBy("customer_id")))
+    later = F.months_between("_month", "_cohort").cast("int")
+    active = cohorts.groupBy("_cohort", later.alias("months_later")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("_revenue").cast(REPORT_SUM).alias("revenue"))
+    sizes = active.filter("months_later = 0").select("_cohort", F.col("customers").alias("cohort_size"))
+    return active.join(sizes, "_cohort").select(
+        F.date_format("_cohort", "yyyy-MM").alias("cohort_month"), "months_later", "cohort_size", "customers", "revenue")

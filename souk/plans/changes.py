@@ -17,7 +17,7 @@ from ..operators import catalog as K
 from ..operators import changes as C
 from ..session import work_dir
 from ..sources.sinks import read_output, write_and_read, write_once
-from ..sources.tables import load_tables
+from ..sources.tables import Tables, load_tables
 
 
 def _run_folder(spark: SparkSession, job: str, run_id: str | None) -> str:
@@ -40,6 +40,25 @@ def delete_users(spark: SparkSession, root: str, keys: DataFrame, run_id: str |
     return C.table_fingerprints(written)
 
 
+def erase_users(t: Tables, keys: DataFrame, out: str) -> DataFrame:
+    """Delete users (``keys.user_id``) with all that belongs to them and count what went with each.
+
+    Writes the tables without the erased rows and ``kept_users``, those that a
+    sale, cart line or ledger row still refers to, under the folder ``out``.
+    Returns one row per erased user with a count per table.
+    """
+    def write(df: DataFrame, name: str) -> DataFrame:
+        return write_and_read(df, f"{out}/{name}")
+
+    keys = write(keys.select("user_id").distinct(), "_keys")
+    reached = C.doomed_rows(t, "users", keys, write)
+    changed, blocked = C.delete_cascade(t, "users", keys, write, reached)
+    for name, df in changed.items():
+        write_once(df, f"{out}/{name}")
+    write_once(blocked, f"{out}/kept_users")
+    return write(C.removed_per_root(reached, blocked, "users"), "removed_per_user")
+
+
 def delete_categories(spark: SparkSession, root: str, ids: DataFrame, run_id: str | None = None) -> DataFrame:
     """Delete categories (``ids.category_id``), detaching direct children and products.
 

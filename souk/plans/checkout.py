@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ids import max_key, max_keys
+from ..functions.money import REPORT_SUM
 from ..operators import checkout as C
 from ..operators import pricing
 from ..session import work_dir
@@ -157,6 +158,24 @@ def assign_ids(spark: SparkSession, root: str) -> DataFrame:
     return number(t["checkout_requests"].select("request_id"), ["request_id"], "order_id", start)
 
 
+def checkout_keep_discount(spark: SparkSession, root: str) -> DataFrame:
+    """Checkout whose new orders store the total after the coupon; their lines keep their prices."""
+    out = run_checkout(spark, root, keep_discount=True)
+    t = load_tables(spark, root)
+    uses = pricing.coupon_uses(read_output(spark, f"{out}/receipts"), t["checkout_requests"], t["coupons"])
+    lines = read_output(spark, f"{out}/order_items").groupBy("order_id").agg(F.sum("item_total").cast(REPORT_SUM).alias("lines_total"))
+    headers = read_output(spark, f"{out}/order_headers").select("order_id", "total_amount")
+    return uses.withColumnRenamed("created_order_id", "order_id").join(headers, "order_id").join(lines, "order_id").select(
+        "request_id", "order_id", "coupon_id", "lines_total", "total_amount")
+
+
+def coupon_overuse(spark: SparkSession, root: str) -> DataFrame:
+    """Coupons that the batch checkout applies more often than their limit allows, and the discount beyond it."""
+    t = load_tables(spark, root)
+    uses = pricing.coupon_uses(_output(spark, root, "receipts"), t["checkout_requests"], t["coupons"])
+    return pricing.coupon_overuse(uses, t["coupons"])
+
+
 # Plain-SQL statements of what the checkout queries return.
 _BLIND = "lower(strip_accents(rtrim({})))"
 
@@ -309,3 +328,21 @@ quotes AS (
   FROM checkout_requests r JOIN cc ON cc.customer_id = r.customer_id LEFT JOIN ct ON ct.cart_id = cc.cart_id),
 """ + _COUPON_SQL + """
 SELECT request_id, coupon_code, cid AS matched_coupon_id, coupon_outcome, subtotal, discounted_total FROM discounted"""
+
+CHECKOUT_KEEP_DISCOUNT_SQL = _DECIDED_SQL + """,
+quotes AS (SELECT request_id, coupon_code, requested_at, subtotal, oid FROM acc),
+""" + _COUPON_SQL + """
+SELECT d.request_id, d.oid AS order_id, d.coupon_id, CAST(tot.s AS DECIMAL(22,2)) AS lines_total,
+       d.discounted_total AS total_amount
+FROM discounted d LEFT JOIN tot ON tot.order_id = d.oid"""
+
+COUPON_OVERUSE_SQL = _DECIDED_SQL + """,
+quotes AS (SELECT request_id, coupon_code, requested_at, subtotal, oid FROM acc),
+""" + _COUPON_SQL + """,
+numbered AS (
+  SELECT coupon_id, subtotal - discounted_total AS off, ROW_NUMBER() OVER (PARTITION BY coupon_id ORDER BY request_id) AS n
+  FROM discounted WHERE coupon_id IS NOT NULL)
+SELECT c.coupon_id, c.code, c.usage_limit, COUNT(*) AS uses,
+       CAST(SUM(CASE WHEN n > c.usage_limit THEN off END) AS DECIMAL(22,2)) AS excess_discount
+FROM numbered JOIN coupons c ON c.coupon_id = numbered.coupon_id
+GROUP BY ALL HAVING COUNT(*) > c.usage_limit"""

@@ -66,7 +66,7 @@ def run_restore_stock(spark: SparkSession, root: str) -> str:
         return out
     t = load_tables(spark, root)
     moves = I.line_delete_movements(t["order_changes"], t["products"])
-    write_once(_ledger_rows(moves, ["order_item_id"], t["inventory_transactions"], "changed_at"),
+    write_once(_ledger_rows(moves, ["seq"], t["inventory_transactions"], "changed_at"),
                f"{out}/inventory_transactions")
     deleted = I.deleted_lines(t["order_changes"]).select("order_item_id")
     write_once(t["order_items"].join(deleted, "order_item_id", "left_anti"), f"{out}/order_items")
@@ -149,6 +149,10 @@ def stock_as_of(spark: SparkSession, root: str) -> DataFrame:
     return I.stock_as_of(t["inventory_transactions"], instant(STOCK_AS_OF))
 
 
+def stockout_periods(spark: SparkSession, root: str) -> DataFrame:
+    return I.stockout_periods(load_tables(spark, root)["inventory_transactions"])
+
+
 # Plain-SQL statements of what the inventory queries return.
 _BLIND = "lower(strip_accents(rtrim({})))"
 _STATES = "('placed','confirmed','packed','shipped','delivered','cancelled','returned')"
@@ -199,7 +203,8 @@ FROM products p LEFT JOIN (SELECT product_id, SUM(quantity) AS q FROM (SELECT DI
 
 RESTORE_STOCK_SQL = """
 WITH d AS (SELECT order_item_id, arg_min(product_id, seq) AS product_id, arg_min(quantity, seq) AS quantity
-           FROM order_changes WHERE op = 'delete_line' GROUP BY order_item_id)
+           FROM order_changes WHERE op = 'delete_line'
+           GROUP BY order_item_id, CASE WHEN order_item_id IS NULL THEN seq END)
 SELECT p.product_id, CAST(p.stock_qty + COALESCE(s.q, 0) AS INTEGER) AS stock_qty
 FROM products p LEFT JOIN (SELECT product_id, SUM(quantity) AS q FROM d GROUP BY product_id) s
   ON s.product_id = p.product_id"""
@@ -231,3 +236,15 @@ SELECT DISTINCT h.order_id, CAST(COALESCE(t.s, 0) AS DECIMAL(12,2)) AS total_amo
 FROM h LEFT JOIN t ON t.order_id = h.order_id
 """
 
+STOCKOUT_PERIODS_SQL = """
+WITH m AS (SELECT product_id, created_at, SUM(change_qty) AS c FROM (SELECT DISTINCT * FROM inventory_transactions)
+           GROUP BY product_id, created_at),
+b AS (SELECT product_id, created_at, SUM(c) OVER (PARTITION BY product_id ORDER BY created_at) AS balance FROM m),
+f AS (SELECT *, COALESCE(LAG(balance) OVER (PARTITION BY product_id ORDER BY created_at), 1) > 0 AS above_before FROM b),
+s AS (SELECT product_id, created_at AS started_at FROM f WHERE balance <= 0 AND above_before),
+e AS (SELECT s.*, (SELECT MIN(created_at) FROM b WHERE b.product_id = s.product_id AND b.created_at > started_at AND balance > 0)
+             AS ended_at FROM s)
+SELECT e.product_id, e.started_at, e.ended_at, CAST(MIN(b.balance) AS BIGINT) AS lowest_balance
+FROM e JOIN b ON b.product_id = e.product_id AND b.created_at >= e.started_at
+             AND (e.ended_at IS NULL OR b.created_at < e.ended_at)
+GROUP BY ALL"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import recommendations
 from ..operators import reports as R
 from ..sources.tables import load_tables
 
@@ -92,6 +93,16 @@ def product_ratings(spark: SparkSession, root: str) -> DataFrame:
     return R.product_ratings(t["products"], t["reviews"])
 
 
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return R.customer_retention(load_tables(spark, root)["order_headers"])
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """The five products most often bought in the same order as each product."""
+    t = load_tables(spark, root)
+    return recommendations.bought_together(t["order_items"], t["products"], TOP_K)
+
+
 # Blind comparison in plain SQL: case, accents and trailing spaces ignored.
 _SELLERS = "SELECT user_id, username FROM users WHERE lower(strip_accents(rtrim(user_type))) = 'seller'"
 
@@ -184,3 +195,22 @@ SELECT p.product_id, p.name, COUNT(*) AS reviews, COUNT(DISTINCT r.customer_id)
 FROM r JOIN products p ON p.product_id = r.product_id
 GROUP BY p.product_id, p.name
 """
+
+CUSTOMER_RETENTION_SQL = """
+WITH o AS (SELECT DISTINCT order_id, customer_id, total_amount, date_trunc('month', timezone('UTC', placed_at)) AS m
+           FROM order_headers WHERE placed_at IS NOT NULL),
+c AS (SELECT customer_id, MIN(m) AS cohort FROM o GROUP BY customer_id),
+s AS (SELECT cohort, COUNT(*) AS n FROM c GROUP BY cohort)
+SELECT strftime(c.cohort, '%Y-%m') AS cohort_month, CAST(date_diff('month', c.cohort, o.m) AS INTEGER) AS months_later,
+       s.n AS cohort_size, COUNT(DISTINCT o.customer_id) AS customers, CAST(SUM(o.total_amount) AS DECIMAL(22,2)) AS revenue
+FROM o JOIN c ON c.customer_id = o.customer_id JOIN s ON s.cohort = c.cohort
+GROUP BY c.cohort, o.m, s.n
+"""
+
+BOUGHT_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT order_id, product_id FROM order_items WHERE product_id IN (SELECT product_id FROM products)),
+p AS (SELECT a.product_id, b.product_id AS companion_id, COUNT(*) AS n
+      FROM l a JOIN l b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY n DESC, companion_id) AS position FROM p)
+SELECT product_id, companion_id, CAST(position AS INTEGER) AS position, n AS orders_together FROM r WHERE position <= 5
+"""

@@ -16,6 +16,8 @@ CASES = [
     ("coupons_in_window", P.COUPONS_IN_WINDOW_SQL),
     ("apply_coupons", P.APPLY_COUPONS_SQL),
     ("assign_ids", P.ASSIGN_IDS_SQL),
+    ("checkout_keep_discount", P.CHECKOUT_KEEP_DISCOUNT_SQL),
+    ("coupon_overuse", P.COUPON_OVERUSE_SQL),
 ]
 
 

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from souk.operators import changes as CH
 from souk.operators import pricing
+from souk.operators.inventory import stockout_periods
 from souk.plans import checkout as CP
 from souk.plans import inventory as IP
 from souk.plans import reports as RP
 from souk.sources.sinks import read_output
 from souk.sources.tables import Tables
+from souk.streaming.stock import stock_movements
 from tests.oracle import table_frame
 
 UTC = dt.timezone.utc
@@ -284,3 +286,40 @@ def test_deletes_leave_no_orphans(spark, after_checkout):
         key = t[name].columns[0]
         changed, _ = CH.delete_cascade(t, name, spark.createDataFrame(keys, f"{key} bigint"))
         assert Q.check_foreign_keys(t.replace(**changed)).count() == 0, name
+
+
+def test_deletions_without_a_line_each_give_stock_back(spark, after_checkout):
+    def deletion(seq, product_id, quantity, line=None):
+        return dict(seq=seq, changed_at=NOW, op="delete_line", order_id=1, order_item_id=line, product_id=product_id, quantity=quantity)
+
+    changes = [deletion(1, 101, 1), deletion(2, 101, 1), deletion(2, 101, 1), deletion(3, 102, None), deletion(4, 102, 1, 2),
+               deletion(5, 102, 1, 2), deletion(6, None, 3)]
+    root = _with_changes(spark, after_checkout, changes)
+    stock = dict(_rows(IP.restore_stock(spark, root), "product_id", "stock_qty"))
+    assert (stock[101], stock[102]) == (10, 10)
+    out = IP.run_restore_stock(spark, root)
+    moves = _rows(read_output(spark, f"{out}/inventory_transactions"), "product_id", "change_qty", "reason")
+    assert moves == [(101, 1, "order_item delete order #1"), (101, 1, "order_item delete order #1"), (102, 1, "order_item delete order #1")]
+    streamed = stock_movements(Tables(spark, root)["order_items"].limit(0), Tables(spark, root)["order_changes"])
+    assert _rows(streamed.filter("change_qty > 0 and product_id > 0"), "product_id", "change_qty") == [(101, 1), (101, 1), (102, 1)]
+
+
+def test_stockouts(spark):
+    def move(i, product_id, qty, day):
+        return dict(inv_txn_id=i, product_id=product_id, change_qty=qty, created_at=T0 + dt.timedelta(days=day))
+
+    # Product 2 is sold out and restocked at the same moment, which is no stockout.
+    rows = [move(1, 1, 5, 0), move(2, 1, -5, 1), move(3, 1, -2, 2), move(4, 1, 3, 3), move(4, 1, 3, 3), move(5, 1, -1, 4),
+            move(6, 2, 5, 0), move(7, 2, -5, 1), move(8, 2, 4, 1), move(9, 3, 0, 2)]
+    got = [(r[0], r[1].day, r[2] and r[2].day, r[3]) for r in _rows(stockout_periods(table_frame(spark, "inventory_transactions", rows)),
+           "product_id", "started_at", "ended_at", "lowest_balance")]
+    assert got == [(1, 2, 4, -2), (1, 5, None, 0), (3, 3, None, 0)]
+
+
+def test_coupon_uses_beyond_the_limit(spark):
+    uses = spark.createDataFrame([(r, r, c, D("10.00"), D("10.00") - r) for r, c in [(1, 7), (2, 7), (3, 7), (4, 8), (5, None), (6, 9)]],
+                                 "request_id bigint, created_order_id bigint, coupon_id bigint, subtotal decimal(12,2), discounted_total decimal(12,2)")
+    coupons = table_frame(spark, "coupons", [dict(coupon_id=7, code="a", usage_limit=1), dict(coupon_id=8, code="b"),
+                                             dict(coupon_id=9, code="c", usage_limit=-1)])
+    assert _rows(pricing.coupon_overuse(uses, coupons), "coupon_id", "uses", "excess_discount") == [
+        (7, 3, D("5.00")), (9, 1, D("6.00"))]

@@ -14,6 +14,7 @@ CASES = [
     ("apply_stock_deltas", P.APPLY_STOCK_DELTAS_SQL),
     ("stock_as_of", P.STOCK_AS_OF_SQL),
     ("recompute_order_totals", P.RECOMPUTE_ORDER_TOTALS_SQL),
+    ("stockout_periods", P.STOCKOUT_PERIODS_SQL),
 ]
 
 

@@ -55,3 +55,32 @@ def test_previous_value_with_a_hot_key(spark, parts):
         for i, (s, v) in enumerate(seq):
             want[(k, s)] = seq[i - 1][1] if i else None
     assert got == want
+
+
+@pytest.mark.parametrize("parts", [1, 4, 9])
+def test_running_total_with_a_hot_key(spark, parts):
+    from souk.functions.sequence import place_in_order, running_total
+
+    rnd = random.Random(parts)
+    rows = [(1, s, rnd.randint(-5, 5)) for s in range(2000)] + [(k, s, rnd.randint(-5, 5)) for k in range(2, 30) for s in range(4)]
+    df = spark.createDataFrame(rows, "k bigint, s bigint, v int").repartition(3)
+    placed = place_in_order(df, "k", "s", partitions=parts)
+    got = {(r.k, r.s): r.total for r in running_total(placed, "k", "v", "total").collect()}
+    want = {}
+    for k, s, v in sorted(rows):
+        want[k, s] = v + want.get((k, s - 1), 0)
+    assert got == want
+
+
+def test_pairs_of_a_split_order_equal_those_of_a_whole_one(spark):
+    from souk.operators.recommendations import bought_together, product_pairs
+
+    # Order 1 holds 40 products, some on several lines; product 99 is unknown.
+    lines = [(1, p) for p in range(40)] + [(1, 3), (2, 3), (2, 4), (2, 99), (3, 4), (3, 3), (4, 7)]
+    items = spark.createDataFrame(lines, "order_id bigint, product_id bigint")
+    products = spark.createDataFrame([(p,) for p in range(40)], "product_id bigint")
+    split = sorted(map(tuple, product_pairs(items, products, block=6).collect()))
+    assert split == sorted(map(tuple, product_pairs(items, products).collect()))
+    assert split == sorted((a, b, 3 if {a, b} == {3, 4} else 1) for a in range(40) for b in range(40) if a != b)
+    first = sorted(tuple(r) for r in bought_together(items, products, 2).collect() if r.product_id in (3, 5))
+    assert first == [(3, 0, 2, 1), (3, 4, 1, 3), (5, 0, 1, 1), (5, 1, 2, 1)]

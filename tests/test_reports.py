@@ -17,6 +17,8 @@ CASES = [
     ("dedupe_order_items", P.DEDUPE_ORDER_ITEMS_SQL, False),
     ("seller_monthly_sales", P.SELLER_MONTHLY_SALES_SQL, False),
     ("product_ratings", P.PRODUCT_RATINGS_SQL, False),
+    ("customer_retention", P.CUSTOMER_RETENTION_SQL, False),
+    ("bought_together", P.BOUGHT_TOGETHER_SQL, False),
 ]
 
 
