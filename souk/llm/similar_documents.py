@@ -5,9 +5,10 @@ sketch, so two sketches differ in at most as many bits as the sets have
 elements in one alone. Sets that are similar enough differ in at most D
 elements, where D follows from their sizes; of more than D words of a sketch,
 one is then equal in both. Documents that share such a word have their sketches
-compared, and survivors are verified on the sets themselves. At lower similarities, where a sketch word would hold hardly
-any shingle, the rarest shingles take the place of sketch words. No linked pair is lost, and texts with equal sets are compared
-once.
+compared, and survivors are verified on the sets themselves. At lower
+similarities, where a sketch word would hold hardly any shingle, the rarest
+shingles take the place of sketch words. No linked pair is lost, and texts with
+equal sets are compared once.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from ..functions.components import connected_components
 from .frames import encoded, exchanged, packed_rows, packed_schema, partitions, read_table, slices, stored, unpacked
+from .rare_shingles import rarest_shared
 from .tokens import FOLDED_WORDS, mix, token_hashes
 
 # Upper edges of the size bands grow by this factor.
@@ -33,8 +35,6 @@ BLOCK_ROWS, MOST_ROWS, BLOCK_BYTES, MOST_BLOCKS_BY_ROWS = 256, 4096, 1 << 24, 16
 FLUSH_KEYS = 1 << 21
 # Below this similarity, words of a sketch hold too few shingles to tell documents apart.
 LEAST_SKETCHED = 90
-# Documents in the sample that rarity is judged by, and how many of them make a shingle common.
-SAMPLE, COMMON = 50_000, 3
 
 
 def shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
@@ -102,41 +102,9 @@ def band_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         band, edge = band + 1, max(edge + 1, int(edge * BAND))
 
 
-def rare_keys(shingles: np.ndarray, percent: int, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The rarest shingles of a set, so many that two similar sets have one of them in common."""
-    known, counts = common
-    at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-    order = np.lexsort((shingles, np.where(known[at] == shingles, counts[at], 0)))
-    return shingles[order[: len(shingles) * (100 - percent) // 100 + 1]]
-
-
-def common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that several documents of a bounded sample have, sorted, and how many.
-
-    They only decide which shingles count as rare: links do not depend on them.
-    """
-    buckets = partitions(texts.sparkSession)
-    every = 1 + texts.count() // SAMPLE
-
-    def spread(batches):
-        for batch in batches:
-            held = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(encoded(batch.column("text")), words)])
-            keys, counts = np.unique(held, return_counts=True)
-            yield packed_rows((keys % np.uint64(buckets)).astype(np.int64), keys, counts)
-
-    def total(batches):
-        keys, counts = unpacked(batches, np.uint64, np.int64)
-        order = np.argsort(keys)
-        new = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]])[: len(keys)])
-        sums = np.add.reduceat(counts[order], new) if len(new) else counts
-        kept = sums >= COMMON
-        yield pa.RecordBatch.from_arrays([pa.array([x[kept].tobytes()], pa.binary()) for x in (keys[order][new], sums)], ["keys", "counts"])
-
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    rows = exchanged(sample.mapInArrow(spread, packed_schema(2)), total, "keys binary, counts binary").collect()
-    keys, counts = (np.frombuffer(b"".join(bytes(r[i]) for r in rows), t) for i, t in enumerate((np.uint64, np.int64)))
-    order = np.argsort(keys)
-    return np.append(keys[order], np.uint64((1 << 64) - 1)), np.append(counts[order], 0)
+def set_name(shingles: np.ndarray) -> int:
+    """A number that equal sets share."""
+    return int(mix(shingles).sum() & np.uint64(0x7FFFFFFFFFFFFFFF))
 
 
 def _sign(words: int, keys_of):
@@ -144,7 +112,7 @@ def _sign(words: int, keys_of):
         for batch in batches:
             rows = []
             for shingles in shingle_sets(encoded(batch.column("text")), words):
-                name = int(mix(shingles).sum() & np.uint64(0x7FFFFFFFFFFFFFFF)) if len(shingles) else None
+                name = set_name(shingles) if len(shingles) else None
                 rows.append((len(shingles), name, *((parity_words(shingles, SKETCH).tobytes(), keys_of(shingles).tobytes()) if len(shingles) else (b"", b""))))
             n, name, sketch, keys = zip(*rows, strict=True) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
@@ -294,26 +262,27 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    if percent >= LEAST_SKETCHED:
-        keys_of = partial(band_keys, percent=percent)
-    else:
-        common = spark.sparkContext.broadcast(common_shingles(texts, words))
-        keys_of = lambda shingles: rare_keys(shingles, percent, common.value)
+    sketched = percent >= LEAST_SKETCHED
+    keys_of = partial(band_keys, percent=percent) if sketched else lambda shingles: shingles[:0]
     signed = stored(texts.mapInArrow(_sign(words, keys_of), "doc_id long, n_shingles long, set_id long, sketch binary, keys binary"), "sets")
     filled = signed.where("n_shingles > 0")
     sets = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     sketches = filled.select("set_id", "doc_id", F.col("n_shingles").alias("n"), "sketch").join(sets, ["set_id", "doc_id"]).drop("doc_id").dropDuplicates(["set_id"])
 
-    packed = filled.select("set_id", "keys").mapInArrow(_spread_keys(partitions(spark)), packed_schema(2))
+    if sketched:
+        packed = filled.select("set_id", "keys").mapInArrow(_spread_keys(partitions(spark)), packed_schema(2))
+    else:
+        total = filled.agg(F.sum("n_shingles")).first()[0] or 0
+        packed = rarest_shared(texts, total, lambda size: size * (100 - percent) // 100 + 1, partial(shingle_sets, words=words), set_name)
     sharing = exchanged(packed, _sharing, "component long, id long").distinct()
     screened = sharing.join(sketches.withColumnRenamed("set_id", "id"), "id").withColumn("shingles", F.lit(None).cast("binary"))
-    clusters = connected_components(compared(screened, percent))
+    clusters = connected_components(compared(screened, percent), stored)
 
     chosen = clusters.join(sketches.withColumnRenamed("set_id", "id"), "id").join(sets.withColumnRenamed("set_id", "id"), "id")
     exact = chosen.join(texts, "doc_id").select("component", F.col("doc_id").alias("id"), "n", "sketch", "text").mapInArrow(
         _add_sets(words), "component long, id long, n long, sketch binary, shingles binary"
     )
-    reached = connected_components(compared(stored(exact, "members"), percent)).withColumnRenamed("id", "first")
+    reached = connected_components(compared(stored(exact, "members"), percent), stored).withColumnRenamed("id", "first")
     named = sets.select("set_id", F.col("doc_id").alias("first")).join(reached, "first", "left").select(
         "set_id", F.coalesce("component", "first").alias("component_id")
     )
