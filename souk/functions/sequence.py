@@ -57,17 +57,17 @@ def previous_in_key(df: DataFrame, key: str, order: str, value: str, out: str,
     return fixed.drop("_part", "_pos", "_first", "_carry_key", "_carry_value")
 
 
-def place_in_order(df: DataFrame, key: str, order: str, partitions: int | None = None) -> DataFrame:
-    """The rows range-partitioned and sorted by ``(key, order)``, checkpointed with their partition and position.
+def place_in_order(df: DataFrame, key: str, *order: str, partitions: int | None = None) -> DataFrame:
+    """The rows range-partitioned and sorted by ``key`` and ``order``, checkpointed with their partition and position.
 
     A hot key spreads over several partitions.  ``key`` must not be NULL.  The
     result is what ``running_total`` takes.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    ranged = df.repartitionByRange(partitions, key, order) if partitions else df.repartitionByRange(key, order)
+    ranged = df.repartitionByRange(partitions, key, *order) if partitions else df.repartitionByRange(key, *order)
     return (
         ranged
-        .sortWithinPartitions(key, order)
+        .sortWithinPartitions(key, *order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
