@@ -101,3 +101,17 @@ def unpacked(batches: Iterator[pa.RecordBatch], *types: type) -> list[np.ndarray
         for i, held in enumerate(parts):
             held += batch.column(i + 1).to_pylist()
     return [np.frombuffer(b"".join(p), t) for p, t in zip(parts, types, strict=True)]
+
+
+def squeezed(values: np.ndarray) -> bytes:
+    """``compressed``, but nothing at all of an empty array: what ``packed_rows`` may pack with."""
+    return compressed(np.ascontiguousarray(values)) if len(values) else b""
+
+
+def opened(batches, *kinds: type) -> list[np.ndarray]:
+    """The concatenated columns of rows packed with ``squeezed``."""
+    parts: list[list[np.ndarray]] = [[np.zeros(0, k)] for k in kinds]
+    for batch in batches:
+        for i, kind in enumerate(kinds):
+            parts[i] += [expanded(held, kind) for held in batch.column(i + 1).to_pylist() if held]
+    return [np.concatenate(p) for p in parts]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import compressed, encoded, exchanged, expanded, packed_rows, packed_schema, partitions, slices
+from .frames import encoded, exchanged, opened, packed_rows, packed_schema, partitions, slices, squeezed
 
 # Bytes of text whose shingles are handled at once.
 PART_BYTES = 1 << 24
@@ -55,18 +55,6 @@ def frequent_shingles(texts: DataFrame, total: int, sets_of: Callable, name_of:
     return np.append(keys, (1 << 63) - 1).view(np.uint64), np.append(counts, 0) + FREQUENT
 
 
-def _read(batches, *kinds: type) -> list[np.ndarray]:
-    parts: list[list[np.ndarray]] = [[np.zeros(0, k)] for k in kinds]
-    for batch in batches:
-        for i, kind in enumerate(kinds):
-            parts[i] += [expanded(held, kind) for held in batch.column(i + 1).to_pylist() if held]
-    return [np.concatenate(p) for p in parts]
-
-
-def _pack(values: np.ndarray) -> bytes:
-    return compressed(np.ascontiguousarray(values)) if len(values) else b""
-
-
 def _spread(frequent, places: Callable, buckets: int, sets_of: Callable, name_of: Callable):
     """Shingles to be counted, by their own bucket; what is known already, by the bucket of the text.
 
@@ -83,11 +71,11 @@ def _spread(frequent, places: Callable, buckets: int, sets_of: Callable, name_of
             # Frequent shingles matter only to texts that hold little else.
             sent = often & (own > 0)[owner]
             counted, holder = held[~often], names[owner[~often]]
-            yield packed_rows((counted % np.uint64(buckets)).astype(np.int64), counted, holder, None, None, None, pack=_pack)
+            yield packed_rows((counted % np.uint64(buckets)).astype(np.int64), counted, holder, None, None, None, pack=squeezed)
             answered = np.concatenate([names, names[owner[sent]]])
             yield packed_rows(
                 answered % buckets, None, None, answered, np.concatenate([np.zeros(len(names), np.uint64), held[sent]]),
-                np.concatenate([own + OWN, ranks[at[sent]]]), pack=_pack,
+                np.concatenate([own + OWN, ranks[at[sent]]]), pack=squeezed,
             )
 
     return run
@@ -96,7 +84,7 @@ def _spread(frequent, places: Callable, buckets: int, sets_of: Callable, name_of
 def _count(buckets: int):
     """Sends the count of every shingle that several texts hold to all of them."""
     def run(batches):
-        keys, names, answered, shingles, ranks = _read(batches, np.uint64, np.int64, np.int64, np.uint64, np.int64)
+        keys, names, answered, shingles, ranks = opened(batches, np.uint64, np.int64, np.int64, np.uint64, np.int64)
         order = np.lexsort((names, keys))
         keys, names = keys[order], names[order]
         new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (names[1:] != names[:-1])])[: len(keys)]
@@ -105,7 +93,7 @@ def _count(buckets: int):
         counts = np.diff(np.append(first, len(keys)))
         n = np.repeat(counts, counts)
         answered = np.concatenate([answered, names[n > 1]])
-        yield packed_rows(answered % buckets, answered, np.concatenate([shingles, keys[n > 1]]), np.concatenate([ranks, n[n > 1]]), pack=_pack)
+        yield packed_rows(answered % buckets, answered, np.concatenate([shingles, keys[n > 1]]), np.concatenate([ranks, n[n > 1]]), pack=squeezed)
 
     return run
 
@@ -113,7 +101,7 @@ def _count(buckets: int):
 def _choose(buckets: int):
     """The rarest shared shingles of each text, by the bucket of the shingle."""
     def run(batches):
-        names, keys, ranks = _read(batches, np.int64, np.uint64, np.int64)
+        names, keys, ranks = opened(batches, np.int64, np.uint64, np.int64)
         order = np.lexsort((keys, ranks, names))
         names, keys, ranks = names[order], keys[order], ranks[order]
         new = np.concatenate([[True], (names[1:] != names[:-1]) | (keys[1:] != keys[:-1])])[: len(names)]
