@@ -106,9 +106,9 @@ def _sigmoid(x):
 
 
 def scores(codes: list[list[int]], net: Network) -> np.ndarray:
-    """The calibrated probability that each candidate is a secret."""
+    """The calibrated probability that each candidate is a secret, rounded so that it does not depend on its batch."""
     parts = [_layers(np.array(codes[i : i + 512]), net)[2] @ net.weights for i in range(0, len(codes), 512)]
-    return _sigmoid(np.concatenate([np.zeros(0), *parts]) * net.scale[0] + net.scale[1])
+    return np.round(_sigmoid(np.concatenate([np.zeros(0), *parts]) * net.scale[0] + net.scale[1]), 4)
 
 
 def _slopes(codes: np.ndarray, secret: np.ndarray, net: Network) -> list[np.ndarray]:
@@ -145,8 +145,8 @@ def train(findings: Iterable[Finding], recall: float = RECALL, passes: int = 8,
                 mean[i] += 0.1 * (slope - mean[i])
                 spread[i] += 0.001 * (slope**2 - spread[i])
                 weights[i] -= 0.003 * mean[i] / (1 - 0.9**step) / (np.sqrt(spread[i] / (1 - 0.999**step)) + 1e-8)
-    kept, truth = codes[split:].tolist(), secret[split:]
-    raw = np.log((p := scores(kept, Network(*weights, *plain))) / (1 - p))
+    kept, truth = codes[split:], secret[split:]
+    raw = _layers(kept, Network(*weights, *plain))[2] @ weights[2]
     scale, x = np.array([1.0, 0.0]), np.stack([raw, np.ones(len(raw))])
     # Targets short of 0 and 1 keep the curve from growing ever steeper where both kinds are told apart without fault.
     aim = np.where(truth == 1, 1 - 1 / (truth.sum() + 2), 1 / ((1 - truth).sum() + 2))
