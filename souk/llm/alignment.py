@@ -27,8 +27,10 @@ from .frames import exchanged, expanded, opened, packed_rows, packed_schema, par
 from .packing import Encoder, byte_tokens
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
-# Bytes of text that one fragment covers, and how many fragments one task joins.
+# Longer texts are cut into ranges of so many bytes, and one task joins so many of them.
 RANGE, JOINED = 1 << 18, 8
+# Words whose alignment a task remembers at most.
+REMEMBERED = 1 << 18
 # Pairs with more than this share of all (document, pair) entries are looked up in a broadcast table of at most as many pairs.
 FREQUENT_SHARE = 1 << 19
 # A pair of ids is one number.
@@ -81,6 +83,8 @@ class Tokenizers:
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
         self.b_sizes = np.array([len(t) for t in self.b_bytes])
+        if any(b" " in t.lstrip(b" ") for t in self.b_bytes):
+            raise ValueError("a piece crosses the end of a word")
 
     def tokens(self, text: str | None) -> Tokens:
         """Tokens of a text after one space; none if the tokenizers do not give back its bytes."""
@@ -179,13 +183,14 @@ def _align_parts(batches):
 
 
 ALIGNED = ", ".join(["row long, doc_id long", *(f"{c} long" for c in COUNTS), "groups_sha256 string, pairs binary"])
+ALIGNED_COLUMNS = ["row", "doc_id", *COUNTS, "groups_sha256", "pairs"]
 
 
 def _finished(rows: list[tuple]) -> pa.RecordBatch:
     """Rows of ALIGNED from (row, doc_id, n_a, n_b, written groups, pairs)."""
     out = [(row, doc, a, b, g.count(b";"), len(p), sha256(g[:-1]).hexdigest() if a else "", np.sort(p).tobytes()) for row, doc, a, b, g, p in rows]
     types = [pa.int64()] * 6 + [pa.string(), pa.binary()]
-    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(types)], ["row", "doc_id", *COUNTS, "groups_sha256", "pairs"])
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(types)], ALIGNED_COLUMNS)
 
 
 def _close(batches):
@@ -201,45 +206,93 @@ def _close(batches):
 PART = ", ".join(["part long", *(f"{c} binary" for c in Tokens._fields)])
 
 
+class Whole(NamedTuple):
+    """The alignment of a text without open ends: numbers of tokens, written groups and linked pairs."""
+
+    n_a: int
+    n_b: int
+    groups: bytes
+    pairs: bytes
+
+
+def align_all(texts: list[str], tokenizers: Tokenizers) -> list[Whole]:
+    """The alignment of each text, all laid end to end in one step."""
+    held, end = [], 0
+    for t in map(tokenizers.tokens, texts):
+        held.append(Tokens(t.a, t.a_ends + end, t.b, t.b_ends + end))
+        end += int(t.a_ends[-1]) if len(t.a) else 0
+    t = Tokens(*(np.concatenate([np.zeros(0, np.int64), *c]) for c in zip(NO_TOKENS, *held, strict=True)))
+    written, ends, pairs = closed_groups(t)
+    written, pairs, links = written.tobytes(), pairs.tobytes(), np.union1d(t.a_ends, t.b_ends)
+    # Every text ends with a group, so each has its own part of the written groups, and of the links.
+    tokens = np.cumsum([0, *(len(h.a) + len(h.b) for h in held)])
+    letters = np.append(0, ends)[tokens].tolist()
+    last = np.maximum.accumulate([0, *(h.a_ends[-1] if len(h.a) else 0 for h in held)])
+    link = (4 * np.searchsorted(links, last, "right")).tolist()
+    return [Whole(len(h.a), len(h.b), written[letters[i] : letters[i + 1]], pairs[link[i] : link[i + 1]]) for i, h in enumerate(held)]
+
+
+def words(text: str) -> list[str]:
+    """Parts of a text that tokens of neither side cross, each without the one space before it.
+
+    They end before a space that follows a character other than white space.
+    """
+    parts = text.split(" ")
+    if "" not in parts and not any(map(str.isspace, {p[-1] for p in parts})):
+        return parts
+    out, open_end = [], False
+    for part in parts:
+        if open_end:
+            out[-1] += " " + part
+        else:
+            out.append(part)
+        open_end = not part or part[-1].isspace()
+    if open_end and len(out) > 1:
+        last = out.pop()
+        out[-1] += " " + last
+    return out
+
+
+class Aligner:
+    """Aligns texts word by word and remembers the alignment of words; all groups are closed between them."""
+
+    def __init__(self, tokenizers: Tokenizers):
+        self.tokenizers, self.known = tokenizers, {}
+
+    def align(self, texts: list[str | None]) -> list[Whole]:
+        parts = [words(t) if t else [] for t in texts]
+        new = [w for w in {w for p in parts for w in p} if w not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, list({w for p in parts for w in p})
+        self.known.update(zip(new, align_all(new, self.tokenizers), strict=True))
+        out = []
+        for part in parts:
+            a, b, groups, pairs = zip(*map(self.known.__getitem__, part), strict=True) if part else ((), (), (), ())
+            # A word without tokens is not given back exactly, and so the text is not either.
+            out.append(Whole(sum(a), sum(b), b"".join(groups), b"".join(pairs)) if all(a) else Whole(0, 0, b"", b""))
+        return out
+
+
 def _tokenize(folder: str):
-    """Aligns short texts, all of a batch at once; of long ones, writes the tokens that end in each range."""
+    """Aligns texts; of very long ones, writes the tokens that end in each range."""
     def run(batches):
         tokenizers, row = Tokenizers(folder), TaskContext.get().partitionId() << 36
-        nothing = [pa.nulls(0, pa.int64()), *[pa.nulls(0, pa.binary())] * 4]
+        aligner = Aligner(tokenizers)
+        names = [*ALIGNED_COLUMNS, "part", *Tokens._fields]
         for batch in batches:
             for at in range(0, len(batch), 512):
                 docs, texts = (batch.column(c).slice(at, 512).to_pylist() for c in ("doc_id", "text"))
-                held, n, parts = [], [], []
-                before = 0
-                for i, text in enumerate(texts):
-                    t = tokenizers.tokens(text)
-                    if len(t.a) and t.a_ends[-1] > RANGE:
-                        for part in range(-(-int(t.a_ends[-1]) // RANGE)):
-                            piece = t.between(part * RANGE, (part + 1) * RANGE)
-                            parts.append((row + i, docs[i], part, *map(squeezed, piece)))
-                        n.append(None)
-                        continue
-                    held.append(Tokens(t.a, t.a_ends + before, t.b, t.b_ends + before))
-                    n.append((len(t.a), len(t.b)))
-                    before += int(t.a_ends[-1]) if len(t.a) else 0
-                t = Tokens(*(np.concatenate([np.zeros(0, np.int64), *c]) for c in zip(*held, strict=True))) if held else NO_TOKENS
-                text, ends, pairs = closed_groups(t)
-                # Texts end with a group, so each has its own part of the written groups, and of the links.
-                links = np.union1d(t.a_ends, t.b_ends)
-                rows, token, byte, link, a = [], 0, 0, 0, 0
-                for i, size in enumerate(n):
-                    if size:
-                        token, a = token + sum(size), a + size[0]
-                        end = int(ends[token - 1]) if token else 0
-                        last = int(np.searchsorted(links, t.a_ends[a - 1], "right")) if a else 0
-                        rows.append((row + i, docs[i], *size, text[byte:end].tobytes(), pairs[link:last]))
-                        byte, link = end, last
-                done = _finished(rows)
-                yield pa.RecordBatch.from_arrays([*done.columns, *(pa.nulls(len(rows), c.type) for c in nothing)], [*done.schema.names, "part", *Tokens._fields])
-                if parts:
-                    filler = [pa.nulls(len(parts), c.type) for c in done.columns[2:]]
-                    columns = [pa.array([p[i] for p in parts], pa.int64() if i < 3 else pa.binary()) for i in range(7)]
-                    yield pa.RecordBatch.from_arrays([*columns[:2], *filler, *columns[2:]], [*done.schema.names, "part", *Tokens._fields])
+                long = {i for i, t in enumerate(texts) if t and len(t) > RANGE}
+                found = aligner.align([None if i in long else t for i, t in enumerate(texts)])
+                done = _finished([(row + i, docs[i], f.n_a, f.n_b, f.groups, np.frombuffer(f.pairs, np.uint32)) for i, f in enumerate(found) if i not in long])
+                yield pa.RecordBatch.from_arrays([*done.columns, pa.nulls(len(done), pa.int64()), *[pa.nulls(len(done), pa.binary())] * 4], names)
+                for i in sorted(long):
+                    t = tokenizers.tokens(texts[i])
+                    last = int(t.a_ends[-1]) if len(t.a) else 1
+                    pieces = [(p, *map(squeezed, t.between(p * RANGE, (p + 1) * RANGE))) for p in range(-(-last // RANGE))]
+                    columns = [pa.array([p[c] for p in pieces], pa.binary() if c else pa.int64()) for c in range(5)]
+                    keys = [pa.array([k] * len(pieces), pa.int64()) for k in (row + i, docs[i])]
+                    yield pa.RecordBatch.from_arrays([*keys, *(pa.nulls(len(pieces), c.type) for c in done.columns[2:]), *columns], names)
                 row += len(texts)
 
     return run

@@ -61,6 +61,12 @@ def test_empty_table(spark, tokenizers):
     assert alignment.with_link_counts(alignment.aligned(none, FOLDER), len(tokenizers.a_sizes)).count() == 0
 
 
+def test_words_are_aligned_as_in_the_whole_text(tokenizers):
+    spaced = [" ", "  ", "\n", "\n ", " \n", "\u3000", "\x1c ", "\t\t", "\xa0"]
+    texts = ["".join(rng.choice([*spaced, "a", "it's", "9", "é!", "漢"], n)) for n in rng.integers(1, 14, 3000)]
+    assert alignment.Aligner(tokenizers).align(texts) == alignment.align_all(texts, tokenizers)
+
+
 def test_fragments_join_in_any_order(tokenizers):
     t = tokenizers.tokens(TEXTS[7])
     cuts = sorted({-1, 1 << 40, *rng.integers(0, int(t.a_ends[-1]), 60).tolist()})
