@@ -216,20 +216,20 @@ class Whole(NamedTuple):
 
 
 def align_all(texts: list[str], tokenizers: Tokenizers) -> list[Whole]:
-    """The alignment of each text, all laid end to end in one step."""
-    held, end = [], 0
-    for t in map(tokenizers.tokens, texts):
-        held.append(Tokens(t.a, t.a_ends + end, t.b, t.b_ends + end))
-        end += int(t.a_ends[-1]) if len(t.a) else 0
-    t = Tokens(*(np.concatenate([np.zeros(0, np.int64), *c]) for c in zip(NO_TOKENS, *held, strict=True)))
-    written, ends, pairs = closed_groups(t)
-    written, pairs, links = written.tobytes(), pairs.tobytes(), np.union1d(t.a_ends, t.b_ends)
+    """The alignment of each text. They are read as one, so no token may cross from one to the next (see ``words``)."""
+    t = tokenizers.tokens(" ".join(texts))
+    if not len(t.a):  # one of them is not given back exactly: look for it
+        half = len(texts) // 2
+        return align_all(texts[:half], tokenizers) + align_all(texts[half:], tokenizers) if half else [Whole(0, 0, b"", b"")] * len(texts)
+    bounds = np.cumsum([0, *(len(text.encode()) + 1 for text in texts)])
+    a, b = (np.searchsorted(ends, bounds, "right") for ends in (t.a_ends, t.b_ends))
+    written, letters, pairs = closed_groups(t)
+    written, pairs = written.tobytes(), pairs.tobytes()
     # Every text ends with a group, so each has its own part of the written groups, and of the links.
-    tokens = np.cumsum([0, *(len(h.a) + len(h.b) for h in held)])
-    letters = np.append(0, ends)[tokens].tolist()
-    last = np.maximum.accumulate([0, *(h.a_ends[-1] if len(h.a) else 0 for h in held)])
-    link = (4 * np.searchsorted(links, last, "right")).tolist()
-    return [Whole(len(h.a), len(h.b), written[letters[i] : letters[i + 1]], pairs[link[i] : link[i + 1]]) for i, h in enumerate(held)]
+    letters = np.append(0, letters)[a + b].tolist()
+    links = (4 * np.searchsorted(np.union1d(t.a_ends, t.b_ends), bounds, "right")).tolist()
+    sizes = zip(np.diff(a).tolist(), np.diff(b).tolist(), strict=True)
+    return [Whole(*n, written[letters[i] : letters[i + 1]], pairs[links[i] : links[i + 1]]) for i, n in enumerate(sizes)]
 
 
 def words(text: str) -> list[str]:
@@ -261,10 +261,14 @@ class Aligner:
 
     def align(self, texts: list[str | None]) -> list[Whole]:
         parts = [words(t) if t else [] for t in texts]
-        new = [w for w in {w for p in parts for w in p} if w not in self.known]
+        new = {w for p in parts for w in p if w not in self.known}
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list({w for p in parts for w in p})
+            self.known, new = {}, {w for p in parts for w in p}
+        # White space at the end of a text would join that before the next word.
+        apart = [w for w in new if not w or w[-1].isspace()]
+        new = list(new.difference(apart))
         self.known.update(zip(new, align_all(new, self.tokenizers), strict=True))
+        self.known.update((w, align_all([w], self.tokenizers)[0]) for w in apart)
         out = []
         for part in parts:
             a, b, groups, pairs = zip(*map(self.known.__getitem__, part), strict=True) if part else ((), (), (), ())

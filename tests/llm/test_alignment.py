@@ -64,7 +64,7 @@ def test_empty_table(spark, tokenizers):
 def test_words_are_aligned_as_in_the_whole_text(tokenizers):
     spaced = [" ", "  ", "\n", "\n ", " \n", "\u3000", "\x1c ", "\t\t", "\xa0"]
     texts = ["".join(rng.choice([*spaced, "a", "it's", "9", "é!", "漢"], n)) for n in rng.integers(1, 14, 3000)]
-    assert alignment.Aligner(tokenizers).align(texts) == alignment.align_all(texts, tokenizers)
+    assert alignment.Aligner(tokenizers).align(texts) == [alignment.align_all([t], tokenizers)[0] for t in texts]
 
 
 def test_fragments_join_in_any_order(tokenizers):
