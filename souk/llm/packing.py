@@ -43,12 +43,23 @@ def byte_tokens(path: str) -> dict[bytes, int]:
     return {bytes(map(byte.__getitem__, token)): i for token, i in vocabulary.items()}
 
 
+def special_tokens(path: str) -> dict[str, int]:
+    """Text and id of the special tokens in a tokenizer file."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 class Encoder:
-    """Token ids of whole texts, by a byte-level tokenizer file whose merges are in the order of their ids."""
+    """Token ids of whole texts, by a byte-level tokenizer file whose merges are in the order of their ids.
+
+    With ``special``, special tokens written in a text are those tokens, as the
+    tokenizer file has it; else they are text like any other.
+    """
 
-    def __init__(self, path: str):
-        self.path = path
-        self.fast = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=byte_tokens(path), special_tokens={})
+    def __init__(self, path: str, special: bool = False):
+        self.path, self.special = path, special
+        held = special_tokens(path) if special else {}
+        self.fast = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=byte_tokens(path), special_tokens=held)
 
     @cached_property
     def patient(self):
@@ -56,12 +67,12 @@ class Encoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(self.path)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = not self.special
         return tokenizer
 
     def encode(self, text: str) -> np.ndarray:
         try:
-            return self.fast.encode_to_numpy(text, disallowed_special=())
+            return self.fast.encode_to_numpy(text, allowed_special="all", disallowed_special=())
         except ValueError:  # a run of white space too long for the pattern
             return np.array(self.patient.encode(text, add_special_tokens=False).ids, np.uint32)
 
@@ -107,7 +118,7 @@ def curve_keys(ids: list[np.ndarray]) -> np.ndarray:
 
 def _tokenize(path: str, end: int):
     def run(batches):
-        encoder = Encoder(path)
+        encoder = Encoder(path, special=True)
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             for at in range(0, len(batch), 256):
