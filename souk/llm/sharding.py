@@ -3,7 +3,8 @@
 Rows are ordered by a hash of their text and then by doc_id, so equal texts lie
 next to each other. Candidate boundaries are probed by counting the bytes below
 each; the interval around every wanted splitter shrinks until the count is near
-enough. A text with very many copies is cut between doc_ids.
+enough. A splitter that would part equal texts moves to the edge of their group;
+only a group that fills a notable part of a shard is cut between doc_ids.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ SHARDS = 16
 PROBES = 64
 # How far a splitter may be off, as a share of a partition's bytes.
 TOLERANCE = 0.001
+# Groups of equal texts of up to this share of a shard are not cut.
+WHOLE_GROUP = 0.1
 KEY = "S16"
 SIGN = np.uint64(1 << 63)
 
@@ -82,6 +85,27 @@ def find_splitters(rows: DataFrame, parts: int, tolerance: float = TOLERANCE) ->
     return [k for k, _ in order], [n for _, n in order]
 
 
+def spare_groups(rows: DataFrame, splitters: list[int], below: list[int], per_shard: int) -> tuple[list[int], list[int]]:
+    """Splitters and rows below them, with those between shards moved to the nearer edge of their group (equal ``high``)."""
+    chosen = [i for i in range(per_shard - 1, len(splitters), per_shard) if splitters[i] < 1 << 128]
+    edges = {i: (splitters[i] >> 64 << 64, (splitters[i] >> 64) + 1 << 64) for i in chosen}
+    probes = sorted(({e for pair in edges.values() for e in pair} | {splitters[i] for i in chosen}) - {0, 1 << 128})
+    counted = rows.mapInArrow(_histogram(probes), "bin long, bytes long, rows long, least binary, most binary")
+    found = {r[0]: r[1:] for r in counted.groupBy("bin").agg(F.sum("bytes"), F.sum("rows")).collect()}
+    held = [found.get(i, (0, 0)) for i in range(len(probes) + 1)]
+    sums = dict(zip([0, *probes, 1 << 128], np.cumsum([(0, 0), *held], axis=0).tolist(), strict=True))
+    shard = sums[1 << 128][0] * per_shard / (len(splitters) + 1)
+    for i, (first, last) in edges.items():
+        here = sums[splitters[i]][0]
+        if sums[last][0] - sums[first][0] <= WHOLE_GROUP * shard:
+            edge = first if here - sums[first][0] <= sums[last][0] - here else last
+            # Splitters inside the group go with it, so that all stay in order.
+            at = edge, sums[edge][1]
+            for j in range(len(splitters)):
+                splitters[j], below[j] = at if j == i else (min if j < i else max)((splitters[j], below[j]), at)
+    return splitters, below
+
+
 def _place(splitters: list[int]):
     def run(batches):
         bounds = _as_bytes([min(s, (1 << 128) - 1) for s in splitters])
@@ -111,7 +135,8 @@ def shard_rows(rows: DataFrame, shards: int) -> DataFrame:
     """Rows (high, low, size, and any others) ordered by (high, low), with their ``shard`` and ``slot``."""
     spark = rows.sparkSession
     per_shard = -(-partitions(spark) // shards)
-    splitters, below = find_splitters(stored(rows.select("high", "low", "size"), "keys"), shards * per_shard)
+    keys = stored(rows.select("high", "low", "size"), "keys")
+    splitters, below = spare_groups(keys, *find_splitters(keys, shards * per_shard), per_shard)
     first = [0, *below]
     placed = rows.mapInArrow(_place(splitters), widened(rows, part=IntegerType()))
     exchanged = placed.repartitionById(shards * per_shard, F.col("part")).sortWithinPartitions("high", "low")
@@ -133,7 +158,8 @@ def sharded(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """All columns of the documents with ``size``, ``shard`` and ``slot``.
 
     A row's size is the UTF-8 bytes of its text and one more; null text has
-    none. Shards differ in bytes by little more than the largest row. Slots count
+    none. Equal texts share a shard, unless they would fill a tenth of it; but for
+    that, shards differ in bytes by little more than the largest row. Slots count
     from 0 in every shard. Input columns named like a result are replaced; rows
     that agree in text and doc_id stay together.
     """

@@ -179,12 +179,14 @@ def test_pages_keep_formulas_and_what_only_mentions_hidden():
     assert page_text.main_text(page) == "The area of a square with sides of this length is a=s2."
 
 
-def test_token_ids_equal_the_tokenizer_file():
+@pytest.mark.parametrize("special", [True, False])
+def test_token_ids_equal_the_tokenizer_file(special):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
-    encoder, tokenizer = packing.Encoder(path), Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    encoder, tokenizer = packing.Encoder(path, special), Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = not special
+    assert (encoder.encode("a <|endoftext|> b").tolist() == [64, 220, 50256, 275]) == special
     odd = ["", " ", "a  b\n\n c ", "it's they'LL", "<|endoftext|>", "漢字 e\u0301 😀\x00\x1c", " " * 1_000_000 + "x", "a" * 100_000, " \u3000\t9"]
     for text in [*odd, *(t or "" for t in TEXTS)]:
         assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
@@ -195,7 +197,6 @@ def test_packing_is_an_exact_round_trip(documents):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     pieces = packing.packed_pieces(documents, path, size=64).collect()
     for doc, text in enumerate(TEXTS):
         own = sorted((p["start"], bytes(p["ids"])) for p in pieces if p["doc_id"] == doc)
@@ -216,6 +217,21 @@ def test_shards_are_even_and_slots_gapless(spark, documents):
         assert sorted(r["slot"] for r in rows if r["shard"] == s) == list(range(sum(r["shard"] == s for r in rows)))
 
 
+def test_shards_do_not_part_equal_texts(spark):
+    # Forty copies of each of sixty made-up texts, and one text that fills half of everything.
+    rows = [(i, f"text {i % 60} " * 3) for i in range(2400)] + [(i, "hot " * 8) for i in range(3000, 5000)]
+    placed = sharding.sharded(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 4).collect()
+    shards = {}
+    for r in placed:
+        shards.setdefault(r["text"], set()).add(r["shard"])
+    hot = shards.pop("hot " * 8)
+    assert len(placed) == len(rows) and all(len(s) == 1 for s in shards.values()) and len(hot) > 1
+    sizes = [sum(r["size"] for r in placed if r["shard"] == s) for s in range(4)]
+    assert max(sizes) < 1.15 * min(sizes)
+    for s in range(4):
+        assert sorted(r["slot"] for r in placed if r["shard"] == s) == list(range(sum(r["shard"] == s for r in placed)))
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
