@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .frames import read_table
 
+# Quotes count only behind an equals sign, and a tag that never ends reaches to the end of the page.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>[^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>|<[!?/][^>]*>|[^<]+|<", re.S
+    r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)|<[!?/][^>]*>|[^<]+|<", re.S
 )
 # Elements whose content is never shown as text of the page.
 UNSEEN = {"script", "style", "head", "template", "noscript", "svg", "iframe", "object", "select", "textarea", "button", "annotation", "annotation-xml", "canvas", "video", "audio"}
@@ -45,7 +46,7 @@ NAMED_HEADER = re.compile(r"(?<![a-z])(?<!entry-)(?<!post-)(?<!article-)(?<!stor
 # Names that tell what an element has beside or around it, not what it is.
 STATE = re.compile(r"(?<!\S)(?:(?:has|with|without|no|fixed|sticky)-\S+|\S+-(?:open|closed|enabled|disabled|accepted|fixed))(?!\S)")
 NAMED_CONTENT = re.compile(r"(?<![a-z])(article|content|post|entry|story|main|text|body|prose)(?![a-z])")
-ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>][^\s>]*)))?")
 MAY_HIDE = re.compile(r"hidden|display", re.I)
 UNDISPLAYED = re.compile(r"display\s*:\s*none", re.I)
 # Weights that names give; long unlinked text outweighs NAMED, and an article inside makes up for some of either.

@@ -172,6 +172,11 @@ def test_pages_keep_long_text_in_many_small_elements_that_name_boilerplate():
     assert page_text.main_text(page) == "\n".join([long] * 4)
 
 
+@pytest.mark.parametrize("attributes", ["class=it's", 'title="5" tall"', "title='a > b'", 'data-x=a"b', "a = 'b\\' c", '"'])
+def test_pages_read_stray_quotes_as_browsers_do(attributes):
+    assert page_text.main_text(f"<article><p {attributes}>It's a text with \"words\" enough to be one.</p></article>") == "It's a text with \"words\" enough to be one."
+
+
 def test_pages_keep_formulas_and_what_only_mentions_hidden():
     page = """<article><p title="a hidden gem, display: none">The area of a square with sides of this length is
     <math><semantics><mrow><mi>a</mi><mo>=</mo><msup><mi>s</mi><mn>2</mn></msup></mrow><annotation encoding="application/x-tex">a=s^2</annotation></semantics></math>.</p>
