@@ -9,6 +9,7 @@ import duckdb
 TABLE_NAMES = (
     "users", "categories", "coupons", "products", "order_headers", "order_items", "reviews",
     "carts", "cart_items", "inventory_transactions", "checkout_requests", "order_changes",
+    "payments", "product_images", "addresses",
 )
 
 
