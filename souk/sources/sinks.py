@@ -83,6 +83,28 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(where)
 
 
+def _newest_version(spark: SparkSession, path: str) -> int:
+    """The number of the newest committed version of a replaceable table, 0 without any."""
+    fs, p = _fs(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    numbers = sorted((int(n.removeprefix("version=")) for n in names if n.startswith("version=")), reverse=True)
+    return next((n for n in numbers if committed_attempt(spark, f"{path}/version={n}") is not None), 0)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the new version of the table at ``path`` and read it back.
+
+    ``current_table`` shows the old version until the new one is committed, then
+    the new one, never a mixture. Old versions stay for those still reading them.
+    """
+    return write_and_read(df, f"{path}/version={_newest_version(df.sparkSession, path) + 1}")
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version written by ``replace_table``."""
+    return read_output(spark, f"{path}/version={_newest_version(spark, path)}")
+
+
 def append_query(df: DataFrame, root: str, name: str) -> None:
     """Append a query's rows to the stored table ``name`` under ``root``, cast to its declared types.
 
