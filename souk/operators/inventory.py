@@ -185,6 +185,34 @@ def distinct_ledger(ledger: DataFrame) -> DataFrame:
     return ledger.dropDuplicates(["inv_txn_id"])
 
 
+def logged_order() -> Column:
+    """The order whose sale or deleted line a ledger row's reason names exactly; NULL for other reasons."""
+    text = rf"\A(?:{LINE_DELETE_PREFIX}|{SALE_PREFIX})(0|[1-9][0-9]*)\z"
+    return F.regexp_extract("reason", text, 1).try_cast("bigint")
+
+
+def ledger_corrections(products: DataFrame, order_items: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per order and known product whose lines and ledger disagree: units sold, units logged and the movement to add.
+
+    Sales that were logged without any line are corrected too. With the
+    movements added (``correcting_movements``) nothing is left to correct.
+    """
+    sold = distinct_lines(order_items).select("order_id", "product_id", F.col("quantity").alias("_sold"), F.lit(0).alias("_logged"))
+    logged = distinct_ledger(ledger).select(
+        logged_order().alias("order_id"), "product_id", F.lit(0).alias("_sold"), (-F.col("change_qty").cast("bigint")).alias("_logged"))
+    # Both sides are summed in one exchange, so neither has to be joined to the other.
+    sums = sold.unionByName(logged).filter("order_id is not null").groupBy("order_id", "product_id").agg(
+        F.coalesce(F.sum("_sold"), F.lit(0)).cast("bigint").alias("sold_qty"),
+        F.coalesce(F.sum("_logged"), F.lit(0)).cast("bigint").alias("logged_qty"))
+    return known_products(sums.filter("sold_qty != logged_qty"), products).select(
+        "order_id", "product_id", "sold_qty", "logged_qty", (F.col("logged_qty") - F.col("sold_qty")).alias("change_qty"))
+
+
+def correcting_movements(corrections: DataFrame) -> DataFrame:
+    """The ledger movement of each correction, logged as a sale of its order."""
+    return corrections.select("order_id", "product_id", "change_qty", reason(SALE_PREFIX, "order_id").alias("reason"))
+
+
 def reconcile_stock(products: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per product: stored stock, ledger balance (0 without rows) and their difference."""
     bal = distinct_ledger(ledger).groupBy("product_id").agg(F.sum("change_qty").alias("_bal"))

@@ -122,6 +122,22 @@ def recompute_order_totals(spark: SparkSession, root: str) -> DataFrame:
     return read_output(spark, f"{out}/order_headers").select("order_id", "total_amount")
 
 
+def run_repair_ledger(spark: SparkSession, root: str, out: str | None = None) -> str:
+    """Find sales that the ledger lacks or has wrong, and write the movements to append to it; stock stays as it is."""
+    out = out or job_folder(spark, "repair_ledger", root, ("order_items", "inventory_transactions", "products"))
+    t = load_tables(spark, root)
+    found = write_and_read(I.ledger_corrections(t["products"], t["order_items"], t["inventory_transactions"]), f"{out}/corrections")
+    if committed_attempt(spark, f"{out}/inventory_transactions") is None:
+        write_once(_ledger_rows(I.correcting_movements(found), ["order_id", "product_id"], t["inventory_transactions"],
+                                F.current_timestamp()), f"{out}/inventory_transactions")
+    return out
+
+
+def repair_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Per order and product that needed a correction: units sold, units logged and the movement added."""
+    return read_output(spark, f"{run_repair_ledger(spark, root)}/corrections")
+
+
 def restock_transitions(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return I.restock_transitions(t["order_headers"], t["order_changes"])
@@ -248,3 +264,16 @@ SELECT e.product_id, e.started_at, e.ended_at, CAST(MIN(b.balance) AS BIGINT) AS
 FROM e JOIN b ON b.product_id = e.product_id AND b.created_at >= e.started_at
              AND (e.ended_at IS NULL OR b.created_at < e.ended_at)
 GROUP BY ALL"""
+
+REPAIR_LEDGER_SQL = r"""
+WITH s AS (SELECT order_id, product_id, SUM(quantity) AS q
+           FROM (SELECT DISTINCT order_item_id, order_id, product_id, quantity FROM order_items) GROUP BY ALL),
+n AS (SELECT DISTINCT inv_txn_id, product_id, change_qty, reason FROM inventory_transactions),
+o AS (SELECT DISTINCT order_id FROM order_items UNION
+      SELECT TRY_CAST(regexp_extract(reason, '#([0-9]+)$', 1) AS BIGINT) FROM n),
+l AS (SELECT order_id, product_id, -SUM(change_qty) AS q FROM n
+      JOIN o ON reason IN ('order #' || order_id, 'order_item delete order #' || order_id) GROUP BY ALL)
+SELECT order_id, product_id, CAST(COALESCE(s.q, 0) AS BIGINT) AS sold_qty, CAST(COALESCE(l.q, 0) AS BIGINT) AS logged_qty,
+       CAST(COALESCE(l.q, 0) - COALESCE(s.q, 0) AS BIGINT) AS change_qty
+FROM s FULL JOIN l USING (order_id, product_id)
+WHERE COALESCE(s.q, 0) <> COALESCE(l.q, 0) AND product_id IN (SELECT product_id FROM products)"""
