@@ -1,22 +1,25 @@
-"""Maintaining product sales by merging batches into a stored aggregate.
+"""Maintaining product sales by merging monthly batches into a stored aggregate.
 
 Lines are grouped into batches by the UTC month their order was placed (lines
-of unknown orders or undated orders form one last batch).  Each batch is
-summed per product and merged into the stored aggregate by upsert on
-``product_id``; each merged version is written as its own committed folder
-named after the batch, so a batch whose version exists is never applied again.
+of unknown orders or undated orders form one last batch).  The stored aggregate
+holds each batch's totals per product.  Merging batches writes their totals as
+one new version and leaves the others alone; readers take a batch from its
+newest version only, so a batch applied again replaces its earlier totals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.money import REPORT_SUM
 from ..functions.times import utc_month
+from ..streaming.sources import batch_sink, committed_batches, read_batches
 from .reports import distinct_lines, distinct_orders
 
 LAST_BATCH = "undated"
+_VALUES = {"product_id": "bigint", "total_sold": "bigint", "revenue": "decimal(22,2)"}
+TOTALS = "batch string, " + ", ".join(f"{c} {kind}" for c, kind in _VALUES.items())
 
 
 def batched_lines(order_items: DataFrame, order_headers: DataFrame, products: DataFrame) -> DataFrame:
@@ -28,27 +31,33 @@ def batched_lines(order_items: DataFrame, order_headers: DataFrame, products: Da
 
 
 def batch_totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("product_id").agg(
+    """Totals per batch and product."""
+    return lines.groupBy("batch", "product_id").agg(
         F.sum("quantity").cast("bigint").alias("total_sold"),
         F.sum("item_total").cast(REPORT_SUM).alias("revenue"),
     )
 
 
-def merge(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch's per-product totals into the stored aggregate."""
-    if stored is None:
-        return batch
-    s, b = stored.alias("s"), batch.alias("b")
-    return s.join(b, "product_id", "full").select(
-        "product_id",
-        (F.coalesce(F.col("s.total_sold"), F.lit(0)) + F.coalesce(F.col("b.total_sold"), F.lit(0)))
-        .cast("bigint").alias("total_sold"),
-        (F.coalesce(F.col("s.revenue"), F.lit(0)) + F.coalesce(F.col("b.revenue"), F.lit(0)))
-        .cast(REPORT_SUM).alias("revenue"),
-    )
-
-
-def ordered_batches(labels: list[str]) -> list[str]:
-    """Months oldest first, the undated batch last."""
-    months = sorted(x for x in labels if x != LAST_BATCH)
-    return months + ([LAST_BATCH] if LAST_BATCH in labels else [])
+def merge_batches(lines: DataFrame, folder: str, batches: list[str] | None = None) -> None:
+    """Merge batches of ``lines`` into the aggregate at ``folder``: those named, or those it lacks.
+
+    A named batch without lines is emptied. A merge that was stopped has changed
+    nothing and is run again.
+    """
+    spark = lines.sparkSession
+    if batches is None:
+        held = read_batches(spark, folder, TOTALS).select("batch").distinct()
+        totals = batch_totals(lines.join(held, "batch", "left_anti"))
+    else:
+        marks = spark.createDataFrame([(b,) for b in batches], "batch string")
+        empty = marks.select("batch", *[F.lit(None).cast(kind).alias(c) for c, kind in _VALUES.items()])
+        totals = batch_totals(lines.filter(F.col("batch").isin(batches))).unionByName(empty)
+    batch_sink(folder)(totals, len(committed_batches(spark, folder)))
+
+
+def merged_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and revenue per product over the newest version of every batch."""
+    held = read_batches(spark, folder, TOTALS)
+    newest = held.groupBy("batch").agg(F.max("batch_id").alias("batch_id"))
+    return held.join(newest, ["batch", "batch_id"], "left_semi").filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.sum("total_sold").cast("bigint").alias("total_sold"), F.sum("revenue").cast(REPORT_SUM).alias("revenue"))

@@ -12,12 +12,14 @@ Kept rows form the clean tables, rejected rows go to a quarantine with their rul
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import blind
 from ..sources.schemas import FOREIGN_KEYS, LOAD_ORDER, TABLES
+from ..sources.sinks import side_by_side
 from ..sources.tables import Tables, with_optional
 from . import quality as Q
 from .catalog import apply_defaults
@@ -73,23 +75,34 @@ def _without_parents(judged: DataFrame, columns: list[str], lost: DataFrame) ->
     return judged.withColumn("rules", rules).drop(*[f"_lost_{c}" for c in columns])
 
 
+def generations(tables: list[str]) -> list[list[str]]:
+    """The tables in groups: each refers only to tables of earlier groups, or to itself."""
+    depth: dict[str, int] = {}
+    for n in tables:
+        depth[n] = 1 + max((depth[p] for child, _, p in FOREIGN_KEYS if child == n and p != n), default=-1)
+    return [[n for n in tables if depth[n] == d] for d in range(max(depth.values()) + 1)]
+
+
 def load(raw: Tables, materialise) -> LoadResult:
     """Validate the raw tables.  ``materialise(df, name)`` writes a frame and returns it read back.
 
     ``raw`` must hold every table of the load order; optional tables follow if it
-    has them.  Each row is judged once and stored with its failures, from which
-    both the clean table and the quarantine are read.
+    has them.  A row fails by its key alone, so the failed rows, which are few,
+    are stored first and the clean table is every other row.  Tables that do not
+    refer to each other are judged at the same time.
     """
     spark = raw.spark
     tables = with_optional(raw, LOAD_ORDER)
-    deduped = {n: materialise(raw[n].distinct(), f"_distinct/{n}") for n in tables}
+    copies = side_by_side(spark, [partial(materialise, raw[n].distinct(), f"_distinct/{n}") for n in tables])
+    deduped = dict(zip(tables, copies, strict=True))
     dt = Tables(spark, None, deduped)
     rules = materialise(row_rules(dt), "_rules")
     per_key = rules.groupBy("table_name", "row_key").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
 
     kept: dict[str, DataFrame] = {}
     quarantine: dict[str, DataFrame] = {}
-    for n in tables:
+
+    def judge(n: str) -> None:
         key = TABLES[n].key
         bad = per_key.filter(F.col("table_name") == n).select(F.col("row_key").alias(key), "rules")
         judged = deduped[n].join(bad, key, "left").withColumn(
@@ -105,9 +118,13 @@ def load(raw: Tables, materialise) -> LoadResult:
             # A category whose parent was dropped drops out in turn; repeat until stable.
             judged = materialise(judged, f"_judged/{n}/round={rnd}")
             rnd += 1
-        judged = materialise(judged.select(*deduped[n].columns, "rules"), f"_judged/{n}/last")
-        kept[n] = materialise(judged.filter(F.col("rules").isNull()).drop("rules"), f"clean/{n}")
-        quarantine[n] = judged.filter(F.col("rules").isNotNull())
+        failed = judged.filter(F.col("rules").isNotNull()).select(*deduped[n].columns, "rules")
+        quarantine[n] = materialise(failed, f"quarantine/{n}")
+        kept[n] = materialise(deduped[n].filter(F.col(key).isNotNull()).join(
+            quarantine[n].select(key), key, "left_anti").select(*deduped[n].columns), f"clean/{n}")
+
+    for group in generations(tables):
+        side_by_side(spark, [partial(judge, n) for n in group])
 
     marks = []
     for n in tables:

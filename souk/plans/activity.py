@@ -17,7 +17,7 @@ from ..operators import activity as A
 from ..operators import checkout as C
 from ..operators import inventory as I
 from ..operators.reports import distinct_lines
-from ..sources.sinks import committed_attempt, read_output, write_and_read, write_once
+from ..sources.sinks import committed_attempt, read_output, write_all, write_and_read, write_once
 from ..sources.tables import Tables, load_tables
 from .checkout import CHECKOUT_ORDER_LINES_SQL, INPUTS, checkout_into
 from .inventory import RESTOCK_ORDERS_SQL, job_folder
@@ -59,7 +59,8 @@ def run_order_activity(spark: SparkSession, root: str, out: str | None = None) -
         "cart_items": C.clear_carts(t["cart_items"], new("accepted")),
         "rejected_requests": new("rejects").join(t["checkout_requests"], "request_id"),
     }
-    published = [(name, write_once(df, f"{out}/{name}")) for name, df in state.items()]
+    write_all(spark, out, state)
+    published = [(name, committed_attempt(spark, f"{out}/{name}")) for name in state]
     write_once(spark.createDataFrame(published, "table_name string, folder string").coalesce(1), f"{out}/published")
     return out
 

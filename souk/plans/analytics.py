@@ -11,8 +11,9 @@ from ..operators import incremental as N
 from ..operators import layout as Y
 from ..operators import sketches as S
 from ..session import work_dir
-from ..sources.sinks import committed_attempt, input_fingerprint, read_output, write_and_read, write_once
+from ..sources.sinks import committed_attempt, input_fingerprint, write_once
 from ..sources.tables import load_tables, table_path
+from ..streaming.sources import committed_batches
 
 HEAVY_PHI = 0.01
 HEAVY_EPSILON = 0.001
@@ -60,26 +61,16 @@ def write_clustered(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_product_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Merge monthly batches of lines into the stored product aggregate, oldest first.
+    """Merge all monthly batches of lines into a stored aggregate and read product sales from it.
 
-    Each merged version is committed under ``state/batch=<label>``; a rerun
-    skips every batch whose version exists and continues from the latest one.
+    A rerun finds the batches merged and only reads.
     """
     out = _folder(spark, "incremental_product_sales", root, ("products", "order_items", "order_headers"))
     t = load_tables(spark, root)
-    lines = write_and_read(N.batched_lines(t["order_items"], t["order_headers"], t["products"]),
-                           f"{out}/_batches", partition_by=["batch"])
-    labels = N.ordered_batches([r["batch"] for r in lines.select("batch").distinct().collect()])
-    stored = None
-    for label in labels:
-        path = f"{out}/state/batch={label}"
-        if committed_attempt(spark, path) is None:
-            merged = N.merge(stored, N.batch_totals(lines.filter(F.col("batch") == label)))
-            write_once(merged, path)
-        stored = read_output(spark, path)
-    if stored is None:
-        return spark.createDataFrame([], "product_id bigint, name string, total_sold bigint, revenue decimal(22,2)")
-    return stored.join(t["products"].select("product_id", "name"), "product_id").select(
+    folder = f"{out}/monthly_totals"
+    if not committed_batches(spark, folder):
+        N.merge_batches(N.batched_lines(t["order_items"], t["order_headers"], t["products"]), folder)
+    return N.merged_totals(spark, folder).join(t["products"].select("product_id", "name"), "product_id").select(
         "product_id", "name", "total_sold", "revenue")
 
 

@@ -24,14 +24,16 @@ def _run_folder(spark: SparkSession, job: str, run_id: str | None) -> str:
     return f"{work_dir(spark)}/{job}/run={run_id or uuid.uuid4().hex}"
 
 
-def delete_users(spark: SparkSession, root: str, keys: DataFrame, run_id: str | None = None) -> DataFrame:
+def delete_users(spark: SparkSession, root: str, keys: DataFrame, run_id: str | None = None,
+                 optional: bool = True) -> DataFrame:
     """Delete users (``keys.user_id``) with their cascades; blocked users stay.
 
     Writes each changed table to the run folder and returns, per table, the
-    number of distinct surviving rows and the sum of their keys.
+    number of distinct surviving rows and the sum of their keys.  Without
+    ``optional``, pictures, payments and addresses stay as they are.
     """
     out = _run_folder(spark, "delete_users", run_id)
-    t = load_tables(spark, root)
+    t = load_tables(spark, root, optional=optional)
     keys = write_and_read(keys.select("user_id").distinct(), f"{out}/_keys")
     written = {}
     for name, df in C.delete_users(t, keys, lambda df, n: write_and_read(df, f"{out}/{n}")).items():

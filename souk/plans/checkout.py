@@ -20,7 +20,7 @@ from ..functions.money import REPORT_SUM
 from ..operators import checkout as C
 from ..operators import pricing
 from ..session import work_dir
-from ..sources.sinks import committed_attempt, input_fingerprint, read_output, write_and_read, write_once
+from ..sources.sinks import all_committed, input_fingerprint, read_output, write_all, write_and_read, write_once
 from ..sources.tables import load_tables, table_path
 
 INPUTS = ("checkout_requests", "carts", "cart_items", "products", "coupons", "order_headers", "order_items",
@@ -49,11 +49,13 @@ def checkout_into(t, requests: DataFrame, max_order: int, max_line: int, max_txn
     headers = C.build_headers(accepted, lines)
     if keep_discount:
         headers = C.with_discounted_totals(headers, accepted, t["coupons"])
-    write_once(headers, f"{out}/order_headers")
-    write_once(lines.drop("requested_at"), f"{out}/order_items")
-    write_once(C.ledger_rows(lines, max_line, max_txn), f"{out}/inventory_transactions")
-    write_once(accepted.select("request_id", "cart_id", "created_order_id"), f"{out}/accepted")
-    write_once(decided.filter(F.col("reason").isNotNull()).select("request_id", "reason"), f"{out}/rejects")
+    write_all(spark, out, {
+        "order_headers": headers,
+        "order_items": lines.drop("requested_at"),
+        "inventory_transactions": C.ledger_rows(lines, max_line, max_txn),
+        "accepted": accepted.select("request_id", "cart_id", "created_order_id"),
+        "rejects": decided.filter(F.col("reason").isNotNull()).select("request_id", "reason"),
+    })
     write_once(C.build_receipts(accepted, read_output(spark, f"{out}/order_headers"), t["coupons"]),
                f"{out}/receipts")
     return lines
@@ -66,15 +68,17 @@ def run_checkout(spark: SparkSession, root: str, out: str | None = None, keep_di
     the total after the coupon.
     """
     out = out or checkout_folder(spark, root) + ("-discounted" if keep_discount else "")
-    if committed_attempt(spark, f"{out}/cart_items") is not None:
+    if all_committed(spark, out, ("products", "cart_items")):
         return out
     t = load_tables(spark, root)
     maxima = max_keys((t["order_headers"], "order_id"), (t["order_items"], "order_item_id"),
                       (t["inventory_transactions"], "inv_txn_id"))
     lines = checkout_into(t, t["checkout_requests"], *maxima, out, keep_discount=keep_discount)
     # Touched products are stamped with the time of their latest sale.
-    write_once(C.lower_stock(t["products"], lines), f"{out}/products")
-    write_once(C.clear_carts(t["cart_items"], read_output(spark, f"{out}/accepted")), f"{out}/cart_items")
+    write_all(spark, out, {
+        "products": C.lower_stock(t["products"], lines),
+        "cart_items": C.clear_carts(t["cart_items"], read_output(spark, f"{out}/accepted")),
+    })
     return out
 
 

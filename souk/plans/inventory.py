@@ -16,7 +16,7 @@ from ..functions.times import instant
 from ..operators import inventory as I
 from ..operators import reports as R
 from ..session import work_dir
-from ..sources.sinks import committed_attempt, input_fingerprint, read_output, write_and_read, write_once
+from ..sources.sinks import all_committed, committed_attempt, input_fingerprint, read_output, write_all, write_and_read, write_once
 from ..sources.tables import load_tables, table_path
 
 STOCK_DELTAS_SINCE = "2024-12-01 00:00:00"
@@ -83,7 +83,7 @@ def run_restock_orders(spark: SparkSession, root: str, out: str | None = None) -
     """Apply status changes; return stock per product for each cancellation or return."""
     inputs = ("order_headers", "order_items", "order_changes", "products", "inventory_transactions")
     out = out or job_folder(spark, "restock_orders", root, inputs)
-    if committed_attempt(spark, f"{out}/order_headers") is not None:
+    if all_committed(spark, out, ("inventory_transactions", "products", "order_headers")):
         return out
     t = load_tables(spark, root)
     applied = write_and_read(I.applied_status_changes(t["order_headers"], t["order_changes"]), f"{out}/_applied")
@@ -92,10 +92,13 @@ def run_restock_orders(spark: SparkSession, root: str, out: str | None = None) -
     numbered = assign_ids(moves, ["seq", "product_id"], "inv_txn_id", max_key(t["inventory_transactions"], "inv_txn_id"),
                           materialise=lambda df: write_and_read(df, f"{out}/restocks"))
     stamped = numbered.join(t["order_changes"].select("seq", "changed_at").dropDuplicates(["seq"]), "seq", "left")
-    write_once(stamped.select("inv_txn_id", "product_id", F.col("change_qty").cast("int").alias("change_qty"), "reason",
-                              F.col("changed_at").alias("created_at")), f"{out}/inventory_transactions")
-    write_once(I.adjust_stock(t["products"], numbered, F.current_timestamp()), f"{out}/products")
-    write_once(I.apply_status_updates(t["order_headers"], t["order_changes"], applied), f"{out}/order_headers")
+    write_all(spark, out, {
+        "inventory_transactions": stamped.select(
+            "inv_txn_id", "product_id", F.col("change_qty").cast("int").alias("change_qty"), "reason",
+            F.col("changed_at").alias("created_at")),
+        "products": I.adjust_stock(t["products"], numbered, F.current_timestamp()),
+        "order_headers": I.apply_status_updates(t["order_headers"], t["order_changes"], applied),
+    })
     return out
 
 

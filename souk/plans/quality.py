@@ -1,4 +1,8 @@
-"""Runnable integrity checks, the combined data-quality summary and the validated rebuild."""
+"""Runnable integrity checks, the combined data-quality summary and the validated rebuild.
+
+They cover the twelve core tables, and with ``optional=True`` also the pictures,
+payments and addresses that the folder holds.
+"""
 
 from __future__ import annotations
 
@@ -12,62 +16,60 @@ from ..sources.sinks import committed_attempt, input_fingerprint, read_output, w
 from ..sources.tables import load_tables, table_path
 
 
-def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_not_null(load_tables(spark, root))
+def check_not_null(spark: SparkSession, root: str, optional: bool = False) -> DataFrame:
+    return Q.check_not_null(load_tables(spark, root, optional=optional))
 
 
-def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_primary_keys(load_tables(spark, root))
+def check_primary_keys(spark: SparkSession, root: str, optional: bool = False) -> DataFrame:
+    return Q.check_primary_keys(load_tables(spark, root, optional=optional))
 
 
-def check_unique(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_unique(load_tables(spark, root))
+def check_unique(spark: SparkSession, root: str, optional: bool = False) -> DataFrame:
+    return Q.check_unique(load_tables(spark, root, optional=optional))
 
 
-def check_enums(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_enums(load_tables(spark, root))
+def check_enums(spark: SparkSession, root: str, optional: bool = False) -> DataFrame:
+    return Q.check_enums(load_tables(spark, root, optional=optional))
 
 
 def check_ranges(spark: SparkSession, root: str) -> DataFrame:
     return Q.check_ranges(load_tables(spark, root))
 
 
-def check_types(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_types(load_tables(spark, root))
+def check_types(spark: SparkSession, root: str, optional: bool = False) -> DataFrame:
+    return Q.check_types(load_tables(spark, root, optional=optional))
 
 
-def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_foreign_keys(load_tables(spark, root))
+def check_foreign_keys(spark: SparkSession, root: str, optional: bool = False) -> DataFrame:
+    return Q.check_foreign_keys(load_tables(spark, root, optional=optional))
 
 
-def _folder(spark: SparkSession, job: str, root: str) -> str:
-    digest = input_fingerprint(spark, [table_path(root, n) for n in LOAD_ORDER + OPTIONAL_TABLES])
+def _folder(spark: SparkSession, job: str, root: str, optional: bool) -> str:
+    digest = input_fingerprint(spark, [table_path(root, n) for n in LOAD_ORDER + (OPTIONAL_TABLES if optional else ())])
     return f"{work_dir(spark)}/{job}/run={digest}"
 
 
-def validate_dataset(spark: SparkSession, root: str) -> DataFrame:
+def validate_dataset(spark: SparkSession, root: str, optional: bool = False) -> DataFrame:
     """Every check over every table: the detailed violations are written beside the summary."""
-    out = _folder(spark, "validate_dataset", root)
-    details = write_and_read(Q.all_violations(load_tables(spark, root)), f"{out}/violations")
+    out = _folder(spark, "validate_dataset", root, optional)
+    details = write_and_read(Q.all_violations(load_tables(spark, root, optional=optional)), f"{out}/violations")
     write_once(Q.summarise(details), f"{out}/summary")
     return read_output(spark, f"{out}/summary")
 
 
-def run_load_dataset(spark: SparkSession, root: str, out: str | None = None) -> str:
+def run_load_dataset(spark: SparkSession, root: str, out: str | None = None, optional: bool = False) -> str:
     """Rebuild the dataset at ``root`` into ``out``: ``clean/<table>``, ``quarantine/<table>``, ``summary``."""
-    out = out or _folder(spark, "load_dataset", root)
+    out = out or _folder(spark, "load_dataset", root, optional)
     if committed_attempt(spark, f"{out}/summary") is not None:
         return out
-    raw = load_tables(spark, root)
+    raw = load_tables(spark, root, optional=optional)
     result = L.load(raw, lambda df, name: write_and_read(df, f"{out}/{name}"))
-    for n, q in result.quarantine.items():
-        write_once(q, f"{out}/quarantine/{n}")
     write_once(result.summary, f"{out}/summary")
     return out
 
 
-def load_dataset(spark: SparkSession, root: str) -> DataFrame:
-    out = run_load_dataset(spark, root)
+def load_dataset(spark: SparkSession, root: str, optional: bool = False) -> DataFrame:
+    out = run_load_dataset(spark, root, optional=optional)
     return read_output(spark, f"{out}/summary")
 
 

@@ -11,11 +11,18 @@ inputs, so any committed attempt is the answer.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Spark jobs that one program submits at the same time.
+JOBS_AT_ONCE = 4
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -83,6 +90,24 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(where)
 
 
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable]) -> list:
+    """Run Spark jobs that do not need each other at the same time; their results in order.
+
+    While one job waits for its last tasks, another uses the free executors.
+    """
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]]
+
+
+def write_all(spark: SparkSession, out: str, outputs: Mapping[str, DataFrame]) -> None:
+    """``write_once`` for outputs that do not need each other, each in the folder ``out``/name."""
+    side_by_side(spark, [lambda name=name, df=df: write_once(df, f"{out}/{name}") for name, df in outputs.items()])
+
+
+def all_committed(spark: SparkSession, out: str, names: Iterable[str]) -> bool:
+    return all(committed_attempt(spark, f"{out}/{name}") is not None for name in names)
+
+
 def _newest_version(spark: SparkSession, path: str) -> int:
     """The number of the newest committed version of a replaceable table, 0 without any."""
     fs, p = _fs(spark, path)

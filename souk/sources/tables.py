@@ -31,12 +31,15 @@ class Tables(Mapping):
 
     ``replace`` returns a new mapping with some tables swapped, which is how jobs
     that change tables hand on their results without touching their input.
+    With ``optional=False`` the optional tables in the folder count as absent.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None, frames: Mapping[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str | None, frames: Mapping[str, DataFrame] | None = None,
+                 optional: bool = True):
         self.spark = spark
         self.root = root
         self._frames = dict(frames or {})
+        self._optional = optional
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -51,7 +54,7 @@ class Tables(Mapping):
             return True
         if self.root is None or name not in TABLES:
             return False
-        return name not in OPTIONAL_TABLES or path_exists(self.spark, table_path(self.root, name))
+        return name not in OPTIONAL_TABLES or self._optional and path_exists(self.spark, table_path(self.root, name))
 
     def __iter__(self):
         return iter(dict.fromkeys([n for n in TABLES if n in self] + list(self._frames)))
@@ -62,7 +65,7 @@ class Tables(Mapping):
     def replace(self, **frames: DataFrame) -> Tables:
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.root, merged)
+        return Tables(self.spark, self.root, merged, self._optional)
 
 
 def with_optional(t: Mapping[str, DataFrame], names: Iterable[str]) -> list[str]:
@@ -70,9 +73,9 @@ def with_optional(t: Mapping[str, DataFrame], names: Iterable[str]) -> list[str]
     return [*names, *(n for n in OPTIONAL_TABLES if n in t)]
 
 
-def load_tables(spark: SparkSession, root: str, names: Iterable[str] | None = None) -> Tables:
+def load_tables(spark: SparkSession, root: str, names: Iterable[str] | None = None, optional: bool = True) -> Tables:
     """All marketplace tables under ``root``; only the ones a job touches are scanned."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, optional=optional)
     for n in names or ():
         t[n]
     return t

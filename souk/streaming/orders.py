@@ -30,7 +30,7 @@ from ..operators.inventory import DELETE_LINE_OP, STATUS_OP
 from ..operators.reports import distinct_lines, distinct_orders
 from ..sources.schemas import ORDER_STATES, RESTOCK_STATES
 from ..sources.tables import load_tables
-from .sources import batch_sink, maybe_compact, read_batches, read_updates, run_until_caught_up, stream_folder, table_stream
+from .sources import batch_sink, maybe_compact, read_batches, read_updates, run_until_caught_up, stored_side, stream_folder, table_stream
 
 OUTPUT_SCHEMA = (
     "kind string, order_id long, seq long, status string, status_at timestamp, deleted array<long>, dropped long"
@@ -85,18 +85,22 @@ def _apply_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     yield pd.DataFrame.from_records(out, columns=_OUTPUT_COLUMNS)
 
 
-def order_change_states(changes: DataFrame, order_headers: DataFrame) -> DataFrame:
+def starting_statuses(order_headers: DataFrame) -> DataFrame:
+    """Each order once, with the status that the change stream starts from."""
+    return distinct_orders(order_headers).select(
+        "order_id", canonical_or_stored("order_status", ORDER_STATES).alias("stored_status"))
+
+
+def order_change_states(changes: DataFrame, starting: DataFrame) -> DataFrame:
     """Run the per-order state machine over a stream of order changes.
 
     Changes of unknown orders are skipped by the stream-static join with the
-    stored headers, which also supplies each order's starting status.
+    stored orders, which also supplies each order's starting status.
     """
-    headers = distinct_orders(order_headers).select(
-        "order_id", canonical_or_stored("order_status", ORDER_STATES).alias("stored_status"))
     prepared = changes.select(
         "seq", "order_id", "op", "order_item_id", "changed_at",
         canonical("new_status", ORDER_STATES).alias("new_status"),
-    ).join(headers, "order_id")
+    ).join(starting, "order_id")
     return prepared.groupBy("order_id").applyInPandasWithState(
         _apply_changes, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
@@ -127,7 +131,7 @@ def run_restock_stream(spark: SparkSession, root: str, source: str | None = None
     out = out or stream_folder(spark, "stream_restocks", root)
     t = load_tables(spark, root)
     changes = table_stream(spark, source or root, "order_changes", max_files_per_trigger)
-    states = order_change_states(changes, t["order_headers"])
+    states = order_change_states(changes, stored_side(starting_statuses(t["order_headers"]), out, root, "order_headers"))
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
@@ -153,7 +157,7 @@ def run_status_stream(spark: SparkSession, root: str, source: str | None = None,
     out = out or stream_folder(spark, "stream_status_upsert", root)
     t = load_tables(spark, root)
     changes = table_stream(spark, source or root, "order_changes", max_files_per_trigger)
-    states = order_change_states(changes, t["order_headers"])
+    states = order_change_states(changes, stored_side(starting_statuses(t["order_headers"]), out, root, "order_headers"))
     sink = batch_sink(f"{out}/status", lambda d, _: d.filter(F.col("kind") == "status").select(
         "order_id", F.col("seq").alias("last_seq"), "status", "status_at"))
     run_until_caught_up(states.writeStream.foreachBatch(sink), f"{out}/_checkpoint")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from ..sources.schemas import TABLES
-from ..sources.sinks import committed_attempt, is_folder, path_exists, write_once
+from ..sources.sinks import committed_attempt, input_fingerprint, is_folder, path_exists, write_and_read, write_once
 from ..sources.tables import table_path
 
 
@@ -45,6 +45,14 @@ def stream_folder(spark: SparkSession, job: str, root: str) -> str:
     return f"{work_dir(spark)}/{job}/stream={hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
 
 
+def stored_side(df: DataFrame, out: str, root: str, name: str) -> DataFrame:
+    """What a stream joins with every micro-batch, derived once from table ``name`` and read back.
+
+    Otherwise each micro-batch would derive it anew. A later run derives it again if the table has changed.
+    """
+    return write_and_read(df, f"{out}/_stored/{name}-{input_fingerprint(df.sparkSession, [table_path(root, name)])}")
+
+
 def run_until_caught_up(writer, checkpoint: str) -> None:
     """Process everything available now, then stop; a rerun resumes from ``checkpoint``."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

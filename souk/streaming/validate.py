@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..sources.schemas import TABLES
 from ..sources.tables import load_tables
-from .sources import batch_sink, maybe_compact, read_batches, read_updates, run_until_caught_up, stream_folder, table_stream
+from .sources import batch_sink, maybe_compact, read_batches, read_updates, run_until_caught_up, stored_side, stream_folder, table_stream
 
 REQUIRED = ("order_id", "product_id", "seller_id", "unit_price", "quantity", "item_total")
 PARENTS = (("order_id", "order_headers"), ("product_id", "products"), ("seller_id", "users"))
@@ -27,13 +27,16 @@ LINE_COLUMNS = [c for c, _ in TABLES["order_items"].columns]
 _LINE_SCHEMA = ", ".join(f"{c} {d.simpleString()}" for c, d in TABLES["order_items"].columns)
 
 
-def line_failures(lines: DataFrame, tables) -> DataFrame:
-    """Lines with the array of ``column:rule`` failures they carry (required columns, references)."""
+def line_failures(lines: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Lines with the array of ``column:rule`` failures they carry (required columns, references).
+
+    ``parents`` holds the distinct keys of each referenced table.
+    """
     df = lines
     flags = [F.when(F.col(c).isNull(), F.lit(f"{c}:not_null")) for c in REQUIRED]
     for col, parent in PARENTS:
         has = f"_has_{col}"
-        keys = tables[parent].select(F.col(TABLES[parent].key).alias(col)).distinct().withColumn(has, F.lit(True))
+        keys = parents[parent].select(F.col(TABLES[parent].key).alias(col), F.lit(True).alias(has))
         df = df.join(keys, col, "left")
         flags.append(F.when(F.col(col).isNotNull() & F.col(has).isNull(), F.lit(f"{col}:foreign_key")))
     return df.select(*LINE_COLUMNS, F.array_compact(F.array(*flags)).alias("failures"))
@@ -49,10 +52,11 @@ def run_validation_stream(spark: SparkSession, root: str, source: str | None = N
                           max_files_per_trigger: int | None = None) -> str:
     out = out or stream_folder(spark, "stream_validate_order_items", root)
     t = load_tables(spark, root)
+    parents = {p: stored_side(t[p].select(TABLES[p].key).distinct(), out, root, p) for _, p in PARENTS}
     lines = table_stream(spark, source or root, "order_items", max_files_per_trigger)
 
     def first_arrivals(df: DataFrame, batch_id: int) -> None:
-        checked = line_failures(df, t).persist()
+        checked = line_failures(df, parents).persist()
         batch_sink(f"{out}/clean", lambda d, _: d.filter(F.size("failures") == 0).drop("failures"))(checked, batch_id)
         batch_sink(f"{out}/quarantine", lambda d, _: d.filter(F.size("failures") > 0))(checked, batch_id)
         checked.unpersist()

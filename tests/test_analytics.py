@@ -1,8 +1,10 @@
 import os
+from decimal import Decimal
 
 import pandas as pd
 import pytest
 
+from souk.operators import incremental as N
 from souk.plans import analytics as P
 from souk.plans import reports as R
 from tests.oracle import assert_same_rows
@@ -125,6 +127,25 @@ def test_incremental_sales_equal_product_sales(spark, request, which):
     assert_same_rows(P.incremental_product_sales(spark, root), root, R.PRODUCT_SALES_SQL)
 
 
+def test_a_batch_merged_again_replaces_its_totals(spark, scratch):
+    def lines(*rows):
+        return spark.createDataFrame(rows, "product_id bigint, quantity int, item_total decimal(12,2), batch string")
+
+    def totals():
+        return {r.product_id: (r.total_sold, float(r.revenue)) for r in N.merged_totals(spark, scratch).collect()}
+
+    january = [(1, 2, Decimal(20), "2024-01"), (1, 1, Decimal(10), "2024-01"), (2, 5, Decimal(5), "2024-01")]
+    N.merge_batches(lines(*january), scratch)
+    assert totals() == {1: (3, 30.0), 2: (5, 5.0)}
+    february = (1, 4, Decimal(40), "2024-02")
+    N.merge_batches(lines(*january, february), scratch)  # January is there already
+    assert totals() == {1: (7, 70.0), 2: (5, 5.0)}
+    N.merge_batches(lines(january[0], february), scratch, ["2024-01"])
+    assert totals() == {1: (6, 60.0)}
+    N.merge_batches(lines(january[0]), scratch, ["2024-02"])
+    assert totals() == {1: (2, 20.0)}
+
+
 @pytest.mark.parametrize("name,sql", [("category_paths", P.CATEGORY_PATHS_SQL),
                                       ("category_sales_rollup", P.CATEGORY_SALES_ROLLUP_SQL)])
 @pytest.mark.parametrize("which", ["sf001", "odd_root"])
