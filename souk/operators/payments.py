@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.money import REPORT_SUM, cent
 from ..functions.sequence import place_in_order, running_total
 from ..functions.text import blind_equals, in_domain
+from ..session import ensure_checkpoint_dir
 from ..sources.schemas import PAYMENT_STATES, RESTOCK_STATES
 from .reports import distinct_lines, distinct_orders
 
@@ -62,11 +63,14 @@ def split_among_sellers(due: DataFrame, order_items: DataFrame) -> DataFrame:
     to zero or less get nothing. An order with very many sellers spreads over
     several tasks.
     """
-    lines = distinct_lines(order_items).join(due.select("order_id"), "order_id", "left_semi")
-    weights = lines.filter("seller_id is not null").groupBy("order_id", "seller_id").agg(
-        (F.sum("item_total") * 100).cast(CENTS).alias("_weight")).filter("_weight > 0")
-    whole = weights.groupBy("order_id").agg(F.sum("_weight").cast(CENTS).alias("_whole"))
-    shares = weights.join(whole.join(due.select("order_id", "cents"), "order_id"), "order_id").select(
+    ensure_checkpoint_dir(order_items.sparkSession)
+    # Summed once and stored: the orders' totals and the shares both come from it, each in tasks that hold little else.
+    weights = distinct_lines(order_items).filter("seller_id is not null").groupBy("order_id", "seller_id").agg(
+        (F.sum("item_total") * 100).cast(CENTS).alias("_weight")).filter("_weight > 0").checkpoint()
+    # Totals and money meet in one sum by order, which takes less memory than a join.
+    totals = weights.select("order_id", "_weight").unionByName(due.select("order_id", "cents"), allowMissingColumns=True).groupBy(
+        "order_id").agg(F.sum("_weight").cast(CENTS).alias("_whole"), F.max("cents").alias("cents")).filter("_whole > 0 and cents > 0")
+    shares = weights.join(totals, "order_id").select(
         "order_id", "seller_id", "_whole", F.expr("cents * _weight div _whole").alias("_share"),
         F.expr("-(cents * _weight % _whole)").alias("_lost"))
     placed = place_in_order(shares, "order_id", "_lost", "seller_id")

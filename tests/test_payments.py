@@ -4,6 +4,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from souk.functions.sequence import place_in_order
 from souk.operators import payments as P
 from souk.plans import payments as jobs
 from souk.sources import sinks
@@ -52,6 +53,22 @@ def test_refunded_and_held_money(spark):
     assert statuses == {0: "refunded", 1: "refunded", 2: "failed", 3: "success", 4: "success", 5: "success", 6: "success", 7: None}
 
 
+def test_sellers_lines_are_summed_once(spark):
+    """Totals and shares come from the same stored sums, so no task holds the lines of its orders twice."""
+    due = spark.createDataFrame([(1, D(1000))], f"order_id bigint, cents {P.CENTS}")
+    items = table_frame(spark, "order_items", [dict(order_item_id=i, order_id=1, seller_id=i % 2, item_total=D("1.00")) for i in range(4)])
+    placed = []
+
+    def kept(df, *order):
+        placed.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return place_in_order(df, *order)
+
+    with pytest.MonkeyPatch.context() as m:
+        m.setattr(P, "place_in_order", kept)
+        assert sorted(map(tuple, P.split_among_sellers(due, items).collect())) == [(1, 0, 500), (1, 1, 500)]
+    assert "item_total" not in placed[0]
+
+
 def test_no_payments(spark):
     assert settled(spark, [], [(1, 90, "returned")], [(1, 5, "5.00")]) == ({}, {})
 
