@@ -25,31 +25,41 @@ SECRET_COLUMNS = ("password_hash",)
 
 
 def records_of_users(t: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per record that belongs to a known user: ``user_id``, ``table_name``, ``row_key`` and ``record``.
+    """One row per record that belongs to a known user, sorted by user: ``user_id``, ``table_name``, ``row_key`` and ``record``.
 
     ``record`` is the whole row as JSON, NULLs included and password hashes left
     out. What a seller's products were ordered or reviewed as belongs to the
     customer. Repeated rows count once. Tables that the dataset lacks are skipped.
     """
-    users = t["users"].select(F.col("user_id").alias("_user"))
+    users = t["users"].select(F.col("user_id").alias("_user")).distinct()
+
+    def of_user(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn("_user", F.col(OWNED_BY_USER[name])).join(users, "_user", "left_semi")
 
     def owned(name: str) -> DataFrame:
-        rows = t[name].dropDuplicates([TABLES[name].key])
         if name in OWNED_BY_USER:
-            return rows.withColumn("_user", F.col(OWNED_BY_USER[name])).join(users, "_user", "left_semi")
+            return of_user(t[name], name)
         column, parent = OWNED_THROUGH[name]
-        return rows.join(owned(parent).select("_user", F.col(TABLES[parent].key).alias(column)), column)
+        key = TABLES[parent].key
+        owners = t[parent].select(key, OWNED_BY_USER[parent]).dropDuplicates([key])
+        return t[name].join(of_user(owners, parent).select("_user", F.col(key).alias(column)), column)
 
     def records(name: str) -> DataFrame:
         told = F.struct(*[c for c in TABLES[name].column_names if c not in SECRET_COLUMNS])
-        as_json = F.to_json(told, {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
         return owned(name).select(F.col("_user").alias("user_id"), F.lit(name).alias("table_name"),
-                                  F.col(TABLES[name].key).alias("row_key"), as_json.alias("record"))
+                                  F.col(TABLES[name].key).alias("row_key"), told.alias(name))
 
-    return reduce(DataFrame.unionByName, [records(n) for n in (*OWNED_BY_USER, *OWNED_THROUGH) if n in t])
+    names = [n for n in (*OWNED_BY_USER, *OWNED_THROUGH) if n in t]
+    together = kept_together(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [records(n) for n in names]))
+    # Texts are made last: they are several times as large as the values that have to be exchanged and sorted.
+    form = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return together.select("user_id", "table_name", "row_key", F.coalesce(*[F.to_json(n, form) for n in names]).alias("record"))
 
 
 def kept_together(records: DataFrame) -> DataFrame:
-    """The records sorted by user. A user with very many of them spreads over neighbouring files."""
+    """The records sorted by user, each once. A user with very many of them spreads over neighbouring files.
+
+    Sorting brings copies together, so whole records are not exchanged a second time to find them.
+    """
     order = ("user_id", "table_name", "row_key")
-    return records.repartitionByRange(*order).sortWithinPartitions(*order)
+    return records.repartitionByRange(*order).dropDuplicates([*order]).sortWithinPartitions(*order)

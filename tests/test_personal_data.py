@@ -31,3 +31,12 @@ def test_records_are_whole_and_belong_to_the_customer(spark):
         (1, "order_headers", 7), (1, "order_items", 3), (1, "reviews", 1), (1, "users", 1), (2, "products", 5), (2, "users", 2)]
     ann = json.loads(next(r.record for r in found if r.row_key == 1 and r.table_name == "users"))
     assert ann["username"] == "ann" and ann["email"] is None and "password_hash" not in ann
+
+
+def test_whole_records_are_exchanged_twice_at_most(spark, sf0001):
+    """Once to find their user and once to be sorted; copies are found while sorting."""
+    found = records_of_users(Tables(spark, sf0001))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1
+    above, below = plan.split("RepartitionByExpression")
+    assert "first(order_items" in above and "first(quantity" not in below and "StructsToJson" not in below
