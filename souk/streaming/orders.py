@@ -1,88 +1,39 @@
 """The order change stream: restocks and current statuses, kept with per-order state.
 
-Changes are grouped by order and handled by a small state machine
-(``applyInPandasWithState``) that remembers, per order, the last applied
-``seq``, the current status, when it last changed and which lines were deleted.
+The state of an order is its last applied ``seq``, its current status and when
+that last changed.  It is a merge-on-read table: each micro-batch joins its
+changes with the newest state of their orders and appends the states that it
+changed, so all work is joins and aggregations over the whole micro-batch and an
+order costs rows, not a call.  Old state is folded into snapshots along the way.
 A change whose ``seq`` is not above the last applied one is dropped and counted,
-so redelivered copies count once.  The state emits three kinds of rows:
-``restock`` (a change entering cancelled or returned from another status,
-with the lines deleted before it), ``status`` (the order's current status
-after the micro-batch) and ``dropped`` (how many changes were refused).
-
-Restock movements are then computed per micro-batch by joining the restocks
-with the order's stored lines; status rows are upserted merge-on-read into the
-order headers.  No status is final, so state does not expire; at scale the
-RocksDB state store keeps it off the heap.
+so redelivered copies count once.
+
+Restock movements join the changes that enter cancelled or returned from another
+status with the order's stored lines, less those deleted before.  The state of a
+micro-batch is written last: once it is there the micro-batch is done, and one
+that was stopped earlier finds the same state as before and finishes its outputs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.ledger import RESTOCK_PREFIX, reason
+from ..functions.sequence import previous_in_key
 from ..functions.text import canonical, canonical_or_stored
 from ..operators.inventory import DELETE_LINE_OP, STATUS_OP
 from ..operators.reports import distinct_lines, distinct_orders
 from ..sources.schemas import ORDER_STATES, RESTOCK_STATES
+from ..sources.sinks import committed_attempt
 from ..sources.tables import load_tables
-from .sources import batch_sink, maybe_compact, read_batches, read_updates, run_until_caught_up, stored_side, stream_folder, table_stream
+from .sources import batch_folder, batch_sink, maybe_compact, read_batches, read_updates, run_until_caught_up, stored_side, stream_folder, table_stream
 
-OUTPUT_SCHEMA = (
-    "kind string, order_id long, seq long, status string, status_at timestamp, deleted array<long>, dropped long"
-)
-STATE_SCHEMA = "last_seq long, status string, status_at timestamp, deleted array<long>"
+# The state: ``status`` and ``status_at`` are NULL for orders that only had lines deleted.
 STATUS_LOG = "order_id bigint, last_seq bigint, status string, status_at timestamp"
-
-
-_OUTPUT_COLUMNS = ["kind", "order_id", "seq", "status", "status_at", "deleted", "dropped"]
-
-
-def _apply_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    order_id = int(key[0])
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    by_seq = rows["seq"].to_numpy().argsort(kind="stable")
-    seqs = rows["seq"].to_numpy()[by_seq].tolist()
-    ops = rows["op"].to_numpy()[by_seq].tolist()
-    statuses = rows["new_status"].to_numpy()[by_seq].tolist()
-    items = rows["order_item_id"].to_numpy()[by_seq].tolist()
-    times = rows["changed_at"].to_numpy()[by_seq]
-    if state.exists:
-        last_seq, status, status_at, deleted = state.get
-        deleted = list(deleted) if deleted is not None else []
-    else:
-        last_seq, status, status_at, deleted = None, rows["stored_status"].iloc[0], None, []
-    out = []
-    dropped, said = 0, False
-    for i, seq in enumerate(seqs):
-        if last_seq is not None and seq <= last_seq:
-            dropped += 1
-            continue
-        op = ops[i]
-        if op == DELETE_LINE_OP:
-            item = items[i]
-            if item is not None and item == item:
-                deleted.append(int(item))
-            last_seq = seq
-        elif op == STATUS_OP and isinstance(statuses[i], str):
-            new = statuses[i]
-            if new != status:
-                status_at = pd.Timestamp(times[i])
-                if new in RESTOCK_STATES:
-                    out.append(("restock", order_id, seq, new, status_at, list(deleted), 0))
-            status, said = new, True
-            last_seq = seq
-    state.update((last_seq, status, status_at, deleted))
-    if said:
-        out.append(("status", order_id, last_seq, status, status_at, None, 0))
-    if dropped:
-        out.append(("dropped", order_id, None, None, None, None, dropped))
-    yield pd.DataFrame.from_records(out, columns=_OUTPUT_COLUMNS)
+DELETED_LOG = "order_id bigint, order_item_id bigint, seq bigint"
 
 
 def starting_statuses(order_headers: DataFrame) -> DataFrame:
@@ -91,30 +42,61 @@ def starting_statuses(order_headers: DataFrame) -> DataFrame:
         "order_id", canonical_or_stored("order_status", ORDER_STATES).alias("stored_status"))
 
 
-def order_change_states(changes: DataFrame, starting: DataFrame) -> DataFrame:
-    """Run the per-order state machine over a stream of order changes.
+def arrived_changes(changes: DataFrame, starting: DataFrame, state: DataFrame) -> DataFrame:
+    """The changes of a micro-batch, each ``seq`` of an order once, with the state that the order had before.
 
-    Changes of unknown orders are skipped by the stream-static join with the
-    stored orders, which also supplies each order's starting status.
+    ``change`` is NULL for those that do not apply: late ones, and statuses
+    that are not in the domain.  ``dropped`` counts late rows and further copies.
+    Changes of unknown orders are skipped.
     """
-    prepared = changes.select(
-        "seq", "order_id", "op", "order_item_id", "changed_at",
-        canonical("new_status", ORDER_STATES).alias("new_status"),
-    ).join(starting, "order_id")
-    return prepared.groupBy("order_id").applyInPandasWithState(
-        _apply_changes, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def restock_rows(states: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
+    change = F.struct("op", "order_item_id", "changed_at", canonical("new_status", ORDER_STATES).alias("new_status"))
+    applies = (F.col("op") == DELETE_LINE_OP) | (F.col("op") == STATUS_OP) & F.col("change.new_status").isNotNull()
+    once = changes.withColumn("change", change).groupBy("order_id", "seq").agg(
+        F.max(F.when(applies, F.col("change"))).alias("change"), F.count(F.lit(1)).alias("_rows"))
+    late = F.coalesce(F.col("seq") <= F.col("last_seq"), F.lit(False))
+    before = state.select("order_id", "last_seq", F.col("status").alias("last_status"), F.col("status_at").alias("last_status_at"))
+    return once.join(starting, "order_id").join(before, "order_id", "left").select(
+        "order_id", "seq", F.when(~late, F.col("change")).alias("change"), "stored_status", "last_status", "last_status_at",
+        F.when(late, F.col("_rows")).when(F.col("change").isNotNull(), F.col("_rows") - 1).otherwise(0).alias("dropped"))
+
+
+def status_changes(arrived: DataFrame) -> DataFrame:
+    """The applied status changes of a micro-batch; ``altered`` tells whether the order had another status before."""
+    said = arrived.filter(F.col("change.op") == STATUS_OP).select(
+        "order_id", "seq", "change.new_status", "change.changed_at", "last_status_at",
+        F.coalesce("last_status", "stored_status").alias("_before"), "last_status")
+    return previous_in_key(said, "order_id", "seq", "new_status", "_previous").withColumn(
+        "altered", ~F.col("new_status").eqNullSafe(F.coalesce("_previous", "_before"))).drop("_previous", "_before")
+
+
+def new_states(arrived: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The state after a micro-batch of every order that a change was applied to."""
+    deletions = arrived.filter(F.col("change.op") == DELETE_LINE_OP).select("order_id", "seq", "last_status", "last_status_at")
+    stamp = F.max(F.when(F.col("altered"), F.struct("seq", "changed_at")))
+    return statuses.unionByName(deletions, allowMissingColumns=True).groupBy("order_id").agg(
+        F.max("seq").alias("last_seq"),
+        F.coalesce(F.max(F.when(F.col("new_status").isNotNull(), F.struct("seq", "new_status")))["new_status"],
+                   F.max("last_status")).alias("status"),
+        F.when(stamp.isNotNull(), stamp["changed_at"]).otherwise(F.max("last_status_at")).alias("status_at"))
+
+
+def deletions_of(arrived: DataFrame) -> DataFrame:
+    """The order lines that a micro-batch deletes, each at its lowest ``seq``."""
+    return arrived.filter((F.col("change.op") == DELETE_LINE_OP) & F.col("change.order_item_id").isNotNull()).groupBy(
+        "order_id", F.col("change.order_item_id").alias("order_item_id")).agg(F.min("seq").alias("seq"))
+
+
+def restock_rows(statuses: DataFrame, deleted: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Movements of one micro-batch: per restock, the order's remaining lines summed per product."""
-    wanted = states.filter(F.col("kind") == "restock").select("order_id").distinct()
+    restocks = statuses.filter(F.col("altered") & F.col("new_status").isin(*RESTOCK_STATES)).select(
+        "seq", "order_id", F.col("changed_at").alias("created_at"))
+    wanted = restocks.select("order_id").distinct()
     lines = distinct_lines(order_items.join(wanted, "order_id", "left_semi")).join(
         products.select("product_id"), "product_id", "left_semi").select("order_item_id", "order_id", "product_id", "quantity")
-    restocks = states.filter(F.col("kind") == "restock").select(
-        "seq", "order_id", "deleted", F.col("status_at").alias("created_at"))
+    gone = deleted.groupBy("order_id", "order_item_id").agg(F.min("seq").alias("_deleted"))
     return (
-        restocks.join(lines, "order_id")
-        .filter(~F.coalesce(F.array_contains("deleted", F.col("order_item_id")), F.lit(False)))
+        restocks.join(lines.join(gone, ["order_id", "order_item_id"], "left"), "order_id")
+        .filter(F.col("_deleted").isNull() | (F.col("_deleted") > F.col("seq")))
         .groupBy("seq", "order_id", "product_id", "created_at")
         .agg(F.sum("quantity").cast("bigint").alias("change_qty"))
         .withColumn("reason", reason(RESTOCK_PREFIX, "order_id"))
@@ -122,25 +104,50 @@ def restock_rows(states: DataFrame, order_items: DataFrame, products: DataFrame)
     )
 
 
+def run_change_stream(changes: DataFrame, starting: DataFrame, out: str,
+                      outputs: Callable[[DataFrame, DataFrame, int], None] | None = None) -> None:
+    """Apply a stream of order changes to the state in ``status/`` under ``out``.
+
+    ``outputs(arrived, statuses, batch_id)`` writes what else follows from a
+    micro-batch, before its state is written.
+    """
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        spark, log = df.sparkSession, f"{out}/status"
+        if committed_attempt(spark, batch_folder(log, batch_id)) is not None:
+            return
+        arrived = arrived_changes(df, starting, read_updates(spark, log, STATUS_LOG, ["order_id"])).persist()
+        statuses = status_changes(arrived)
+        if outputs:
+            outputs(arrived, statuses, batch_id)
+        batch_sink(log)(new_states(arrived, statuses), batch_id)
+        arrived.unpersist()
+        maybe_compact(spark, log, STATUS_LOG, ["order_id"])
+
+    run_until_caught_up(changes.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")
+
+
 def run_restock_stream(spark: SparkSession, root: str, source: str | None = None, out: str | None = None,
                        max_files_per_trigger: int | None = None) -> str:
     """Stream ``order_changes`` files from ``source`` (default: the tables' folder) into restock movements.
 
-    Writes ``movements/`` and ``dropped/`` per micro-batch under ``out``.
+    Writes ``movements/``, ``dropped/`` and ``deleted/`` per micro-batch under ``out``.
     """
-    out = out or stream_folder(spark, "stream_restocks", root)
+    out = out or stream_folder(spark, "order_restocks", root)
     t = load_tables(spark, root)
     changes = table_stream(spark, source or root, "order_changes", max_files_per_trigger)
-    states = order_change_states(changes, stored_side(starting_statuses(t["order_headers"]), out, root, "order_headers"))
-
-    def per_batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        batch_sink(f"{out}/movements", lambda d, _: restock_rows(d, t["order_items"], t["products"]))(df, batch_id)
-        batch_sink(f"{out}/dropped", lambda d, _: d.filter(F.col("kind") == "dropped").select("order_id", "dropped"))(
-            df, batch_id)
-        df.unpersist()
 
-    run_until_caught_up(states.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")
+    def outputs(arrived: DataFrame, statuses: DataFrame, batch_id: int) -> None:
+        new, log = deletions_of(arrived), f"{out}/deleted"
+        # Every earlier deletion comes before every change applied now.
+        deleted = read_updates(arrived.sparkSession, log, DELETED_LOG, ["order_id", "order_item_id"]).drop("batch_id").unionByName(new)
+        batch_sink(f"{out}/movements")(restock_rows(statuses, deleted, t["order_items"], t["products"]), batch_id)
+        batch_sink(f"{out}/dropped")(
+            arrived.filter("dropped > 0").groupBy("order_id").agg(F.sum("dropped").alias("dropped")), batch_id)
+        batch_sink(log)(new, batch_id)
+
+    run_change_stream(changes, stored_side(starting_statuses(t["order_headers"]), out, root, "order_headers"), out, outputs)
+    maybe_compact(spark, f"{out}/deleted", DELETED_LOG, ["order_id", "order_item_id"])
     return out
 
 
@@ -154,14 +161,10 @@ def stream_restocks(spark: SparkSession, root: str) -> DataFrame:
 def run_status_stream(spark: SparkSession, root: str, source: str | None = None, out: str | None = None,
                       max_files_per_trigger: int | None = None) -> str:
     """Stream order changes into a merge-on-read log of current order statuses."""
-    out = out or stream_folder(spark, "stream_status_upsert", root)
+    out = out or stream_folder(spark, "order_statuses", root)
     t = load_tables(spark, root)
     changes = table_stream(spark, source or root, "order_changes", max_files_per_trigger)
-    states = order_change_states(changes, stored_side(starting_statuses(t["order_headers"]), out, root, "order_headers"))
-    sink = batch_sink(f"{out}/status", lambda d, _: d.filter(F.col("kind") == "status").select(
-        "order_id", F.col("seq").alias("last_seq"), "status", "status_at"))
-    run_until_caught_up(states.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
-    maybe_compact(spark, f"{out}/status", STATUS_LOG, ["order_id"])
+    run_change_stream(changes, stored_side(starting_statuses(t["order_headers"]), out, root, "order_headers"), out)
     return out
 
 

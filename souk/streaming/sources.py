@@ -61,6 +61,10 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
+def batch_folder(folder: str, batch_id: int) -> str:
+    return f"{folder}/batch={batch_id:012d}"
+
+
 def batch_sink(folder: str, transform=None):
     """A ``foreachBatch`` function writing each micro-batch once to ``folder/batch=<id>``.
 
@@ -71,7 +75,7 @@ def batch_sink(folder: str, transform=None):
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        target = f"{folder}/batch={batch_id:012d}"
+        target = batch_folder(folder, batch_id)
         if committed_attempt(df.sparkSession, target) is not None:
             df.write.format("noop").mode("overwrite").save()
             return

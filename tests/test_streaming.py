@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch forms, whatever the micro-batch boundaries and restarts."""
 
+import datetime
 import os
 import tempfile
 
@@ -15,7 +16,7 @@ from souk.streaming import sales as SS
 from souk.streaming import stock as ST
 from souk.streaming import validate as SV
 from souk.streaming.sources import newest_per_key, read_batches
-from tests.oracle import normalise, spark_rows, sql_rows
+from tests.oracle import normalise, spark_rows, sql_rows, table_frame
 
 
 def _split(root, name, order, parts, folder):
@@ -62,6 +63,39 @@ def test_restocks_and_statuses_over_many_batches(spark, request, folders, which)
     _same(cur.select("order_id", "order_status", "updated_at"), IP.apply_status_updates(spark, root))
 
 
+def test_changes_of_a_micro_batch_are_applied_together(spark):
+    """States come from joins and sums, without a Python call per order; late rows and copies are dropped."""
+    day = datetime.datetime(2024, 5, 1)
+    rows = [dict(seq=s, order_id=o, op=op, order_item_id=i, new_status=n, changed_at=day + datetime.timedelta(days=s)) for s, o, op, i, n in [
+        (3, 1, "status", None, "shipped"), (6, 1, "status", None, "Returned "), (6, 1, "status", None, "Returned "),
+        (7, 1, "status", None, "returned"), (8, 1, "status", None, "lost"), (9, 2, "delete_line", 5, None), (10, 99, "status", None, "shipped")]]
+    starting = spark.createDataFrame([(1, "placed"), (2, "placed")], "order_id bigint, stored_status string")
+    state = spark.createDataFrame([(1, 4, "shipped", day)], SO.STATUS_LOG)
+    arrived = SO.arrived_changes(table_frame(spark, "order_changes", rows), starting, state)
+    assert {(r.order_id, r.seq): r.dropped for r in arrived.collect()} == {(1, 3): 1, (1, 6): 1, (1, 7): 0, (1, 8): 0, (2, 9): 0}
+    states = SO.new_states(arrived, SO.status_changes(arrived))
+    assert sorted(map(tuple, states.collect())) == [(1, 7, "returned", day + datetime.timedelta(days=6)), (2, 9, None, None)]
+    plan = arrived._jdf.queryExecution().toString() + states._jdf.queryExecution().toString()
+    assert "Pandas" not in plan and "Python" not in plan
+
+
+def test_a_stopped_micro_batch_repeats_no_movement(spark, sf0001, folders, monkeypatch):
+    src, out = folders
+    _split(sf0001, "order_changes", "seq", 3, src)
+    real = SO.new_states
+
+    def stopped(arrived, statuses):
+        monkeypatch.setattr(SO, "new_states", real)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(SO, "new_states", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        SO.run_restock_stream(spark, sf0001, src, out, max_files_per_trigger=1)
+    SO.run_restock_stream(spark, sf0001, src, out, max_files_per_trigger=1)
+    got = read_batches(spark, out + "/movements", "seq bigint, order_id bigint, product_id bigint, change_qty bigint, reason string")
+    _same(got.drop("batch_id"), IP.restock_orders(spark, sf0001))
+
+
 def test_product_sales_resume_after_stop(spark, sf001, folders):
     src, out = folders
     full = tempfile.mkdtemp(prefix="souk-full-")
