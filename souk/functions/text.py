@@ -35,10 +35,14 @@ def in_domain(c, domain: Iterable[str]) -> Column:
 
 
 def canonical(c, domain: Iterable[str]) -> Column:
-    """The domain value the text equals under the blind comparison, else NULL."""
+    """The domain value the text equals under the blind comparison, else NULL.
+
+    Most texts are domain values as they stand.  These are found first, byte by
+    byte, as a blind comparison costs many times more.
+    """
     values = list(domain)
-    out = F.when(blind_equals(c, values[0]), F.lit(values[0]))
-    for v in values[1:]:
+    out = F.when(_col(c).isin(values), _col(c))
+    for v in values:
         out = out.when(blind_equals(c, v), F.lit(v))
     return out
 

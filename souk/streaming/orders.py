@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ledger import RESTOCK_PREFIX, reason
 from ..functions.sequence import previous_in_key
-from ..functions.text import canonical, canonical_or_stored
+from ..functions.text import canonical
 from ..operators.inventory import DELETE_LINE_OP, STATUS_OP
 from ..operators.reports import distinct_lines, distinct_orders
 from ..sources.schemas import ORDER_STATES, RESTOCK_STATES
@@ -37,9 +37,15 @@ DELETED_LOG = "order_id bigint, order_item_id bigint, seq bigint"
 
 
 def starting_statuses(order_headers: DataFrame) -> DataFrame:
-    """Each order once, with the status that the change stream starts from."""
-    return distinct_orders(order_headers).select(
-        "order_id", canonical_or_stored("order_status", ORDER_STATES).alias("stored_status"))
+    """Each order once, with the status that the change stream starts from.
+
+    It is NULL for texts outside the domain, which no change can repeat.  It is aggregated
+    as its place in the domain: rows with numbers are grouped without sorting them.
+    """
+    domain = F.lit(list(ORDER_STATES))
+    place = F.array_position(domain, canonical("order_status", ORDER_STATES)).cast("int")
+    return order_headers.groupBy("order_id").agg(F.first(place).alias("_place")).select(
+        "order_id", F.get(domain, F.col("_place") - 1).alias("stored_status"))
 
 
 def arrived_changes(changes: DataFrame, starting: DataFrame, state: DataFrame) -> DataFrame:

@@ -79,6 +79,15 @@ def test_changes_of_a_micro_batch_are_applied_together(spark):
     assert "Pandas" not in plan and "Python" not in plan
 
 
+def test_starting_statuses_are_grouped_without_sorting(spark):
+    """Spellings count as their domain value; other texts are no status that a change could repeat."""
+    headers = spark.createDataFrame([(1, "placed"), (1, "placed"), (2, "Returned "), (3, "on_hold"), (4, None)],
+                                    "order_id bigint, order_status string").repartition(2)
+    starting = SO.starting_statuses(headers)
+    assert sorted(map(tuple, starting.collect())) == [(1, "placed"), (2, "returned"), (3, None), (4, None)]
+    assert "SortAggregate" not in starting._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_stopped_micro_batch_repeats_no_movement(spark, sf0001, folders, monkeypatch):
     src, out = folders
     _split(sf0001, "order_changes", "seq", 3, src)
