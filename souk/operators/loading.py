@@ -32,10 +32,13 @@ class LoadResult:
     summary: DataFrame
 
 
-def row_rules(t: Tables) -> DataFrame:
-    """``(table_name, row_key, rule)`` for keys a row-level or key check rejects."""
+def row_rules(t: Tables, broken: Tables) -> DataFrame:
+    """``(table_name, row_key, rule)`` for keys a row-level or key check rejects.
+
+    ``broken`` holds the ``quality.broken_rows`` of each table, which are few.
+    """
     checks = Q._union([
-        Q.check_not_null(t), Q.check_unique(t), Q.check_enums(t), Q.check_ranges(t), Q.check_types(t),
+        Q.check_not_null(broken), Q.check_unique(t), Q.check_enums(broken), Q.check_ranges(broken), Q.check_types(broken),
     ]).select("table_name", "row_key", F.concat_ws(":", "rule", "column_name").alias("rule"))
     dups = []
     for n in with_optional(t, LOAD_ORDER):
@@ -48,9 +51,8 @@ def row_rules(t: Tables) -> DataFrame:
     return Q._union([checks] + dups)
 
 
-def _lost_parents(judged: DataFrame, name: str, edges: list[tuple[str, str]], kept: dict[str, DataFrame]) -> DataFrame:
-    """``(_col, _ref)``: distinct references of rows without a failure that no kept parent has."""
-    rows = judged.filter(F.col("rules").isNull())
+def _lost_parents(rows: DataFrame, name: str, edges: list[tuple[str, str]], kept: dict[str, DataFrame]) -> DataFrame:
+    """``(_col, _ref)``: distinct references of ``rows`` that no kept parent has."""
     out = []
     for col, parent in edges:
         parents = (rows if parent == name else kept[parent]).select(F.col(TABLES[parent].key).alias("_ref"))
@@ -93,11 +95,16 @@ def load(raw: Tables, materialise) -> LoadResult:
     """
     spark = raw.spark
     tables = with_optional(raw, LOAD_ORDER)
-    copies = side_by_side(spark, [partial(materialise, raw[n].distinct(), f"_distinct/{n}") for n in tables])
-    deduped = dict(zip(tables, copies, strict=True))
-    dt = Tables(spark, None, deduped)
-    rules = materialise(row_rules(dt), "_rules")
-    per_key = rules.groupBy("table_name", "row_key").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+
+    def stored(frames: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+        done = side_by_side(spark, [partial(materialise, df, f"{folder}/{n}") for n, df in frames.items()])
+        return dict(zip(frames, done, strict=True))
+
+    counted = stored({n: raw[n].groupBy(*raw[n].columns).agg(F.count(F.lit(1)).alias("_copies")) for n in tables}, "_distinct")
+    deduped = {n: df.drop("_copies") for n, df in counted.items()}
+    broken = stored({n: Q.broken_rows(df, n) for n, df in deduped.items() if any(Q.row_flags(n).values())}, "_broken")
+    rules = row_rules(Tables(spark, None, deduped), Tables(spark, None, broken))
+    per_key = materialise(rules.groupBy("table_name", "row_key").agg(F.sort_array(F.collect_set("rule")).alias("rules")), "_rules")
 
     kept: dict[str, DataFrame] = {}
     quarantine: dict[str, DataFrame] = {}
@@ -111,7 +118,9 @@ def load(raw: Tables, materialise) -> LoadResult:
         self_ref = any(p == n for _, p in edges)
         rnd = 0
         while edges:
-            lost = materialise(_lost_parents(judged, n, edges, kept), f"_lost/{n}/round={rnd}")
+            # Rows that failed before keep their rules, so their references matter only where they can be parents themselves.
+            rows = judged.filter(F.col("rules").isNull()) if self_ref else deduped[n]
+            lost = materialise(_lost_parents(rows, n, edges, kept), f"_lost/{n}/round={rnd}")
             judged = _without_parents(judged, [c for c, _ in edges], lost)
             if not self_ref or lost.isEmpty():
                 break
@@ -126,19 +135,17 @@ def load(raw: Tables, materialise) -> LoadResult:
     for group in generations(tables):
         side_by_side(spark, [partial(judge, n) for n in group])
 
-    marks = []
+    # One line of zeros per table, so that an empty table is listed too.
+    marks = [spark.createDataFrame([(n, 0, 0, 0) for n in tables], "table_name string, read bigint, distinct bigint, rejected bigint")]
     for n in tables:
-        for kind, frame in (("read", raw[n]), ("distinct", deduped[n]), ("kept", kept[n])):
-            rows = frame.agg(F.count(F.lit(1)).alias("rows"))  # an empty table counts 0 and keeps its line
-            marks.append(rows.select(F.lit(n).alias("table_name"), F.lit(kind).alias("kind"), "rows"))
-    tally = Q._union(marks).groupBy("table_name").agg(
-        *[F.sum(F.when(F.col("kind") == k, F.col("rows"))).alias(k) for k in ("read", "distinct", "kept")]
-    )
-    summary = tally.select(
+        name, none, one = F.lit(n).alias("table_name"), F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+        marks.append(counted[n].select(name, F.col("_copies").alias("read"), one.alias("distinct"), none.alias("rejected")))
+        marks.append(quarantine[n].select(name, none.alias("read"), none.alias("distinct"), one.alias("rejected")))
+    summary = Q._union(marks).groupBy("table_name").agg(*[F.sum(c).alias(c) for c in ("read", "distinct", "rejected")]).select(
         "table_name", F.col("read").alias("rows_read"),
         (F.col("read") - F.col("distinct")).alias("copies_dropped"),
-        (F.col("distinct") - F.col("kept")).alias("rows_rejected"),
-        F.col("kept").alias("rows_kept"),
+        F.col("rejected").alias("rows_rejected"),
+        (F.col("distinct") - F.col("rejected")).alias("rows_kept"),
     )
     return LoadResult(kept, quarantine, summary)
 

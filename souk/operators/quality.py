@@ -10,8 +10,9 @@ only the uniqueness and key checks shuffle, and only the foreign-key check joins
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import blind, in_domain
@@ -25,17 +26,42 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _flagged(df: DataFrame, table: str, flags: dict[str, object], rule: str) -> DataFrame:
-    """Explode per-row flags into violation rows, identical rows once."""
-    key = TABLES[table].key
-    names = F.array_compact(F.array(*[F.when(cond, F.lit(col)) for col, cond in flags.items()]))
-    return (
-        df.select(F.col(key).cast("bigint").alias("row_key"), names.alias("_cols"))
-        .filter(F.size("_cols") > 0)
-        .select(F.lit(table).alias("table_name"), "row_key", F.explode("_cols").alias("column_name"),
-                F.lit(rule).alias("rule"))
-        .distinct()
-    )
+def row_flags(table: str) -> dict[str, dict[str, Column]]:
+    """What a row can break by itself: per rule, the columns it covers and when they break it."""
+    spec = TABLES[table]
+    r = F.col("rating")
+    return {
+        "not_null": {c: F.col(c).isNull() for c in spec.required},
+        "enum": {c: F.col(c).isNotNull() & ~in_domain(c, dom) for c, dom in spec.enums.items()},
+        "range": {"rating": r.isNotNull() & ~r.between(1, 5)} if table == "reviews" else {},
+        "length": {c: F.char_length(c) > F.lit(limit) for c, limit in spec.max_chars.items()}
+        | {c: F.octet_length(c) > F.lit(TEXT_BYTES) for c in spec.max_bytes},
+    }
+
+
+def broken_rows(df: DataFrame, table: str) -> DataFrame:
+    """Rows that break any of the table's ``row_flags``, with the key and the columns these look at.
+
+    The row-level checks find the same in them as in the whole table. Files whose
+    statistics rule out a breach are not read.
+    """
+    flags = [f for f in row_flags(table).values() if f]
+    breach = reduce(or_, [cond for f in flags for cond in f.values()])
+    return df.filter(breach).select(*dict.fromkeys([TABLES[table].key, *(c for f in flags for c in f)]))
+
+
+def _row_check(t, tables, rule: str) -> DataFrame:
+    """Violations of one row-level rule in all ``tables``, identical ones once."""
+    found = []
+    for n in tables:
+        if flags := row_flags(n)[rule]:
+            names = F.array_compact(F.array(*[F.when(cond, F.lit(col)) for col, cond in flags.items()]))
+            found.append(
+                t[n].select(F.col(TABLES[n].key).cast("bigint").alias("row_key"), names.alias("_cols"))
+                .filter(F.size("_cols") > 0)
+                .select(F.lit(n).alias("table_name"), "row_key", F.explode("_cols").alias("column_name"),
+                        F.lit(rule).alias("rule")))
+    return _union(found).distinct()
 
 
 def _empty(spark) -> DataFrame:
@@ -48,10 +74,7 @@ NOT_NULL_TABLES = ("users", "categories", "products", "order_headers", "order_it
 
 def check_not_null(t, tables=None) -> DataFrame:
     """NULLs in required columns; an explicit NULL counts even where a default exists."""
-    return _union([
-        _flagged(t[n], n, {c: F.col(c).isNull() for c in TABLES[n].required}, "not_null")
-        for n in tables or with_optional(t, NOT_NULL_TABLES) if TABLES[n].required
-    ])
+    return _row_check(t, tables or with_optional(t, NOT_NULL_TABLES), "not_null")
 
 
 KEY_TABLES = ("users", "categories", "coupons", "products", "order_headers", "order_items", "reviews", "carts",
@@ -111,17 +134,12 @@ ENUM_TABLES = ("users", "order_headers", "coupons")
 
 def check_enums(t, tables=None) -> DataFrame:
     """Values outside their domain under the blind comparison; NULL is not reported here."""
-    return _union([
-        _flagged(t[n], n, {c: F.col(c).isNotNull() & ~in_domain(c, dom) for c, dom in TABLES[n].enums.items()},
-                 "enum")
-        for n in tables or with_optional(t, ENUM_TABLES) if TABLES[n].enums
-    ])
+    return _row_check(t, tables or with_optional(t, ENUM_TABLES), "enum")
 
 
 def check_ranges(t) -> DataFrame:
     """Ratings outside 1 to 5 inclusive."""
-    r = F.col("rating")
-    return _flagged(t["reviews"], "reviews", {"rating": r.isNotNull() & ~r.between(1, 5)}, "range")
+    return _row_check(t, ("reviews",), "range")
 
 
 LENGTH_TABLES = ("users", "categories", "products", "order_headers", "reviews", "coupons", "inventory_transactions")
@@ -129,14 +147,7 @@ LENGTH_TABLES = ("users", "categories", "products", "order_headers", "reviews",
 
 def check_types(t, tables=None) -> DataFrame:
     """Strings longer than their column allows: code points for sized text, UTF-8 bytes for long text."""
-    out = []
-    for n in tables or with_optional(t, LENGTH_TABLES):
-        spec = TABLES[n]
-        flags = {c: F.char_length(c) > F.lit(limit) for c, limit in spec.max_chars.items()}
-        flags.update({c: F.octet_length(c) > F.lit(TEXT_BYTES) for c in spec.max_bytes})
-        if flags:
-            out.append(_flagged(t[n], n, flags, "length"))
-    return _union(out)
+    return _row_check(t, tables or with_optional(t, LENGTH_TABLES), "length")
 
 
 def check_foreign_keys(t, edges=FOREIGN_KEYS) -> DataFrame:

@@ -64,3 +64,36 @@ def test_load_dataset_balances_and_cleans(spark, odd_root):
     assert Q.all_violations(clean).count() == 0
     for n in P.LOAD_ORDER:
         assert read_output(spark, f"{out}/quarantine/{n}").count() == summary[n].rows_rejected
+
+
+def test_rebuild_reads_each_raw_table_once(spark, scratch):
+    # Made-up users: copies, a missing key, a repeated key, missing and empty texts; all other tables are empty.
+    users = [dict(user_id=k, user_type="seller", username=n, email=e, password_hash="h")
+             for k, n, e in [(1, "ann", "a@x"), (1, "ann", "a@x"), (None, "bob", "b@x"), (2, "cid", "c@x"), (2, "dee", "d@x"),
+                             (3, None, "e@x"), (4, "", "f@x"), (5, "ANN ", "g@x")]]
+    carts = [dict(cart_id=1, customer_id=1), dict(cart_id=2, customer_id=2), dict(cart_id=3)]
+    for n in P.LOAD_ORDER:
+        rows = {"users": users, "carts": carts}.get(n, [])
+        table_frame(spark, n, rows).write.parquet(P.table_path(f"{scratch}/raw", n))
+    plans = []
+
+    def kept(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return P.write_and_read(df, f"{scratch}/{name}")
+
+    got = P.L.load(Tables(spark, f"{scratch}/raw", optional=False), kept)
+    plans.append(got.summary._jdf.queryExecution().executedPlan().toString())
+    assert sum(p.count("/raw/users.parquet") for p in plans) == 1
+    rows = {r.table_name: tuple(r)[1:] for r in got.summary.collect()}
+    assert rows.pop("users") == (8, 1, 5, 2) and rows.pop("carts") == (3, 0, 2, 1)
+    assert len(rows) == len(P.LOAD_ORDER) - 2 and set(rows.values()) == {(0, 0, 0, 0)}
+    assert sorted((r.user_id or 0, *r.rules) for r in got.quarantine["users"].collect()) == [
+        (0, "null_key"), (2, "duplicate_key"), (2, "duplicate_key"), (3, "not_null:username"), (5, "unique:username")]
+
+
+def test_broken_rows_hold_all_that_row_checks_report(spark, odd_root):
+    t = Tables(spark, odd_root, optional=False)
+    broken = Tables(spark, None, {n: Q.broken_rows(t[n], n) for n in P.LOAD_ORDER if any(Q.row_flags(n).values())})
+    for check in (Q.check_not_null, Q.check_enums, Q.check_ranges, Q.check_types):
+        found = sorted(map(str, check(broken).collect()))
+        assert found and found == sorted(map(str, check(t).collect()))
