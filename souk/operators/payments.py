@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import REPORT_SUM, cent
@@ -60,25 +60,27 @@ def split_among_sellers(due: DataFrame, order_items: DataFrame) -> DataFrame:
 
     Shares are rounded down. The cents left over go one each to the shares that
     lost most by rounding, ties to the lower seller. Sellers whose lines add up
-    to zero or less get nothing. An order with very many sellers spreads over
-    several tasks.
+    to zero or less get nothing. One task adds up an order's sellers, whose lines
+    are summed before; ranking very many of them spreads over several tasks.
     """
     ensure_checkpoint_dir(order_items.sparkSession)
-    # Summed once and stored: the orders' totals and the shares both come from it, each in tasks that hold little else.
+    # Summed once and stored, so that the tasks that split an order's money hold little else.
     weights = distinct_lines(order_items).filter("seller_id is not null").groupBy("order_id", "seller_id").agg(
         (F.sum("item_total") * 100).cast(CENTS).alias("_weight")).filter("_weight > 0").checkpoint()
-    # Totals and money meet in one sum by order, which takes less memory than a join.
-    totals = weights.select("order_id", "_weight").unionByName(due.select("order_id", "cents"), allowMissingColumns=True).groupBy(
-        "order_id").agg(F.sum("_weight").cast(CENTS).alias("_whole"), F.max("cents").alias("cents")).filter("_whole > 0 and cents > 0")
-    shares = weights.join(totals, "order_id").select(
+    # An order's seller sums meet once: its total, the shares and the cents left over all come from that exchange.
+    order = Window.partitionBy("order_id")
+    shares = weights.join(due.filter("cents > 0").select("order_id", "cents"), "order_id").withColumn(
+        "_whole", F.sum("_weight").over(order).cast(CENTS)).select(
         "order_id", "seller_id", "_whole", F.expr("cents * _weight div _whole").alias("_share"),
-        F.expr("-(cents * _weight % _whole)").alias("_lost"))
-    placed = place_in_order(shares, "order_id", "_lost", "seller_id")
+        F.expr("-(cents * _weight % _whole)").cast(CENTS).alias("_lost"))
     # What all shares of an order lost adds up to whole cents.
-    left = placed.groupBy("order_id", "_whole").agg(F.sum("_lost").alias("_lost")).select(
-        "order_id", F.expr("-_lost div _whole").alias("_left"))
-    ranked = running_total(placed.withColumn("_one", F.lit(1)), "order_id", "_one", "_rank").join(left, "order_id")
-    return ranked.select("order_id", "seller_id", (F.col("_share") + (F.col("_rank") <= F.col("_left")).cast("int")).alias("cents"))
+    shares = shares.withColumn("_all_lost", F.sum("_lost").over(order)).selectExpr(
+        "order_id", "seller_id", "_share", "_lost", "-_all_lost div _whole as _left")
+    placed = place_in_order(shares, "order_id", "_lost", "seller_id")
+    # There are fewer cents left over than shares that lost something, so only these are ranked.
+    ranked = running_total(placed.filter("_lost < 0").withColumn("_one", F.lit(1)), "order_id", "_one", "_rank")
+    rounded = ranked.select("order_id", "seller_id", (F.col("_share") + (F.col("_rank") <= F.col("_left")).cast("int")).alias("cents"))
+    return rounded.unionByName(placed.filter("_lost = 0").select("order_id", "seller_id", F.col("_share").alias("cents")))
 
 
 def settlements(money: DataFrame, order_items: DataFrame) -> DataFrame:

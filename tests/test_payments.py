@@ -4,7 +4,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from souk.functions.sequence import place_in_order
+from souk.functions.sequence import place_in_order, running_total
 from souk.operators import payments as P
 from souk.plans import payments as jobs
 from souk.sources import sinks
@@ -69,6 +69,25 @@ def test_sellers_lines_are_summed_once(spark):
     assert "item_total" not in placed[0]
 
 
+def test_only_rounded_shares_are_ranked(spark):
+    # Made-up orders: an even split, one seller, thirds, and one without money; a repeated line, lines without order or seller.
+    due = spark.createDataFrame([(1, D(1000)), (2, D(999)), (3, D(100)), (None, D(5))], f"order_id bigint, cents {P.CENTS}")
+    lines = [(1, 1, 5), (2, 1, 6), (3, 2, 5), (4, 3, 7), (5, 3, 6), (6, 3, 5), (6, 3, 5), (7, 4, 5), (8, None, 5), (9, 1, None)]
+    items = table_frame(spark, "order_items", [
+        dict(order_item_id=i, order_id=o, seller_id=s, item_total=D("2.00")) for i, o, s in lines])
+    ranked = []
+
+    def kept(placed, *more):
+        ranked.extend(r.order_id for r in placed.collect())
+        return running_total(placed, *more)
+
+    with pytest.MonkeyPatch.context() as m:
+        m.setattr(P, "running_total", kept)
+        rows = sorted(map(tuple, P.split_among_sellers(due, items).collect()))
+    assert rows == [(1, 5, 500), (1, 6, 500), (2, 5, 999), (3, 5, 34), (3, 6, 33), (3, 7, 33)]
+    assert ranked == [3, 3, 3]
+
+
 def test_no_payments(spark):
     assert settled(spark, [], [(1, 90, "returned")], [(1, 5, "5.00")]) == ({}, {})
 
