bought_together: pair the products of an order from one basket

Symptom: bought_together shuffled about four times what it read.
Evidence: on ten times the sf0.1 tables it wrote 130 MB of shuffle and read 173 MB; the lines of each order were exchanged five times, to remove copies, to count products and to join the order with itself.
Fix: lines are gathered once per order as a sorted basket of products, and pairs are read off the basket; baskets of more than 64 products are cut into pieces that are dealt evenly to all tasks.
Effect: at 1 GB of input CPU 423 -> 316 s, shuffle 1.28 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 739 -> 503 MB; at 6 GB of input CPU 1776 -> 1150 s, shuffle 8.18 -> 6.26 GB, spill 1.72 -> 1.20 GB, read 0.54 -> 0.54 GB, longest task 41 -> 20 s, peak JVM execution memory of a task 2554 -> 1208 MB; with hot keys, at 1 GB of input CPU 402 -> 291 s, shuffle 1.13 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 1007 -> 336 MB.

@@ -5,29 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Products of one order that one join key holds; larger orders are split into blocks.
-BLOCK_PRODUCTS = 256
+# Orders of more products than this are paired in pieces.
+BLOCK_PRODUCTS = 64
 
 
 def product_pairs(order_items: DataFrame, products: DataFrame, block: int = BLOCK_PRODUCTS) -> DataFrame:
     """``product_id, companion_id, orders_together`` for any two known products that share an order, both ways round.
 
-    Copies, repeated lines and quantities make no difference.  An order of more
-    than ``block`` products is cut into blocks, and each pair of blocks meets
-    under a key of its own, so a very large order spreads over many tasks.
+    Copies, repeated lines and quantities make no difference.  Each order is one
+    basket of products.  A basket of more than ``block`` products is cut: each
+    piece pairs ``block`` of them with all later ones, so a very large order
+    spreads over many tasks.
     """
-    held = order_items.select("order_id", "product_id").join(
-        products.select("product_id"), "product_id", "left_semi").distinct()
-    sizes = held.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    cut = held.join(sizes, "order_id").select(
-        "order_id", "product_id", F.ceil(F.col("_n") / block).cast("int").alias("_blocks"),
-        F.pmod(F.xxhash64("product_id"), F.ceil(F.col("_n") / block)).cast("int").alias("_block"),
-    )
-    every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    left = cut.select("order_id", "product_id", F.col("_block").alias("_i"), every.alias("_j"))
-    right = cut.select("order_id", F.col("product_id").alias("companion_id"), F.col("_block").alias("_j"), every.alias("_i"))
+    baskets = order_items.filter("order_id is not null").select("order_id", "product_id").join(
+        products.select("product_id"), "product_id", "left_semi").groupBy("order_id").agg(
+        F.sort_array(F.collect_set("product_id")).alias("_held"))
+    size = F.size("_held")
+    whole = baskets.filter(size.between(2, block)).select("_held", size.alias("_firsts"))
+    start = F.explode(F.sequence(F.lit(1), size, F.lit(block))).alias("_start")
+    # A few pieces make many pairs, so they are dealt out in full and not gathered in partitions of a usual size.
+    tasks = int(order_items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = baskets.filter(size > block).select("_held", start).select(
+        F.slice("_held", F.col("_start"), size).alias("_held"), F.lit(block).alias("_firsts")).repartition(tasks)
     # Each pair is counted once, by its lower product, and turned round after the counting.
-    pairs = left.join(right, ["order_id", "_i", "_j"]).filter("product_id < companion_id").groupBy(
+    firsts = whole.unionByName(pieces).select(
+        "_held", F.posexplode(F.slice("_held", F.lit(1), F.col("_firsts"))).alias("_at", "product_id"))
+    pairs = firsts.select("product_id", F.explode(F.slice("_held", F.col("_at") + 2, size)).alias("companion_id")).groupBy(
         "product_id", "companion_id").agg(F.count(F.lit(1)).alias("orders_together"))
     both = F.explode(F.array(
         F.struct("product_id", "companion_id"),

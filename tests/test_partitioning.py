@@ -84,3 +84,15 @@ def test_pairs_of_a_split_order_equal_those_of_a_whole_one(spark):
     assert split == sorted((a, b, 3 if {a, b} == {3, 4} else 1) for a in range(40) for b in range(40) if a != b)
     first = sorted(tuple(r) for r in bought_together(items, products, 2).collect() if r.product_id in (3, 5))
     assert first == [(3, 0, 2, 1), (3, 4, 1, 3), (5, 0, 1, 1), (5, 1, 2, 1)]
+
+
+def test_lines_are_exchanged_by_order_once_for_pairs(spark):
+    from souk.operators.recommendations import product_pairs
+
+    # Lines without an order or a product pair with nothing; order 3 holds one product twice.
+    lines = [(1, 5), (1, 6), (1, 6), (2, 6), (2, 5), (2, None), (None, 5), (None, 6), (3, 5), (3, 5)]
+    items = spark.createDataFrame(lines, "order_id bigint, product_id bigint").repartition(2)
+    pairs = product_pairs(items, spark.createDataFrame([(5,), (6,), (None,)], "product_id bigint"))
+    assert sorted(map(tuple, pairs.collect())) == [(5, 6, 2), (6, 5, 2)]
+    ran = pairs._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0].splitlines()
+    assert sum("hashpartitioning(" in x and "order_id" in x and "ReusedExchange" not in x for x in ran) == 1
